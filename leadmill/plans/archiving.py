@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadmill.columns import BATCH_TYPES, LABEL, LEAD_COLUMNS
-from leadmill.operators.batches import NEWEST_FIRST, rows_of_files
+from leadmill.operators.batches import NEWEST_FIRST, files_of_date, rows_of_files
 from leadmill.operators.ordering import first_per_group
 from leadmill.session import settle
 from leadmill.sources.snapshots import SnapshotTable
@@ -15,8 +17,8 @@ from leadmill.sources.tables import StoredTable
 _FILE_TYPES = {"object_key": "string", "modified_at": "timestamp_ntz", "run_date": "date"}
 
 
-def _with_file(rows: DataFrame, listing: DataFrame) -> DataFrame:
-    files = settle(listing.select("file_id", *_FILE_TYPES))
+def _with_file(rows: DataFrame, listing: DataFrame, run_date: date | None) -> DataFrame:
+    files = settle(files_of_date(listing, run_date).select("file_id", *_FILE_TYPES))
     return rows_of_files(rows, files).select(*BATCH_TYPES).join(files, "file_id")
 
 
@@ -25,10 +27,12 @@ def batch_archive(spark: SparkSession, path: str) -> StoredTable:
     return StoredTable(spark, path, {**BATCH_TYPES, **_FILE_TYPES}, ["run_date", "file_id"])
 
 
-def archive_listed_batches(rows: DataFrame, listing: DataFrame, archive: StoredTable) -> None:
-    """Write the batches in ``listing``, replacing earlier copies of them and touching no others."""
+def archive_listed_batches(
+    rows: DataFrame, listing: DataFrame, archive: StoredTable, run_date: date | None = None
+) -> None:
+    """Write the listed batches, or one run date's, replacing earlier copies and touching no others."""
     # Rebalancing splits a large batch between tasks and gives a small one a single file.
-    archive.replace_partitions(_with_file(rows, listing).hint("rebalance", "file_id"))
+    archive.replace_partitions(_with_file(rows, listing, run_date).hint("rebalance", "file_id"))
 
 
 def inventory(archive: StoredTable) -> DataFrame:
@@ -44,14 +48,14 @@ def inventory(archive: StoredTable) -> DataFrame:
     )
 
 
-def merge_batches(rows: DataFrame, listing: DataFrame, current: SnapshotTable) -> None:
-    """Upsert the batches in ``listing`` into a table with one row per lead number.
+def merge_batches(rows: DataFrame, listing: DataFrame, current: SnapshotTable, run_date: date | None = None) -> None:
+    """Upsert the listed batches, or one run date's, into a table with one row per lead number.
 
     The newest file wins, and within it the row with the greatest label. Stored rows keep their
     file's name and time and compete on equal terms, so neither the order of merges nor a repeated
     merge changes the result.
     """
-    candidates = _with_file(rows.where("lead_number IS NOT NULL"), listing)
+    candidates = _with_file(rows.where("lead_number IS NOT NULL"), listing, run_date)
     if (stored := current.read()) is not None:
         candidates = candidates.unionByName(stored)
     precedence = f"{NEWEST_FIRST}, {LABEL} DESC, xxhash64({', '.join(LEAD_COLUMNS)})"

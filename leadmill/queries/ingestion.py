@@ -72,7 +72,7 @@ def archive_batches(spark: SparkSession, folder: str) -> DataFrame:
     archive = archiving.batch_archive(spark, scratch_folder(spark, "archive"))
     archiving.archive_listed_batches(leads, listing, archive)
     last_date = listing.agg(F.max("run_date")).first()[0]
-    archiving.archive_listed_batches(leads, listing.where(F.col("run_date") == last_date), archive)
+    archiving.archive_listed_batches(leads, listing, archive, last_date)
     return archiving.inventory(archive)
 
 
@@ -80,9 +80,9 @@ def merge_resent_leads(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the history and then the last run date into the table of current leads, and return it."""
     leads, listing = read_table(spark, folder, "leads"), read_table(spark, folder, "archive_files")
     current = SnapshotTable(spark, scratch_folder(spark, "current-leads"))
-    is_last = F.col("run_date") == listing.agg(F.max("run_date")).first()[0]
-    for files in (listing.where(~is_last), listing.where(is_last)):
-        archiving.merge_batches(leads, files, current)
+    last_date = listing.agg(F.max("run_date")).first()[0]
+    archiving.merge_batches(leads, listing.where(F.col("run_date") < last_date), current)
+    archiving.merge_batches(leads, listing, current, last_date)
     return current.read().select("lead_number", "file_id", "run_date", LABEL)
 
 
