@@ -54,7 +54,8 @@ def standard_name(name: str) -> str:
 
 def without_null_token(field: str) -> str:
     """A field, or null if it is one of the ways of writing "missing"."""
-    return f"IF({is_one_of(field, NULL_TOKENS)}, NULL, {field})"
+    is_short = f"octet_length({field}) <= {max(map(len, NULL_TOKENS))}"
+    return f"IF({is_short} AND {is_one_of(field, NULL_TOKENS)}, NULL, {field})"
 
 
 def as_type(field: str, data_type: str) -> str:

@@ -32,9 +32,9 @@ def number(value: float | None) -> str:
     return "double(NULL)" if value is None else f"double('{float(value)!r}')"
 
 
-def is_one_of(value: str, choices: Iterable[str]) -> str:
-    """Whether a string is among the choices, of which there may be none."""
-    listed = texts(choices)
+def is_one_of(value: str, choices: Iterable[str | int]) -> str:
+    """Whether a string or an integer is among the choices, of which there may be none."""
+    listed = ", ".join(text(choice) if isinstance(choice, str) else f"{choice}L" for choice in choices)
     return f"{value} IN ({listed})" if listed else "false"
 
 
@@ -56,6 +56,21 @@ def nine_decimals(value: str) -> str:
     return f"(rint(({value}) * 1e9) / 1e9)"
 
 
+def once(value: str) -> str:
+    """A costly value as a column of its own, which the optimizer will not copy into later filters."""
+    return f"explode(array({value}))"
+
+
+def unfused(value: str) -> str:
+    """The same value, in a form that takes its projection out of whole-stage code generation.
+
+    A fused projection becomes one Java method, and the JVM never compiles a method of over 8 KB.
+    Unfused, it is still generated code, but in small methods. Wrap one cheap operand in this when a
+    projection does real work on thirty columns.
+    """
+    return f"transform(array({value}), same -> same)[0]"
+
+
 def schema_of(types: Mapping[str, str]) -> str:
     """A DDL schema from column names and their types."""
     return ", ".join(f"{quoted(name)} {data_type}" for name, data_type in types.items())

@@ -11,7 +11,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from leadmill.functions.sql import nine_decimals, number, text
+from leadmill.functions.sql import nine_decimals, number, text, unfused
 from leadmill.models.linear import LinearModel
 from leadmill.operators.cells import column_name_at
 
@@ -61,6 +61,7 @@ def linear_attributions(model: LinearModel, rows: DataFrame, background: DataFra
     means = background.selectExpr(*[f"avg({part}) AS mean_{index}" for index, part in enumerate(parts.values())])
     means = list(means.collect()[0])
     rows, parts = model.contributions(rows)
-    centred = ", ".join(f"{part} - {number(mean)}" for part, mean in zip(parts.values(), means, strict=True))
+    usual = [unfused(number(means[0])), *map(number, means[1:])]
+    centred = ", ".join(f"{part} - {mean}" for part, mean in zip(parts.values(), usual, strict=True))
     base_value = None if None in means else model.intercept + sum(means)
     return Attributions(rows.selectExpr(*key, f"array({centred}) AS attributions"), key, list(parts), base_value)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from leadmill.columns import MEASURES, TEXT_FEATURES
-from leadmill.functions.sql import finite, number, quoted
+from leadmill.functions.sql import finite, number, quoted, unfused
 from leadmill.functions.statistics import logistic
 from leadmill.models.preparation import read_description
 from leadmill.operators.cleaning import NO_CLEANING, Cleaning
@@ -83,7 +83,7 @@ class LinearModel:
     def score(self, rows: DataFrame) -> DataFrame:
         """Append ``margin``, ``probability`` and ``prediction`` to raw leads, in batch or stream."""
         extended, parts = self.contributions(rows)
-        margin = " + ".join([number(self.intercept), *parts.values()])
+        margin = " + ".join([unfused(number(self.intercept)), *parts.values()])
         kept = [quoted(name) for name in rows.columns if name != "margin"]
         with_margin = extended.selectExpr(*kept, f"{margin} AS margin")
         return with_expressions(with_margin, {"probability": logistic("margin"), "prediction": "int(margin > 0)"})

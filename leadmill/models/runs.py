@@ -33,7 +33,9 @@ def runs_table(spark: SparkSession, path: str) -> StoredTable:
     return StoredTable(spark, path, _LOG_TYPES)
 
 
-def log_runs(log: StoredTable, results: DataFrame, experiment: str, metrics: Sequence[str] = ("accuracy", "auc")) -> None:
+def log_runs(
+    log: StoredTable, results: DataFrame, experiment: str, metrics: Sequence[str] = ("accuracy", "auc")
+) -> None:
     """Append a new run for each ``model_name`` in ``results``, with the values of its metric columns."""
     values = ", ".join(f"{text(metric)}, {metric}" for metric in metrics)
     log.append(

@@ -89,7 +89,7 @@ def fit_logistic(training: TrainingSet, penalty: float = 1.0, iterations: int =
     """Minimise the summed log loss plus ``penalty`` times half the squared, unscaled weights."""
     # MLlib minimises the mean loss, so the penalty is divided by the number of rows.
     fitted = LogisticRegression(
-        maxIter=iterations, regParam=penalty / training.row_count, standardization=False
+        maxIter=iterations, regParam=penalty / training.row_count, standardization=False, tol=1e-4
     ).fit(training.examples)
     weights = F.from_json(F.lit(json.dumps(fitted.coefficients.toArray().tolist())), "array<double>")
     preparation = training.preparation

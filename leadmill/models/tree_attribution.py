@@ -9,23 +9,20 @@ Gauss-Legendre points give the integral exactly, in one walk of the tree per bat
 
 from __future__ import annotations
 
-import sys
 from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
-from pyspark import cloudpickle
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leadmill.models.attribution import Attributions
 from leadmill.models.trees import TreeModel
-from leadmill.session import freeze, scratch_folder
+from leadmill.session import freeze, scratch_folder, ship_with_tasks
 
-# Tasks receive this module's code with the job, so executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+ship_with_tasks(__name__)
 
 
 class Node(NamedTuple):

@@ -1,142 +1,145 @@
 """Drift tests that use the order of numbers: Kolmogorov-Smirnov and Wasserstein, both exact.
 
-Each distinct value of a batch is one step of its cumulative distribution curve. Both distances
-follow from where those steps lie on the baseline's curve, which running totals tell.
+The first is the largest gap between two cumulative distribution curves, the second the area
+between them. The number line is cut into slices of bounded size. Each slice is told the height at
+which every curve enters it, compares the curves on its own stretch, and Spark joins the stretches.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leadmill.operators.ordering import SLICE, in_slices, running_totals
-from leadmill.session import freeze
+from leadmill.functions.sql import schema_of
+from leadmill.operators.ordering import SLICE, bounded_slices
+from leadmill.session import ship_with_tasks
+
+ship_with_tasks(__name__)
 
 # Keeps the Wasserstein score finite when the baseline is constant.
 SMALLEST_DEVIATION = 0.001
 
-_GAP = "greatest(abs(share_below - base_below), abs(share_upto - base_upto))"
-
-
-def _curves(
-    baseline: DataFrame, current: DataFrame, batch: Sequence[str], keys: Sequence[str]
-) -> tuple[DataFrame, DataFrame]:
-    """The steps of the baseline's curve, and those of every batch located on it.
-
-    Values are measured from the baseline's mean, as ``x``, which keeps their sums accurate.
-    """
-    base_points = baseline.selectExpr(*keys, "number_value", "row_count AS base")
-    batch_points = current.selectExpr(*keys, *batch, "number_value", "0L AS base", "row_count AS own")
-    points = base_points.unionByName(batch_points, allowMissingColumns=True).where("number_value IS NOT NULL")
-    sliced = freeze(in_slices(points, [*keys, "number_value"]))
-
-    means = sliced.where("base > 0").groupBy(*keys).agg(F.expr("sum(base * number_value) / sum(base) AS mean"))
-    centred = sliced.join(F.broadcast(means), list(keys)).selectExpr(
-        "*", "number_value - mean AS x", "base * x AS mass", "base * x * x AS spread"
-    )
-    located = running_totals(centred, keys, "number_value", ["base", "mass", "spread"])
-    base_steps = located.where("base > 0").selectExpr(
-        *keys,
-        "x",
-        "(base_upto - base) / base_total AS share_below",
-        "base_upto / base_total AS share_upto",
-        "(mass_upto - mass) / base_total AS integral_below",
-    )
-    batch_steps = running_totals(
-        sliced.where("base = 0"), [*keys, *batch], "number_value", ["own"], onto=located.where("base = 0")
-    ).selectExpr(
-        *keys,
-        *batch,
-        SLICE,
-        "x",
-        "(own_upto - own) / own_total AS share_below",
-        "own_upto / own_total AS share_upto",
-        "base_below / base_total AS base_below",
-        "base_upto / base_total AS base_upto",
-        "sqrt(spread_total / base_total) AS deviation",
-    )
-    return base_steps, batch_steps
-
+_STRETCH = ("area", "largest_gap", "entry_gap", "low", "high", "base_share", "base_mean", "base_scatter")
 
-def _with_quantile_integral(probes: DataFrame, base_steps: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add ``integral``: that of the baseline's quantile function from 0 to each probe's ``share``.
 
-    This is an as-of join, done inside equal blocks of the share axis, which hold equal parts of
-    the baseline. A step that spans several blocks is listed in each.
-    """
-    blocks = int(probes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    steps = base_steps.selectExpr(
-        *keys,
-        "share_below AS share",
-        "struct(share_below, x, integral_below) AS base_step",
-        f"explode(sequence(floor(share_below * {blocks}), floor(share_upto * {blocks}))) AS block",
-    )
-    so_far = f"PARTITION BY {', '.join(keys)}, block ORDER BY share, is_probe ROWS UNBOUNDED PRECEDING"
+def _entries(points: DataFrame, keys: Sequence[str], curve: Sequence[str]) -> DataFrame:
+    """A row per curve and slice, whose ``row_count`` is that of all earlier slices, out of ``total``."""
+    column = f"PARTITION BY {', '.join(keys)}"
+    whole = f"PARTITION BY {', '.join(curve)}"
+    rising = f"{whole} ORDER BY {SLICE}"
+    # A slice in which a curve has no point of its own is covered by the curve's next or last slice.
+    covered = f"""sequence(
+        coalesce(lag({SLICE}) OVER ({rising}) + 1, min({SLICE}) OVER ({column})),
+        IF(lead({SLICE}) OVER ({rising}) IS NULL, max({SLICE}) OVER ({column}), {SLICE}))"""
     return (
-        probes.selectExpr("*", f"floor(share * {blocks}) AS block", "true AS is_probe")
-        .unionByName(steps, allowMissingColumns=True)
-        .selectExpr(*probes.columns, "is_probe", f"last(base_step, true) OVER ({so_far}) AS found")
-        .where("is_probe")
-        .selectExpr(*probes.columns, "found.integral_below + found.x * (share - found.share_below) AS integral")
+        points.groupBy(*curve, SLICE)
+        .agg(F.expr("sum(row_count) AS inside"))
+        .repartition(*keys)
+        .selectExpr(
+            "*",
+            f"sum(inside) OVER ({rising}) AS upto",
+            f"sum(inside) OVER ({whole}) AS total",
+            f"{covered} AS covered",
+        )
+        .selectExpr("*", "explode(covered) AS entered")
+        .selectExpr(*curve, f"entered AS {SLICE}", f"IF(entered > {SLICE}, upto, upto - inside) AS row_count", "total")
     )
 
 
-def largest_gaps(
-    baseline: DataFrame, current: DataFrame, batch: Sequence[str] = (), keys: Sequence[str] = ("column_name",)
-) -> DataFrame:
-    """The ``ks_statistic`` of each batch and column that has numbers on both sides.
+def _compare_steps(
+    edges: np.ndarray, heights: np.ndarray, start: np.ndarray, end: np.ndarray, level: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The area and the largest gap between some flat steps and a rising staircase.
 
-    Between two of a batch's steps its curve is flat and the baseline's only rises, so the largest
-    gap lies at the foot or the top of a step.
+    The staircase has ``heights[i]`` from ``edges[i]`` to ``edges[i + 1]``. It lies under a step
+    until it ``meets`` the step's level, and over it once it ``leaves`` that level.
     """
-    _, steps = _curves(baseline, current, batch, keys)
-    return steps.groupBy(*keys, *batch).agg(F.expr(f"max({_GAP}) AS ks_statistic"))
+    integral = np.concatenate([[0.0], np.cumsum(heights * np.diff(edges))])
+
+    def excess(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        return np.interp(right, edges, integral) - np.interp(left, edges, integral) - level * (right - left)
+
+    meets, leaves = (np.clip(edges[np.searchsorted(heights, level, side)], start, end) for side in ("left", "right"))
+    at_start = heights[np.searchsorted(edges[:-1], start, "right") - 1]
+    before_end = heights[np.searchsorted(edges[:-1], end, "left") - 1]
+    gap = np.where(end > start, np.maximum(level - at_start, before_end - level), 0.0)
+    return np.abs(excess(start, meets)) + np.abs(excess(leaves, end)), gap
+
+
+def _compare_slice(points: pa.Table) -> pa.Table:
+    """Compare every batch's curve with the baseline's, from a slice's lowest value to its highest."""
+    curve = [name for name in points.column_names if name not in ("number_value", "row_count", "total")]
+    order = [(name, "ascending") for name in ("is_batch", *curve, "number_value")]
+    # Each curve becomes one run of rows that opens with its entry. The baseline's run comes first.
+    points = points.sort_by(order, null_placement="at_start")
+    values, counts, totals = (points[name].to_numpy() for name in ("number_value", "row_count", "total"))
+    is_entry = np.isnan(values)
+    entries, run = np.flatnonzero(is_entry), np.cumsum(is_entry) - 1
+    low, high = np.nanmin(values), np.nanmax(values)
+
+    start = np.where(is_entry, low, values)
+    end = np.where(np.roll(is_entry, -1), high, np.roll(values, -1))
+    upto = np.cumsum(counts)
+    level = (upto - (upto - counts)[entries][run]) / totals[entries][run]
+    base = run == 0
+    area, gap = _compare_steps(np.append(start[base], high), level[base], start, end, level)
+
+    shares, offsets = counts[base][1:] / totals[0], values[base][1:] - low
+    centre = np.average(offsets, weights=shares) if len(shares) else 0.0
+    stretch = np.broadcast_arrays(
+        np.add.reduceat(area, entries),
+        np.maximum.reduceat(gap, entries),
+        np.abs(level[entries] - level[0]),
+        low,
+        high,
+        shares.sum(),
+        low + centre,
+        np.sum(shares * (offsets - centre) ** 2),
+    )
+    result = pa.table([*points.select(curve).take(entries).columns, *stretch], names=[*curve, *_STRETCH])
+    has_baseline = not result["is_batch"][0].as_py()
+    return result.slice(1 if has_baseline else len(result))
 
 
 def distances(
     baseline: DataFrame, current: DataFrame, batch: Sequence[str] = (), keys: Sequence[str] = ("column_name",)
 ) -> DataFrame:
-    """Both distances of each batch and column that has numbers on both sides.
+    """Both distances of each batch and column with numbers on both sides, from frozen value counts.
 
     Returns ``ks_statistic``, ``wasserstein``, and ``wasserstein_score``, which is the latter in
     baseline standard deviations.
-
-    The area between the curves is summed in horizontal strips, one per step of the batch. With Q
-    as the baseline's quantile function, the step at x adds the integral of abs(Q - x) over the
-    shares that it spans. Q is under x up to the share ``low`` and over it from ``high``, so the
-    strip is a signed sum of the integral of Q at four shares. Neighbouring strips cancel these
-    terms except where the curves cross, which leaves few to look up.
     """
     group = [*keys, *batch]
-    base_steps, steps = _curves(baseline, current, batch, keys)
-    terms = steps.selectExpr(
-        "*",
-        "least(greatest(base_below, share_below), share_upto) AS low",
-        "least(greatest(base_upto, share_below), share_upto) AS high",
-    ).selectExpr(
-        *group,
-        SLICE,
-        "deviation",
-        f"{_GAP} AS gap",
-        """stack(4, share_below, 1, x * ((low - share_below) - (share_upto - high)),
-                    low, -1, 0D,
-                    high, -1, 0D,
-                    share_upto, 1, 0D) AS (share, sign, area)""",
+    curve = [*group, "is_batch"]
+    both = baseline.withColumn("is_batch", F.lit(False)).unionByName(
+        current.withColumn("is_batch", F.lit(True)), allowMissingColumns=True
+    )
+    numbers = both.where("number_value IS NOT NULL").selectExpr(*curve, "number_value", "row_count")
+    points = bounded_slices(numbers, [*keys, "number_value"])
+    types = dict(points.selectExpr(*curve, SLICE).dtypes) | dict.fromkeys(_STRETCH, "double")
+    stretches = (
+        points.unionByName(_entries(points, keys, curve), allowMissingColumns=True)
+        .groupBy(*keys, SLICE)
+        .applyInArrow(_compare_slice, schema_of(types))
     )
-    totals = [F.expr(f"sum({name}) AS {name}") for name in ("sign", "area")]
-    totals += [F.expr(f"max({name}) AS {name}") for name in ("gap", "deviation")]
-    # The steps are already partitioned by group and slice, so neither aggregation shuffles.
-    netted = terms.groupBy(*group, SLICE, "share").agg(*totals)
-    crossings = netted.groupBy(*group, SLICE, F.expr("IF(sign = 0, 0D, share) AS share")).agg(*totals)
+    whole = f"PARTITION BY {', '.join(group)}"
     return (
-        _with_quantile_integral(crossings, base_steps, keys)
+        stretches.selectExpr(
+            "*",
+            f"entry_gap * coalesce(low - lag(high) OVER ({whole} ORDER BY {SLICE}), 0) AS area_before",
+            f"base_mean - sum(base_share * base_mean) OVER ({whole}) / sum(base_share) OVER ({whole}) AS off_centre",
+        )
         .groupBy(*group)
         .agg(
-            F.expr("max(gap) AS ks_statistic"),
-            F.expr("abs(sum(area + sign * integral)) AS wasserstein"),
-            F.expr(f"greatest(max(deviation), {SMALLEST_DEVIATION}D) AS unit"),
+            F.expr("max(greatest(largest_gap, entry_gap)) AS ks_statistic"),
+            F.expr("sum(area_before + area) AS wasserstein"),
+            F.expr("sqrt(sum(base_scatter + base_share * off_centre * off_centre)) AS deviation"),
+        )
+        .selectExpr(
+            "* EXCEPT (deviation)", f"wasserstein / greatest(deviation, {SMALLEST_DEVIATION}D) AS wasserstein_score"
         )
-        .selectExpr("* EXCEPT (unit)", "wasserstein / unit AS wasserstein_score")
     )

@@ -4,31 +4,40 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadmill.functions.statistics import chi_square_tail, normal_two_sided_tail
 from leadmill.operators.cells import IS_PRESENT
+from leadmill.session import settle
 
 _VALUE = "struct(text_value, number_value) AS value"
 
 
-def side_sizes(baseline: DataFrame, current: DataFrame, batch: Sequence[str], keys: Sequence[str]) -> DataFrame:
-    """Per batch and column, each side's ``_rows``, present ``_count``, distinct ``_values`` and ``_mean``."""
+def side_sizes(
+    baseline: DataFrame, current: DataFrame, batch: Sequence[str] = (), keys: Sequence[str] = ("column_name",)
+) -> DataFrame:
+    """Describe both sides for every batch and column, from their value counts.
+
+    Each side has its ``_rows``, its present ``_count``, its distinct ``_values`` and its ``_mean``.
+    ``greatest`` is the baseline's greatest value with its count.
+    """
     present = f"sum(IF({IS_PRESENT}, row_count, 0))"
 
-    def sizes(counts: DataFrame, groups: Sequence[str], side: str) -> DataFrame:
-        return counts.groupBy(*groups).agg(
+    def sizes(side: str) -> list[Column]:
+        return [
             F.expr(f"sum(row_count) AS {side}_rows"),
             F.expr(f"{present} AS {side}_count"),
             F.expr(f"count_if({IS_PRESENT}) AS {side}_values"),
             F.expr(f"try_divide(sum(number_value * row_count), {present}) AS {side}_mean"),
-        )
+        ]
 
-    per_column = F.broadcast(sizes(baseline, keys, "baseline"))
+    greatest = F.expr(f"max(struct({_VALUE}, row_count AS known_count)) AS greatest")
+    per_column = baseline.groupBy(*keys).agg(*sizes("baseline"), greatest)
     return (
-        sizes(current, [*keys, *batch], "current")
-        .join(per_column, list(keys), "left")
+        current.groupBy(*keys, *batch)
+        .agg(*sizes("current"))
+        .join(F.broadcast(per_column), list(keys), "left")
         .fillna(0, ["baseline_rows", "baseline_count", "baseline_values"])
     )
 
@@ -51,14 +60,17 @@ def frequency_tests(
     through their combined baseline share alone.
     """
     group = [*keys, *batch]
-    sizes = side_sizes(baseline, current, batch, keys)
-    known = baseline.where(IS_PRESENT).selectExpr(*keys, _VALUE, "row_count AS known_count")
-    greatest = known.groupBy(*keys).agg(F.expr("max(struct(value, known_count)) AS greatest"))
+    sizes = settle(side_sizes(baseline, current, batch, keys))
+    tested = sizes.where(f"baseline_count > 0 AND ({only_where})")
+    known = (
+        baseline.where(IS_PRESENT)
+        .join(tested, list(keys), "left_semi")
+        .selectExpr(*keys, _VALUE, "row_count AS known_count")
+    )
     sums = (
         current.where(IS_PRESENT)
         .selectExpr(*group, _VALUE, "row_count")
-        .join(sizes.where(only_where), group)
-        .join(F.broadcast(greatest), list(keys))
+        .join(tested, group)
         .join(known, [*keys, "value"], "left")
         .selectExpr("*", "coalesce(known_count, 0) / baseline_count AS p", "row_count / current_count AS q")
         .groupBy(*group)

@@ -17,7 +17,7 @@ from leadmill.operators.cells import value_counts, whole_table, zero_counts
 from leadmill.operators.drift.distances import distances
 from leadmill.operators.drift.frequencies import frequency_tests
 from leadmill.operators.shaping import column_roles, require_columns
-from leadmill.session import concurrently, freeze
+from leadmill.session import concurrently, freeze, settle
 
 # These differ between any two tables, so comparing them says nothing.
 NEVER_COMPARED = (*IDENTIFIERS, "notes", *BOOKKEEPING)
@@ -59,10 +59,12 @@ def compare_counts(
     group = [*keys, *batch]
     is_number = is_one_of("column_name", numeric)
     surely_numeric = f"({is_number} AND greatest(baseline_values, current_values) > {rules.few_values})"
-    tests = frequency_tests(baseline, current, batch, keys, only_where=f"NOT {surely_numeric}").join(
-        distances(baseline, current, batch, keys), group, "left"
+    by_frequency, by_order = concurrently(
+        baseline.sparkSession,
+        lambda: settle(frequency_tests(baseline, current, batch, keys, only_where=f"NOT {surely_numeric}")),
+        lambda: settle(distances(baseline, current, batch, keys)),
     )
-    chosen = tests.selectExpr(
+    chosen = by_frequency.join(by_order, group, "left").selectExpr(
         "*",
         f"""IF({surely_numeric} OR ({is_number} AND distinct_values > {rules.few_values}),
                'numeric', 'categorical') AS kind""",

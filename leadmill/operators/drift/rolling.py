@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
@@ -12,7 +14,7 @@ from leadmill.session import local_table, scratch_folder
 # One job compares this many coming batches with the baseline in force.
 LOOK_AHEAD = 32
 
-# After a drift, it also compares each of them with this many of its predecessors.
+# It also compares each of them with this many earlier ones that are likely to become the baseline.
 LOOK_BACK = 2
 
 _VERDICT_TYPES = "step int, baseline_step int, scored_columns int, drifted_count int, drift_detected boolean"
@@ -31,6 +33,20 @@ def _compare(monitor: DriftMonitor, counts: DataFrame, pairs: set[tuple[int, int
     return found.select("step", "baseline_step", "scored_columns", "drifted_count", "drift_detected").collect()
 
 
+def _likely_pairs(coming: range, in_force: int, known: Iterable[Row]) -> set[tuple[int, int]]:
+    """The comparisons that the coming steps will probably need.
+
+    A batch that has drifted from any baseline is likely to become one, and so is its successor,
+    which may well drift back.
+    """
+    suspects = {verdict.step + after for verdict in known if verdict.drift_detected for after in (0, 1)}
+    pairs = set()
+    for step in coming:
+        candidates = [earlier for earlier in range(coming.start, step) if earlier in suspects]
+        pairs |= {(step, baseline) for baseline in (in_force, *candidates[-LOOK_BACK:])}
+    return pairs
+
+
 def rolling_verdicts(monitor: DriftMonitor, batches: DataFrame, last_step: int) -> DataFrame:
     """Judge batches whose ``step`` runs from 1 to ``last_step``, each against the baseline in force.
 
@@ -54,12 +70,7 @@ def rolling_verdicts(monitor: DriftMonitor, batches: DataFrame, last_step: int)
     for step in range(1, last_step + 1):
         if (step, in_force) not in known:
             coming = range(step, min(step + LOOK_AHEAD, last_step + 1))
-            pairs = {(later, in_force) for later in coming}
-            if in_force:
-                pairs |= {
-                    (later, earlier) for later in coming for earlier in range(max(step, later - LOOK_BACK), later)
-                }
-            found = _compare(monitor, counts, pairs - known.keys())
+            found = _compare(monitor, counts, _likely_pairs(coming, in_force, known.values()) - known.keys())
             known.update({(verdict.step, verdict.baseline_step): verdict for verdict in found})
         walk.append(known[step, in_force])
         if walk[-1].drift_detected:

@@ -13,7 +13,7 @@ from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leadmill.functions.sql import finite, number, quoted, text
+from leadmill.functions.sql import finite, number, quoted, text, unfused
 from leadmill.operators.cells import column_name_at, number_cells, text_cells
 from leadmill.operators.lookup import CategoryLookup
 from leadmill.operators.ordering import number_rows
@@ -82,12 +82,12 @@ def slot_layout(rows: DataFrame, numeric: Sequence[str], categorical: Sequence[s
         means.unionByName(values, allowMissingColumns=True), ["column_index", "category"], "position"
     )
     modes = slots.groupBy("column_index").agg(F.expr("min(struct(-count, position)).position AS position"))
-    mode_positions = ", ".join(f"{mode.position}L" for mode in modes.collect()) or "NULL"
+    is_mode = is_one_of("position", [mode.position for mode in modes.collect()])
     return slots.selectExpr(
         "int(position) AS position",
         f"{column_name_at([*numeric, *categorical])} AS feature",
         "category",
-        f"coalesce(mean, double(position IN ({mode_positions}))) AS fill_value",
+        f"coalesce(mean, double({is_mode})) AS fill_value",
     )
 
 
@@ -134,6 +134,8 @@ class SlotEncoder:
             f"IF({self._inputs[run.feature]} IS NULL, {run.mode_position}, {positions[run.feature]})"
             for run in self._categorical
         ]
+        if leading := values or hot:
+            leading[0] = unfused(leading[0])
         return rows, values, hot
 
     def hot_indexes(self, rows: DataFrame, columns: Sequence[str], key: Sequence[str]) -> DataFrame:
@@ -152,8 +154,10 @@ class SlotEncoder:
         slots = [(run.start, value) for run, value in zip(self._numeric, values, strict=True)]
         slots += [(position, "1D") for position in hot]
         cells = ", ".join(f"struct({at} AS position, {value} AS slot_value)" for at, value in slots)
-        typed = f"CAST(array({cells}) AS array<struct<position: int, slot_value: double>>)"
-        return rows.selectExpr(*key, f"inline({typed})").where("position IS NOT NULL AND slot_value != 0")
+        typed = f"CAST(array({cells}) AS array<struct<position: int, slot_value: double>>) AS slots"
+        # A plain inline() would make Spark build the array a second time, to check that it isn't empty.
+        every_slot = rows.selectExpr(*key, typed).selectExpr(*key, "inline_outer(slots)")
+        return every_slot.where("position IS NOT NULL AND slot_value != 0")
 
     def vectors(self, rows: DataFrame, output: str = "features") -> DataFrame:
         """Append each row's feature vector. An unseen category leaves all of its feature's slots 0."""

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from leadmill.functions import statistics
 from leadmill.functions.sql import number, ratio_or_zero
 from leadmill.operators.ordering import SLICE, in_slices, running_totals
-from leadmill.session import freeze
 
 IS_VALID = "(label IN (0, 1) AND prediction IN (0, 1) AND probability >= 0 AND probability <= 1)"
 
@@ -138,8 +137,7 @@ def roc_curve(scored: DataFrame, by: Sequence[str]) -> DataFrame:
         .agg(F.expr("count_if(label = 1) AS positives"), F.expr("count_if(label = 0) AS negatives"))
         .selectExpr("*", "-probability AS descent", "1L AS points")
     )
-    sliced = freeze(in_slices(per_score, [*by, "descent"]))
-    return running_totals(sliced, by, "descent", ["points", "positives", "negatives"]).selectExpr(
+    return running_totals(per_score, by, "descent", ["points", "positives", "negatives"]).selectExpr(
         *by,
         "points_upto AS point",
         "probability AS threshold",

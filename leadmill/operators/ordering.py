@@ -7,6 +7,7 @@ are. Windows run inside a slice, and the small table of slice totals links the s
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from itertools import accumulate
 
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 from leadmill.session import freeze
 
 SLICE = "_slice"
+ROWS_PER_SLICE = 500_000
 
 # monotonically_increasing_id() counts a partition's rows in this many low bits.
 _ROW_BITS = 33
@@ -29,20 +31,24 @@ def in_slices(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     return rows.repartitionByRange(*order).withColumn(SLICE, F.spark_partition_id())
 
 
-def running_totals(
-    sliced: DataFrame,
-    groups: Sequence[str],
-    order: str,
-    weights: Sequence[str],
-    onto: DataFrame | None = None,
-) -> DataFrame:
-    """Add three sums of each weight within its group, whose keys must not be null.
+def bounded_slices(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Add a stable ``SLICE`` to frozen rows, in as many slices as keep each near ``ROWS_PER_SLICE``.
 
-    ``<weight>_below`` covers the rows that are lower in ``order``, ``<weight>_upto`` adds the
-    row and its ties, and ``<weight>_total`` covers the whole group. ``sliced`` is a frozen result
-    of :func:`in_slices`. ``onto`` receives the sums instead, if given: it holds the same rows with
-    further columns, which then need not be computed twice.
+    Use this where a task must hold its slice in memory.
     """
+    slices = math.ceil(rows.count() / ROWS_PER_SLICE)
+    if slices <= 1:
+        return rows.withColumn(SLICE, F.lit(0))
+    return freeze(rows.repartitionByRange(slices, *order).withColumn(SLICE, F.spark_partition_id()))
+
+
+def running_totals(rows: DataFrame, groups: Sequence[str], order: str, weights: Sequence[str]) -> DataFrame:
+    """Add two sums of each weight within its group, whose keys must not be null.
+
+    ``<weight>_upto`` covers the row, its ties and all rows that are lower in ``order``.
+    ``<weight>_total`` covers the whole group.
+    """
+    sliced = freeze(in_slices(rows, [*groups, order]))
     keys = [*groups, SLICE]
     group = f"PARTITION BY {', '.join(groups)}"
     earlier_slices = f"{group} ORDER BY {SLICE} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
@@ -56,13 +62,8 @@ def running_totals(
         )
     )
     in_slice = f"{group}, {SLICE} ORDER BY {order}"
-    sums = []
-    for weight in weights:
-        upto = f"{weight}_offset + sum({weight}) OVER ({in_slice})"
-        tied = f"sum({weight}) OVER ({in_slice} RANGE BETWEEN CURRENT ROW AND CURRENT ROW)"
-        sums += [f"{upto} AS {weight}_upto", f"{upto} - {tied} AS {weight}_below"]
-    rows = sliced if onto is None else onto
-    return rows.join(offsets, keys).selectExpr("*", *sums).drop(*[f"{weight}_offset" for weight in weights])
+    sums = [f"{weight}_offset + sum({weight}) OVER ({in_slice}) AS {weight}_upto" for weight in weights]
+    return sliced.join(offsets, keys).selectExpr("*", *sums).drop(*[f"{weight}_offset" for weight in weights])
 
 
 def number_rows(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:

@@ -12,9 +12,9 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leadmill.columns import IDENTIFIERS, LABEL, LEAD_COLUMNS, LEAD_TYPES, NUMBER_TYPES
+from leadmill.columns import IDENTIFIERS, LABEL, LEAD_COLUMNS, NUMBER_TYPES
 from leadmill.functions import csv_text
-from leadmill.functions.sql import is_one_of, texts
+from leadmill.functions.sql import is_one_of, once, texts
 from leadmill.session import settle
 
 
@@ -74,8 +74,7 @@ def _split_lines(delivery: Delivery) -> DataFrame:
         "size(names) AS width",
         f"transform(array({texts(LEAD_COLUMNS)}), name -> int(array_position(names, name)) - 1) AS positions",
     )
-    # Exploding a one-element array keeps the optimizer from repeating the split in later filters.
-    fields = f"explode(array({csv_text.split_fields('line_text')})) AS fields"
+    fields = f"{once(csv_text.split_fields('line_text'))} AS fields"
     fault = "CASE WHEN fields IS NULL THEN 'bad_quotes' WHEN size(fields) > width THEN 'too_many_fields' END"
     return (
         delivery.lines.where("line_text != ''")
@@ -95,19 +94,22 @@ def parse_lines(delivery: Delivery) -> DataFrame:
 
     Unknown columns are ignored. Absent columns and missing trailing fields are null.
     """
-    line = ["file_id", "line_id", "line_text", "positions"]
-    fields = [
-        f"{csv_text.without_null_token(f'get(fields, positions[{index}])')} AS raw_{name}"
-        for index, name in enumerate(LEAD_COLUMNS)
-    ]
-    typed = [f"{csv_text.as_type(f'raw_{name}', data_type)} AS {name}" for name, data_type in LEAD_TYPES.items()]
-    misfits = [f"(raw_{name} IS NOT NULL AND {name} IS NULL)" for name in NUMBER_TYPES]
-    reason = f"coalesce(fault, IF({' OR '.join(misfits)} OR {LABEL} NOT IN (0, 1), 'bad_number', NULL))"
+    in_lead_order = f"transform(positions, at -> {csv_text.without_null_token('get(fields, at)')})"
+    raw = {name: f"get(raw, {index})" for index, name in enumerate(LEAD_COLUMNS)}
+    numbers = [f"{csv_text.as_type(raw[name], data_type)} AS {name}" for name, data_type in NUMBER_TYPES.items()]
+    misfits = [f"({raw[name]} IS NOT NULL AND {name} IS NULL)" for name in NUMBER_TYPES]
     return (
         _split_lines(delivery)
-        .selectExpr(*line, "fault", *fields)
-        .selectExpr("*", *typed)
-        .selectExpr(*line, *LEAD_COLUMNS, f"{reason} AS reason")
+        .selectExpr("*", f"{once(in_lead_order)} AS raw")
+        .selectExpr("*", f"inline(array(struct({', '.join(numbers)})))")
+        .selectExpr(
+            "file_id",
+            "line_id",
+            "line_text",
+            "positions",
+            *[name if name in NUMBER_TYPES else f"{raw[name]} AS {name}" for name in LEAD_COLUMNS],
+            f"coalesce(fault, IF({' OR '.join(misfits)} OR {LABEL} NOT IN (0, 1), 'bad_number', NULL)) AS reason",
+        )
     )
 
 

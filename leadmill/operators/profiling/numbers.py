@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leadmill.functions.sql import finite, number, quoted, text
-from leadmill.operators.ordering import in_slices, running_totals
-from leadmill.session import freeze, local_table
+from leadmill.operators.ordering import running_totals
+from leadmill.session import local_table
 
 PERCENTS = (5, 25, 50, 75, 95)
 
@@ -29,10 +29,9 @@ def numeric_summary(counts: DataFrame, columns: Sequence[str]) -> DataFrame:
     """
     values = counts.where(F.col("column_name").isin(*columns)).where("number_value IS NOT NULL")
     weighted = values.selectExpr("column_name", "number_value", "row_count", "number_value * row_count AS mass")
-    sliced = freeze(in_slices(weighted, ["column_name", "number_value"]))
     deviation = "number_value - mass_total / row_count_total"
     sums = (
-        running_totals(sliced, ["column_name"], "number_value", ["row_count", "mass"])
+        running_totals(weighted, ["column_name"], "number_value", ["row_count", "mass"])
         .groupBy("column_name")
         .agg(
             F.expr("double(sum(row_count)) AS n"),

@@ -20,8 +20,8 @@ def evaluate_and_log(
     require_columns(scored, ["model_name", "label", "prediction", "probability"], "evaluation")
     results = settle(metrics.evaluate(scored, ["model_name"]))
     per_class = metrics.report_from_counts(results.where("valid_rows > 0"), ["model_name"])
-    concurrently(runs.spark, lambda: log_runs(runs, results, experiment), lambda: write_result(per_class, report_output))
-    return results.selectExpr(
-        "model_name", "valid_rows", "row_count - valid_rows AS skipped_rows",
-        "tn", "fp", "fn", "tp", "accuracy", "f1_score", "auc",
+    concurrently(
+        runs.spark, lambda: log_runs(runs, results, experiment), lambda: write_result(per_class, report_output)
     )
+    counts = ["valid_rows", "row_count - valid_rows AS skipped_rows", "tn", "fp", "fn", "tp"]
+    return results.selectExpr("model_name", *counts, "accuracy", "f1_score", "auc")

@@ -12,7 +12,7 @@ from leadmill.functions.statistics import kolmogorov_tail
 from leadmill.operators import distributions
 from leadmill.operators.batches import arrival_order
 from leadmill.operators.drift import summaries
-from leadmill.operators.drift.distances import distances, largest_gaps
+from leadmill.operators.drift.distances import distances
 from leadmill.operators.drift.frequencies import frequency_tests, side_sizes
 from leadmill.operators.drift.report import DEFAULT_RULES, DriftMonitor
 from leadmill.operators.drift.rolling import rolling_verdicts
@@ -45,8 +45,9 @@ def _batch_counts(spark: SparkSession, folder: str, columns: Sequence[str]) -> l
     return DriftMonitor(baseline, columns).count_sides(leads, _BATCH)
 
 
-def _with_sizes(measured: DataFrame, counts: Sequence[DataFrame]) -> DataFrame:
-    return side_sizes(*counts, _BATCH, ["column_name"]).join(measured, ["column_name", *_BATCH], "left")
+def _batch_distances(baseline_counts: DataFrame, batch_counts: DataFrame) -> DataFrame:
+    sides = (baseline_counts, batch_counts, _BATCH)
+    return side_sizes(*sides).join(distances(*sides), ["column_name", *_BATCH], "left")
 
 
 def drift_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -99,7 +100,7 @@ def drift_rolling_baseline(spark: SparkSession, folder: str) -> DataFrame:
 def drift_ks(spark: SparkSession, folder: str) -> DataFrame:
     """The two-sample Kolmogorov-Smirnov test of each batch's measures."""
     counts = _batch_counts(spark, folder, MEASURES)
-    return _with_sizes(largest_gaps(*counts, _BATCH), counts).selectExpr(
+    return _batch_distances(*counts).selectExpr(
         *_SIZES,
         "ks_statistic AS statistic",
         f"{kolmogorov_tail('ks_statistic', 'baseline_count', 'current_count')} AS p_value",
@@ -110,7 +111,7 @@ def drift_ks(spark: SparkSession, folder: str) -> DataFrame:
 def drift_wasserstein(spark: SparkSession, folder: str) -> DataFrame:
     """How far each batch's measures moved, absolutely and in baseline standard deviations."""
     counts = _batch_counts(spark, folder, MEASURES)
-    return _with_sizes(distances(*counts, _BATCH), counts).selectExpr(
+    return _batch_distances(*counts).selectExpr(
         *_SIZES, "wasserstein AS distance", "wasserstein_score AS score", f"score >= {_DISTANCE} AS drifted"
     )
 
@@ -124,7 +125,7 @@ def drift_numeric_approx(spark: SparkSession, folder: str) -> DataFrame:
         lambda: freeze(summaries.summarize(baseline, edges)),
         lambda: freeze(summaries.summarize(leads, edges, _BATCH)),
     )
-    return _with_sizes(distances(*counts, _BATCH), counts).selectExpr(
+    return _batch_distances(*counts).selectExpr(
         *_SIZES, "ks_statistic", "wasserstein_score", f"wasserstein_score >= {_DISTANCE} AS drifted"
     )
 
@@ -134,7 +135,7 @@ def prediction_drift(spark: SparkSession, folder: str) -> DataFrame:
     model = latest_model(spark, folder)
     baseline, leads = map(model.score, _sides(spark, folder))
     counts = DriftMonitor(baseline, ["probability"]).count_sides(leads, _BATCH)
-    return _with_sizes(distances(*counts, _BATCH), counts).selectExpr(
+    return _batch_distances(*counts).selectExpr(
         "file_id",
         "current_rows",
         "baseline_mean",

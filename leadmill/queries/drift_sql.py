@@ -99,7 +99,8 @@ def _report(table: str) -> str:
 def batch_verdicts(table: str) -> str:
     """The verdict of each ``file_id`` in a table."""
     return f"""(
-    SELECT file_id, current_rows, count(score)::INT AS scored_columns, (count(*) FILTER (drifted))::INT AS drifted_count,
+    SELECT file_id, current_rows, count(score)::INT AS scored_columns,
+           (count(*) FILTER (drifted))::INT AS drifted_count,
            scored_columns > 0 AND 2 * drifted_count >= scored_columns AS drift_detected,
            coalesce(string_agg(column_name, ',' ORDER BY column_name) FILTER (drifted), '') AS drifted_columns
     FROM {_report(table)} GROUP BY file_id, current_rows)"""

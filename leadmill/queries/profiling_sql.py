@@ -8,7 +8,8 @@ from leadmill.queries.shared_sql import cells, each, finite
 _CATEGORICAL = (*TEXT_FEATURES, LABEL)
 _NUMBERED = "numbered AS MATERIALIZED (SELECT *, row_number() OVER () AS row_key FROM leads)"
 _CATEGORY_CELLS = f"""(
-    SELECT row_key, column_name, coalesce(txt, num::VARCHAR) AS txt FROM {cells("numbered", _CATEGORICAL, "row_key")})"""
+    SELECT row_key, column_name, coalesce(txt, num::VARCHAR) AS txt
+    FROM {cells("numbered", _CATEGORICAL, "row_key")})"""
 _COMPLETENESS = "count(txt) + count(num) AS present_count, count(*) - present_count AS missing_count"
 _DISTINCT = "count(DISTINCT txt) + count(DISTINCT num) AS distinct_count"
 
@@ -58,7 +59,8 @@ SELECT column_name, list_name,
            CASE list_name WHEN 'frequent' THEN -row_count WHEN 'smallest' THEN num ELSE -num END, txt, num
        )::INT AS value_rank,
        txt AS text_value, num AS number_value, row_count, value_share
-FROM (SELECT *, unnest(CASE WHEN num IS NULL THEN ['frequent'] ELSE ['frequent', 'smallest', 'largest'] END) AS list_name
+FROM (SELECT *, unnest(CASE WHEN num IS NULL THEN ['frequent']
+                            ELSE ['frequent', 'smallest', 'largest'] END) AS list_name
       FROM (SELECT column_name, txt, num, count(*) AS row_count,
                    count(*) / sum(count(*)) OVER (PARTITION BY column_name) AS value_share
             FROM {cells("leads", ("prospect_id", *FEATURES, "notes"))}
@@ -99,7 +101,8 @@ margins AS (
            sum(n) OVER (PARTITION BY target_column, given_column, given) AS of_given
     FROM joint)
 SELECT target_column, given_column, pair_count,
-       CASE WHEN entropy = 0 THEN 1 WHEN information / entropy < 1e-9 THEN 0 ELSE information / entropy END AS uncertainty
+       CASE WHEN entropy = 0 THEN 1 WHEN information / entropy < 1e-9 THEN 0
+            ELSE information / entropy END AS uncertainty
 FROM (SELECT target_column, given_column, sum(n)::BIGINT AS pair_count,
              sum(CASE WHEN n > 0 THEN n * ln(n * total / (of_target * of_given)) END) AS information,
              sum(CASE WHEN n > 0 THEN n * ln(total / of_target) END) AS entropy

@@ -48,7 +48,8 @@ SCORE_PROBABILITY = f"SELECT row_id, lead_number, version_id, margin, probabilit
 SCORE_TIERS = f"SELECT row_id, upload_id, lead_number, prospect_id, {_tier('probability')} AS tier FROM {_UPLOADS}"
 
 TOP_LEADS_PER_CITY = f"""
-SELECT row_id, city, row_number() OVER (PARTITION BY city ORDER BY round(probability, 9) DESC, row_id)::INT AS city_rank,
+SELECT row_id, city,
+       row_number() OVER (PARTITION BY city ORDER BY round(probability, 9) DESC, row_id)::INT AS city_rank,
        lead_number, probability
 FROM {_UPLOADS} QUALIFY city_rank <= 20"""
 

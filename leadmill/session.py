@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import sys
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow as pa
-from pyspark import inheritable_thread_target
+from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -25,6 +26,8 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.codegen.hugeMethodLimit": "8000",
+        "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.ui.enabled": "false",
@@ -80,6 +83,11 @@ def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
+def ship_with_tasks(module_name: str) -> None:
+    """Send a module's functions along with the tasks that call them, so executors need no installation."""
+    cloudpickle.register_pickle_by_value(sys.modules[module_name])
+
+
 def concurrently(spark: SparkSession, *steps: Callable[[], object]) -> list:
     """Submit independent Spark jobs side by side and return their results in order."""
     with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:

@@ -81,8 +81,8 @@ def as_delivery(lines: DataFrame, parts: DataFrame) -> Delivery:
     An object whose parts disagree about the header gets none, and is refused later.
     """
     numbered = lines.withColumn("line_id", F.monotonically_increasing_id())
-    first_lines = numbered.where("in_first_split").groupBy("uri").agg(F.expr("min_by(line_text, line_id) AS first_line"))
-    parts = settle(parts.join(first_lines, "uri", "left"))
+    first_line = F.expr("min_by(line_text, line_id) AS first_line")
+    parts = settle(parts.join(numbered.where("in_first_split").groupBy("uri").agg(first_line), "uri", "left"))
     files = parts.groupBy("file_id", "object_key", "modified_at").agg(
         F.expr("IF(min(first_line) = max(first_line), min(first_line), NULL) AS header_line"),
         F.expr("count(first_line) > 0 OR count(uri) = 0 AS was_read"),

@@ -7,6 +7,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from leadmill.operators import ordering
 from leadmill.session import build_session
 
 
@@ -42,6 +43,7 @@ def configure(spark) -> Iterator:
 
 
 @pytest.fixture
-def many_slices(configure) -> None:
+def many_slices(configure, monkeypatch) -> None:
     """Keep small tables spread over several partitions, as large ones always are."""
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    monkeypatch.setattr(ordering, "ROWS_PER_SLICE", 200)

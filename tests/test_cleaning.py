@@ -5,7 +5,6 @@ from leadmill.columns import BATCH_TYPES, FLAGS, RETRAINING_FLAGS
 from leadmill.errors import SchemaError
 from leadmill.functions.sql import number, text
 from leadmill.operators import cleaning, shaping
-from leadmill.session import local_table
 from tests.comparing import assert_same_rows
 from tests.samples import column, lead_table, make_leads, tuples, values_of
 

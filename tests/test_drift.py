@@ -179,10 +179,11 @@ def test_only_a_complete_object_with_a_true_flag_leads_to_retraining(spark):
 
 def test_alerts_come_from_the_standing_write_alone(spark):
     drift, calm, noon = '{"drift_detected": true}', '{"drift_detected": false}', datetime(2024, 1, 31, 12, 5, 9, 999)
-    writes = [(1, date(2024, 1, 30), noon, drift), (2, date(2024, 1, 30), noon, calm), (3, date(2024, 1, 31), noon, drift)]
+    before, day = date(2024, 1, 30), date(2024, 1, 31)
+    writes = [(1, before, noon, drift), (2, before, noon, calm), (3, day, noon, drift)]
     table = local_table(spark, writes, "write_id bigint, run_date date, written_at timestamp_ntz, json_text string")
     (alert,) = records.alerts(records.standing_writes(table)).collect()
-    assert alert[:3] == (date(2024, 1, 31), "2024-01-31T12:05:09", "reports/drift_report_2024-01-31.html")
+    assert alert[:3] == (day, "2024-01-31T12:05:09", "reports/drift_report_2024-01-31.html")
     message = json.loads(alert.message)
     assert list(message) == ["default", "email"]
     assert "\n" not in message["default"]

@@ -7,8 +7,14 @@ from leadmill.session import local_table
 from tests.samples import column, tuples
 
 SCHEMA = "id int, visits int, nothing double, city string, blank string"
-TRAINING = [(0, 1, None, "b", None), (1, 2, math.nan, "a", None), (2, None, None, "b", None), (3, None, None, "a", None)]
-TRAINING += [(4, None, None, "", None), (5, None, None, None, None)]
+TRAINING = [
+    (0, 1, None, "b", None),
+    (1, 2, math.nan, "a", None),
+    (2, None, None, "b", None),
+    (3, None, None, "a", None),
+    (4, None, None, "", None),
+    (5, None, None, None, None),
+]
 NEW = [(0, 7, 1.0, "b", "x"), (1, None, None, None, None), (2, 0, None, "unseen", None), (3, 3, None, "", None)]
 
 
@@ -53,6 +59,6 @@ def test_a_vocabulary_too_large_to_collect_is_kept_whole(spark):
 
 
 def test_categories_are_ordered_by_code_point(spark):
-    values = ["🙂", "～", "é", "é", "a", "B", " "]
+    values = ["🙂", "～", "é", "e\u0301", "a", "B", " "]
     layout = encoding.slot_layout(column(spark, "city string", *values), [], ["city"])
     assert [category for _, category in tuples(layout, "position", "category")] == sorted(values)

@@ -87,7 +87,8 @@ def test_daily_check_stores_records_reports_alerts_and_failures(spark, baseline,
     store = DriftStore(spark, str(tmp_path))
     drift_checks.check_all_dates(baseline, leads, listing, store)
     before = tuples(store.verdicts(), "run_date", "status", "drift_detected")
-    assert [row[1:] for row in before[:4]] == [("summary", False), ("error", False), ("error", False), ("summary", True)]
+    assert [status for _, status, _ in before] == ["summary", "error", "error", "summary", "summary"]
+    assert [drifted for _, _, drifted in before[:4]] == [False, False, False, True]
     (file,) = (tmp_path / "records" / "run_date=2025-03-04").glob("part-*")
     record = json.loads(file.read_text())
     assert record["current_data"] == "processed/2025-03-04/web.csv"

@@ -23,7 +23,7 @@ def parse(spark, folder):
 def incoming(tmp_path):
     folder = tmp_path / "incoming"
     write_text(folder / "web.csv", f"{HEADER}\n1,Pune,2.5,1\n2,Agra,x,0\n")
-    write_text(folder / "partner" / "web.csv", '﻿" CONVERTED ",Search,Fax,lead number\r\n0,Yes,7,3\r\n,,,4')
+    write_text(folder / "partner" / "web.csv", '\ufeff" CONVERTED ",Search,Fax,lead number\r\n0,Yes,7,3\r\n,,,4')
     write_text(folder / "50% off + more.csv", f"{HEADER}\n")
     write_text(folder / "twice.csv", "City,city \nPune,Agra\n")
     write_text(folder / "empty.csv", "")

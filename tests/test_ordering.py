@@ -4,9 +4,9 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from leadmill.operators.ordering import SLICE, in_slices, number_rows, running_totals
+from leadmill.operators.ordering import SLICE, number_rows, running_totals
 from leadmill.operators.splitting import class_quotas, stratified_split
-from leadmill.session import freeze, local_table
+from leadmill.session import local_table
 from tests.samples import tuples
 
 pytestmark = pytest.mark.usefixtures("many_slices")
@@ -15,13 +15,11 @@ pytestmark = pytest.mark.usefixtures("many_slices")
 def test_running_totals_match_brute_force_with_a_hot_group_and_ties(spark):
     draw = random.Random(1)
     data = [(draw.choice("aaaaab"), draw.randrange(40), draw.randrange(1, 9)) for _ in range(300)]
-    sliced = freeze(in_slices(local_table(spark, data, "g string, x int, w bigint"), ["g", "x"]))
-    assert sliced.where("g = 'a'").select(SLICE).distinct().count() > 2
-    rows = running_totals(sliced, ["g"], "x", ["w"]).collect()
+    rows = running_totals(local_table(spark, data, "g string, x int, w bigint"), ["g"], "x", ["w"]).collect()
+    assert len({row[SLICE] for row in rows if row.g == "a"}) > 2
     assert len(rows) == len(data)
     for row in rows:
         group = [(x, w) for g, x, w in data if g == row.g]
-        assert row.w_below == sum(w for x, w in group if x < row.x)
         assert row.w_upto == sum(w for x, w in group if x <= row.x)
         assert row.w_total == sum(w for _, w in group)
 

@@ -67,7 +67,8 @@ def test_uncertainty_is_not_symmetric(spark):
 
 def test_distinct_estimates_count_empty_text_but_not_missing_numbers(spark):
     rows = local_table(spark, [("", math.nan, 0.0), ("", None, -0.0)], "blank string, missing double, zero double")
-    assert tuples(values.approximate_distinct(rows, rows.columns)) == [("blank", 2, 1), ("missing", 0, 0), ("zero", 2, 1)]
+    estimates = values.approximate_distinct(rows, rows.columns)
+    assert tuples(estimates) == [("blank", 2, 1), ("missing", 0, 0), ("zero", 2, 1)]
 
 
 def test_distinct_estimates_of_the_warehouse(spark, data_dir):

@@ -17,10 +17,11 @@ from tests.samples import tuples, write_text
 
 def test_export_returns_every_value_unchanged(spark, tmp_path):
     notes = [" padded ", 'say "hi"', '"', "a,b", "two\nlines", "cr\rlf\r\n", "\\", '\\"', "NA", "#hash", "🙂 é", "\t"]
-    notes += ["long " * 10_000, "nul\0byte", "﻿mark", "ends in cr\r"]
+    notes += ["long " * 10_000, "nul\0byte", "\ufeffmark", "ends in cr\r"]
     amounts = [0.1 + 0.2, 1e-300, math.inf, -math.inf, 123456789.123456789]
     data = [(note, 2**62 + index, amounts[index % len(amounts)]) for index, note in enumerate(notes)]
-    rows = local_table(spark, [*data, ("", None, math.nan), (None, None, None)], "note string, id bigint, amount double")
+    blanks = [("", None, math.nan), (None, None, None)]
+    rows = local_table(spark, data + blanks, "note string, id bigint, amount double")
     assert tuples(export_csv(spark, rows, str(tmp_path / "out"))) == [(None, None, None)] * 2 + sorted(data)
 
 
@@ -36,7 +37,8 @@ def test_a_result_replaces_an_earlier_one_but_nothing_else(spark, tmp_path, name
 
 
 def test_csv_input_gets_standard_names_nulls_and_types(spark, tmp_path):
-    write_text(tmp_path / "a.csv", 'Row Id,Total Visits,City,Budget (est.),Code\n1,3.0,007,1.5,"a\n""b"""\n2,NA,N/A,2,7\n')
+    header = "Row Id,Total Visits,City,Budget (est.),Code"
+    write_text(tmp_path / "a.csv", f'{header}\n1,3.0,007,1.5,"a\n""b"""\n2,NA,N/A,2,7\n')
     rows = read_source(spark, str(tmp_path / "a.csv"))
     assert rows.columns == ["row_id", "total_visits", "city", "budget_(est.)", "code"]
     assert [data_type for _, data_type in rows.dtypes] == ["bigint", "bigint", "string", "double", "string"]

@@ -89,7 +89,8 @@ def test_retraining_stream_publishes_each_drifted_batch_once(spark, tmp_path, mo
 
 def test_scoring_stream_equals_batch_scoring_across_restarts(spark, tmp_path):
     terms = [("time_on_site", None, 0.005, 500.0), ("city", "a", 1.0, 0.25)]
-    model = LinearModel(-2.5, local_table(spark, terms, "feature string, category string, weight double, fill_value double"))
+    schema = "feature string, category string, weight double, fill_value double"
+    model = LinearModel(-2.5, local_table(spark, terms, schema))
     locations = str(tmp_path / "arrivals"), str(tmp_path / "progress")
     stream = ScoringStream(spark, model, str(tmp_path / "scores"))
     arrivals = [upload_table(spark, make_leads(30, upload)) for upload in (1, 2)]
