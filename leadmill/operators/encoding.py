@@ -13,7 +13,7 @@ from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leadmill.functions.sql import finite, number, quoted, text, unfused
+from leadmill.functions.sql import finite, is_one_of, number, quoted, text, unfused
 from leadmill.operators.cells import column_name_at, number_cells, text_cells
 from leadmill.operators.lookup import CategoryLookup
 from leadmill.operators.ordering import number_rows

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from leadmill.columns import IDENTIFIERS, LABEL, LEAD_COLUMNS, NUMBER_TYPES
 from leadmill.functions import csv_text
 from leadmill.functions.sql import is_one_of, once, texts
-from leadmill.session import settle
+from leadmill.session import broadcast_if_small, settle
 
 
 def _with_names(files: DataFrame) -> DataFrame:
@@ -69,7 +69,8 @@ def header_names(files: DataFrame) -> DataFrame:
 
 def _split_lines(delivery: Delivery) -> DataFrame:
     """The non-empty lines of usable files, with their ``fields`` and any ``fault`` in their shape."""
-    layouts = delivery.usable_files.selectExpr(
+    files = broadcast_if_small(delivery.csv_files)
+    layouts = files.where("usable").selectExpr(
         "file_id",
         "size(names) AS width",
         f"transform(array({texts(LEAD_COLUMNS)}), name -> int(array_position(names, name)) - 1) AS positions",

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from leadmill.columns import BATCH_TYPES, LABEL, LEAD_COLUMNS
 from leadmill.operators.batches import NEWEST_FIRST, files_of_date, rows_of_files
 from leadmill.operators.ordering import first_per_group
-from leadmill.session import settle
+from leadmill.session import broadcast_if_small, settle
 from leadmill.sources.snapshots import SnapshotTable
 from leadmill.sources.tables import StoredTable
 
@@ -19,7 +19,7 @@ _FILE_TYPES = {"object_key": "string", "modified_at": "timestamp_ntz", "run_date
 
 def _with_file(rows: DataFrame, listing: DataFrame, run_date: date | None) -> DataFrame:
     files = settle(files_of_date(listing, run_date).select("file_id", *_FILE_TYPES))
-    return rows_of_files(rows, files).select(*BATCH_TYPES).join(files, "file_id")
+    return rows_of_files(rows, files).selectExpr(*BATCH_TYPES).join(broadcast_if_small(files), "file_id")
 
 
 def batch_archive(spark: SparkSession, path: str) -> StoredTable:

@@ -18,7 +18,7 @@ from leadmill.operators.drift.report import DEFAULT_RULES, DriftMonitor
 from leadmill.operators.drift.rolling import rolling_verdicts
 from leadmill.plans import drift_checks
 from leadmill.queries.scoring import latest_model
-from leadmill.session import concurrently, freeze, scratch_folder, settle
+from leadmill.session import broadcast_if_small, concurrently, freeze, scratch_folder, settle
 from leadmill.sources.drift_store import DriftStore
 from leadmill.sources.tables import read_table
 
@@ -89,7 +89,8 @@ def drift_rolling_baseline(spark: SparkSession, folder: str) -> DataFrame:
     """Verdicts in time order against a baseline that follows each drift, so a lasting shift alarms once."""
     baseline, leads = _sides(spark, folder)
     steps = settle(arrival_order(leads, read_table(spark, folder, "archive_files")).select("step", "file_id"))
-    walk = rolling_verdicts(DriftMonitor(baseline, leads.columns), leads.join(steps, "file_id"), steps.count())
+    batches = leads.join(broadcast_if_small(steps), "file_id")
+    walk = rolling_verdicts(DriftMonitor(baseline, leads.columns), batches, steps.count())
     return (
         walk.join(steps, "step")
         .join(steps.toDF("baseline_step", "baseline_file_id"), "baseline_step", "left")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from leadmill.columns import LABEL
 from leadmill.operators import batches, parsing, shaping
 from leadmill.plans import archiving, exports
-from leadmill.session import scratch_folder
+from leadmill.session import broadcast_if_small, scratch_folder, settle
 from leadmill.sources.snapshots import SnapshotTable
 from leadmill.sources.tables import read_table
 from leadmill.sources.warehouse import Warehouse
@@ -41,8 +41,8 @@ def discover_schema(spark: SparkSession, folder: str) -> DataFrame:
 
 def latest_batch_scan(spark: SparkSession, folder: str) -> DataFrame:
     """The leads of each run date's newest archived CSV file."""
-    newest = batches.newest_csv_per_date(read_table(spark, folder, "archive_files"))
-    rows = read_table(spark, folder, "leads").join(newest, "file_id")
+    newest = settle(batches.newest_csv_per_date(read_table(spark, folder, "archive_files")))
+    rows = read_table(spark, folder, "leads").join(broadcast_if_small(newest), "file_id")
     return rows.select("run_date", "object_key", "file_id", "lead_number", "lead_source", LABEL)
 
 

@@ -67,8 +67,8 @@ def freeze(rows: DataFrame) -> DataFrame:
 def settle(rows: DataFrame) -> DataFrame:
     """Compute a table that is usually small, such as a file listing, for repeated use.
 
-    Up to ``SMALL_TABLE_ROWS`` rows become a local relation, whose real size Spark knows when it
-    chooses a join. A larger table is frozen instead and stays distributed.
+    Up to ``SMALL_TABLE_ROWS`` rows become a local relation. A larger table is frozen instead and
+    stays distributed.
     """
     head = rows.limit(SMALL_TABLE_ROWS + 1).toArrow()
     if head.num_rows > SMALL_TABLE_ROWS:
@@ -76,6 +76,14 @@ def settle(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.createDataFrame(head, rows.schema)
 
 
+def broadcast_if_small(settled: DataFrame) -> DataFrame:
+    """Mark a result of :func:`settle` for broadcast if it proved small.
+
+    A large one is joined by a shuffle, in which adaptive execution splits the hot keys.
+    """
+    return settled.hint("broadcast") if settled.isLocal() else settled
+
+
 def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """Turn a few Python rows into a DataFrame without starting Python workers."""
     struct = StructType.fromDDL(schema)

@@ -16,7 +16,7 @@ from leadmill.errors import SourceError
 from leadmill.functions.csv_text import is_csv_key
 from leadmill.functions.sql import is_one_of, text
 from leadmill.operators.parsing import Delivery
-from leadmill.session import local_table, settle
+from leadmill.session import broadcast_if_small, local_table, settle
 from leadmill.sources.storage import Location
 
 TEXT_OPTIONS = {"recursiveFileLookup": True, "lineSep": "\n"}
@@ -90,15 +90,16 @@ def as_delivery(lines: DataFrame, parts: DataFrame) -> Delivery:
 
     # A header can recur further down, where it is a line like any other. Only lines that could be
     # the real one are ranked, so all others pass without a shuffle.
-    tagged = numbered.join(parts.select("uri", "file_id", "first_line"), "uri")
+    tagged = numbered.join(broadcast_if_small(parts).select("uri", "file_id", "first_line"), "uri")
     like_header = "in_first_split AND line_text = first_line"
-    recurring = (
+    line = ["file_id", "line_id", "line_text"]
+    recurring = settle(
         tagged.where(like_header)
         .withColumn("occurrence", F.expr("row_number() OVER (PARTITION BY uri ORDER BY line_id)"))
         .where("occurrence > 1")
+        .select(line)
     )
-    line = ["file_id", "line_id", "line_text"]
-    return Delivery(files, tagged.where(f"NOT ({like_header})").select(line).unionByName(recurring.select(line)))
+    return Delivery(files, tagged.where(f"NOT ({like_header})").select(line).unionByName(recurring))
 
 
 def read_landing(spark: SparkSession, path: str, known: DataFrame | None = None) -> Delivery:
@@ -123,22 +124,22 @@ def write_objects(files: DataFrame, lines: DataFrame, root: str) -> None:
     Tasks write the parts side by side into a hidden folder, and each object then appears with one
     rename. An object that is already there is left alone, and two files with one key are both kept.
     """
-    spark = files.sparkSession
-    header = "coalesce(header_line, '')"
+    files = settle(files.selectExpr("file_id", "object_key", "coalesce(header_line, '') AS header_line"))
     opens_part = "row_number() OVER (PARTITION BY file_id, chunk ORDER BY line_id) = 1"
-    headers = files.select("file_id", "header_line")
-    without_lines = headers.join(lines.select("file_id").distinct(), "file_id", "left_anti")
     parts = (
-        lines.join(headers, "file_id")
-        .unionByName(without_lines, allowMissingColumns=True)
-        .selectExpr("*", f"coalesce(shiftright(line_id, {_PART_BITS}), 0) AS chunk")
-        .selectExpr("*", f"IF({opens_part}, concat_ws('\\n', {header}, line_text), line_text) AS value")
+        lines.join(broadcast_if_small(files), "file_id")
+        .selectExpr("*", f"shiftright(line_id, {_PART_BITS}) AS chunk")
+        .selectExpr("*", f"{opens_part} AS opens_part")
         .sortWithinPartitions("file_id", "chunk", "line_id")
-        .select("file_id", "chunk", "value")
+        .selectExpr("file_id", "chunk", "IF(opens_part, concat(header_line, '\\n', line_text), line_text) AS value")
     )
-    with Location(spark, root).staging() as staging:
+    folder = Location(files.sparkSession, root)
+    with folder.staging() as staging:
         parts.write.partitionBy("file_id", "chunk").text(staging.path)
-        for file in files.select("file_id", "object_key").collect():
-            target = Location(spark, f"{root}/{file.object_key}/file_id={file.file_id}")
+        for file in files.collect():
+            written = staging / f"file_id={file.file_id}"
+            if not written.exists():
+                (written / "chunk=0/part-header.txt").write_text(file.header_line)
+            target = folder / f"{file.object_key}/file_id={file.file_id}"
             if not target.exists():
-                (staging / f"file_id={file.file_id}").move_to(target)
+                written.move_to(target)

@@ -56,12 +56,15 @@ class Location:
             stream.close()
 
     def write_json(self, content: dict) -> None:
-        """Write a small JSON file by renaming a draft, so that no reader sees half of it."""
+        self.write_text(json.dumps(content, default=str))
+
+    def write_text(self, content: str) -> None:
+        """Write a small file by renaming a draft, so that no reader sees half of it."""
         jvm = self.spark._jvm
         draft = jvm.org.apache.hadoop.fs.Path(self._hadoop_path.getParent(), f"_draft-{uuid.uuid4().hex}")
         stream = self._files.create(draft)
         try:
-            stream.write(json.dumps(content, default=str).encode())
+            stream.write(content.encode())
         finally:
             stream.close()
         rename = jvm.org.apache.hadoop.fs.Options.Rename
