@@ -67,10 +67,10 @@ class Preparation:
         """Encodes raw rows. Cleaning happens on the way, and leaves the rows' own columns as they are."""
         return SlotEncoder(self.layout, {name: self.cleaning.expression(name) for name in self.features})
 
-    def vectors(self, rows: DataFrame, output: str = "features") -> DataFrame:
-        """Append the feature vector to raw rows."""
+    def vectors(self, rows: DataFrame, output: str = "features", packing: int = 1) -> DataFrame:
+        """Append the feature vector to raw rows; see :meth:`SlotEncoder.vectors`."""
         require_columns(rows, self.features, "the model")
-        return self.encoder.vectors(rows, output)
+        return self.encoder.vectors(rows, output, packing)
 
     def save(self, path: str) -> None:
         write_parquet(self.layout, f"{path}/layout")

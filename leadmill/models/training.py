@@ -30,6 +30,11 @@ SMALLEST_CLASS = 2
 _FEWEST_ROWS_PER_TASK = 20_000
 _MOST_ROWS_PER_TASK = 1_000_000
 
+# From this many training rows on, boosting reads packed indicators.
+PACKED_FROM_ROWS = 50_000
+
+_EXAMPLE = (f"double({LABEL}) AS label", "features")
+
 
 def can_train(class_sizes: Sequence[int]) -> bool:
     """Whether both classes have enough rows to learn from."""
@@ -44,45 +49,33 @@ def split_leads(rows: DataFrame, features: Sequence[str] = FEATURES) -> Split:
     return stratified_split(rows.select(*trace, *features, LABEL))
 
 
-def _examples(preparation: Preparation, rows: DataFrame, *keep: str) -> DataFrame:
-    return preparation.vectors(rows).selectExpr(f"double({LABEL}) AS label", "features", *keep)
-
-
-def _task_count(rows: DataFrame, row_count: int) -> int:
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return max(min(math.ceil(row_count / _FEWEST_ROWS_PER_TASK), cores), math.ceil(row_count / _MOST_ROWS_PER_TASK))
-
-
 @dataclass(frozen=True)
 class TrainingSet:
-    """A fitted preparation and the frozen ``label`` and ``features`` of the rows it was fitted on."""
+    """Labeled raw ``rows``, of which there are ``row_count``, and the preparation fitted on them."""
 
     preparation: Preparation
-    examples: DataFrame
+    rows: DataFrame
     row_count: int
 
-    @classmethod
-    def of_rows(cls, rows: DataFrame, row_count: int, features: Sequence[str] = FEATURES) -> TrainingSet:
-        """Prepare to learn from all of some labeled rows, of which there are ``row_count``."""
-        preparation = Preparation.fit(rows, features=features)
-        return cls(preparation, freeze(_examples(preparation, rows)).coalesce(_task_count(rows, row_count)), row_count)
-
     @classmethod
     def of_split(
         cls, split: Split, cleaning: Cleaning | None = None, features: Sequence[str] = FEATURES
     ) -> TrainingSet:
-        """Prepare to learn from a split's training side; its test side influences nothing.
+        """Prepare to learn from a split's training side; its test side influences nothing."""
+        return cls(Preparation.fit(split.train, cleaning, features), split.train, split.train_rows)
 
-        The rows are laid out by their draw number, so that seeded sampling repeats in a rerun.
+    def examples(self, packing: int = 1) -> DataFrame:
+        """The frozen ``label`` and ``features`` of the rows, in partitions that suit many passes.
+
+        The rows of a split are laid out by their draw number, so seeded sampling repeats in a rerun.
         """
-        preparation = Preparation.fit(split.train, cleaning, features)
-        examples = (
-            _examples(preparation, split.train, DRAW_NUMBER)
-            .repartition(_task_count(split.rows, split.train_rows), DRAW_NUMBER)
-            .sortWithinPartitions(DRAW_NUMBER)
-            .drop(DRAW_NUMBER)
-        )
-        return cls(preparation, freeze(examples), split.train_rows)
+        cores = self.rows.sparkSession.sparkContext.defaultParallelism
+        worthwhile = min(math.ceil(self.row_count / _FEWEST_ROWS_PER_TASK), cores)
+        tasks = max(worthwhile, math.ceil(self.row_count / _MOST_ROWS_PER_TASK))
+        examples = self.preparation.vectors(self.rows, "features", packing)
+        if DRAW_NUMBER in examples.columns:
+            examples = examples.repartition(tasks, DRAW_NUMBER).sortWithinPartitions(DRAW_NUMBER)
+        return freeze(examples.selectExpr(*_EXAMPLE)).coalesce(tasks)
 
 
 def fit_logistic(training: TrainingSet, penalty: float = 1.0, iterations: int = 1000) -> LinearModel:
@@ -90,7 +83,7 @@ def fit_logistic(training: TrainingSet, penalty: float = 1.0, iterations: int =
     # MLlib minimises the mean loss, so the penalty is divided by the number of rows.
     fitted = LogisticRegression(
         maxIter=iterations, regParam=penalty / training.row_count, standardization=False, tol=1e-4
-    ).fit(training.examples)
+    ).fit(training.examples())
     weights = F.from_json(F.lit(json.dumps(fitted.coefficients.toArray().tolist())), "array<double>")
     preparation = training.preparation
     terms = preparation.layout.withColumn("weight", weights[F.col("position")])
@@ -100,17 +93,29 @@ def fit_logistic(training: TrainingSet, penalty: float = 1.0, iterations: int =
 def fit_forest(training: TrainingSet, trees: int = 100, depth: int = 10, seed: int = SEED) -> TreeModel:
     """Grow a random forest on bootstrap samples, trying the square root of the slots per split."""
     forest = RandomForestClassifier(
-        numTrees=trees, maxDepth=depth, impurity="gini", featureSubsetStrategy="sqrt", minInstancesPerNode=5, seed=seed
+        numTrees=trees,
+        maxDepth=depth,
+        impurity="gini",
+        featureSubsetStrategy="sqrt",
+        minInstancesPerNode=5,
+        cacheNodeIds=True,
+        seed=seed,
     )
-    return TreeModel(training.preparation, forest.fit(training.examples))
+    return TreeModel(training.preparation, forest.fit(training.examples()))
 
 
 def fit_boosted(
     training: TrainingSet, trees: int = 100, depth: int = 6, learning_rate: float = 0.3, seed: int = SEED
 ) -> TreeModel:
-    """Boost trees on the log loss. MLlib doesn't shrink small leaves, so they are ruled out instead."""
+    """Boost trees on the log loss. MLlib doesn't shrink small leaves, so they are ruled out instead.
+
+    MLlib reads every entry of every vector at every level of every tree, zeros included. Packing
+    the indicators makes the vectors several times shorter. It also lets one split test a set of
+    categories, which would overfit a small table, so only large ones are packed.
+    """
     boosting = GBTClassifier(maxIter=trees, maxDepth=depth, stepSize=learning_rate, minInstancesPerNode=20, seed=seed)
-    return TreeModel(training.preparation, boosting.fit(training.examples))
+    packing = boosting.getMaxBins() - 1 if training.row_count >= PACKED_FROM_ROWS else 1
+    return TreeModel(training.preparation, boosting.fit(training.examples(packing)), packing)
 
 
 # The kinds of model in order of preference: the earlier one wins a tie.
@@ -127,10 +132,10 @@ def measure(model: Model, rows: DataFrame) -> dict[str, float | None]:
     return evaluate(scored).select("accuracy", "f1_score", "auc").collect()[0].asDict()
 
 
-def loss_curve(boosted: TreeModel, training: TrainingSet, test: DataFrame) -> DataFrame:
+def loss_curve(boosted: TreeModel, split: Split) -> DataFrame:
     """The mean log loss on both sides as boosted trees are added one by one; one pass per side."""
-    spark = test.sparkSession
-    sides = [training.examples, _examples(boosted.preparation, test)]
+    spark = split.rows.sparkSession
+    sides = [boosted.vectors(side, "features").selectExpr(*_EXAMPLE) for side in (split.train, split.test)]
     train, held_out = concurrently(spark, *[partial(boosted.ensemble.evaluateEachIteration, side) for side in sides])
     # MLlib reports the deviance, which is twice the log loss.
     points = [(index + 1, train[index] / 2, held_out[index] / 2) for index in range(len(train))]

@@ -24,17 +24,25 @@ from leadmill.session import freeze, scratch_folder, ship_with_tasks
 
 ship_with_tasks(__name__)
 
+_LEAF_VALUES = {
+    "forest": "nodeData.impurityStats[1] / (nodeData.impurityStats[0] + nodeData.impurityStats[1])",
+    "boosted": "2 * nodeData.prediction",
+}
+
 
 class Node(NamedTuple):
-    """A tree node. Leads go to ``low`` if their slot is at most ``threshold``; a leaf has no ``low``."""
+    """A tree node; a leaf has only a value and a size.
+
+    A lead goes ``left`` if its vector's ``entry`` is at most ``test``, or is in ``test`` if that is a list.
+    """
 
     value: float
     size: float
     feature: int | None = None
-    slot: int | None = None
-    threshold: float | None = None
-    low: int | None = None
-    high: int | None = None
+    entry: int | None = None
+    test: float | list[float] | None = None
+    left: int | None = None
+    right: int | None = None
 
 
 def read_trees(model: TreeModel) -> list[dict[int, Node]]:
@@ -52,47 +60,40 @@ def read_trees(model: TreeModel) -> list[dict[int, Node]]:
         "nodeData.rawCount AS size",
         "nodeData.leftChild AS left",
         "nodeData.rightChild AS right",
-        "nodeData.split.featureIndex AS slot",
-        "nodeData.split.numCategories > 0 AS is_indicator",
-        "get(nodeData.split.leftCategoriesOrThreshold, 0) AS bound",
-        "2 * nodeData.prediction AS value"
-        if model.kind == "boosted"
-        else "nodeData.impurityStats[1] / (nodeData.impurityStats[0] + nodeData.impurityStats[1]) AS value",
+        "nodeData.split.featureIndex AS entry",
+        "nodeData.split.numCategories > 0 AS is_categorical",
+        "nodeData.split.leftCategoriesOrThreshold AS test",
+        f"{_LEAF_VALUES[model.kind]} AS value",
     )
     weights = model.ensemble.treeWeights
     if model.kind == "forest":
         weights = [1 / len(weights)] * len(weights)
-    owners = [
-        model.features.index(run.feature)
-        for run in model.preparation.encoder.features
-        for _ in range(max(run.categories, 1))
-    ]
+    owners = [model.features.index(name) for name in model.preparation.encoder.entry_features(model.packing)]
     trees: list[dict[int, Node]] = [{} for _ in weights]
     for node in nodes.toArrow().to_pandas().itertuples():
         split = ()
         if node.left >= 0:
-            ones_go_left = node.is_indicator and node.bound == 1
-            children = (node.right, node.left) if ones_go_left else (node.left, node.right)
-            split = (owners[node.slot], node.slot, 0.5 if node.is_indicator else node.bound, *children)
+            test = list(node.test) if node.is_categorical else node.test[0]
+            split = (owners[node.entry], node.entry, test, node.left, node.right)
         trees[node.tree][node.id] = Node(node.value * weights[node.tree], node.size, *split)
     return trees
 
 
 def _depth(tree: dict[int, Node], index: int = 0) -> int:
     node = tree[index]
-    return 0 if node.low is None else 1 + max(_depth(tree, node.low), _depth(tree, node.high))
+    return 0 if node.left is None else 1 + max(_depth(tree, node.left), _depth(tree, node.right))
 
 
 def mean_score(trees: Sequence[dict[int, Node]]) -> float:
     """The score with every feature left out."""
-    return sum(node.value * node.size / tree[0].size for tree in trees for node in tree.values() if node.low is None)
+    return sum(node.value * node.size / tree[0].size for tree in trees for node in tree.values() if node.left is None)
 
 
 def shapley_values(trees: Sequence[dict[int, Node]], vectors: np.ndarray, feature_count: int) -> np.ndarray:
     """The attributions, leads by features, of a batch of feature vectors."""
     points, weights = np.polynomial.legendre.leggauss(max(1, (max(map(_depth, trees)) + 1) // 2))
     chance, weights = (points[:, None] + 1) / 2, weights / 2
-    slots = np.ascontiguousarray(vectors.T)
+    entries = np.ascontiguousarray(vectors.T)
     result = np.zeros((feature_count, len(vectors)))
     unasked = (True, 1.0, 1.0, 0.0)
 
@@ -102,12 +103,13 @@ def shapley_values(trees: Sequence[dict[int, Node]], vectors: np.ndarray, featur
         ``asked`` holds, for each feature on the path: whether the lead follows the path, the share
         of training rows that do, the resulting factor in ``reach``, and the gain already credited.
         """
-        if node.low is None:
+        if node.left is None:
             return node.value * reach
         followed, share, factor, gain = asked.get(node.feature, unasked)
-        goes_low = slots[node.slot] <= node.threshold
+        entry = entries[node.entry]
+        goes_left = np.isin(entry, node.test) if isinstance(node.test, list) else entry <= node.test
         expected = 0.0
-        for child, goes in ((tree[node.low], goes_low), (tree[node.high], ~goes_low)):
+        for child, goes in ((tree[node.left], goes_left), (tree[node.right], ~goes_left)):
             follows = followed & goes
             child_share = share * child.size / node.size
             child_factor = child_share + chance * (follows - child_share)
@@ -135,7 +137,7 @@ def tree_attributions(model: TreeModel, rows: DataFrame, key: Sequence[str]) ->
         received = [{index: Node(*node) for index, node in tree.items()} for tree in shared.value]
         return pd.Series(list(shapley_values(received, np.stack(vectors), feature_count)))
 
-    vectors = model.preparation.vectors(rows, "_features").select(*key, "_features")
+    vectors = model.vectors(rows, "_features").select(*key, "_features")
     if rows.rdd.getNumPartitions() < context.defaultParallelism:
         vectors = vectors.repartition(context.defaultParallelism)
     explained = vectors.select(*key, attribute(vector_to_array(F.col("_features"))).alias("attributions"))

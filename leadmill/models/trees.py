@@ -21,6 +21,7 @@ class TreeModel:
 
     preparation: Preparation
     ensemble: RandomForestClassificationModel | GBTClassificationModel
+    packing: int = 1
 
     @property
     def kind(self) -> str:
@@ -30,6 +31,10 @@ class TreeModel:
     def features(self) -> list[str]:
         return self.preparation.features
 
+    def vectors(self, rows: DataFrame, output: str) -> DataFrame:
+        """Append the vector that the ensemble reads to raw leads."""
+        return self.preparation.vectors(rows, output, self.packing)
+
     def score(self, rows: DataFrame) -> DataFrame:
         """Append ``probability`` and ``prediction`` to raw leads, in batch or stream."""
         ensemble = self.ensemble
@@ -40,7 +45,7 @@ class TreeModel:
             ensemble.predictionCol: "",
         }
         return (
-            ensemble.transform(self.preparation.vectors(rows, "_features"), columns)
+            ensemble.transform(self.vectors(rows, "_features"), columns)
             .withColumn("probability", vector_to_array(F.col("_probabilities"))[1])
             .withColumn("prediction", F.expr("int(probability > 0.5)"))
             .drop("_features", "_probabilities")
@@ -50,9 +55,10 @@ class TreeModel:
         """Save both parts and then ``model.json``, whose presence means that the model is complete."""
         self.preparation.save(path)
         self.ensemble.write().save(f"{path}/ensemble")
-        Location(self.preparation.layout.sparkSession, f"{path}/model.json").write_json({"kind": self.kind})
+        description = {"kind": self.kind, "packing": self.packing}
+        Location(self.preparation.layout.sparkSession, f"{path}/model.json").write_json(description)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> TreeModel:
-        kind = read_description(spark, f"{path}/model.json")["kind"]
-        return cls(Preparation.load(spark, path), _ENSEMBLES[kind].load(f"{path}/ensemble"))
+        saved = read_description(spark, f"{path}/model.json")
+        return cls(Preparation.load(spark, path), _ENSEMBLES[saved["kind"]].load(f"{path}/ensemble"), saved["packing"])

@@ -76,11 +76,11 @@ def _statistics(baseline_cells: str, current_cells: str) -> str:
     FROM tails)"""
 
 
-def _per_batch(columns: Sequence[str], table: str = "leads") -> str:
-    return _statistics(cells("baseline_leads", columns), cells(table, columns, "file_id"))
+def _per_batch(columns: Sequence[str], table: str = "leads", baseline: str = "baseline_leads") -> str:
+    return _statistics(cells(baseline, columns), cells(table, columns, "file_id"))
 
 
-def _report(table: str) -> str:
+def _report(table: str, baseline: str = "baseline_leads") -> str:
     return f"""(
     SELECT file_id, current_rows, column_name, CASE WHEN numbers > 5 THEN 'numeric' ELSE 'categorical' END AS kind,
            baseline_count, current_count,
@@ -93,17 +93,17 @@ def _report(table: str) -> str:
            CASE WHEN test IS NULL THEN NULL WHEN baseline_count > 1000 THEN 0.1 ELSE 0.05 END::DOUBLE AS threshold,
            CASE WHEN baseline_count > 1000 THEN score >= 0.1 WHEN test = 'ks' THEN score <= 0.05
                 ELSE score < 0.05 END AS drifted
-    FROM {_per_batch((*FEATURES, LABEL), table)})"""
+    FROM {_per_batch((*FEATURES, LABEL), table, baseline)})"""
 
 
-def batch_verdicts(table: str) -> str:
+def batch_verdicts(table: str, baseline: str = "baseline_leads") -> str:
     """The verdict of each ``file_id`` in a table."""
     return f"""(
     SELECT file_id, current_rows, count(score)::INT AS scored_columns,
            (count(*) FILTER (drifted))::INT AS drifted_count,
            scored_columns > 0 AND 2 * drifted_count >= scored_columns AS drift_detected,
            coalesce(string_agg(column_name, ',' ORDER BY column_name) FILTER (drifted), '') AS drifted_columns
-    FROM {_report(table)} GROUP BY file_id, current_rows)"""
+    FROM {_report(table, baseline)} GROUP BY file_id, current_rows)"""
 
 
 _AS_ONE_BATCH = "(SELECT * REPLACE (0 AS file_id) FROM leads)"

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from leadmill.columns import LABEL
 from leadmill.models import runs, training
 from leadmill.models.linear import LinearModel
+from leadmill.models.preparation import Preparation
 from leadmill.models.registry import ModelRegistry
 from leadmill.models.training import TrainingSet
 from leadmill.models.tree_attribution import tree_attributions
@@ -38,7 +39,9 @@ _EXPLANATIONS = """
 def _logistic_on_all_leads(spark: SparkSession, folder: str) -> LinearModel | None:
     rows = labeled(read_table(spark, folder, "leads"))
     sizes = class_sizes(rows)
-    return training.fit_logistic(TrainingSet.of_rows(rows, sum(sizes))) if training.can_train(sizes) else None
+    if not training.can_train(sizes):
+        return None
+    return training.fit_logistic(TrainingSet(Preparation.fit(rows), rows, sum(sizes)))
 
 
 def _fit_and_score_split(spark: SparkSession, folder: str, fit: Callable[[TrainingSet], TreeModel]) -> DataFrame:
@@ -86,8 +89,7 @@ def boosting_loss_curve(spark: SparkSession, folder: str) -> DataFrame:
     split = training.split_leads(read_table(spark, folder, "leads"))
     if not training.can_train(split.class_sizes):
         return local_table(spark, [], _LOSSES)
-    prepared = TrainingSet.of_split(split)
-    return training.loss_curve(training.fit_boosted(prepared), prepared, split.test).selectExpr(
+    return training.loss_curve(training.fit_boosted(TrainingSet.of_split(split)), split).selectExpr(
         "boost_round",
         f"{split.train_rows}L AS train_rows",
         f"{split.test_rows}L AS test_rows",

@@ -6,25 +6,21 @@ import numpy as np
 import pytest
 
 from leadmill.errors import SchemaError
+from leadmill.operators import ordering
 from leadmill.operators.drift import records, rolling, summaries
 from leadmill.operators.drift.distances import distances
 from leadmill.operators.drift.frequencies import frequency_tests
 from leadmill.operators.drift.report import DriftMonitor, DriftRules
 from leadmill.queries import drift as drift_queries
+from leadmill.queries.drift_sql import batch_verdicts
 from leadmill.session import freeze, local_table
+from tests.brute_force import curve_distances
+from tests.comparing import run_sql
 from tests.samples import column, lead_table, make_leads, tuples
 
 pytestmark = pytest.mark.usefixtures("many_slices")
 
 
-def brute_force(baseline: np.ndarray, current: np.ndarray) -> tuple[float, float]:
-    """The largest gap between the two curves, and the area between them in baseline deviations."""
-    points = np.unique(np.concatenate([baseline, current]))
-    first, second = (np.searchsorted(np.sort(side), points, "right") / len(side) for side in (baseline, current))
-    gaps = np.abs(first - second)
-    return gaps.max(), gaps[:-1] @ np.diff(points) / max(baseline.std(), 0.001)
-
-
 def batch_table(spark, batches: dict[int, np.ndarray], name: str = "batch"):
     return local_table(spark, [(key, x) for key, values in batches.items() for x in values], f"{name} int, x double")
 
@@ -58,7 +54,7 @@ def test_distances_match_brute_force(spark, shape, offset):
     monitor = DriftMonitor(column(spark, "x double", *baseline, None, math.nan, math.inf), ["x"])
     found = distances(*monitor.count_sides(batch_table(spark, batches), ["batch"]), ["batch"]).collect()
     results = {row.batch: (row.ks_statistic, row.wasserstein_score) for row in found}
-    assert results == {key: pytest.approx(brute_force(baseline, values), rel=1e-9) for key, values in batches.items()}
+    assert results == {key: pytest.approx(curve_distances(baseline, batch), rel=1e-9) for key, batch in batches.items()}
     assert results[99] == (0, 0)
 
 
@@ -71,7 +67,7 @@ def test_summaries_keep_both_distances_within_their_bounds(spark, shape):
     found = distances(*map(freeze, sides), ["batch"]).collect()
     assert len(found) == len(batches)
     for row in found:
-        gap, score = brute_force(baseline, batches[row.batch])
+        gap, score = curve_distances(baseline, batches[row.batch])
         assert row.ks_statistic == pytest.approx(gap, abs=0.01)
         assert row.wasserstein_score == pytest.approx(score, abs=0.01 + 0.02 * score)
 
@@ -143,7 +139,7 @@ def test_rolling_baseline_matches_a_step_by_step_walk(spark, monkeypatch):
     batches = {step: base + shift for step, shift in enumerate([0, 5, 5, 5.1, 5.2, 5.4, 0, 9, 9], start=1)}
     expected, in_force = [], 0
     for step, values in batches.items():
-        drifted = brute_force(batches.get(in_force, base), values)[1] >= 0.1
+        drifted = curve_distances(batches.get(in_force, base), values)[1] >= 0.1
         expected.append((step, in_force, drifted))
         in_force = step if drifted else in_force
 
@@ -152,6 +148,21 @@ def test_rolling_baseline_matches_a_step_by_step_walk(spark, monkeypatch):
     assert tuples(walk, "step", "baseline_step", "drift_detected") == expected
 
 
+def test_rolling_baseline_of_the_warehouse_matches_a_walk_in_sql(spark, data_dir, monkeypatch):
+    monkeypatch.setattr(ordering, "ROWS_PER_SLICE", 10_000)
+    folder = str(data_dir / "sf0.01")
+    listed = "FROM archive_files SEMI JOIN leads USING (file_id) WHERE object_key LIKE '%.csv'"
+    files = run_sql(f"SELECT file_id {listed} ORDER BY modified_at, object_key", folder)["file_id"].to_pylist()
+    expected, in_force = [], None
+    for step, file_id in enumerate(files, start=1):
+        baseline = f"(FROM leads WHERE file_id = {in_force})" if in_force else "baseline_leads"
+        found = batch_verdicts(f"(FROM leads WHERE file_id = {file_id})", baseline)
+        (verdict,) = run_sql(f"SELECT scored_columns, drifted_count, drift_detected FROM {found}", folder).to_pylist()
+        expected.append((step, file_id, in_force, *verdict.values()))
+        in_force = file_id if verdict["drift_detected"] else in_force
+    assert tuples(drift_queries.drift_rolling_baseline(spark, folder)) == expected
+
+
 def test_only_a_complete_object_with_a_true_flag_leads_to_retraining(spark):
     # These records are made up for the test, and most are deliberately broken.
     reasons = {

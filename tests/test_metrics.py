@@ -6,6 +6,7 @@ import pytest
 from leadmill.operators import metrics
 from leadmill.queries.evaluation import evaluate_models, roc_auc_approx
 from leadmill.session import local_table
+from tests.brute_force import pairwise_auc
 
 pytestmark = pytest.mark.usefixtures("many_slices")
 
@@ -16,11 +17,6 @@ def scores(model: str, pairs) -> list[tuple]:
     return [(model, float(label), float(score > 0.5), float(score)) for label, score in pairs]
 
 
-def brute_force_auc(rows: list[tuple]) -> float:
-    positives, negatives = (np.array([row[3] for row in rows if row[1] == label]) for label in (1, 0))
-    return float(np.mean((np.sign(positives[:, None] - negatives) + 1) / 2))
-
-
 def test_known_example_with_invalid_rows_mixed_in(spark):
     valid = scores("m", [(1, 0.9), (1, 0.8), (0, 0.8), (1, 0.5), (0, 0.4), (1, 0.3), (0, 0.3), (0, 0.1)])
     invalid = [("m", None, 1.0, 0.5), ("m", 1.0, 2.0, 0.5), ("m", 1.0, 1.0, math.nan), ("m", 0.0, 0.0, -0.1)]
@@ -47,7 +43,7 @@ def test_exact_curve_and_estimated_auc_agree_with_counting_pairs(spark):
     shapes = {"spread": spread, "tied": spread.round(1), "packed": 0.5 + spread * 1e-9}
     data = {name: scores(name, zip(labels, values, strict=True)) for name, values in shapes.items()}
     rows = local_table(spark, [row for model in data.values() for row in model], SCHEMA)
-    expected = {name: brute_force_auc(model) for name, model in data.items()}
+    expected = {name: pairwise_auc(labels, values) for name, values in shapes.items()}
 
     assert {row.model: row.auc for row in metrics.evaluate(rows, ["model"]).collect()} == pytest.approx(expected)
     estimates = {row.model: row.auc for row in metrics.approximate_auc(rows, ["model"]).collect()}

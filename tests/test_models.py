@@ -19,6 +19,7 @@ from leadmill.operators import lookup
 from leadmill.plans.model_selection import Candidate, best_candidate, select_and_publish
 from leadmill.plans.scoring import score_leads
 from leadmill.queries import scoring, scoring_sql
+from tests.brute_force import best_weights, penalized_loss
 from tests.comparing import assert_same_rows, run_sql
 from tests.samples import lead_table, make_leads, tuples, upload_table
 
@@ -54,26 +55,19 @@ def prepared(split):
 
 @pytest.fixture(scope="module")
 def models(prepared):
-    return {name: fit(prepared) for name, fit in FITTERS.items()}
+    fitted = {name: fit(prepared) for name, fit in FITTERS.items()}
+    with pytest.MonkeyPatch.context() as patched:
+        patched.setattr(training, "PACKED_FROM_ROWS", 0)
+        return fitted | {"packed": FITTERS["boosted"](prepared)}
 
 
 def test_logistic_fit_reaches_the_minimum_that_newtons_method_finds(models, prepared, split):
-    examples = prepared.examples.collect()
+    examples = prepared.examples().collect()
     x = np.array([[1, *row.features.toArray()] for row in examples])
     y = np.array([row.label for row in examples])
-    penalized = np.diag([0.0] + [1.0] * (x.shape[1] - 1))
-
-    def objective(w):
-        return np.logaddexp(0, (1 - 2 * y) * (x @ w)).sum() + w @ penalized @ w / 2
-
-    best = np.zeros(x.shape[1])
-    for _ in range(25):
-        p = 1 / (1 + np.exp(-x @ best))
-        best -= np.linalg.solve((x.T * p * (1 - p)) @ x + penalized, x.T @ (p - y) + penalized @ best)
-
     model = models["logistic"]
     fitted = np.array([model.intercept, *[weight for _, weight in tuples(model.terms, "position", "weight")]])
-    assert objective(fitted) == pytest.approx(objective(best), rel=1e-4)
+    assert penalized_loss(x, y, fitted) == pytest.approx(penalized_loss(x, y, best_weights(x, y)), rel=1e-4)
     assert sorted(row.margin for row in model.score(split.train).collect()) == pytest.approx(sorted(x @ fitted))
 
 
@@ -83,12 +77,12 @@ def test_test_rows_do_not_influence_the_preparation(prepared, split):
     assert fill != pytest.approx(np.mean(tuples(split.rows, "time_on_site")))
 
 
-@pytest.mark.parametrize("kind", FITTERS)
+@pytest.mark.parametrize("kind", [*FITTERS, "packed"])
 def test_models_rank_held_out_leads_well(models, split, kind):
     assert training.measure(models[kind], split.test)["auc"] > 0.8
 
 
-@pytest.mark.parametrize("kind", FITTERS)
+@pytest.mark.parametrize("kind", [*FITTERS, "packed"])
 def test_a_saved_model_scores_raw_leads_the_same(spark, models, uploads, tmp_path, kind):
     models[kind].save(str(tmp_path))
     scored = load_model(spark, str(tmp_path)).score(uploads)
@@ -104,8 +98,8 @@ def test_training_again_on_another_layout_grows_the_same_forest(leads, models, u
     assert_same_rows(again.score(uploads), models["forest"].score(uploads))
 
 
-def test_loss_curve_ends_at_the_log_loss_of_the_whole_model(models, prepared, split):
-    curve = tuples(training.loss_curve(models["boosted"], prepared, split.test))
+def test_loss_curve_ends_at_the_log_loss_of_the_whole_model(models, split):
+    curve = tuples(training.loss_curve(models["boosted"], split))
     scored = tuples(models["boosted"].score(split.test), "converted", "probability")
     assert [point[0] for point in curve] == [1, 2, 3, 4, 5, 6]
     assert curve[-1][1] < curve[0][1]
@@ -118,7 +112,7 @@ def test_linear_attributions_add_up_to_the_margin(models, uploads, leads):
     assert totals == pytest.approx(dict(tuples(models["logistic"].score(uploads), "row_id", "margin")))
 
 
-@pytest.mark.parametrize("kind", ["forest", "boosted"])
+@pytest.mark.parametrize("kind", ["forest", "boosted", "packed"])
 def test_tree_attributions_add_up_to_the_score(models, uploads, kind):
     explained = tree_attribution.tree_attributions(models[kind], uploads, ["row_id"])
     totals = {row.row_id: explained.base_value + sum(row.attributions) for row in explained.rows.collect()}
@@ -129,7 +123,7 @@ def test_tree_attributions_add_up_to_the_score(models, uploads, kind):
 
 def test_tree_attributions_equal_the_mean_gain_over_all_orders():
     node = tree_attribution.Node
-    # Feature 0 owns slots 0 and 1, and one path asks about it three times.
+    # Feature 0 owns entries 0 and 1, and one path asks about it three times.
     tree = {
         0: node(0, 100, 0, 0, 0.5, 1, 2),
         1: node(0, 60, 1, 2, 0.3, 3, 4),
@@ -141,11 +135,11 @@ def test_tree_attributions_equal_the_mean_gain_over_all_orders():
 
     def expected(x, known, index=0):
         at = tree[index]
-        if at.low is None:
+        if at.left is None:
             return at.value
         if at.feature in known:
-            return expected(x, known, at.low if x[at.slot] <= at.threshold else at.high)
-        return sum(tree[child].size / at.size * expected(x, known, child) for child in (at.low, at.high))
+            return expected(x, known, at.left if x[at.entry] <= at.test else at.right)
+        return sum(tree[child].size / at.size * expected(x, known, child) for child in (at.left, at.right))
 
     vectors = np.random.default_rng(0).random((40, 4))
     brute_force = np.zeros((40, 3))
