@@ -60,7 +60,7 @@ _OPTIONS = {
     "triggered-by": {"help": "what started the run", "default": None},
     "experiment": {"help": "the experiment to log under", "default": runs.DEFAULT_EXPERIMENT},
     "jdbc-table": {"help": "the table behind a jdbc: URL", "default": None},
-    "jdbc-split-column": {"help": "an integer column by which to read in parallel", "default": None},
+    "jdbc-split-column": {"help": "read in parallel by this integer column instead of the first", "default": None},
     "jdbc-properties": {"help": "a JSON file of connection properties", "type": Path, "default": None},
 }
 _JDBC = ("jdbc-table", "jdbc-split-column", "jdbc-properties")

@@ -70,12 +70,12 @@ def _compare_steps(
     return np.abs(excess(start, meets)) + np.abs(excess(leaves, end)), gap
 
 
-def _compare_slice(points: pa.Table) -> pa.Table:
+def _compare_slice(points: pa.Table, batch: Sequence[str]) -> pa.Table:
     """Compare every batch's curve with the baseline's, from a slice's lowest value to its highest."""
     curve = [name for name in points.column_names if name not in ("number_value", "row_count", "total")]
-    order = [(name, "ascending") for name in ("is_batch", *curve, "number_value")]
+    order = [(name, "ascending") for name in ("is_batch", *batch, "number_value")]
     # Each curve becomes one run of rows that opens with its entry. The baseline's run comes first.
-    points = points.sort_by(order, null_placement="at_start")
+    points = points.combine_chunks().sort_by(order, null_placement="at_start")
     values, counts, totals = (points[name].to_numpy() for name in ("number_value", "row_count", "total"))
     is_entry = np.isnan(values)
     entries, run = np.flatnonzero(is_entry), np.cumsum(is_entry) - 1
@@ -124,7 +124,7 @@ def distances(
     stretches = (
         points.unionByName(_entries(points, keys, curve), allowMissingColumns=True)
         .groupBy(*keys, SLICE)
-        .applyInArrow(_compare_slice, schema_of(types))
+        .applyInArrow(lambda one_slice: _compare_slice(one_slice, batch), schema_of(types))
     )
     whole = f"PARTITION BY {', '.join(group)}"
     return (

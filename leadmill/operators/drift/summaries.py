@@ -15,10 +15,11 @@ Beyond the baseline's range the curves cannot cross, so one cell on each side lo
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leadmill.functions.sql import finite, number, quoted
@@ -29,54 +30,65 @@ QUANTILES = 200
 GRID_STEP = 0.006
 
 
-def _edges(stats: Row) -> list[float]:
-    unit = max(stats.deviation, SMALLEST_DEVIATION)
-    start, stop = np.arcsinh([(stats.low - stats.mean) / unit, (stats.high - stats.mean) / unit])
-    grid = stats.mean + unit * np.sinh(np.arange(start, stop, GRID_STEP))
-    ties = np.array([stats.low, *stats.quantiles, stats.high])
-    return np.unique(np.concatenate([[-np.inf, np.inf], grid, ties, np.nextafter(ties, np.inf)]) + 0.0).tolist()
+class Cells(NamedTuple):
+    """How one column is cut: at the baseline's ``quantiles``, and on a grid around its mean."""
 
+    quantiles: Sequence[float]
+    mean: float
+    deviation: float
 
-def cell_edges(baseline: DataFrame, columns: Sequence[str]) -> dict[str, list[float]]:
+    def edges(self) -> list[float]:
+        """Bucket edges that give each quantile a bucket of its own."""
+        ties = np.array(self.quantiles)
+        return np.unique(np.concatenate([[-np.inf, np.inf], ties, np.nextafter(ties, np.inf)]) + 0.0).tolist()
+
+    def grid_cell(self, value: str) -> str:
+        """SQL for a value's place on the grid."""
+        inside = f"least(greatest({value}, {number(self.quantiles[0])}), {number(self.quantiles[-1])})"
+        unit = max(self.deviation, SMALLEST_DEVIATION)
+        return f"floor(asinh(({inside} - {number(self.mean)}) / {number(unit)}) / {GRID_STEP}D)"
+
+
+def choose_cells(baseline: DataFrame, columns: Sequence[str]) -> dict[str, Cells]:
     """Choose each column's cells in one pass over the baseline."""
-    shares = ", ".join(number(step / QUANTILES) for step in range(1, QUANTILES))
+    shares = ", ".join(number(step / QUANTILES) for step in range(QUANTILES + 1))
     stats = (
         number_cells(baseline, columns)
         .where("number_value IS NOT NULL")
         .groupBy("column_index")
         .agg(
-            F.expr("min(number_value) AS low"),
-            F.expr("max(number_value) AS high"),
+            F.expr(f"percentile_approx(number_value, array({shares}), {10 * QUANTILES}) AS quantiles"),
             F.expr("avg(number_value) AS mean"),
             F.expr("stddev_pop(number_value) AS deviation"),
-            F.expr(f"percentile_approx(number_value, array({shares}), {10 * QUANTILES}) AS quantiles"),
         )
     )
-    edges = {columns[column.column_index]: _edges(column) for column in stats.collect()}
-    return {name: edges.get(name, [-np.inf, 0.0, np.inf]) for name in columns}
+    chosen = {columns[index]: Cells(*cuts) for index, *cuts in stats.collect()}
+    return {name: chosen.get(name, Cells([0.0], 0.0, 0.0)) for name in columns}
 
 
-def summarize(rows: DataFrame, edges: dict[str, list[float]], by: Sequence[str] = ()) -> DataFrame:
+def summarize(rows: DataFrame, cells: dict[str, Cells], by: Sequence[str] = ()) -> DataFrame:
     """Value counts in which all values of a cell are replaced by their mean."""
-    values = [f"value_{index}" for index in range(len(edges))]
-    cells = [f"cell_{index}" for index in range(len(edges))]
+    values = [f"value_{index}" for index in range(len(cells))]
+    buckets = [f"bucket_{index}" for index in range(len(cells))]
     # Adding zero turns -0.0 into 0.0, which the bucket search would tell apart.
-    inputs = [f"{finite(quoted(name))} + 0D AS {value}" for name, value in zip(edges, values, strict=True)]
-    bucketizer = Bucketizer(
-        splitsArray=list(edges.values()), inputCols=values, outputCols=cells, handleInvalid="keep"
+    inputs = [f"{finite(quoted(name))} + 0D AS {value}" for name, value in zip(cells, values, strict=True)]
+    edges = [column.edges() for column in cells.values()]
+    bucketizer = Bucketizer(splitsArray=edges, inputCols=values, outputCols=buckets, handleInvalid="keep")
+    stacked = ", ".join(
+        f"{index}, {values[index]}, {buckets[index]}, {column.grid_cell(values[index])}"
+        for index, column in enumerate(cells.values())
     )
-    stacked = ", ".join(f"{index}, {values[index]}, {cells[index]}" for index in range(len(edges)))
     return (
         bucketizer.transform(rows.selectExpr(*by, *inputs))
-        .selectExpr(*by, f"stack({len(edges)}, {stacked}) AS (column_index, value, cell)")
-        .groupBy(*by, "column_index", "cell")
+        .selectExpr(*by, f"stack({len(cells)}, {stacked}) AS (column_index, value, bucket, grid_cell)")
+        .groupBy(*by, "column_index", "bucket", "grid_cell")
         .agg(
             F.expr("least(greatest(avg(value), min(value)), max(value)) AS number_value"),
             F.expr("count(*) AS row_count"),
         )
         .selectExpr(
             *by,
-            f"{column_name_at(list(edges))} AS column_name",
+            f"{column_name_at(list(cells))} AS column_name",
             "string(NULL) AS text_value",
             "number_value",
             "row_count",

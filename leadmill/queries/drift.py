@@ -120,11 +120,11 @@ def drift_wasserstein(spark: SparkSession, folder: str) -> DataFrame:
 def drift_numeric_approx(spark: SparkSession, folder: str) -> DataFrame:
     """Both numeric distances per batch, estimated from compact summaries instead of every value."""
     baseline, leads = _sides(spark, folder)
-    edges = summaries.cell_edges(baseline, MEASURES)
+    cells = summaries.choose_cells(baseline, MEASURES)
     counts = concurrently(
         spark,
-        lambda: freeze(summaries.summarize(baseline, edges)),
-        lambda: freeze(summaries.summarize(leads, edges, _BATCH)),
+        lambda: freeze(summaries.summarize(baseline, cells)),
+        lambda: freeze(summaries.summarize(leads, cells, _BATCH)),
     )
     return _batch_distances(*counts).selectExpr(
         *_SIZES, "ks_statistic", "wasserstein_score", f"wasserstein_score >= {_DISTANCE} AS drifted"

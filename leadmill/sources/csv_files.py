@@ -27,16 +27,18 @@ def _typed_or_failing(name: str, data_type: str) -> str:
     return value if data_type == "string" else f"IF({value} IS NULL, NULL, coalesce({typed}, {failure}))"
 
 
-def read_csv(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
+def read_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read CSV under standardized names, with the usual ways of writing "missing" as null.
 
     Lead columns get their declared types, and a value that doesn't fit fails the job. Any other
     column gets the narrowest type that holds all its values. Files whose headers differ are
     refused rather than matched by position; a landing folder is the place for those.
 
-    A file that may have line breaks inside quotes cannot be split between tasks. Turn
-    ``multiline`` off for a very large file that has none.
+    Large files are split between tasks, unless a quoted field runs over the end of a line: only a
+    reader that starts at the top of a file can tell where its records end then.
     """
+    quotes = """octet_length(value) - octet_length(replace(value, '"'))"""
+    multiline = not spark.read.text(path).where(f"({quotes}) & 1 = 1").isEmpty()
     rows = standardize_names(spark.read.options(**DIALECT, multiLine=multiline, enforceSchema=False).csv(path))
     rows = with_expressions(rows, {name: csv_text.without_null_token(quoted(name)) for name in rows.columns})
     types = {name: LEAD_TYPES[name] for name in rows.columns if name in LEAD_TYPES}

@@ -6,14 +6,15 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import IntegralType
 
 
 @dataclass(frozen=True)
 class DatabaseTable:
     """Where a table is and how to connect. The URL and properties never appear in messages.
 
-    ``split_column`` is an integer column, written as the database expects it. With one, the table
-    is read in ``connections`` parallel ranges; without, a single task reads it.
+    The table is read in ``connections`` parallel ranges of ``split_column``, which defaults to its
+    first integer column. Only a table without one is read by a single task.
     """
 
     url: str = field(repr=False)
@@ -24,15 +25,15 @@ class DatabaseTable:
 
     def read(self, spark: SparkSession) -> DataFrame:
         properties = {"fetchsize": "10000", **self.properties}
-        if self.split_column:
-            column = self.split_column
-            bounds = f"(SELECT MIN({column}) AS low, MAX({column}) AS high FROM {self.table}) bounds"
-            low, high = spark.read.jdbc(self.url, bounds, properties=properties).first()
-            if low is not None:
-                return spark.read.jdbc(
-                    self.url, self.table, column, low, high, self.connections, properties=properties
-                )
-        return spark.read.jdbc(self.url, self.table, properties=properties)
+        whole = spark.read.jdbc(self.url, self.table, properties=properties)
+        integers = (column.name for column in whole.schema if isinstance(column.dataType, IntegralType))
+        column = self.split_column or next(integers, None)
+        if column is None:
+            return whole
+        name = spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url).quoteIdentifier(column)
+        bounds = f"(SELECT MIN({name}) AS low, MAX({name}) AS high FROM {self.table}) bounds"
+        low, high = spark.read.jdbc(self.url, bounds, properties=properties).first()
+        return spark.read.jdbc(self.url, self.table, column, low or 0, high or 0, self.connections, None, properties)
 
     def append(self, rows: DataFrame) -> None:
         """Append rows over at most ``connections`` connections, creating the table if need be."""

@@ -12,7 +12,6 @@ import posixpath
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadmill.errors import SourceError
 from leadmill.functions.csv_text import is_csv_key
 from leadmill.functions.sql import is_one_of, text
 from leadmill.operators.parsing import Delivery
@@ -107,9 +106,7 @@ def read_landing(spark: SparkSession, path: str, known: DataFrame | None = None)
 
     Objects whose ``file_id`` is in ``known`` are listed but not opened.
     """
-    folder = Location(spark, path)
-    if not folder.exists():
-        raise SourceError(f"The landing folder {path} does not exist")
+    folder = Location(spark, path).require("landing folder")
     parts = list_parts(folder)
     raw = spark.read.options(**TEXT_OPTIONS).text(folder.path)
     if known is not None:

@@ -12,7 +12,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-from leadmill.errors import OutputError
+from leadmill.errors import OutputError, SourceError
 
 
 class Location:
@@ -30,6 +30,12 @@ class Location:
     def exists(self) -> bool:
         return self._files.exists(self._hadoop_path)
 
+    def require(self, purpose: str) -> Location:
+        """This location, after failing with a clear message if it doesn't exist."""
+        if not self.exists():
+            raise SourceError(f"The {purpose} {self.path} does not exist")
+        return self
+
     def absolute_path(self) -> str:
         """The path from the root of its file system, without scheme or host."""
         return self._files.makeQualified(self._hadoop_path).toUri().getPath()

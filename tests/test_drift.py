@@ -62,8 +62,8 @@ def test_distances_match_brute_force(spark, shape, offset):
 def test_summaries_keep_both_distances_within_their_bounds(spark, shape):
     baseline, batches = odd_samples(5001)[shape], odd_samples(3000)
     rows = column(spark, "x double", *baseline)
-    edges = summaries.cell_edges(rows, ["x"])
-    sides = summaries.summarize(rows, edges), summaries.summarize(batch_table(spark, batches), edges, ["batch"])
+    cells = summaries.choose_cells(rows, ["x"])
+    sides = summaries.summarize(rows, cells), summaries.summarize(batch_table(spark, batches), cells, ["batch"])
     found = distances(*map(freeze, sides), ["batch"]).collect()
     assert len(found) == len(batches)
     for row in found:

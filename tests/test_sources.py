@@ -66,7 +66,7 @@ def test_catalog_table_append_and_read(spark):
 def test_database_append_and_parallel_read(spark, tmp_path):
     # An in-memory database inside the test's own JVM: no server, no port.
     spark._jvm.System.setProperty("derby.stream.error.file", str(tmp_path / "derby.log"))
-    table = DatabaseTable("jdbc:derby:memory:leads;create=true", "leads", split_column='"number"', connections=3)
+    table = DatabaseTable("jdbc:derby:memory:leads;create=true", "leads", connections=3)
     append_to_table(spark.range(30).selectExpr("nullif(id, 7) AS number"), table, date(2025, 4, 1))
     rows = read_source(spark, table)
     assert rows.rdd.getNumPartitions() == 3
