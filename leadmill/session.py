@@ -70,10 +70,10 @@ def settle(rows: DataFrame) -> DataFrame:
     Up to ``SMALL_TABLE_ROWS`` rows become a local relation. A larger table is frozen instead and
     stays distributed.
     """
-    head = rows.limit(SMALL_TABLE_ROWS + 1).toArrow()
-    if head.num_rows > SMALL_TABLE_ROWS:
-        return freeze(rows)
-    return rows.sparkSession.createDataFrame(head, rows.schema)
+    # Arrow has no way to hold a null struct whose fields are declared as never null.
+    schema = rows.schema.toNullable()
+    head = rows.to(schema).limit(SMALL_TABLE_ROWS + 1).toArrow()
+    return freeze(rows) if head.num_rows > SMALL_TABLE_ROWS else rows.sparkSession.createDataFrame(head, schema)
 
 
 def broadcast_if_small(settled: DataFrame) -> DataFrame:

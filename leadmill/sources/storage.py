@@ -40,10 +40,10 @@ class Location:
         """The path from the root of its file system, without scheme or host."""
         return self._files.makeQualified(self._hadoop_path).toUri().getPath()
 
-    def names(self) -> list[str]:
-        """The names directly inside this folder, sorted; none if it doesn't exist."""
+    def names(self) -> Iterator[str]:
+        """The names directly inside this folder; none if it doesn't exist."""
         entries = self._files.listStatus(self._hadoop_path) if self.exists() else []
-        return sorted(entry.getPath().getName() for entry in entries)
+        return (entry.getPath().getName() for entry in entries)
 
     def move_to(self, target: Location) -> None:
         """Rename to a path that must not exist yet."""

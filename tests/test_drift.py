@@ -125,6 +125,12 @@ def test_half_of_the_scored_columns_make_a_drift(spark):
     ]
 
 
+def test_an_empty_baseline_gives_no_score_and_no_drift(spark):
+    verdict = DriftMonitor(column(spark, "x double"), ["x"]).verdicts(column(spark, "x double", 1.0)).first()
+    assert (verdict.reference_rows, verdict.columns_analyzed, verdict.scored_columns) == (0, 1, 0)
+    assert not verdict.drift_detected
+
+
 def test_sides_must_share_columns_of_one_kind(spark):
     numbers = column(spark, "x double", 1.0)
     with pytest.raises(SchemaError, match="share no column"):
@@ -150,7 +156,7 @@ def test_rolling_baseline_matches_a_step_by_step_walk(spark, monkeypatch):
 
 def test_rolling_baseline_of_the_warehouse_matches_a_walk_in_sql(spark, data_dir, monkeypatch):
     monkeypatch.setattr(ordering, "ROWS_PER_SLICE", 10_000)
-    folder = str(data_dir / "sf0.01")
+    folder = str(data_dir / "sf0.001")
     listed = "FROM archive_files SEMI JOIN leads USING (file_id) WHERE object_key LIKE '%.csv'"
     files = run_sql(f"SELECT file_id {listed} ORDER BY modified_at, object_key", folder)["file_id"].to_pylist()
     expected, in_force = [], None

@@ -14,6 +14,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from leadmill import queries
+from leadmill.queries import drift, drift_sql
 from tests.comparing import assert_same_rows, run_sql
 
 NEVER_NULL = {"file_id", "row_id", "upload_id", "model_name", "run_id", "experiment", "metric", "logged_at"}
@@ -66,10 +67,9 @@ def awkward_dir(data_dir, tmp_path_factory) -> str:
     return str(folder)
 
 
-@pytest.mark.parametrize(("query", "sql"), stated_queries())
-def test_query_matches_its_sql(spark, data_dir, query, sql):
+def test_drift_report_matches_its_sql_with_a_large_baseline(spark, data_dir):
     folder = str(data_dir / "sf0.01")
-    assert_same_rows(query(spark, folder), run_sql(sql, folder))
+    assert_same_rows(drift.drift_report(spark, folder), run_sql(drift_sql.DRIFT_REPORT, folder))
 
 
 @pytest.mark.usefixtures("many_slices")

@@ -10,6 +10,7 @@ from leadmill.plans.exports import export_csv
 from leadmill.plans.loading import append_to_table
 from leadmill.session import local_table
 from leadmill.sources.database import DatabaseTable
+from leadmill.sources.drift_store import DriftStore
 from leadmill.sources.outputs import write_result
 from leadmill.sources.tables import read_source
 from tests.samples import tuples, write_text
@@ -81,6 +82,17 @@ def test_a_database_failure_does_not_reveal_the_connection(spark):
     assert "made-up" not in str(failure.value)
 
 
+def test_a_drift_record_replaces_only_the_record_of_its_own_date(spark, tmp_path):
+    store, first, second = DriftStore(spark, str(tmp_path)), date(2024, 1, 1), date(2024, 1, 2)
+    for writes, expected in [
+        ([], []),
+        ([(first, "{}"), (second, '{\n"error": "late"\n}')], [(first, "summary"), (second, "error")]),
+        ([(first, None)], [(first, "unreadable"), (second, "error")]),
+    ]:
+        store.write_records(local_table(spark, writes, "run_date date, json_text string"))
+        assert tuples(store.verdicts(), "run_date", "status") == expected
+
+
 def test_a_table_too_large_to_settle_stays_distributed_and_whole(spark, monkeypatch):
     monkeypatch.setattr(session, "SMALL_TABLE_ROWS", 10)
     small, large = session.settle(spark.range(10)), session.settle(spark.range(11))
