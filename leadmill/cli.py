@@ -49,6 +49,8 @@ _OPTIONS = {
     "batches": {"help": "a warehouse root; or, with --listing, any table of leads with a file_id"},
     "listing": {"help": "a table of archived files", "default": None},
     "registry": {"help": "the root folder of the model registry"},
+    "versions": {"help": "a table of published logistic models"},
+    "terms": {"help": "the table of those models' weights"},
     "runs": {"help": "the folder of the tracking log"},
     "output": {"help": "where to write; a single table is CSV if this ends in .csv, else Parquet"},
     "features-output": {"help": "where to write the features"},
@@ -142,6 +144,14 @@ def _select_model(spark: SparkSession, args: Arguments) -> DataFrame:
     return select_and_publish(_source(args.input, args), registry, log, args.run_date or date.today(), args.experiment)
 
 
+@_job("import-models", "versions", "terms", "registry")
+def _import_models(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Publish logistic models that are kept in tables."""
+    registry = ModelRegistry(spark, args.registry)
+    registry.import_versions(read_source(spark, args.versions), read_source(spark, args.terms))
+    return registry.publications()
+
+
 @_job("score", *_INPUT, "registry", "output")
 def _score(spark: SparkSession, args: Arguments) -> DataFrame:
     """Predict conversion with the latest published model."""

@@ -19,7 +19,7 @@ from collections.abc import Mapping
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from leadmill.errors import SourceError
@@ -95,16 +95,19 @@ class ModelRegistry:
         return self.announce(self.store(model, training_date), training_date, metrics, triggered_by)
 
     def import_versions(self, versions: DataFrame, terms: DataFrame) -> None:
-        """Publish the models of a versions and a terms table, in the order of their publication."""
+        """Publish the models of a versions and a terms table, in the order of their publication.
+
+        A version that is already here is not stored again, so a second import changes nothing.
+        """
+
+        def stored(version: Row) -> str:
+            if receipt := self.receipt(version.training_date, version.version_id):
+                return receipt["folder"]
+            model = LinearModel(version.intercept, terms.where(F.col("version_id") == version.version_id))
+            return self.store(model, version.training_date)
+
         history = sorted(versions.collect(), key=lambda version: (version.published_at, version.version_id))
-        saves = [
-            partial(
-                self.store,
-                LinearModel(version.intercept, terms.where(F.col("version_id") == version.version_id)),
-                version.training_date,
-            )
-            for version in history
-        ]
+        saves = [partial(stored, version) for version in history]
         for version, folder in zip(history, concurrently(self.spark, *saves), strict=True):
             metrics = version.metrics.asDict() if version.metrics else None
             self.announce(

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from leadmill.functions.statistics import chi_square_tail, normal_two_sided_tail
 from leadmill.operators.cells import IS_PRESENT
-from leadmill.session import settle
+from leadmill.session import broadcast_if_small, settle
 
 _VALUE = "struct(text_value, number_value) AS value"
 
@@ -61,7 +61,7 @@ def frequency_tests(
     """
     group = [*keys, *batch]
     sizes = settle(side_sizes(baseline, current, batch, keys))
-    tested = sizes.where(f"baseline_count > 0 AND ({only_where})")
+    tested = broadcast_if_small(sizes).where(f"baseline_count > 0 AND ({only_where})")
     known = (
         baseline.where(IS_PRESENT)
         .join(tested, list(keys), "left_semi")

@@ -11,6 +11,7 @@ from leadmill.functions.sql import number
 from leadmill.functions.statistics import kolmogorov_tail
 from leadmill.operators import distributions
 from leadmill.operators.batches import arrival_order
+from leadmill.operators.cells import IS_PRESENT, value_counts
 from leadmill.operators.drift import summaries
 from leadmill.operators.drift.distances import distances
 from leadmill.operators.drift.frequencies import frequency_tests, side_sizes
@@ -165,9 +166,14 @@ def drift_chi_square(spark: SparkSession, folder: str) -> DataFrame:
 
 def drift_z_test(spark: SparkSession, folder: str) -> DataFrame:
     """The pooled two-proportion z-test of each batch's two-valued columns."""
-    counts = _batch_counts(spark, folder, (*FEATURES, LABEL))
+    baseline, leads = _sides(spark, folder)
+    baseline_counts = freeze(value_counts(baseline, (*FEATURES, LABEL)))
+    # A column with more values in the baseline cannot qualify, so the warehouse's is never read.
+    varied = baseline_counts.where(IS_PRESENT).groupBy("column_name").count().where("count > 2").collect()
+    candidates = sorted(set(FEATURES) - {column.column_name for column in varied})
+    batch_counts = freeze(value_counts(leads, (*candidates, LABEL), _BATCH))
     return (
-        frequency_tests(*counts, _BATCH, only_where="greatest(baseline_values, current_values) <= 2")
+        frequency_tests(baseline_counts, batch_counts, _BATCH)
         .where("distinct_values <= 2")
         .selectExpr(
             *_SIZES,

@@ -19,6 +19,7 @@ from leadmill.operators import lookup
 from leadmill.plans.model_selection import Candidate, best_candidate, select_and_publish
 from leadmill.plans.scoring import score_leads
 from leadmill.queries import scoring, scoring_sql
+from leadmill.sources.tables import read_table
 from tests.brute_force import best_weights, penalized_loss
 from tests.comparing import assert_same_rows, run_sql
 from tests.samples import lead_table, make_leads, tuples, upload_table
@@ -182,6 +183,16 @@ def test_a_publication_that_fails_leaves_the_latest_model_in_place(spark, models
     assert tuples(registry.publications(), "metrics.auc", "triggered_by", "is_latest") == [(0.1, "test", True)]
 
 
+def test_importing_the_same_versions_again_changes_nothing(spark, data_dir, tmp_path):
+    tables = [read_table(spark, str(data_dir / "sf0.001"), name) for name in ("model_versions", "model_terms")]
+    registry, states = ModelRegistry(spark, str(tmp_path)), []
+    for _ in range(2):
+        registry.import_versions(*tables)
+        states.append({path: path.read_bytes() for path in tmp_path.rglob("*") if path.is_file()})
+    assert states[0] == states[1]
+    assert registry.latest()["version_id"] == versions.latest_version(*tables)[0]
+
+
 def test_selection_logs_and_saves_every_candidate_and_publishes_the_best(spark, leads, tmp_path):
     registry, log = ModelRegistry(spark, str(tmp_path / "registry")), runs.runs_table(spark, str(tmp_path / "runs"))
     results = select_and_publish(leads, registry, log, date(2025, 3, 1), "trial", FITTERS).collect()
