@@ -25,10 +25,10 @@ NEVER_COMPARED = (*IDENTIFIERS, "notes", *BOOKKEEPING)
 
 @dataclass(frozen=True)
 class DriftRules:
-    """How a test is chosen and judged.
+    """How a test is chosen and read.
 
     On large samples a significance test flags every trifle. So a baseline with more than
-    ``small_baseline`` values is judged by ``distance``, and only a smaller one by ``significance``.
+    ``small_baseline`` values is compared by ``distance``, and only a smaller one by ``significance``.
     Numbers with at most ``few_values`` distinct values count as categories. A batch has drifted
     when at least ``drifted_share`` of its scored columns have.
     """

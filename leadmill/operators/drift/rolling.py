@@ -48,7 +48,7 @@ def _likely_pairs(coming: range, in_force: int, known: Iterable[Row]) -> set[tup
 
 
 def rolling_verdicts(monitor: DriftMonitor, batches: DataFrame, last_step: int) -> DataFrame:
-    """Judge batches whose ``step`` runs from 1 to ``last_step``, each against the baseline in force.
+    """Check batches whose ``step`` runs from 1 to ``last_step``, each against the baseline in force.
 
     ``baseline_step`` names that baseline, and is 0 for the monitor's own.
 

@@ -50,12 +50,12 @@ mistyped AS (
        OR (column_name IN ({each("'@'", _of_type("double"))})
            AND NOT regexp_full_match(field, '[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?'))
        OR (column_name = 'converted' AND try_cast(field AS DOUBLE) NOT IN (0, 1))),
-judged AS (
+checked_lines AS (
     SELECT file_id, line_id, line_text,
            coalesce(fault, CASE WHEN line_id IN (SELECT line_id FROM mistyped) THEN 'bad_number' END) AS reason
     FROM split_lines)"""
 
-CSV_REJECTS = f"WITH {LANDED} SELECT file_id, line_text, reason FROM judged WHERE reason IS NOT NULL"
+CSV_REJECTS = f"WITH {LANDED} SELECT file_id, line_text, reason FROM checked_lines WHERE reason IS NOT NULL"
 
 DISCOVER_SCHEMA = rf"""
 WITH {LANDED},

@@ -1,4 +1,4 @@
-"""The queries that fit a model, judged by the exact optimum or by held-out leads."""
+"""The queries that fit a model, checked against the exact optimum or held-out leads."""
 
 import math
 from functools import partial
