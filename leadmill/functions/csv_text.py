@@ -7,7 +7,7 @@ badly quoted line by guessing; these rules find it, so that it can be quarantine
 
 from __future__ import annotations
 
-from leadmill.functions.sql import is_one_of, text
+from leadmill.functions.sql import text, texts
 
 # Fields that mean "missing", quoted or not.
 NULL_TOKENS = ("", "NA", "N/A", "n/a", "#N/A", "NULL", "null", "NaN", "nan")
@@ -55,7 +55,7 @@ def standard_name(name: str) -> str:
 def without_null_token(field: str) -> str:
     """A field, or null if it is one of the ways of writing "missing"."""
     is_short = f"octet_length({field}) <= {max(map(len, NULL_TOKENS))}"
-    return f"IF({is_short} AND {is_one_of(field, NULL_TOKENS)}, NULL, {field})"
+    return f"IF({is_short} AND array_contains(array({texts(NULL_TOKENS)}), {field}), NULL, {field})"
 
 
 def as_type(field: str, data_type: str) -> str:

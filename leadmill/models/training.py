@@ -65,17 +65,18 @@ class TrainingSet:
         return cls(Preparation.fit(split.train, cleaning, features), split.train, split.train_rows)
 
     def examples(self, packing: int = 1) -> DataFrame:
-        """The frozen ``label`` and ``features`` of the rows, in partitions that suit many passes.
+        """The frozen ``label`` and ``features`` of the rows, in equal partitions that suit many passes.
 
         The rows of a split are laid out by their draw number, so seeded sampling repeats in a rerun.
         """
         cores = self.rows.sparkSession.sparkContext.defaultParallelism
         worthwhile = min(math.ceil(self.row_count / _FEWEST_ROWS_PER_TASK), cores)
         tasks = max(worthwhile, math.ceil(self.row_count / _MOST_ROWS_PER_TASK))
-        examples = self.preparation.vectors(self.rows, "features", packing)
-        if DRAW_NUMBER in examples.columns:
-            examples = examples.repartition(tasks, DRAW_NUMBER).sortWithinPartitions(DRAW_NUMBER)
-        return freeze(examples.selectExpr(*_EXAMPLE)).coalesce(tasks)
+        if DRAW_NUMBER in self.rows.columns:
+            rows = self.rows.repartition(tasks, DRAW_NUMBER).sortWithinPartitions(DRAW_NUMBER)
+        else:
+            rows = self.rows.repartition(tasks)
+        return freeze(self.preparation.vectors(rows, "features", packing).selectExpr(*_EXAMPLE))
 
 
 def fit_logistic(training: TrainingSet, penalty: float = 1.0, iterations: int = 1000) -> LinearModel:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from leadmill.columns import FEATURES, LABEL, MEASURES, TEXT_FEATURES
 from leadmill.errors import SourceError
-from leadmill.functions.sql import finite, nine_decimals, text
+from leadmill.functions.sql import finite, nine_decimals, text, unfused
 from leadmill.functions.statistics import logistic
 from leadmill.models.linear import LinearModel
 from leadmill.operators.lookup import CategoryLookup
@@ -71,7 +71,7 @@ def _margins(rows: DataFrame, versions: Sequence[Row], terms: DataFrame) -> Data
         else:
             parts.append(f"coalesce({own(slopes)} * {name}, {own(when_missing)})")
     return (
-        rows.selectExpr(f"{LABEL} AS label", *inputs)
+        rows.selectExpr(f"{unfused(LABEL)} AS label", *inputs)
         .selectExpr("*", f"explode(sequence(0, {len(versions) - 1})) AS version")
         .selectExpr(f"{own(ids, 'bigint')} AS version_id", "label", f"{' + '.join(parts)} AS margin")
     )

@@ -13,21 +13,24 @@ from leadmill.functions.sql import is_one_of, text
 # Spark searches a map literal from the front, so longer lists are better served by a join.
 INLINE_CATEGORIES = 500
 
+# A feature's categories are dealt into this many maps by their length, which shortens the search.
+_MAPS = 16
+
 
 class CategoryLookup:
     """A table of ``feature``, ``category`` and ``value``, made ready for use on many rows.
 
     ``sizes`` counts each feature's categories. A feature with at most ``INLINE_CATEGORIES``
-    becomes a map literal, so rows pass with no join or shuffle. The categories of a larger one
+    becomes map literals, so rows pass with no join or shuffle. The categories of a larger one
     are never collected: they are joined, and adaptive execution splits the hot ones.
     """
 
     def __init__(self, entries: DataFrame, sizes: Mapping[str, int]):
         self._entries = entries
         self._joined = {feature for feature, size in sizes.items() if size > INLINE_CATEGORIES}
-        self._maps: dict[str, dict] = {feature: {} for feature in sizes if feature not in self._joined}
-        for entry in entries.where(is_one_of("feature", self._maps)).collect():
-            self._maps[entry.feature][entry.category] = entry.value
+        self._maps = {feature: [{} for _ in range(_MAPS)] for feature in sizes if feature not in self._joined}
+        for feature, category, value in entries.where(is_one_of("feature", self._maps)).collect():
+            self._maps[feature][len(category.encode()) % _MAPS][category] = value
 
     def find(self, rows: DataFrame, categories: Mapping[str, str]) -> tuple[DataFrame, dict[str, str]]:
         """Look up each feature's category, given as SQL over ``rows``.
@@ -45,6 +48,6 @@ class CategoryLookup:
                 rows = rows.join(known, F.expr(f"{category} = _category_{index}"), "left")
                 values[feature] = f"_value_{index}"
             else:
-                literal = text(json.dumps(self._maps.get(feature, {})))
-                values[feature] = f"from_json({literal}, '{map_type}')[{category}]"
+                maps = f"from_json({text(json.dumps(self._maps.get(feature, [])))}, 'array<{map_type}>')"
+                values[feature] = f"get({maps}, octet_length({category}) & {_MAPS - 1})[{category}]"
         return rows, values

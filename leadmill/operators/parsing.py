@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from leadmill.columns import IDENTIFIERS, LABEL, LEAD_COLUMNS, NUMBER_TYPES
 from leadmill.functions import csv_text
-from leadmill.functions.sql import is_one_of, once, texts
+from leadmill.functions.sql import is_one_of, once, texts, unfused
 from leadmill.session import broadcast_if_small, settle
 
 
@@ -95,13 +95,15 @@ def parse_lines(delivery: Delivery) -> DataFrame:
 
     Unknown columns are ignored. Absent columns and missing trailing fields are null.
     """
-    in_lead_order = f"transform(positions, at -> {csv_text.without_null_token('get(fields, at)')})"
+    fields = [csv_text.without_null_token(f"get(fields, get(positions, {at}))") for at in range(len(LEAD_COLUMNS))]
+    in_lead_order = f"array({', '.join([unfused(fields[0]), *fields[1:]])})"
     raw = {name: f"get(raw, {index})" for index, name in enumerate(LEAD_COLUMNS)}
     numbers = [f"{csv_text.as_type(raw[name], data_type)} AS {name}" for name, data_type in NUMBER_TYPES.items()]
     misfits = [f"({raw[name]} IS NOT NULL AND {name} IS NULL)" for name in NUMBER_TYPES]
+    # The numbers come out of a generator so that a filter on the reason doesn't parse them again.
     return (
         _split_lines(delivery)
-        .selectExpr("*", f"{once(in_lead_order)} AS raw")
+        .selectExpr("*", f"{in_lead_order} AS raw")
         .selectExpr("*", f"inline(array(struct({', '.join(numbers)})))")
         .selectExpr(
             "file_id",

@@ -1,5 +1,6 @@
 import math
 from collections import Counter
+from datetime import datetime
 
 import numpy as np
 import pandas as pd
@@ -50,6 +51,13 @@ def test_overview_treats_all_missing_values_alike_and_tells_large_ids_apart(spar
     assert tuples(values.overview(rows.where("false"), rows.columns)) == [(0, 2, 0, 0, 2, 0, 0, 0)]
 
 
+def test_duplicates_differ_by_a_microsecond_or_by_the_place_of_a_null(spark):
+    early, late = datetime(2025, 1, 1, microsecond=1), datetime(2025, 1, 1, microsecond=2)
+    data = [(early, early, "a", None), (early, late, "a", None), (late, early, "a", None), (early, early, None, "a")]
+    rows = local_table(spark, data + data[:1], "at timestamp, local timestamp_ntz, a string, b string")
+    assert values.overview(rows, rows.columns).first().duplicate_rows == 1
+
+
 def test_joint_counts_add_up_across_chunks(spark, configure, monkeypatch):
     configure("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
     monkeypatch.setattr(associations, "_CHUNK_ROWS", 10)
