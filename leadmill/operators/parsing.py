@@ -6,6 +6,7 @@ large file is spread over as many tasks as it has splits.
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 
 from leadmill.columns import IDENTIFIERS, LABEL, LEAD_COLUMNS, NUMBER_TYPES
 from leadmill.functions import csv_text
-from leadmill.functions.sql import is_one_of, once, texts, unfused
+from leadmill.functions.sql import is_one_of, once, quoted, texts, unfused
 from leadmill.session import broadcast_if_small, settle
 
 
@@ -31,7 +32,8 @@ class Delivery:
     """Landed objects and their text.
 
     ``files`` has ``file_id``, ``object_key``, ``modified_at`` and ``header_line``. ``lines`` has
-    the lines after the header: ``file_id``, a unique ``line_id`` and ``line_text``.
+    the lines after the header: ``file_id``, a ``line_id`` that rises within the file, ``line_text`` and,
+    if they have been split already, ``fields``.
     """
 
     files: DataFrame
@@ -67,22 +69,19 @@ def header_names(files: DataFrame) -> DataFrame:
     )
 
 
-def _split_lines(delivery: Delivery) -> DataFrame:
+def _split_lines(delivery: Delivery, columns: Sequence[str] = LEAD_COLUMNS) -> DataFrame:
     """The non-empty lines of usable files, with their ``fields`` and any ``fault`` in their shape."""
     files = broadcast_if_small(delivery.csv_files)
     layouts = files.where("usable").selectExpr(
         "file_id",
         "size(names) AS width",
-        f"transform(array({texts(LEAD_COLUMNS)}), name -> int(array_position(names, name)) - 1) AS positions",
+        f"transform(array({texts(columns)}), name -> int(array_position(names, name)) - 1) AS positions",
     )
-    fields = f"{once(csv_text.split_fields('line_text'))} AS fields"
+    lines = delivery.lines.where("line_text != ''").join(layouts, "file_id")
+    if "fields" not in lines.columns:
+        lines = lines.selectExpr("*", f"{once(csv_text.split_fields('line_text'))} AS fields")
     fault = "CASE WHEN fields IS NULL THEN 'bad_quotes' WHEN size(fields) > width THEN 'too_many_fields' END"
-    return (
-        delivery.lines.where("line_text != ''")
-        .join(layouts, "file_id")
-        .selectExpr("*", fields)
-        .selectExpr("*", f"{fault} AS fault")
-    )
+    return lines.selectExpr("*", f"{fault} AS fault")
 
 
 def in_header(column: str) -> str:
@@ -90,19 +89,24 @@ def in_header(column: str) -> str:
     return f"positions[{LEAD_COLUMNS.index(column)}] >= 0"
 
 
-def parse_lines(delivery: Delivery) -> DataFrame:
+def parse_lines(delivery: Delivery, extra: Mapping[str, str] | None = None) -> DataFrame:
     """Each non-empty line of a usable file, with the typed lead columns and a ``reason`` to reject it.
 
-    Unknown columns are ignored. Absent columns and missing trailing fields are null.
+    Absent columns and missing trailing fields are null. Unknown columns are ignored, except those that
+    ``extra`` names with their types; they come in a struct of that name.
     """
-    fields = [csv_text.without_null_token(f"get(fields, get(positions, {at}))") for at in range(len(LEAD_COLUMNS))]
+    extra = extra or {}
+    columns = [*LEAD_COLUMNS, *extra]
+    fields = [csv_text.without_null_token(f"get(fields, get(positions, {at}))") for at in range(len(columns))]
     in_lead_order = f"array({', '.join([unfused(fields[0]), *fields[1:]])})"
-    raw = {name: f"get(raw, {index})" for index, name in enumerate(LEAD_COLUMNS)}
+    raw = {name: f"get(raw, {index})" for index, name in enumerate(columns)}
     numbers = [f"{csv_text.as_type(raw[name], data_type)} AS {name}" for name, data_type in NUMBER_TYPES.items()]
     misfits = [f"({raw[name]} IS NOT NULL AND {name} IS NULL)" for name in NUMBER_TYPES]
+    others = {name: csv_text.as_type(raw[name], data_type) for name, data_type in extra.items()}
+    misfits += [f"({raw[name]} IS NOT NULL AND {value} IS NULL)" for name, value in others.items()]
     # The numbers come out of a generator so that a filter on the reason doesn't parse them again.
     return (
-        _split_lines(delivery)
+        _split_lines(delivery, columns)
         .selectExpr("*", f"{in_lead_order} AS raw")
         .selectExpr("*", f"inline(array(struct({', '.join(numbers)})))")
         .selectExpr(
@@ -111,6 +115,7 @@ def parse_lines(delivery: Delivery) -> DataFrame:
             "line_text",
             "positions",
             *[name if name in NUMBER_TYPES else f"{raw[name]} AS {name}" for name in LEAD_COLUMNS],
+            f"struct({', '.join(f'{value} AS {quoted(name)}' for name, value in others.items())}) AS extra",
             f"coalesce(fault, IF({' OR '.join(misfits)} OR {LABEL} NOT IN (0, 1), 'bad_number', NULL)) AS reason",
         )
     )

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from leadmill.columns import FEATURES, FLAGS, LABEL
 from leadmill.operators import cleaning, parsing, shaping
-from leadmill.session import concurrently, freeze
+from leadmill.session import concurrently
 from leadmill.sources.landing import read_landing
 from leadmill.sources.outputs import write_csv, write_result
 from leadmill.sources.tables import Source, read_source
@@ -47,8 +47,7 @@ def export_training_sets(spark: SparkSession, landing: str, features_output: str
     parsed = parsing.parse_lines(read_landing(spark, landing)).where("reason IS NULL")
     asked = {flag: f"IF({parsing.in_header(flag)}, {flag}, NULL)" for flag in FLAGS}
     cleaned = shaping.with_expressions(cleaning.clean_basic(parsed), asked)
-    # Line ids are given out while reading, so both exports must come from one evaluation.
-    features, labels = shaping.features_and_label(freeze(cleaned.select(*ROW_KEY, *FEATURES, "notes", LABEL)), ROW_KEY)
+    features, labels = shaping.features_and_label(cleaned.select(*ROW_KEY, *FEATURES, "notes", LABEL), ROW_KEY)
 
     def export(rows: DataFrame, path: str) -> tuple[DataFrame, tuple[int, int]]:
         stored = write_csv(rows, path)

@@ -7,6 +7,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from itertools import batched, chain
 
 import pyarrow as pa
 from pyspark import cloudpickle, inheritable_thread_target
@@ -64,6 +65,16 @@ def freeze(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialise(rows: DataFrame, purpose: str) -> DataFrame:
+    """Write rows as a table in the shared folder and read them back.
+
+    Like :func:`freeze` it outlives any executor. Besides, its columns can be read apart and its size is known.
+    """
+    path = scratch_folder(rows.sparkSession, purpose)
+    rows.write.parquet(path, compression="zstd")
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def settle(rows: DataFrame) -> DataFrame:
     """Compute a table that is usually small, such as a file listing, for repeated use.
 
@@ -91,6 +102,18 @@ def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
+def paged_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+    """Turn any number of Python rows into a DataFrame, holding at most ``SMALL_TABLE_ROWS`` at a time."""
+    pages = batched(rows, SMALL_TABLE_ROWS)
+    first = next(pages, ())
+    if len(first) < SMALL_TABLE_ROWS:
+        return local_table(spark, first, schema)
+    path = scratch_folder(spark, "pages")
+    for page in chain([first], pages):
+        local_table(spark, page, schema).write.mode("append").parquet(path)
+    return spark.read.schema(schema).parquet(path)
+
+
 def ship_with_tasks(module_name: str) -> None:
     """Send a module's functions along with the tasks that call them, so executors need no installation."""
     cloudpickle.register_pickle_by_value(sys.modules[module_name])

@@ -3,12 +3,17 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from leadmill.columns import LEAD_TYPES
+from leadmill.errors import SchemaError, SourceError
 from leadmill.functions import csv_text
-from leadmill.functions.sql import quoted, text
+from leadmill.functions.sql import once, quoted, text
+from leadmill.operators.ordering import running_totals
 from leadmill.operators.shaping import standardize_names, with_expressions
+from leadmill.session import freeze
+from leadmill.sources.landing import read_landing
 
 # Quotes are doubled, not escaped by a backslash, and white space belongs to the value.
 DIALECT = {
@@ -27,28 +32,75 @@ def _typed_or_failing(name: str, data_type: str) -> str:
     return value if data_type == "string" else f"IF({value} IS NULL, NULL, coalesce({typed}, {failure}))"
 
 
-def read_csv(spark: SparkSession, path: str) -> DataFrame:
+def _common_header(files: DataFrame, path: str) -> list[str]:
+    names = files.selectExpr(f"{csv_text.header_fields('header_line')} AS names")
+    headers = [header.names for header in names.distinct().limit(2).collect()]
+    if len(headers) != 1 or headers[0] is None:
+        raise SchemaError(f"The files of {path} need one and the same readable header")
+    return headers[0]
+
+
+def _joined_records(lines: DataFrame, path: str) -> DataFrame:
+    """Join the lines that a quoted field runs over. A record starts where the quotes before it are balanced."""
+    line = ["file_id", "line_id", "line_text", "ends_in_return"]
+    counted = lines.selectExpr(*line, """length(line_text) - length(replace(line_text, '"')) AS quotes""")
+    counted = running_totals(counted, ["file_id"], "line_id", ["quotes"])
+    if not counted.where("quotes_total % 2 = 1").isEmpty():
+        raise SourceError(f"A quote in {path} is never closed")
+    marked = counted.selectExpr(
+        "file_id",
+        "line_id",
+        "IF(ends_in_return AND quotes_upto % 2 = 1, concat(line_text, '\\r'), line_text) AS line_text",
+        "int((quotes_upto - quotes) % 2 = 0) AS starts",
+    )
+    record = "array_join(sort_array(collect_list(struct(line_id, line_text))).line_text, '\\n') AS line_text"
+    records = running_totals(marked, ["file_id"], "line_id", ["starts"]).groupBy("file_id", "starts_upto")
+    joined = records.agg(F.expr("min(line_id) AS line_id"), F.expr(record))
+    return freeze(joined.selectExpr("*", f"{once(csv_text.split_fields('line_text'))} AS fields"))
+
+
+def read_csv(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
     """Read CSV under standardized names, with the usual ways of writing "missing" as null.
 
-    Lead columns get their declared types, and a value that doesn't fit fails the job. Any other
-    column gets the narrowest type that holds all its values. Files whose headers differ are
-    refused rather than matched by position; a landing folder is the place for those.
+    A record is one line, unless ``multiline`` lets quoted fields hold line breaks. Nothing is guessed or
+    dropped: badly quoted records and those with too many fields fail the read with their count, and files
+    whose headers differ are refused. To set such lines aside instead, load or score the files as a delivery.
 
-    Large files are split between tasks, unless a quoted field runs over the end of a line: only a
-    reader that starts at the top of a file can tell where its records end then.
+    Lead columns get their declared types, and a value that doesn't fit fails the job. Any other
+    column gets the narrowest type that holds all its values.
     """
-    quotes = """octet_length(value) - octet_length(replace(value, '"'))"""
-    multiline = not spark.read.text(path).where(f"({quotes}) & 1 = 1").isEmpty()
-    rows = standardize_names(spark.read.options(**DIALECT, multiLine=multiline, enforceSchema=False).csv(path))
-    rows = with_expressions(rows, {name: csv_text.without_null_token(quoted(name)) for name in rows.columns})
+    delivery = read_landing(spark, path, any_suffix=True)
+    filled = delivery.files.join(delivery.lines.select("file_id").distinct(), "file_id", "left_semi")
+    names = _common_header(delivery.files.where("header_line IS NOT NULL").unionByName(filled), path)
+    records = (_joined_records(delivery.lines, path) if multiline else delivery.lines).where("line_text != ''")
+    faulty = records.where(f"fields IS NULL OR size(fields) > {len(names)}")
+    count, first = faulty.selectExpr("count(*)", "min(struct(file_id, line_id))").first()
+    if count:
+        key = delivery.files.where(F.col("file_id") == first.file_id).first().object_key
+        raise SourceError(
+            f"{path} has {count} badly quoted or overlong records, such as line {first.line_id} of {key}."
+            " If quoted fields may hold line breaks, read it as csv-multiline:<path>"
+        )
+
+    # Spark may test a later filter on the header lines too, where a typed column would fail the job.
+    fields = [csv_text.without_null_token(f"get(IF(line_id > 1, fields, NULL), {at})") for at in range(len(names))]
+    rows = standardize_names(records.selectExpr(*fields).toDF(*names))
     types = {name: LEAD_TYPES[name] for name in rows.columns if name in LEAD_TYPES}
-    if unknown := [name for name in rows.columns if name not in types]:
-        widest = rows.selectExpr(*[f"max({csv_text.narrowest_type(quoted(name))})" for name in unknown]).first()
-        for name, index in zip(unknown, widest, strict=True):
-            types[name] = "string" if index is None else csv_text.INFERRED_TYPES[index]
+    types |= inferred_types(rows, [name for name in rows.columns if name not in types])
     return with_expressions(rows, {name: _typed_or_failing(name, data_type) for name, data_type in types.items()})
 
 
+def inferred_types(rows: DataFrame, columns: list[str]) -> dict[str, str]:
+    """The narrowest type that holds all values of each text column."""
+    if not columns:
+        return {}
+    widest = rows.selectExpr(*[f"max({csv_text.narrowest_type(quoted(name))})" for name in columns]).first()
+    return {
+        name: "string" if index is None else csv_text.INFERRED_TYPES[index]
+        for name, index in zip(columns, widest, strict=True)
+    }
+
+
 def read_export(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read back an export exactly: only empty fields are null, so the text ``NA`` survives."""
     options = {"multiLine": True, "lineSep": "\n", "enforceSchema": False, "mode": "FAILFAST"}

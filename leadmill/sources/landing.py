@@ -1,142 +1,152 @@
 """Folders of CSV objects with differing headers, such as the landing folder and the archive.
 
-An object is a file, or a folder named like one whose part files each start with the header. The
-second form lets many tasks write one large object. Objects are read as plain text, which Spark
-splits between tasks. As everywhere in Spark, names that start with ``_`` or ``.`` are hidden.
+An object is a file, or a folder named like one whose parts each start with the header. An archived
+part is further cut into pieces, so that many tasks can copy it; in order they make up the part again.
+
+Folders are listed through the file system, because Spark's own listing hides names that start with ``_``
+or ``.``. Headers come from the heads of the files. The text is read and split once, into the shared folder.
 """
 
 from __future__ import annotations
 
 import posixpath
+import re
+from dataclasses import dataclass
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from leadmill.functions.csv_text import is_csv_key
-from leadmill.functions.sql import is_one_of, text
+from leadmill.functions.csv_text import is_csv_key, split_fields
+from leadmill.functions.sql import text
 from leadmill.operators.parsing import Delivery
-from leadmill.session import broadcast_if_small, local_table, settle
+from leadmill.session import broadcast_if_small, concurrently, materialise, paged_table, scratch_folder, settle
 from leadmill.sources.storage import Location
 
-TEXT_OPTIONS = {"recursiveFileLookup": True, "lineSep": "\n"}
-
-# A part file holds at most 2^18 lines.
-_PART_BITS = 18
+# What follows the object's key in the path of one of its parts or pieces.
+_PIECE_SUFFIX = text(r"(?:/file_id=(-?\d+)/part=(\d+)/offset=(\d+)|(?<=\.csv))/part-[^/]*\z")
+_GLOB_CHARACTER = re.compile(r"[\\*?\[\]{}]")
+_OPENED = "path string, file_id bigint, part int, offset bigint, header_line string"
 
-# What follows the object's key in the path of one of its parts.
-_PART_SUFFIX = r"(?:/file_id=(-?\d+)/chunk=-?\d+|(?<=\.csv))/part-[^/]*\z"
 
+@dataclass(frozen=True)
+class LandedDelivery(Delivery):
+    """A delivery from real files, whose ``line_id`` is the line's number in its object, the header being 1.
 
-def _relative_path(uri: str, folder: Location) -> str:
-    """SQL for a file's decoded path, starting with the name of the folder that is being read."""
-    scheme_and_host = text(r"\A[^/]*:(//[^/]*)?")
-    decoded = f"url_decode(replace(regexp_replace({uri}, {scheme_and_host}, ''), '+', '%2B'))"
-    parent = posixpath.dirname(folder.absolute_path()).rstrip("/")
-    return f"substring({decoded}, {len(parent) + 2})"
-
+    ``raw`` is the unread text, headers included, in the form that :func:`write_objects` takes.
+    """
 
-def _object_key(path: str) -> str:
-    return f"regexp_replace({path}, {text(_PART_SUFFIX)}, '')"
+    raw: DataFrame
 
 
-def list_parts(folder: Location) -> DataFrame:
-    """The files under a folder, unopened: ``uri``, ``object_key``, ``modified_at`` and ``file_id``.
+def list_pieces(folder: Location, any_suffix: bool = False) -> DataFrame:
+    """The files of the CSV objects at or under a location, unopened, each with its object's key, time and id.
 
-    An object's id is the one in its path, if it has one, or else a hash of its key and modification
-    time. So a file that is sent again under the same name is a new file. No scan returns an empty
-    file; those come from Spark's file index, and have neither a ``uri`` nor a time.
+    Keys start with the location's own name. An object's id is the one in its path, if it has one, or else a
+    hash of its key and modification time. So a file that is sent again under the same name is a new file.
+    With ``any_suffix``, other files count too unless their name is hidden.
     """
-    files = folder.spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder.path)
-    path = f"{_relative_path('uri', folder)} AS path"
-    indexed = local_table(folder.spark, [(uri,) for uri in files.inputFiles()], "uri string").selectExpr(path)
-    filled = files.selectExpr("_metadata.file_path AS uri", "modificationTime").selectExpr("*", path)
-    return settle(
-        indexed.join(filled, "path", "left")
+    parent = posixpath.dirname(folder.uri()).rstrip("/")
+    stated = [f"try_cast(regexp_extract(uri, {_PIECE_SUFFIX}, {group}) AS bigint)" for group in (1, 2, 3)]
+    return (
+        paged_table(folder.spark, folder.walk(), "uri string, modified_millis bigint")
         .selectExpr(
             "*",
-            f"{_object_key('path')} AS object_key",
-            f"try_cast(regexp_extract(path, {text(_PART_SUFFIX)}, 1) AS bigint) AS stated_id",
+            f"regexp_replace(substring(uri, {len(parent) + 2}), {_PIECE_SUFFIX}, '') AS object_key",
+            f"{stated[0]} AS stated_id",
+            f"coalesce(lpad({stated[1]}, 10, '0'), uri) AS part_name",
+            f"coalesce({stated[2]}, 0) AS offset",
         )
-        .selectExpr("*", "max(modificationTime) OVER (PARTITION BY object_key, stated_id) AS modified_at")
+        .where(f"{is_csv_key()} OR ({any_suffix} AND object_key NOT RLIKE '(^|/)[_.][^/]*$')")
         .selectExpr(
-            "uri", "object_key", "modified_at", "coalesce(stated_id, xxhash64(object_key, modified_at)) AS file_id"
+            "*", "timestamp_millis(max(modified_millis) OVER (PARTITION BY object_key, stated_id)) AS modified_at"
         )
+        .withColumn("file_id", F.expr("coalesce(stated_id, xxhash64(object_key, modified_at))"))
+        .drop("stated_id", "modified_millis")
     )
 
 
-def csv_text_lines(raw: DataFrame) -> DataFrame:
-    """Keep the CSV objects of a batch or streaming text source; other files are never opened."""
-    return raw.where(is_csv_key(_object_key("_metadata.file_path"))).selectExpr(
-        "IF(endswith(value, '\\r'), left(value, length(value) - 1), value) AS line_text",
-        "_metadata.file_path AS uri",
-        "_metadata.file_block_start = 0 AS in_first_split",
-    )
-
+def _open(spark: SparkSession, piece: Row) -> tuple[str, tuple]:
+    """A path by which Spark can read a piece, and the piece's row of ``_OPENED``."""
+    file = Location(spark, piece.uri)
+    name = posixpath.basename(piece.uri)
+    if name.startswith(("_", ".")):
+        file = file.copy_to(Location(spark, scratch_folder(spark, "hidden-file")) / f"copy{name}")
+    header = None if piece.offset else file.first_line()
+    return _GLOB_CHARACTER.sub(r"\\\g<0>", file.path), (file.absolute_path(), piece.file_id, piece.part, piece.offset, header)
 
-def as_delivery(lines: DataFrame, parts: DataFrame) -> Delivery:
-    """Separate the result of :func:`csv_text_lines` into headers and the lines after them.
 
-    Every object in ``parts`` is listed; ``was_read`` is false if its text is not among the lines.
-    An object whose parts disagree about the header gets none, and is refused later.
-    """
-    numbered = lines.withColumn("line_id", F.monotonically_increasing_id())
-    first_line = F.expr("min_by(line_text, line_id) AS first_line")
-    parts = settle(parts.join(numbered.where("in_first_split").groupBy("uri").agg(first_line), "uri", "left"))
-    files = parts.groupBy("file_id", "object_key", "modified_at").agg(
-        F.expr("IF(min(first_line) = max(first_line), min(first_line), NULL) AS header_line"),
-        F.expr("count(first_line) > 0 OR count(uri) = 0 AS was_read"),
+def _raw_text(spark: SparkSession, paths: list[str], opened: DataFrame) -> DataFrame:
+    scheme_and_host = text(r"\A[^/]*:(//[^/]*)?")
+    lines = spark.read.text(paths, lineSep="\n").selectExpr(
+        "value",
+        "monotonically_increasing_id() AS line_id",
+        f"url_decode(replace(regexp_replace(_metadata.file_path, {scheme_and_host}, ''), '+', '%2B')) AS path",
+        "_metadata.file_block_start AS split_start",
     )
+    return lines.join(broadcast_if_small(opened), "path").selectExpr(
+        "file_id", "part", "offset + split_start AS offset", "line_id", "value"
+    )
+
 
-    # A header can recur further down, where it is a line like any other. Only lines that could be
-    # the real one are ranked, so all others pass without a shuffle.
-    tagged = numbered.join(broadcast_if_small(parts).select("uri", "file_id", "first_line"), "uri")
-    like_header = "in_first_split AND line_text = first_line"
-    line = ["file_id", "line_id", "line_text"]
-    recurring = settle(
-        tagged.where(like_header)
-        .withColumn("occurrence", F.expr("row_number() OVER (PARTITION BY uri ORDER BY line_id)"))
-        .where("occurrence > 1")
-        .select(line)
+def _numbered_lines(raw: DataFrame) -> DataFrame:
+    """Store the lines with their fields, and then number them from the line count of each split."""
+    split = ["file_id", "part", "offset"]
+    stored = materialise(
+        raw.selectExpr("*", "endswith(value, '\\r') AS ends_in_return")
+        .selectExpr("* EXCEPT (value)", "IF(ends_in_return, left(value, length(value) - 1), value) AS line_text")
+        .selectExpr("*", f"{split_fields('line_text')} AS fields"),
+        "landed-lines",
+    )
+    starts = (
+        stored.groupBy(*split)
+        .agg(F.expr("min(line_id) + int(offset = 0) AS first_id"), F.expr("count(*) - int(offset = 0) AS size"))
+        .selectExpr(*split, "first_id", "sum(size) OVER (PARTITION BY file_id ORDER BY part, offset) - size AS before")
+    )
+    return (
+        stored.join(broadcast_if_small(settle(starts)), split)
+        .where("line_id >= first_id")
+        .selectExpr("file_id", "line_id - first_id + before + 2 AS line_id", "line_text", "ends_in_return", "fields")
     )
-    return Delivery(files, tagged.where(f"NOT ({like_header})").select(line).unionByName(recurring))
 
 
-def read_landing(spark: SparkSession, path: str, known: DataFrame | None = None) -> Delivery:
-    """Read the CSV objects under a folder. Their keys start with the folder's own name.
+def read_pieces(pieces: DataFrame) -> LandedDelivery:
+    """Read whole objects of :func:`list_pieces`. Only these pieces' paths are collected.
 
-    Objects whose ``file_id`` is in ``known`` are listed but not opened.
+    An object whose parts disagree about the header gets none, and is refused later.
     """
-    folder = Location(spark, path).require("landing folder")
-    parts = list_parts(folder)
-    raw = spark.read.options(**TEXT_OPTIONS).text(folder.path)
-    if known is not None:
-        done = parts.join(known, "file_id", "left_semi").where("uri IS NOT NULL")
-        raw = raw.where(f"NOT {is_one_of('_metadata.file_path', (part.uri for part in done.collect()))}")
-    return as_delivery(csv_text_lines(raw), parts)
+    spark = pieces.sparkSession
+    pieces = settle(pieces.selectExpr("*", "dense_rank() OVER (PARTITION BY file_id ORDER BY part_name) AS part"))
+    heads = concurrently(spark, *[partial(_open, spark, piece) for piece in pieces.collect()])
+    opened = paged_table(spark, (row for _, row in heads), _OPENED)
+    agreed = F.expr("IF(min(header_line) = max(header_line), min(header_line), NULL) AS header_line")
+    objects = pieces.select("file_id", "object_key", "modified_at").unionByName(opened, allowMissingColumns=True)
+    files = objects.groupBy("file_id").agg(*[F.max(name).alias(name) for name in ("object_key", "modified_at")], agreed)
+    raw = _raw_text(spark, [path for path, _ in heads], opened)
+    return LandedDelivery(files, _numbered_lines(raw), raw)
 
 
-def write_objects(files: DataFrame, lines: DataFrame, root: str) -> None:
-    """Write each file, header first, to ``<root>/<object_key>``.
+def read_landing(spark: SparkSession, path: str, any_suffix: bool = False) -> LandedDelivery:
+    """Read a CSV file, or all CSV objects under a folder."""
+    return read_pieces(list_pieces(Location(spark, path).require("CSV input"), any_suffix))
 
-    Tasks write the parts side by side into a hidden folder, and each object then appears with one
+
+def write_objects(files: DataFrame, raw: DataFrame, root: str) -> None:
+    """Copy the ``raw`` text of each file to ``<root>/<object_key>``, split by split and without a shuffle.
+
+    Tasks write the pieces side by side into a hidden folder, and each object then appears with one
     rename. An object that is already there is left alone, and two files with one key are both kept.
     """
-    files = settle(files.selectExpr("file_id", "object_key", "coalesce(header_line, '') AS header_line"))
-    opens_part = "row_number() OVER (PARTITION BY file_id, chunk ORDER BY line_id) = 1"
-    parts = (
-        lines.join(broadcast_if_small(files), "file_id")
-        .selectExpr("*", f"shiftright(line_id, {_PART_BITS}) AS chunk")
-        .selectExpr("*", f"{opens_part} AS opens_part")
-        .sortWithinPartitions("file_id", "chunk", "line_id")
-        .selectExpr("file_id", "chunk", "IF(opens_part, concat(header_line, '\\n', line_text), line_text) AS value")
-    )
+    files = settle(files.select("file_id", "object_key"))
+    piece = ["file_id", "part", "offset"]
+    ordered = raw.join(broadcast_if_small(files), "file_id", "left_semi").sortWithinPartitions(*piece, "line_id")
     folder = Location(files.sparkSession, root)
+
+    def publish(staging: Location, file: Row) -> None:
+        target = folder / f"{file.object_key}/file_id={file.file_id}"
+        if not target.exists():
+            (staging / f"file_id={file.file_id}").move_to(target)
+
     with folder.staging() as staging:
-        parts.write.partitionBy("file_id", "chunk").text(staging.path)
-        for file in files.collect():
-            written = staging / f"file_id={file.file_id}"
-            if not written.exists():
-                (written / "chunk=0/part-header.txt").write_text(file.header_line)
-            target = folder / f"{file.object_key}/file_id={file.file_id}"
-            if not target.exists():
-                written.move_to(target)
+        ordered.select(*piece, "value").write.partitionBy(*piece).text(staging.path)
+        concurrently(folder.spark, *[partial(publish, staging, file) for file in files.collect()])

@@ -1,7 +1,8 @@
 """Writing a job's result to a location that the caller names.
 
 Running a job again replaces its earlier result. To keep a mistyped path from wiping out anything
-else, every result is marked, and a folder with unmarked content is refused.
+else, every result is marked, and a folder with unmarked content is refused. A result whose
+writing was stopped has no mark yet, and is known by the note that was left beside it.
 """
 
 from __future__ import annotations
@@ -16,18 +17,18 @@ from leadmill.errors import OutputError
 from leadmill.functions.sql import quoted
 from leadmill.operators.shaping import with_expressions
 from leadmill.sources.csv_files import DIALECT, read_export
-from leadmill.sources.storage import Location
-
-_MARKER = "_result.json"
+from leadmill.sources.storage import RESULT_MARKER, Location
 
 
 @contextmanager
 def _replacing(rows: DataFrame, path: str) -> Iterator[DataFrameWriter]:
     target = Location(rows.sparkSession, path)
-    if not (target / _MARKER).exists() and any(name != "_temporary" for name in target.names()):
+    is_filled = any(name != "_temporary" for name in target.names())
+    if is_filled and not (target / RESULT_MARKER).exists() and not target.was_being_written():
         raise OutputError(f"{path} holds something other than an earlier result; choose another location")
-    yield rows.write.mode("overwrite")
-    (target / _MARKER).write_json({"columns": dict(rows.dtypes)})
+    with target.being_written():
+        yield rows.write.mode("overwrite")
+        (target / RESULT_MARKER).write_json({"columns": dict(rows.dtypes)})
 
 
 def write_parquet(rows: DataFrame, path: str) -> DataFrame:

@@ -1,11 +1,12 @@
 """Small operations on any file system that Spark can reach: local, HDFS or an object store.
 
-These serve control files and renames. Rows are always read and written by Spark tasks.
+These serve listings, headers, control files and renames. Rows are always read and written by Spark tasks.
 """
 
 from __future__ import annotations
 
 import json
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -14,6 +15,11 @@ from pyspark.sql import SparkSession
 
 from leadmill.errors import OutputError, SourceError
 
+RESULT_MARKER = "_result.json"
+
+# Folders in which this library and Spark's writers keep unfinished work.
+_UNFINISHED = re.compile(r"_staging-[0-9a-f]{32}|_temporary")
+
 
 class Location:
     """A path, together with the session whose Hadoop settings give access to it."""
@@ -40,6 +46,38 @@ class Location:
         """The path from the root of its file system, without scheme or host."""
         return self._files.makeQualified(self._hadoop_path).toUri().getPath()
 
+    def uri(self) -> str:
+        """The path with its scheme and host."""
+        return self._files.makeQualified(self._hadoop_path).toString()
+
+    def walk(self) -> Iterator[tuple[str, int]]:
+        """The URI and modification time in milliseconds of every file here or below, hidden names included."""
+        entries = self._files.listStatusIterator(self._hadoop_path)
+        while entries.hasNext():
+            entry = entries.next()
+            uri = entry.getPath().toString()
+            if entry.isFile():
+                yield uri, entry.getModificationTime()
+            elif not _UNFINISHED.fullmatch(uri.rpartition("/")[2]):
+                yield from Location(self.spark, uri).walk()
+
+    def first_line(self) -> str | None:
+        """A text file's first line without its line end, or None if the file is empty."""
+        hadoop = self.spark._jvm.org.apache.hadoop
+        codec = hadoop.io.compress.CompressionCodecFactory(self._files.getConf()).getCodec(self._hadoop_path)
+        stream, line = self._files.open(self._hadoop_path), hadoop.io.Text()
+        try:
+            size = hadoop.util.LineReader(codec.createInputStream(stream) if codec else stream, b"\n").readLine(line)
+            return line.toString().removesuffix("\r") if size else None
+        finally:
+            stream.close()
+
+    def copy_to(self, target: Location) -> Location:
+        """Copy a file, and return the copy."""
+        copy = self.spark._jvm.org.apache.hadoop.fs.FileUtil.copy
+        copy(self._files, self._hadoop_path, target._files, target._hadoop_path, False, self._files.getConf())
+        return target
+
     def names(self) -> Iterator[str]:
         """The names directly inside this folder; none if it doesn't exist."""
         entries = self._files.listStatus(self._hadoop_path) if self.exists() else []
@@ -79,6 +117,22 @@ class Location:
         context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(self._files.getUri(), self._files.getConf())
         context.rename(draft, self._hadoop_path, options)
 
+    def _note(self) -> Location:
+        folder, _, name = self.uri().rpartition("/")
+        return Location(self.spark, f"{folder}/_writing-{name}.json")
+
+    def was_being_written(self) -> bool:
+        """Whether a :meth:`being_written` block was begun here and never finished."""
+        return self._note().exists()
+
+    @contextmanager
+    def being_written(self) -> Iterator[None]:
+        """Leave a note beside this path, where an overwrite cannot erase it, until the block has succeeded."""
+        note = self._note()
+        note.write_json({"path": self.path})
+        yield
+        self._files.delete(note._hadoop_path, False)
+
     @contextmanager
     def staging(self) -> Iterator[Location]:
         """A new hidden folder inside this one, which is removed again when the block ends."""

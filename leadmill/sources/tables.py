@@ -13,7 +13,7 @@ from leadmill.errors import SourceError
 from leadmill.functions.sql import quoted, schema_of
 from leadmill.sources.csv_files import read_csv
 from leadmill.sources.database import DatabaseTable
-from leadmill.sources.storage import Location
+from leadmill.sources.storage import RESULT_MARKER, Location
 
 Source = DataFrame | DatabaseTable | str
 
@@ -27,7 +27,8 @@ def read_source(spark: SparkSession, source: Source) -> DataFrame:
     """Open an input, failing with a :class:`SourceError` if it cannot be read.
 
     A string is a catalog table if it starts with ``table:``, CSV if it starts with ``csv:`` or
-    ends in ``.csv``, and otherwise a Parquet path.
+    ends in ``.csv``, and otherwise a Parquet path. Quoted CSV fields may hold line breaks only in the
+    library's own exports, or if the string starts with ``csv-multiline:``.
     """
     if isinstance(source, DataFrame):
         return source
@@ -38,8 +39,11 @@ def read_source(spark: SparkSession, source: Source) -> DataFrame:
             return source.read(spark)
         if source.startswith("table:"):
             return spark.table(source.removeprefix("table:"))
+        if source.startswith("csv-multiline:"):
+            return read_csv(spark, source.removeprefix("csv-multiline:"), multiline=True)
         if source.startswith("csv:") or source.endswith(".csv"):
-            return read_csv(spark, source.removeprefix("csv:"))
+            path = Location(spark, source.removeprefix("csv:"))
+            return read_csv(spark, path.path, multiline=(path / RESULT_MARKER).exists())
         return spark.read.parquet(source)
     except (PySparkException, Py4JJavaError) as error:
         reason = error.java_exception.getMessage() if isinstance(error, Py4JJavaError) else error
@@ -64,6 +68,10 @@ class StoredTable:
     def append(self, rows: DataFrame) -> None:
         self._writer(rows).mode("append").parquet(self.path)
 
+    def commit(self, entries: DataFrame) -> None:
+        """Append one run's ledger entries as a single file, so that all of them appear or none."""
+        self.append(entries.coalesce(1))
+
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace just the partitions that occur in ``rows``, which makes a retry harmless."""
         if not self.partitioned_by:

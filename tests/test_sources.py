@@ -5,13 +5,14 @@ import pytest
 from pyspark.errors import PySparkException
 
 from leadmill import session
-from leadmill.errors import OutputError, SourceError
+from leadmill.errors import OutputError, SchemaError, SourceError
 from leadmill.plans.exports import export_csv
 from leadmill.plans.loading import append_to_table
 from leadmill.session import local_table
 from leadmill.sources.database import DatabaseTable
 from leadmill.sources.drift_store import DriftStore
 from leadmill.sources.outputs import write_result
+from leadmill.sources.storage import RESULT_MARKER, Location
 from leadmill.sources.tables import read_source
 from tests.samples import tuples, write_text
 
@@ -37,10 +38,50 @@ def test_a_result_replaces_an_earlier_one_but_nothing_else(spark, tmp_path, name
     assert (tmp_path / "other" / name / "precious.txt").exists()
 
 
+def test_a_result_whose_writing_was_stopped_can_be_written_again(spark, tmp_path, monkeypatch):
+    write_json = Location.write_json
+
+    def stop_at_the_marker(location, content):
+        if location.path.endswith(RESULT_MARKER):
+            raise InterruptedError
+        write_json(location, content)
+
+    with monkeypatch.context() as patched, pytest.raises(InterruptedError):
+        patched.setattr(Location, "write_json", stop_at_the_marker)
+        write_result(spark.range(5), str(tmp_path / "result"))
+    assert tuples(write_result(spark.range(1), str(tmp_path / "result"))) == [(0,)]
+    assert [path.name for path in tmp_path.glob("[!.]*")] == ["result"]
+
+
+@pytest.mark.parametrize("broken", ['10,"Banking, Inv', "10,Banking, Investment"])
+def test_a_cut_or_overlong_line_fails_the_read_instead_of_losing_or_shifting_rows(spark, tmp_path, broken):
+    # The broken lines are made up for the test.
+    lines = [broken if number == 10 else f"{number},Pune" for number in range(100)]
+    write_text(tmp_path / "a.csv", "\n".join(["Lead Number,City", *lines]))
+    with pytest.raises(SourceError, match="1 badly quoted or overlong records, such as line 12 of a.csv"):
+        read_source(spark, str(tmp_path / "a.csv"))
+    with pytest.raises(SourceError, match="never closed|overlong"):
+        read_source(spark, f"csv-multiline:{tmp_path}")
+
+
+def test_an_export_with_line_breaks_is_a_valid_input_even_when_split_between_tasks(spark, tmp_path, configure):
+    data = [(number, f'line\n\n"{number}"\r\nend') for number in range(200)]
+    export_csv(spark, local_table(spark, data, "lead_number bigint, notes string"), str(tmp_path / "out.csv"))
+    configure("spark.sql.files.maxPartitionBytes", "500")
+    assert tuples(read_source(spark, str(tmp_path / "out.csv"))) == data
+
+
+def test_csv_files_with_different_headers_are_refused(spark, tmp_path):
+    write_text(tmp_path / "a.csv", "City,Country\nPune,India\n")
+    write_text(tmp_path / "b.csv", "Country,City\nIndia,Pune\n")
+    with pytest.raises(SchemaError, match="same readable header"):
+        read_source(spark, f"csv:{tmp_path}")
+
+
 def test_csv_input_gets_standard_names_nulls_and_types(spark, tmp_path):
     header = "Row Id,Total Visits,City,Budget (est.),Code"
     write_text(tmp_path / "a.csv", f'{header}\n1,3.0,007,1.5,"a\n""b"""\n2,NA,N/A,2,7\n')
-    rows = read_source(spark, str(tmp_path / "a.csv"))
+    rows = read_source(spark, f"csv-multiline:{tmp_path}/a.csv")
     assert rows.columns == ["row_id", "total_visits", "city", "budget_(est.)", "code"]
     assert [data_type for _, data_type in rows.dtypes] == ["bigint", "bigint", "string", "double", "string"]
     assert tuples(rows) == [(1, 3, "007", 1.5, 'a\n"b"'), (2, None, None, 2.0, "7")]
