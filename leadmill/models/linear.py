@@ -43,6 +43,11 @@ class LinearModel:
     def features(self) -> list[str]:
         return [*self.numeric, *self.categorical]
 
+    @property
+    def used_features(self) -> list[str]:
+        """The features that have terms."""
+        return [name for name in self.features if name in self._per_feature]
+
     @cached_property
     def _per_feature(self) -> dict[str, Row]:
         totals = (

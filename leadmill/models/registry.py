@@ -5,6 +5,7 @@
     <root>/latest.json                        the publication that scoring uses
     <root>/models/<date>/metadata.json        the publication that stands for a training date
     <root>/models/<date>/<version id>.json    the receipt of a finished publication
+    <root>/reserved/<version id>.json         the saved model that a version is to publish
     <root>/models/<date>/model-<random>/      a saved model
 
 A model is always saved to a new folder before any metadata points to it. So a publication that
@@ -57,6 +58,19 @@ class ModelRegistry:
         model.save((self._root / folder).path)
         return folder
 
+    def location(self, folder: str) -> str:
+        """Where a stored model can be loaded from, without the registry."""
+        return (self._root / folder).uri()
+
+    def reserve(self, version_id: int, folder: str, metrics: Mapping[str, float | None]) -> None:
+        """Bind a version to a stored model before announcing it, so that a resumed run publishes that same model."""
+        (self._root / f"reserved/{version_id}.json").write_json({"folder": folder, "metrics": metrics})
+
+    def reservation(self, version_id: int) -> tuple[str, dict] | None:
+        """The folder and metrics that a version was bound to, if any."""
+        reserved = (self._root / f"reserved/{version_id}.json").read_json()
+        return reserved and (reserved["folder"], reserved["metrics"])
+
     def announce(
         self,
         folder: str,

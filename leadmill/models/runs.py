@@ -8,7 +8,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from leadmill.errors import SourceError
 from leadmill.functions.sql import finite, is_one_of, text
+from leadmill.models.registry import load_model
+from leadmill.models.training import Model
 from leadmill.operators.ordering import first_per_group
 from leadmill.session import freeze
 from leadmill.sources.tables import StoredTable
@@ -22,6 +25,7 @@ _LOG_TYPES = {
     "metric": "string",
     "metric_value": "double",
     "logged_at": "timestamp_ntz",
+    "model_location": "string",
 }
 
 # Each compared metric, and the names under which it gets logged.
@@ -36,7 +40,10 @@ def runs_table(spark: SparkSession, path: str) -> StoredTable:
 def log_runs(
     log: StoredTable, results: DataFrame, experiment: str, metrics: Sequence[str] = ("accuracy", "auc")
 ) -> None:
-    """Append a new run for each ``model_name`` in ``results``, with the values of its metric columns."""
+    """Append a new run for each ``model_name`` in ``results``, with the values of its metric columns.
+
+    A ``model_location`` column, if there is one, links each run to its saved model.
+    """
     values = ", ".join(f"{text(metric)}, {metric}" for metric in metrics)
     log.append(
         results.selectExpr(
@@ -45,10 +52,19 @@ def log_runs(
             "model_name",
             f"stack({len(metrics)}, {values}) AS (metric, metric_value)",
             "convert_timezone('UTC', localtimestamp()) AS logged_at",
+            "model_location" if "model_location" in results.columns else "NULL AS model_location",
         )
     )
 
 
+def load_run_model(log: StoredTable, run_id: int) -> Model:
+    """The model of any logged training run, winner or not."""
+    entries, location = log.read().where(F.col("run_id") == run_id).selectExpr("count(*)", "max(model_location)").first()
+    if location is None:
+        raise SourceError(f"Run {run_id} saved no model" if entries else f"{log.path} has no run {run_id}")
+    return load_model(log.spark, location)
+
+
 def leaderboard(logged: DataFrame) -> DataFrame:
     """One row per run with the last finite value of each metric, and ``is_best`` per experiment.
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -12,13 +12,14 @@ from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomF
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leadmill.columns import FEATURES, LABEL
+from leadmill.columns import BOOKKEEPING, FEATURES, IDENTIFIERS, LABEL
+from leadmill.functions.sql import quoted
 from leadmill.models.linear import LinearModel
 from leadmill.models.preparation import Preparation
 from leadmill.models.trees import TreeModel
 from leadmill.operators.cleaning import Cleaning
 from leadmill.operators.metrics import evaluate
-from leadmill.operators.shaping import require_columns, standardize_names
+from leadmill.operators.shaping import column_roles, labeled, require_columns, standardize_names
 from leadmill.operators.splitting import DRAW_NUMBER, SEED, Split, stratified_split
 from leadmill.session import concurrently, freeze, local_table
 
@@ -27,13 +28,13 @@ Model = LinearModel | TreeModel
 SMALLEST_CLASS = 2
 
 # Fitting makes many passes, so a task must hold enough rows to be worth scheduling each time.
-_FEWEST_ROWS_PER_TASK = 20_000
+_FEWEST_ROWS_PER_TASK = 10_000
 _MOST_ROWS_PER_TASK = 1_000_000
+_PREFERRED_TASKS = 64
 
-# From this many training rows on, boosting reads packed indicators.
-PACKED_FROM_ROWS = 50_000
+_EXAMPLE = (f"double({LABEL}) AS label", "_features AS features")
 
-_EXAMPLE = (f"double({LABEL}) AS label", "features")
+NEVER_FEATURES = (*IDENTIFIERS, "notes", LABEL)
 
 
 def can_train(class_sizes: Sequence[int]) -> bool:
@@ -41,42 +42,58 @@ def can_train(class_sizes: Sequence[int]) -> bool:
     return min(class_sizes) >= SMALLEST_CLASS
 
 
+def own_features(rows: DataFrame, left_out: Iterable[str] = BOOKKEEPING) -> list[str]:
+    """A table's numeric and text columns by their standard names, except identifiers, notes, the label and ``left_out``."""
+    numeric, categorical = column_roles(standardize_names(rows))
+    return sorted({*numeric, *categorical} - {*NEVER_FEATURES, *left_out})
+
+
 def split_leads(rows: DataFrame, features: Sequence[str] = FEATURES) -> Split:
-    """Split labeled leads for training, keeping only the features, the label and what traces a row."""
+    """Split labeled leads for training, keeping only the features, the label and what traces a row.
+
+    They are frozen first, because training reads them many times and the source may be a database.
+    """
     rows = standardize_names(rows)
     require_columns(rows, [*features, LABEL], "training")
-    trace = [name for name in ("lead_number", "file_id") if name in rows.columns]
-    return stratified_split(rows.select(*trace, *features, LABEL))
+    trace = [name for name in ("lead_number", "file_id") if name in rows.columns and name not in features]
+    return stratified_split(freeze(labeled(rows).select(*trace, *map(quoted, features), LABEL)))
 
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Labeled raw ``rows``, of which there are ``row_count``, and the preparation fitted on them."""
+    """A fitted preparation, and the frozen ``label`` and ``features`` of the ``row_count`` rows that it was fitted on.
+
+    Any number of models can learn from these same ``examples``.
+    """
 
     preparation: Preparation
-    rows: DataFrame
+    examples: DataFrame
     row_count: int
 
     @classmethod
-    def of_split(
-        cls, split: Split, cleaning: Cleaning | None = None, features: Sequence[str] = FEATURES
+    def of_rows(
+        cls, rows: DataFrame, row_count: int, cleaning: Cleaning | None = None, features: Sequence[str] = FEATURES
     ) -> TrainingSet:
-        """Prepare to learn from a split's training side; its test side influences nothing."""
-        return cls(Preparation.fit(split.train, cleaning, features), split.train, split.train_rows)
+        """Encode labeled raw rows into equal partitions that suit many passes.
 
-    def examples(self, packing: int = 1) -> DataFrame:
-        """The frozen ``label`` and ``features`` of the rows, in equal partitions that suit many passes.
-
-        The rows of a split are laid out by their draw number, so seeded sampling repeats in a rerun.
+        MLlib draws its samples per partition. The layout of a split's rows follows from their count and their
+        draw numbers alone, so a seed gives the same model on any cluster.
         """
-        cores = self.rows.sparkSession.sparkContext.defaultParallelism
-        worthwhile = min(math.ceil(self.row_count / _FEWEST_ROWS_PER_TASK), cores)
-        tasks = max(worthwhile, math.ceil(self.row_count / _MOST_ROWS_PER_TASK))
-        if DRAW_NUMBER in self.rows.columns:
-            rows = self.rows.repartition(tasks, DRAW_NUMBER).sortWithinPartitions(DRAW_NUMBER)
+        preparation = Preparation.fit(rows, cleaning, features)
+        worthwhile = min(row_count // _FEWEST_ROWS_PER_TASK, _PREFERRED_TASKS)
+        tasks = max(worthwhile, math.ceil(row_count / _MOST_ROWS_PER_TASK))
+        if DRAW_NUMBER in rows.columns:
+            rows = rows.repartition(tasks, DRAW_NUMBER).sortWithinPartitions(DRAW_NUMBER)
         else:
-            rows = self.rows.repartition(tasks)
-        return freeze(self.preparation.vectors(rows, "features", packing).selectExpr(*_EXAMPLE))
+            rows = rows.repartition(tasks)
+        return cls(preparation, freeze(preparation.vectors(rows, "_features").selectExpr(*_EXAMPLE)), row_count)
+
+    @classmethod
+    def of_split(
+        cls, split: Split, cleaning: Cleaning | None = None, features: Sequence[str] = FEATURES
+    ) -> TrainingSet:
+        """Prepare to learn from a split's training side; its test side influences nothing."""
+        return cls.of_rows(split.train, split.train_rows, cleaning, features)
 
 
 def fit_logistic(training: TrainingSet, penalty: float = 1.0, iterations: int = 1000) -> LinearModel:
@@ -84,7 +101,7 @@ def fit_logistic(training: TrainingSet, penalty: float = 1.0, iterations: int =
     # MLlib minimises the mean loss, so the penalty is divided by the number of rows.
     fitted = LogisticRegression(
         maxIter=iterations, regParam=penalty / training.row_count, standardization=False, tol=1e-4
-    ).fit(training.examples())
+    ).fit(training.examples)
     weights = F.from_json(F.lit(json.dumps(fitted.coefficients.toArray().tolist())), "array<double>")
     preparation = training.preparation
     terms = preparation.layout.withColumn("weight", weights[F.col("position")])
@@ -102,21 +119,15 @@ def fit_forest(training: TrainingSet, trees: int = 100, depth: int = 10, seed: i
         cacheNodeIds=True,
         seed=seed,
     )
-    return TreeModel(training.preparation, forest.fit(training.examples()))
+    return TreeModel(training.preparation, forest.fit(training.examples))
 
 
 def fit_boosted(
     training: TrainingSet, trees: int = 100, depth: int = 6, learning_rate: float = 0.3, seed: int = SEED
 ) -> TreeModel:
-    """Boost trees on the log loss. MLlib doesn't shrink small leaves, so they are ruled out instead.
-
-    MLlib reads every entry of every vector at every level of every tree, zeros included. Packing
-    the indicators makes the vectors several times shorter. It also lets one split test a set of
-    categories, which would overfit a small table, so only large ones are packed.
-    """
+    """Boost trees on the log loss. MLlib doesn't shrink small leaves, so they are ruled out instead."""
     boosting = GBTClassifier(maxIter=trees, maxDepth=depth, stepSize=learning_rate, minInstancesPerNode=20, seed=seed)
-    packing = boosting.getMaxBins() - 1 if training.row_count >= PACKED_FROM_ROWS else 1
-    return TreeModel(training.preparation, boosting.fit(training.examples(packing)), packing)
+    return TreeModel(training.preparation, boosting.fit(training.examples))
 
 
 # The kinds of model in order of preference: the earlier one wins a tie.
@@ -136,7 +147,7 @@ def measure(model: Model, rows: DataFrame) -> dict[str, float | None]:
 def loss_curve(boosted: TreeModel, split: Split) -> DataFrame:
     """The mean log loss on both sides as boosted trees are added one by one; one pass per side."""
     spark = split.rows.sparkSession
-    sides = [boosted.vectors(side, "features").selectExpr(*_EXAMPLE) for side in (split.train, split.test)]
+    sides = [boosted.vectors(side, "_features").selectExpr(*_EXAMPLE) for side in (split.train, split.test)]
     train, held_out = concurrently(spark, *[partial(boosted.ensemble.evaluateEachIteration, side) for side in sides])
     # MLlib reports the deviance, which is twice the log loss.
     points = [(index + 1, train[index] / 2, held_out[index] / 2) for index in range(len(train))]

@@ -68,7 +68,7 @@ def read_trees(model: TreeModel) -> list[dict[int, Node]]:
     weights = model.ensemble.treeWeights
     if model.kind == "forest":
         weights = [1 / len(weights)] * len(weights)
-    owners = [model.features.index(name) for name in model.preparation.encoder.entry_features(model.packing)]
+    owners = [model.features.index(name) for name in model.preparation.encoder.entry_features()]
     trees: list[dict[int, Node]] = [{} for _ in weights]
     for node in nodes.toArrow().to_pandas().itertuples():
         split = ()

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.classification import GBTClassificationModel, RandomForestClassificationModel
@@ -21,7 +22,6 @@ class TreeModel:
 
     preparation: Preparation
     ensemble: RandomForestClassificationModel | GBTClassificationModel
-    packing: int = 1
 
     @property
     def kind(self) -> str:
@@ -31,9 +31,18 @@ class TreeModel:
     def features(self) -> list[str]:
         return self.preparation.features
 
+    @property
+    def numeric(self) -> Sequence[str]:
+        return self.preparation.numeric
+
+    @property
+    def used_features(self) -> list[str]:
+        """The features that have slots."""
+        return [run.feature for run in self.preparation.encoder.features]
+
     def vectors(self, rows: DataFrame, output: str) -> DataFrame:
         """Append the vector that the ensemble reads to raw leads."""
-        return self.preparation.vectors(rows, output, self.packing)
+        return self.preparation.vectors(rows, output)
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Append ``probability`` and ``prediction`` to raw leads, in batch or stream."""
@@ -55,10 +64,9 @@ class TreeModel:
         """Save both parts and then ``model.json``, whose presence means that the model is complete."""
         self.preparation.save(path)
         self.ensemble.write().save(f"{path}/ensemble")
-        description = {"kind": self.kind, "packing": self.packing}
-        Location(self.preparation.layout.sparkSession, f"{path}/model.json").write_json(description)
+        Location(self.preparation.layout.sparkSession, f"{path}/model.json").write_json({"kind": self.kind})
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> TreeModel:
         saved = read_description(spark, f"{path}/model.json")
-        return cls(Preparation.load(spark, path), _ENSEMBLES[saved["kind"]].load(f"{path}/ensemble"), saved["packing"])
+        return cls(Preparation.load(spark, path), _ENSEMBLES[saved["kind"]].load(f"{path}/ensemble"))

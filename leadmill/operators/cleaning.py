@@ -105,7 +105,7 @@ def top_sources(rows: DataFrame, count: int = KEPT_SOURCES) -> DataFrame:
 
 def learn_cleaning(rows: DataFrame, count: int = KEPT_SOURCES) -> Cleaning:
     """The full cleaning, keeping the ``count`` lead sources that are most frequent in these rows."""
-    kept = [row.value for row in top_sources(rows, count).collect()]
+    kept = [row.value for row in top_sources(rows, count).collect()] if SOURCE in rows.columns else None
     return Cleaning(flags=FLAGS, grades=INDEXES, recoded=CATEGORIES, kept_sources=kept)
 
 

@@ -159,27 +159,16 @@ class SlotEncoder:
         every_slot = rows.selectExpr(*key, typed).selectExpr(*key, "inline_outer(slots)")
         return every_slot.where("position IS NOT NULL AND slot_value != 0")
 
-    def vectors(self, rows: DataFrame, output: str = "features", packing: int = 1) -> DataFrame:
-        """Append each row's feature vector. An unseen category leaves all of its feature's slots 0.
-
-        At most one of a feature's indicators is set, so a run of them fits in one entry without
-        loss. With a ``packing`` above 1, each run of that many becomes a categorical entry that
-        holds the number of its set indicator, from 1, or 0 if there is none.
-        """
+    def vectors(self, rows: DataFrame, output: str = "features") -> DataFrame:
+        """Append each row's feature vector. An unseen category leaves all of its feature's slots 0."""
         kept = [quoted(name) for name in rows.columns]
         rows, values, hot = self._filled(rows)
         numbers = {f"_number_{run.start}": value for run, value in zip(self._numeric, values, strict=True)}
-        codes = {}
-        for run, position in zip(self._categorical, hot, strict=True):
-            end = run.start + run.categories
-            if packing == 1:
-                # Unseen values take one extra code, which the one-hot encoder drops.
-                codes[f"_code_{run.start}"] = f"coalesce({position}, {end}) - {run.start}", run.categories + 1
-                continue
-            for first in range(run.start, end, packing):
-                size = min(packing, end - first)
-                in_run = f"{position} >= {first} AND {position} < {first + size}"
-                codes[f"_code_{first}"] = f"IF({in_run}, {position} - {first} + 1, 0)", size + 1
+        # Unseen values take one extra code, which the one-hot encoder drops.
+        codes = {
+            f"_code_{run.start}": (f"coalesce({position} - {run.start}, {run.categories})", run.categories + 1)
+            for run, position in zip(self._categorical, hot, strict=True)
+        }
         # Stating how many codes there are spares MLlib a pass over the rows.
         encoded = rows.select(
             "*",
@@ -190,15 +179,15 @@ class SlotEncoder:
             ],
         )
         entries = list(codes)
-        if codes and packing == 1:
+        if codes:
             entries = [f"{name}_slots" for name in codes]
             encoded = OneHotEncoder(inputCols=list(codes), outputCols=entries).fit(encoded).transform(encoded)
         assembler = VectorAssembler(inputCols=[*numbers, *entries], outputCol=output)
         return assembler.transform(encoded).selectExpr(*kept, output)
 
-    def entry_features(self, packing: int = 1) -> list[str]:
+    def entry_features(self) -> list[str]:
         """The feature that each entry of :meth:`vectors` belongs to."""
-        return [run.feature for run in self.features for _ in range(0, max(run.categories, 1), packing)]
+        return [run.feature for run in self.features for _ in range(max(run.categories, 1))]
 
 
 def unseen_values(training: DataFrame, new: DataFrame, columns: Sequence[str], batch: str) -> DataFrame:

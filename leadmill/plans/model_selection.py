@@ -9,6 +9,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
+from leadmill.columns import FEATURES
 from leadmill.models import training
 from leadmill.models.registry import ModelRegistry
 from leadmill.models.runs import DEFAULT_EXPERIMENT, log_runs
@@ -21,7 +22,7 @@ Fitters = Mapping[str, Callable[[TrainingSet], Model]]
 
 _RESULT_SCHEMA = """
     model_name string, position int, train_rows bigint, test_rows bigint,
-    accuracy double, auc double, is_best boolean, folder string
+    accuracy double, auc double, is_best boolean, folder string, model_location string
 """
 
 
@@ -33,9 +34,9 @@ class Candidate(NamedTuple):
     metrics: dict[str, float | None]
 
 
-def fit_candidates(split: Split, fitters: Fitters = CANDIDATES) -> list[Candidate]:
-    """Fit and measure several models side by side, on one preparation of the training rows."""
-    prepared = TrainingSet.of_split(split)
+def fit_candidates(split: Split, fitters: Fitters = CANDIDATES, features: Sequence[str] = FEATURES) -> list[Candidate]:
+    """Fit and measure several models side by side, on one encoding of the training rows."""
+    prepared = TrainingSet.of_split(split, features=features)
 
     def fit(name: str) -> Candidate:
         model = fitters[name](prepared)
@@ -56,23 +57,26 @@ def select_and_publish(
     training_date: date,
     experiment: str = DEFAULT_EXPERIMENT,
     fitters: Fitters = CANDIDATES,
+    features: Sequence[str] = FEATURES,
 ) -> DataFrame:
     """Train every candidate on a table's labeled leads, save and log them all, and publish the best.
 
     Returns a row per candidate, with its ``folder`` in the registry, or no rows if a class is too
-    small to train on.
+    small to train on. To learn from the columns that the table really has, pass its
+    :func:`leadmill.models.training.own_features`.
     """
     spark = registry.spark
-    split = training.split_leads(read_source(spark, source))
+    split = training.split_leads(read_source(spark, source), features)
     if not training.can_train(split.class_sizes):
         return local_table(spark, [], _RESULT_SCHEMA)
-    candidates = fit_candidates(split, fitters)
+    candidates = fit_candidates(split, fitters, features)
     stores = [partial(registry.store, candidate.model, training_date) for candidate in candidates]
     folders = dict(zip(fitters, concurrently(spark, *stores), strict=True))
     best = best_candidate(candidates)
     sizes = (split.train_rows, split.test_rows)
+    places = {name: (folder, registry.location(folder)) for name, folder in folders.items()}
     rows = [
-        (name, position, *sizes, metrics["accuracy"], metrics["auc"], name == best.name, folders[name])
+        (name, position, *sizes, metrics["accuracy"], metrics["auc"], name == best.name, *places[name])
         for position, (name, _, metrics) in enumerate(candidates, start=1)
     ]
     results = local_table(spark, rows, _RESULT_SCHEMA)

@@ -46,9 +46,7 @@ def test_vectors_follow_the_layout(spark, monkeypatch, inline_limit):
     vectors = encoder.vectors(new)
     assert vectors.columns == [*new.columns, "features"]
     assert [row.features.toArray().tolist() for row in vectors.orderBy("id").collect()] == expected
-    packed = encoder.vectors(new, packing=2).orderBy("id").collect()
-    assert [row.features.toArray().tolist() for row in packed] == [[7, 0, 1], [1.5, 2, 0], [0, 0, 0], [3, 1, 0]]
-    assert encoder.entry_features(packing=2) == ["visits", "city", "city"]
+    assert encoder.entry_features() == ["visits", "city", "city", "city"]
     assert tuples(encoder.nonzero_slots(new, ["id"])) == [
         (row, position, value) for row, vector in enumerate(expected) for position, value in enumerate(vector) if value
     ]

@@ -56,14 +56,11 @@ def prepared(split):
 
 @pytest.fixture(scope="module")
 def models(prepared):
-    fitted = {name: fit(prepared) for name, fit in FITTERS.items()}
-    with pytest.MonkeyPatch.context() as patched:
-        patched.setattr(training, "PACKED_FROM_ROWS", 0)
-        return fitted | {"packed": FITTERS["boosted"](prepared)}
+    return {name: fit(prepared) for name, fit in FITTERS.items()}
 
 
 def test_logistic_fit_reaches_the_minimum_that_newtons_method_finds(models, prepared, split):
-    examples = prepared.examples().collect()
+    examples = prepared.examples.collect()
     x = np.array([[1, *row.features.toArray()] for row in examples])
     y = np.array([row.label for row in examples])
     model = models["logistic"]
@@ -78,12 +75,12 @@ def test_test_rows_do_not_influence_the_preparation(prepared, split):
     assert fill != pytest.approx(np.mean(tuples(split.rows, "time_on_site")))
 
 
-@pytest.mark.parametrize("kind", [*FITTERS, "packed"])
+@pytest.mark.parametrize("kind", FITTERS)
 def test_models_rank_held_out_leads_well(models, split, kind):
     assert training.measure(models[kind], split.test)["auc"] > 0.8
 
 
-@pytest.mark.parametrize("kind", [*FITTERS, "packed"])
+@pytest.mark.parametrize("kind", FITTERS)
 def test_a_saved_model_scores_raw_leads_the_same(spark, models, uploads, tmp_path, kind):
     models[kind].save(str(tmp_path))
     scored = load_model(spark, str(tmp_path)).score(uploads)
@@ -99,6 +96,18 @@ def test_training_again_on_another_layout_grows_the_same_forest(leads, models, u
     assert_same_rows(again.score(uploads), models["forest"].score(uploads))
 
 
+def test_examples_have_the_layouts_slots_at_any_size_and_on_any_number_of_cores(spark, split, prepared, monkeypatch):
+    def laid_out(cores: int) -> list:
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
+        examples = TrainingSet.of_rows(split.train, 60_000).examples
+        return examples.selectExpr("spark_partition_id() AS task", "*").collect()
+
+    on_two_cores = laid_out(2)
+    assert on_two_cores == laid_out(200)
+    assert len({row.task for row in on_two_cores}) == 6
+    assert {row.features.size for row in on_two_cores} == {prepared.preparation.layout.count()}
+
+
 def test_loss_curve_ends_at_the_log_loss_of_the_whole_model(models, split):
     curve = tuples(training.loss_curve(models["boosted"], split))
     scored = tuples(models["boosted"].score(split.test), "converted", "probability")
@@ -113,7 +122,7 @@ def test_linear_attributions_add_up_to_the_margin(models, uploads, leads):
     assert totals == pytest.approx(dict(tuples(models["logistic"].score(uploads), "row_id", "margin")))
 
 
-@pytest.mark.parametrize("kind", ["forest", "boosted", "packed"])
+@pytest.mark.parametrize("kind", ["forest", "boosted"])
 def test_tree_attributions_add_up_to_the_score(models, uploads, kind):
     explained = tree_attribution.tree_attributions(models[kind], uploads, ["row_id"])
     totals = {row.row_id: explained.base_value + sum(row.attributions) for row in explained.rows.collect()}
@@ -205,6 +214,23 @@ def test_selection_logs_and_saves_every_candidate_and_publishes_the_best(spark,
     assert logged == sorted(("trial", row.model_name, row.auc, row.is_best) for row in results)
 
 
+def test_a_table_trains_on_its_own_columns_and_every_run_leads_to_its_model(spark, leads, tmp_path):
+    own = leads.selectExpr("* EXCEPT (deal_value, lead_source, time_on_site)", "time_on_site AS `Minutes (est.)`")
+    registry, log = ModelRegistry(spark, str(tmp_path / "registry")), runs.runs_table(spark, str(tmp_path / "runs"))
+    fitters = {name: FITTERS[name] for name in ("logistic", "boosted")}
+    select_and_publish(own, registry, log, date(2025, 3, 1), fitters=fitters, features=training.own_features(own))
+    select_and_publish(leads, registry, log, date(2025, 3, 1), "later", {"logistic": training.fit_logistic})
+
+    held_out = training.split_leads(own, training.own_features(own)).test
+    for run in runs.leaderboard(log.read()).where("experiment != 'later'").collect():
+        model = runs.load_run_model(log, run.run_id)
+        assert (model.kind, training.measure(model, held_out)["auc"]) == (run.model_name, pytest.approx(run.auc))
+        assert {"minutes_(est.)", "deal_value", "file_id"} & set(model.features) == {"minutes_(est.)"}
+        assert run.auc > 0.8
+    with pytest.raises(SourceError, match="has no run 7"):
+        runs.load_run_model(log, 7)
+
+
 def test_selection_needs_two_leads_of_each_class(spark, tmp_path):
     lopsided = lead_table(spark, make_leads(20, converted=0) + make_leads(1, 2, converted=1))
     registry, log = ModelRegistry(spark, str(tmp_path / "registry")), runs.runs_table(spark, str(tmp_path / "runs"))

@@ -4,6 +4,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from leadmill.operators import splitting
 from leadmill.operators.ordering import SLICE, number_rows, running_totals
 from leadmill.operators.splitting import class_quotas, stratified_split
 from leadmill.session import local_table
@@ -60,6 +61,14 @@ def test_split_divides_a_huge_group_of_copies_in_proportion(spark):
     assert abs(stratified_split(rows).test.where("x = -1").count() - 200) <= 1
 
 
+def test_split_ranks_only_a_small_share_of_the_rows(spark, monkeypatch):
+    ranked = []
+    monkeypatch.setattr(splitting, "number_rows", lambda rows, *order: ranked.append(rows.count()) or number_rows(rows, *order))
+    split = stratified_split(spark.range(200_001).selectExpr("id", "int(id % 3 = 0) AS converted"))
+    assert (split.rows.count(), split.test.count()) == (200_001, 40_001)
+    assert sum(ranked) < 200
+
+
 def test_split_of_no_labeled_rows_is_empty(spark):
     split = stratified_split(local_table(spark, [(1, None)], "x int, converted int"))
     assert (split.class_sizes, split.rows.count()) == ((0, 0), 0)
