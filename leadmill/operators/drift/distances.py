@@ -28,17 +28,17 @@ _STRETCH = ("area", "largest_gap", "entry_gap", "low", "high", "base_share", "ba
 
 def _entries(points: DataFrame, keys: Sequence[str], curve: Sequence[str]) -> DataFrame:
     """A row per curve and slice, whose ``row_count`` is that of all earlier slices, out of ``total``."""
-    column = f"PARTITION BY {', '.join(keys)}"
     whole = f"PARTITION BY {', '.join(curve)}"
     rising = f"{whole} ORDER BY {SLICE}"
     # A slice in which a curve has no point of its own is covered by the curve's next or last slice.
     covered = f"""sequence(
-        coalesce(lag({SLICE}) OVER ({rising}) + 1, min({SLICE}) OVER ({column})),
-        IF(lead({SLICE}) OVER ({rising}) IS NULL, max({SLICE}) OVER ({column}), {SLICE}))"""
+        coalesce(lag({SLICE}) OVER ({rising}) + 1, first_slice),
+        IF(lead({SLICE}) OVER ({rising}) IS NULL, last_slice, {SLICE}))"""
+    extents = points.groupBy(*keys).agg(F.min(SLICE).alias("first_slice"), F.max(SLICE).alias("last_slice"))
     return (
         points.groupBy(*curve, SLICE)
         .agg(F.expr("sum(row_count) AS inside"))
-        .repartition(*keys)
+        .join(F.broadcast(extents), list(keys))
         .selectExpr(
             "*",
             f"sum(inside) OVER ({rising}) AS upto",

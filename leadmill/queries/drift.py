@@ -68,6 +68,15 @@ def drift_by_batch(spark: SparkSession, folder: str) -> DataFrame:
     return DriftMonitor(baseline, leads.columns).verdicts(leads, _BATCH).selectExpr(*_BATCH, *_VERDICT)
 
 
+def batch_drift_reports(spark: SparkSession, folder: str) -> DataFrame:
+    """Store a full report for every batch, and return each column's test with both sides' distributions."""
+    store = DriftStore(spark, scratch_folder(spark, "batch-drift"), _BATCH)
+    drift_checks.check_batches(*_sides(spark, folder), store)
+    test = ["kind", "test", "score", "drifted"]
+    bins = ["category", "lower_edge", "upper_edge", "baseline_in_bin AS baseline_count", "current_in_bin AS current_count"]
+    return store.reports().where("bin IS NOT NULL").selectExpr("file_id", "column_name", "bin", *test, *bins)
+
+
 def daily_drift_check(spark: SparkSession, folder: str) -> DataFrame:
     """Check every run date's newest file, and return the stored records."""
     store = DriftStore(spark, scratch_folder(spark, "daily-drift"))

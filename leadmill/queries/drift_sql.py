@@ -164,3 +164,29 @@ DRIFT_VALUE_SHARES = f"""
 SELECT *, {_SHARES}
 FROM (SELECT column_name, txt AS category, {_COUNTS} FROM {_both_sides(TEXT_FEATURES)}
       WHERE txt IS NOT NULL GROUP BY column_name, txt)"""
+
+_COMPARED = (*FEATURES, LABEL)
+
+BATCH_DRIFT_REPORTS = f"""
+WITH tests AS MATERIALIZED (SELECT file_id, column_name, kind, test, score, drifted FROM {_report("leads")}),
+sides AS MATERIALIZED (
+    SELECT *, min(num) OVER whole AS lo, max(num) OVER whole AS hi
+    FROM (SELECT * FROM tests JOIN {cells("baseline_leads", _COMPARED, "0 AS side")} USING (column_name)
+          UNION ALL BY NAME
+          SELECT * FROM tests JOIN {cells("leads", _COMPARED, "file_id, 1 AS side")} USING (file_id, column_name))
+    WHERE txt IS NOT NULL OR num IS NOT NULL WINDOW whole AS (PARTITION BY file_id, column_name)),
+categories AS (
+    SELECT file_id, column_name, txt AS category, num AS lower_edge, num AS upper_edge, {_COUNTS},
+           row_number() OVER (PARTITION BY file_id, column_name ORDER BY num, txt) - 1 AS bin
+    FROM sides WHERE kind = 'categorical' GROUP BY file_id, column_name, txt, num),
+ranges AS (
+    SELECT file_id, column_name, bin, lo + bin * (hi - lo) / 10 AS lower_edge,
+           lo + (bin + 1) * (hi - lo) / 10 AS upper_edge, {_COUNTS}
+    FROM (SELECT *, unnest(range(10)) AS bin
+          FROM (SELECT DISTINCT file_id, column_name, lo, hi FROM sides WHERE kind = 'numeric'))
+    LEFT JOIN (SELECT file_id, column_name, side, least(9, floor(10 * (num - lo) / (hi - lo))) AS bin
+               FROM sides WHERE kind = 'numeric') USING (file_id, column_name, bin)
+    GROUP BY file_id, column_name, bin, lo, hi)
+SELECT file_id, column_name, bin::INT AS bin, kind, test, score, drifted, category, lower_edge, upper_edge,
+       baseline_count, current_count
+FROM (SELECT * FROM categories UNION ALL BY NAME SELECT * FROM ranges) JOIN tests USING (file_id, column_name)"""

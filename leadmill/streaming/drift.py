@@ -16,24 +16,12 @@ from leadmill.models.registry import ModelRegistry
 from leadmill.operators.batches import arrival_order
 from leadmill.operators.drift import records
 from leadmill.plans.drift_checks import open_monitor, record_drift
-from leadmill.plans.retraining import retrain_drifted
+from leadmill.plans.retraining import action_log, retrain_drifted
 from leadmill.session import settle
 from leadmill.sources.drift_store import DriftStore
 from leadmill.sources.tables import Source, StoredTable, read_source
 from leadmill.streaming import triggers
 
-_ACTION_TYPES = {
-    "file_id": "bigint",
-    "step": "int",
-    "drift_detected": "boolean",
-    "action": "string",
-    "train_rows": "bigint",
-    "test_rows": "bigint",
-    "auc": "double",
-    "model_file_id": "bigint",
-    "epoch": "bigint",
-}
-
 
 class DriftStream:
     """Appends arriving batches to ``leads`` and keeps one drift record per batch in ``store``.
@@ -66,32 +54,35 @@ class DriftStream:
 class RetrainingStream(DriftStream):
     """A :class:`DriftStream` that publishes a model for each batch that drifted.
 
-    Only the CSV files of the archive ``listing`` are checked, oldest first within a micro-batch.
+    Only the CSV files of the archive ``listing`` are checked, oldest first within a micro-batch. A batch
+    that arrives before its listing row stays pending, and is taken up by a later micro-batch or the next start.
     ``actions`` says what happened to each, and whose model was the latest afterwards.
     """
 
     def __init__(self, spark: SparkSession, baseline: Source, listing: Source, registry: ModelRegistry, output: str):
         super().__init__(spark, baseline, output)
-        self.actions = StoredTable(spark, f"{output}/actions", _ACTION_TYPES, ["epoch"])
+        self.actions = action_log(spark, f"{output}/actions")
+        self._arrived = StoredTable(spark, f"{output}/arrived", {"file_id": "bigint", "epoch": "bigint"}, ["epoch"])
         self._listing = listing
         self._registry = registry
 
+    def start(self, arrivals: str, progress: str, interval: str | None = None) -> StreamingQuery:
+        self._handle_pending()
+        return super().start(arrivals, progress, interval)
+
     def _react(self, rows: DataFrame, epoch: int) -> None:
-        files = settle(arrival_order(rows, read_source(self.spark, self._listing)))
+        self._arrived.replace_partitions(rows.select("file_id", "epoch").distinct())
+        self._handle_pending()
+
+    def _handle_pending(self) -> None:
+        pending = self._arrived.read().join(self.actions.read(), "file_id", "left_anti")
+        if pending.isEmpty():
+            return
+        files = settle(arrival_order(pending, read_source(self.spark, self._listing)))
+        if files.isEmpty():
+            return
+        first_epoch = pending.join(files, "file_id").agg(F.min("epoch")).first()[0]
+        rows = self.leads.read().where(F.col("epoch") >= first_epoch)
         writes = record_drift(self._monitor, rows, files, self.store)
-        decided = settle(files.join(records.decisions(files.select("file_id"), writes), "file_id"))
-        acted = retrain_drifted(rows, decided, ["step"], self._registry)
-
-        previous = self.actions.read().where(F.col("epoch") < epoch).orderBy(F.desc("step")).first()
-        last_step, last_model = (previous.step, previous.model_file_id) if previous else (0, None)
-        published = F.expr("last(IF(action = 'retrained', file_id, NULL), true) OVER (ORDER BY step)")
-        self.actions.replace_partitions(
-            acted.withColumns(
-                {
-                    "step": F.col("step") + last_step,
-                    "drift_detected": F.col("decision") == "retrain",
-                    "model_file_id": F.coalesce(published, F.lit(last_model)),
-                    "epoch": F.lit(epoch),
-                }
-            )
-        )
+        decided = files.join(records.decisions(files.select("file_id"), writes), "file_id")
+        retrain_drifted(rows, decided, self._registry, self.actions)

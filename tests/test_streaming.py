@@ -1,20 +1,24 @@
 """Each stream is stopped, restarted and made to replay, and must still see every row once."""
 
 import os
+from datetime import date
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from leadmill.models.linear import LinearModel
 from leadmill.models.registry import ModelRegistry
+from leadmill.plans.refresh import drift_store
 from leadmill.session import local_table
+from leadmill.sources.warehouse import Warehouse
 from leadmill.streaming.drift import DriftStream, RetrainingStream
+from leadmill.streaming.refresh import RefreshWatcher
 from leadmill.streaming.scoring import ScoringStream
 from leadmill.streaming.watch import LandingWatcher
-from tests.samples import lead_table, listing_table, make_leads, tuples, upload_table, write_text
+from tests.samples import lead_table, listing_table, make_leads, tuples, upload_table, write_lead_csv, write_text
 
 
-def run_but_stop_before_commit(monkeypatch, stream, step: str, *arguments: str) -> None:
+def run_but_stop_before_commit(monkeypatch, stream, step: str, *arguments: str | None) -> None:
     """Let a micro-batch do all its writes and then fail, so that the next start replays it."""
     original = getattr(stream, step)
 
@@ -54,6 +58,44 @@ def test_watcher_ingests_every_file_once(spark, tmp_path, monkeypatch):
     assert watcher.claims.read().count() == 4
 
 
+def test_watcher_takes_hidden_names_and_a_name_sent_again_across_restarts(spark, tmp_path):
+    incoming, locations = tmp_path / "incoming", (str(tmp_path / "incoming"), str(tmp_path / "output"))
+    for number, name in enumerate(["_a.csv", ".b.csv", "daily.csv"]):
+        write_text(incoming / name, f"Lead Number\n{number}\n")
+    os.utime(incoming / "daily.csv", (1e9, 1e9))
+    LandingWatcher(spark, *locations).start(str(tmp_path / "progress")).awaitTermination()
+    write_text(incoming / "daily.csv", "Lead Number\n3\n")
+    restarted = LandingWatcher(spark, *locations)
+    for progress in ("progress", "progress", "lost-progress"):
+        restarted.start(str(tmp_path / progress)).awaitTermination()
+        assert tuples(restarted.leads.read(), "claim_order", "lead_number") == [(1, 1), (2, 0), (3, 2), (4, 3)]
+
+
+def test_continuous_job_takes_files_from_landing_to_publication_and_repeats_nothing(spark, tmp_path, monkeypatch):
+    incoming, progress = tmp_path / "incoming", str(tmp_path / "progress")
+    write_lead_csv(incoming / "daily.csv", make_leads(200, 1, shifted=True))
+    write_text(incoming / "_empty.csv", "")
+    for file in incoming.iterdir():
+        os.utime(file, (1e9, 1e9))
+    warehouse, registry = Warehouse(spark, str(tmp_path / "warehouse")), ModelRegistry(spark, str(tmp_path / "models"))
+    watcher = RefreshWatcher(str(incoming), lead_table(spark, make_leads(1500, 99)), warehouse, registry)
+    run_but_stop_before_commit(monkeypatch, watcher, "_cycle", progress, None)
+    published = registry.latest()
+    write_lead_csv(incoming / "daily.csv", make_leads(400, 2))
+    os.utime(incoming / "daily.csv", (1e9 + 86400, 1e9 + 86400))
+    watcher.start(progress, None).awaitTermination()
+
+    assert tuples(watcher.history(), "step", "run_date", "rows_loaded", "alert_count", "action", "model_file_id") == [
+        (1, date(2001, 9, 9), 0, 0, "refused", None),
+        (2, date(2001, 9, 9), 200, 1, "retrained", published["version_id"]),
+        (3, date(2001, 9, 10), 400, 0, "skipped", published["version_id"]),
+    ]
+    assert registry.latest() == published
+    report = spark.read.parquet(drift_store(warehouse).alerts().first().report_location)
+    bins = report.where("column_name = 'time_on_site'")
+    assert tuples(bins.selectExpr("count(*)", "sum(baseline_in_bin)", "sum(current_in_bin)")) == [(10, 1500, 200)]
+
+
 def test_drift_stream_keeps_one_record_per_batch(spark, tmp_path, monkeypatch):
     locations = str(tmp_path / "arrivals"), str(tmp_path / "progress")
     stream = DriftStream(spark, lead_table(spark, make_leads(1500, 99)), str(tmp_path / "output"))
@@ -87,6 +129,21 @@ def test_retraining_stream_publishes_each_drifted_batch_once(spark, tmp_path, mo
     assert registry.latest() == published
 
 
+def test_a_batch_that_arrives_before_its_listing_row_is_checked_once_listed(spark, tmp_path):
+    locations, listing = (str(tmp_path / "arrivals"), str(tmp_path / "progress")), str(tmp_path / "listing")
+    listing_table(spark, (9, 1, "other.csv", 6)).write.parquet(listing)
+    registry = ModelRegistry(spark, str(tmp_path / "registry"))
+    stream = RetrainingStream(spark, lead_table(spark, make_leads(1500, 99)), listing, registry, str(tmp_path / "out"))
+    lead_table(spark, make_leads(400, 2)).write.parquet(f"{locations[0]}/first")
+    stream.start(*locations).awaitTermination()
+    assert stream.actions.read().count() == 0
+
+    listing_table(spark, (2, 2, "a.csv", 6)).write.mode("append").parquet(listing)
+    for _ in range(2):
+        stream.start(*locations).awaitTermination()
+    assert tuples(stream.actions.read(), "step", "file_id", "action") == [(1, 2, "skipped")]
+
+
 def test_scoring_stream_equals_batch_scoring_across_restarts(spark, tmp_path):
     terms = [("time_on_site", None, 0.005, 500.0), ("city", "a", 1.0, 0.25)]
     schema = "feature string, category string, weight double, fill_value double"
