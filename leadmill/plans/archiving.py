@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from leadmill.columns import BATCH_TYPES, LABEL, LEAD_COLUMNS
 from leadmill.operators.batches import NEWEST_FIRST, files_of_date, rows_of_files
-from leadmill.operators.ordering import first_per_group
 from leadmill.session import broadcast_if_small, settle
 from leadmill.sources.snapshots import SnapshotTable
 from leadmill.sources.tables import StoredTable
@@ -53,10 +52,8 @@ def merge_batches(rows: DataFrame, listing: DataFrame, current: SnapshotTable, r
 
     The newest file wins, and within it the row with the greatest label. Stored rows keep their
     file's name and time and compete on equal terms, so neither the order of merges nor a repeated
-    merge changes the result.
+    merge changes the result. A merge writes only the new batches' rows.
     """
     candidates = _with_file(rows.where("lead_number IS NOT NULL"), listing, run_date)
-    if (stored := current.read()) is not None:
-        candidates = candidates.unionByName(stored)
     precedence = f"{NEWEST_FIRST}, {LABEL} DESC, xxhash64({', '.join(LEAD_COLUMNS)})"
-    current.write(first_per_group(candidates, ["lead_number"], precedence))
+    current.upsert(candidates, "lead_number", precedence)

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from leadmill.columns import BOOKKEEPING, IDENTIFIERS
+from leadmill.columns import BOOKKEEPING, IDENTIFIERS, LABEL, TEXT_FEATURES
+from leadmill.errors import SourceError
 from leadmill.operators.distributions import histogram
 from leadmill.operators.profiling import associations, numbers, values
 from leadmill.operators.shaping import standardize_names
@@ -21,8 +23,10 @@ def write_profile(spark: SparkSession, source: Source, output: str) -> dict[str,
     """Store each section of a table's profile under ``output``, and return the sections by name.
 
     Values are counted once for all the sections that need counts. Identifiers and free text take
-    no part in the associations, where nearly every value would be a group of its own. A section
-    that has no columns to work on is left out; ``sections.json``, written last, lists the others.
+    no part in the associations, where nearly every value would be a group of its own. The text features
+    and the label always do, however many values they have. A section without columns is left out.
+
+    Each report goes into a new folder, and replaces the one before it when ``report.json`` points to it.
     """
     rows = standardize_names(read_source(spark, source))
     columns = [name for name in rows.columns if name not in BOOKKEEPING]
@@ -30,7 +34,8 @@ def write_profile(spark: SparkSession, source: Source, output: str) -> dict[str,
     summary = settle(values.column_summary(rows, columns, counts=counts))
     few_valued = {column.column_name for column in summary.where("kind IN ('boolean', 'categorical')").collect()}
     measures = values.measure_columns(rows, columns)
-    categories = [name for name in columns if name in few_valued and name not in (*IDENTIFIERS, *measures)]
+    grouping = {*few_valued, *TEXT_FEATURES, LABEL} - {*IDENTIFIERS, *measures}
+    categories = [name for name in columns if name in grouping]
 
     sections: dict[str, Callable[[], DataFrame]] = {
         "overview": partial(values.overview, rows, columns, summary),
@@ -47,9 +52,19 @@ def write_profile(spark: SparkSession, source: Source, output: str) -> dict[str,
     if measures and categories:
         sections["correlation_ratios"] = partial(associations.correlation_ratios, rows, categories, measures)
 
+    folder = f"report-{uuid.uuid4().hex}"
+
     def store(name: str) -> DataFrame:
-        return write_parquet(sections[name](), f"{output}/{name}")
+        return write_parquet(sections[name](), f"{output}/{folder}/{name}")
 
     stored = concurrently(spark, *[partial(store, name) for name in sections])
-    Location(spark, f"{output}/sections.json").write_json({"sections": list(sections)})
+    Location(spark, f"{output}/report.json").write_json({"folder": folder, "sections": list(sections)})
     return dict(zip(sections, stored, strict=True))
+
+
+def read_profile(spark: SparkSession, output: str) -> dict[str, DataFrame]:
+    """The sections of the report that stands at a location."""
+    report = Location(spark, f"{output}/report.json").read_json()
+    if report is None:
+        raise SourceError(f"No profile has been written to {output}")
+    return {name: spark.read.parquet(f"{output}/{report['folder']}/{name}") for name in report["sections"]}

@@ -42,27 +42,24 @@ def discover_schema(spark: SparkSession, folder: str) -> DataFrame:
 def latest_batch_scan(spark: SparkSession, folder: str) -> DataFrame:
     """The leads of each run date's newest archived CSV file."""
     newest = settle(batches.newest_csv_per_date(read_table(spark, folder, "archive_files")))
-    rows = read_table(spark, folder, "leads").join(broadcast_if_small(newest), "file_id")
+    rows = batches.rows_of_files(read_table(spark, folder, "leads"), newest).join(broadcast_if_small(newest), "file_id")
     return rows.select("run_date", "object_key", "file_id", "lead_number", "lead_source", LABEL)
 
 
 def latest_batch_fallback(spark: SparkSession, folder: str) -> DataFrame:
     """The file that retraining would use on each date, with its numbers of rows and labels."""
+    chosen = settle(batches.training_files(read_table(spark, folder, "archive_files")))
     sizes = (
-        read_table(spark, folder, "leads")
+        batches.rows_of_files(read_table(spark, folder, "leads"), chosen.where("file_id IS NOT NULL"))
         .groupBy("file_id")
         .agg(F.expr("count(*) AS row_count"), F.expr(f"count_if({LABEL} IN (0, 1)) AS labeled_count"))
     )
-    return (
-        batches.training_files(read_table(spark, folder, "archive_files"))
-        .join(sizes, "file_id", "left")
-        .selectExpr(
-            "run_date",
-            "outcome",
-            "file_id",
-            "object_key",
-            *[f"IF(file_id IS NULL, NULL, coalesce({size}, 0)) AS {size}" for size in ("row_count", "labeled_count")],
-        )
+    return chosen.join(sizes, "file_id", "left").selectExpr(
+        "run_date",
+        "outcome",
+        "file_id",
+        "object_key",
+        *[f"IF(file_id IS NULL, NULL, coalesce({size}, 0)) AS {size}" for size in ("row_count", "labeled_count")],
     )
 
 

@@ -1,4 +1,4 @@
-"""A table that is rewritten as a whole while readers go on using its previous state."""
+"""A keyed table that takes upserts while readers go on using its previous state."""
 
 from __future__ import annotations
 
@@ -6,13 +6,17 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from leadmill.operators.ordering import first_per_group
 from leadmill.sources.storage import Location
 
+MAX_DELTAS = 16
+
 
 class SnapshotTable:
-    """Each state is a new folder, and a pointer moves to it only once it is complete.
+    """A base, and a delta for each upsert since. A pointer names a folder only once it is complete.
 
-    Earlier snapshots are left for readers that still use them, and for the store's retention rules.
+    Readers resolve the keys that the deltas contest. Beyond ``MAX_DELTAS`` all are folded into a new base.
+    Earlier folders are left for readers that still use them, and for the store's retention rules.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -20,13 +24,34 @@ class SnapshotTable:
         self._pointer = self._root / "current.json"
 
     def read(self) -> DataFrame | None:
-        """The current state, or None before the first write."""
-        current = self._pointer.read_json()
-        if current is None:
+        """The current state, or None before the first upsert."""
+        state = self._pointer.read_json()
+        if state is None:
             return None
-        return self._root.spark.read.schema(current["schema"]).parquet((self._root / current["snapshot"]).path)
-
-    def write(self, rows: DataFrame) -> None:
-        snapshot = f"snapshot-{uuid.uuid4().hex}"
-        rows.write.parquet((self._root / snapshot).path)
-        self._pointer.write_json({"snapshot": snapshot, "schema": rows.schema.toNullable().toDDL()})
+        reader, key = self._root.spark.read.schema(state["schema"]), state["key"]
+        base, *deltas = [(self._root / folder).path for folder in state["folders"]]
+        stored = reader.parquet(base)
+        if not deltas:
+            return stored
+        changes = reader.parquet(*deltas)
+        contested = stored.join(changes, key, "left_semi").unionByName(changes)
+        return stored.join(changes, key, "left_anti").unionByName(first_per_group(contested, [key], state["precedence"]))
+
+    def upsert(self, rows: DataFrame, key: str, precedence: str) -> None:
+        """Offer rows. Of all that were ever offered with one ``key``, the first by the SQL ``precedence`` stands."""
+        earlier = (self._pointer.read_json() or {}).get("folders", [])
+        folders = [*earlier, self._write(first_per_group(rows, [key], precedence))]
+        schema = rows.schema.toNullable().toDDL()
+        self._pointer.write_json({"folders": folders, "key": key, "precedence": precedence, "schema": schema})
+        if len(earlier) > MAX_DELTAS:
+            self.compact()
+
+    def compact(self) -> None:
+        """Fold the deltas into a new base."""
+        if state := self._pointer.read_json():
+            self._pointer.write_json(state | {"folders": [self._write(self.read())]})
+
+    def _write(self, rows: DataFrame) -> str:
+        folder = f"rows-{uuid.uuid4().hex}"
+        rows.write.parquet((self._root / folder).path)
+        return folder

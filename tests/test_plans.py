@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import DataFrame
 
-from leadmill.queries import cleaning, features, ingestion, scoring
+from leadmill.queries import cleaning, drift, features, ingestion, scoring
 
 
 @pytest.fixture
@@ -38,3 +38,13 @@ def test_call_lists_are_cut_before_the_shuffle(plan_of):
 def test_leads_are_not_shuffled_by_file_to_meet_a_small_listing(plan_of, configure):
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
     assert "hashpartitioning" not in plan_of(ingestion.latest_batch_scan)
+
+
+@pytest.mark.parametrize("query", [ingestion.latest_batch_scan, ingestion.latest_batch_fallback])
+def test_the_chosen_files_reach_the_scan_as_a_filter(plan_of, query):
+    assert re.search(r"PushedFilters: \[.*In\(file_id", plan_of(query))
+
+
+def test_drift_curves_never_meet_by_column_alone(plan_of):
+    assert not re.search(r"hashpartitioning\(column_name#\d+, \d+\), REPARTITION", plan := plan_of(drift.drift_ks))
+    assert not re.search(r"windowspecdefinition\(column_name#\d+, specified", plan)

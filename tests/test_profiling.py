@@ -10,7 +10,7 @@ import pytest
 from leadmill.operators.cells import value_counts
 from leadmill.operators.distributions import histogram
 from leadmill.operators.profiling import associations, numbers, values
-from leadmill.plans.profiling import write_profile
+from leadmill.plans.profiling import read_profile, write_profile
 from leadmill.queries import profiling, profiling_sql
 from leadmill.session import local_table
 from tests.comparing import run_sql
@@ -119,3 +119,11 @@ def test_profile_takes_any_table_and_replaces_its_earlier_report(spark, tmp_path
         "correlation_ratios": 4,
     }
     assert tuples(write_profile(spark, rows.select("c"), str(tmp_path))["columns"], "column_name") == [("c",)]
+    assert list(read_profile(spark, str(tmp_path))) == ["overview", "columns", "values"]
+
+
+def test_a_feature_with_very_many_values_keeps_its_associations(spark, tmp_path):
+    rows = spark.range(303).selectExpr("string(id % 101) AS city", "int(id % 2) AS converted", "id AS total_visits")
+    sections = write_profile(spark, rows, str(tmp_path))
+    assert tuples(sections["uncertainty"], "target_column") == [("city",), ("converted",)]
+    assert ("city", "total_visits") in tuples(sections["correlation_ratios"], "category_column", "number_column")
