@@ -1,7 +1,8 @@
 """Run a lead scoring job: ``python -m leadmill <job> ...``.
 
-An input is a Parquet path, a CSV path (ending in .csv or prefixed with csv:), table:<name> for a
-catalog table, or a jdbc: URL together with the --jdbc options.
+An input is a Parquet path, a CSV path (ending in .csv or prefixed with csv:, or with
+csv-multiline: if quoted fields hold line breaks), table:<name> for a catalog table, or a jdbc: URL
+together with the --jdbc options.
 """
 
 from __future__ import annotations
@@ -16,16 +17,17 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from leadmill.columns import BOOKKEEPING, FEATURES
 from leadmill.errors import LeadmillError, SourceError
-from leadmill.models import runs
+from leadmill.models import runs, training
 from leadmill.models.registry import DEFAULT_TRIGGER, ModelRegistry
-from leadmill.plans import archiving, drift_checks, exports, loading
+from leadmill.plans import archiving, drift_checks, exports, loading, own_columns
 from leadmill.plans.evaluation import evaluate_and_log
 from leadmill.plans.model_selection import select_and_publish
 from leadmill.plans.profiling import write_profile
 from leadmill.plans.refresh import load_check_retrain
 from leadmill.plans.retraining import retrain_on_newest
-from leadmill.plans.scoring import score_leads
+from leadmill.plans.scoring import score_csv_files, score_leads
 from leadmill.session import build_session
 from leadmill.sources.database import DatabaseTable
 from leadmill.sources.drift_store import DriftStore
@@ -33,6 +35,7 @@ from leadmill.sources.snapshots import SnapshotTable
 from leadmill.sources.tables import Source, read_source
 from leadmill.sources.warehouse import Warehouse
 from leadmill.streaming.drift import DriftStream, RetrainingStream
+from leadmill.streaming.refresh import DEFAULT_INTERVAL, RefreshWatcher
 from leadmill.streaming.scoring import ScoringStream
 from leadmill.streaming.watch import LandingWatcher
 
@@ -58,6 +61,11 @@ _OPTIONS = {
     "target": {"help": "table:<name> or a jdbc: URL to append to"},
     "progress": {"help": "the folder where the stream remembers how far it got"},
     "interval": {"help": "keep polling this often, such as '5 minutes', instead of ending", "default": None},
+    "once": {"help": "take what is waiting and end", "action": "store_true", "default": False},
+    "file-id": {"help": "the batch", "type": int},
+    "run-id": {"help": "a run in the tracking log", "type": int},
+    "own-columns": {"help": "learn from all numeric and text columns", "action": "store_true", "default": False},
+    "leave-out": {"help": "columns not to learn from", "nargs": "+", "default": []},
     "run-date": {"help": "YYYY-MM-DD", "type": date.fromisoformat, "default": None},
     "triggered-by": {"help": "what started the run", "default": None},
     "experiment": {"help": "the experiment to log under", "default": runs.DEFAULT_EXPERIMENT},
@@ -97,6 +105,11 @@ def _batches(spark: SparkSession, args: Arguments) -> tuple[DataFrame, DataFrame
     return warehouse.leads.read(), warehouse.archive_listing()
 
 
+def _features(rows: DataFrame, args: Arguments) -> list[str]:
+    chosen = training.own_features(rows) if args.own_columns else FEATURES
+    return [name for name in chosen if name not in args.leave_out]
+
+
 def _run(args: Arguments) -> tuple[date, str]:
     return args.run_date or date.today(), args.triggered_by or loading.SCHEDULED
 
@@ -120,11 +133,26 @@ def _check_drift(spark: SparkSession, args: Arguments) -> DataFrame:
     return drift_checks.check_date(*inputs, args.run_date) if args.run_date else drift_checks.check_all_dates(*inputs)
 
 
-@_job("retrain", *_BATCHES, "registry", "run-date", "triggered-by")
+@_job("check-batches", "baseline", *_INPUT, "output")
+def _check_batches(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Store a full drift report, with distributions, for every batch of a table."""
+    store = DriftStore(spark, args.output, ["file_id"])
+    drift_checks.check_batches(args.baseline, _source(args.input, args), store)
+    return store.verdicts()
+
+
+@_job("batch-report", "output", "file-id")
+def _batch_report(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Show the report that check-batches stored for one batch."""
+    return DriftStore(spark, args.output, ["file_id"]).reports(file_id=args.file_id).orderBy("column_name", "bin")
+
+
+@_job("retrain", *_BATCHES, "registry", "run-date", "triggered-by", "own-columns", "leave-out")
 def _retrain(spark: SparkSession, args: Arguments) -> DataFrame:
     """Retrain on a run date's newest file and publish; without a date, the last one."""
-    registry = ModelRegistry(spark, args.registry)
-    result = retrain_on_newest(*_batches(spark, args), registry, args.run_date, args.triggered_by or DEFAULT_TRIGGER)
+    registry, trigger = ModelRegistry(spark, args.registry), args.triggered_by or DEFAULT_TRIGGER
+    rows, listing = _batches(spark, args)
+    result = retrain_on_newest(rows, listing, registry, args.run_date, trigger, _features(rows, args))
     if result.isEmpty():
         raise SourceError("The archive has no CSV file to train on")
     return result
@@ -137,11 +165,31 @@ def _refresh(spark: SparkSession, args: Arguments) -> DataFrame:
     return load_check_retrain(args.landing, args.baseline, warehouse, registry, *_run(args))
 
 
-@_job("select-model", *_INPUT, "registry", "runs", "experiment", "run-date")
+@_job("watch-refresh", "landing", "baseline", "warehouse", "registry", "progress", "interval", "once")
+def _watch_refresh(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Do what refresh does for every file that lands, looking every five minutes unless told otherwise."""
+    watcher = RefreshWatcher(args.landing, args.baseline, Warehouse(spark, args.warehouse), ModelRegistry(spark, args.registry))
+    watcher.start(args.progress, None if args.once else args.interval or DEFAULT_INTERVAL).awaitTermination()
+    return watcher.history()
+
+
+@_job("train-own-columns", *_INPUT, "registry", "leave-out")
+def _train_own_columns(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Fit and publish the logistic model on whichever columns an input has."""
+    rows = read_source(spark, _source(args.input, args))
+    model = own_columns.fit_own_columns(rows, [*BOOKKEEPING, *args.leave_out])
+    if model is None:
+        raise SourceError("The input needs at least two labeled leads of each class")
+    ModelRegistry(spark, args.registry).publish(model, date.today())
+    return model.terms
+
+
+@_job("select-model", *_INPUT, "registry", "runs", "experiment", "run-date", "own-columns", "leave-out")
 def _select_model(spark: SparkSession, args: Arguments) -> DataFrame:
     """Train three kinds of classifier and publish the best."""
     registry, log = ModelRegistry(spark, args.registry), runs.runs_table(spark, args.runs)
-    return select_and_publish(_source(args.input, args), registry, log, args.run_date or date.today(), args.experiment)
+    rows, day = read_source(spark, _source(args.input, args)), args.run_date or date.today()
+    return select_and_publish(rows, registry, log, day, args.experiment, features=_features(rows, args))
 
 
 @_job("import-models", "versions", "terms", "registry")
@@ -158,6 +206,19 @@ def _score(spark: SparkSession, args: Arguments) -> DataFrame:
     return score_leads(spark, _source(args.input, args), ModelRegistry(spark, args.registry).load_latest(), args.output)
 
 
+@_job("score-csv", "input", "registry", "output")
+def _score_csv(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Score a raw CSV file or folder line by line, setting faulty lines aside."""
+    return score_csv_files(spark, args.input, ModelRegistry(spark, args.registry).load_latest(), args.output).files
+
+
+@_job("score-run", *_INPUT, "runs", "run-id", "output")
+def _score_run(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Predict conversion with the model of any logged run."""
+    model = runs.load_run_model(runs.runs_table(spark, args.runs), args.run_id)
+    return score_leads(spark, _source(args.input, args), model, args.output)
+
+
 @_job("evaluate", *_INPUT, "runs", "output", "experiment")
 def _evaluate(spark: SparkSession, args: Arguments) -> DataFrame:
     """Measure held-out predictions, log them, and write the per-class report."""

@@ -1,16 +1,26 @@
-"""Scoring a batch of leads."""
+"""Scoring a batch of leads, or raw CSV uploads line by line."""
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from leadmill.columns import LEAD_COLUMNS
+from leadmill.functions.sql import texts
 from leadmill.models.training import Model
+from leadmill.operators import parsing
 from leadmill.operators.shaping import standardize_names
-from leadmill.sources.outputs import write_result
+from leadmill.session import broadcast_if_small, concurrently, settle
+from leadmill.sources.landing import read_landing
+from leadmill.sources.outputs import write_parquet, write_result
 from leadmill.sources.tables import Source, read_source
 
+logger = logging.getLogger(__name__)
+
 DISPLAY_COLUMNS = ("prospect_id", "lead_number", "city", "country", "prediction")
 
 _UPLOAD_KEYS = ("row_id", "upload_id")
@@ -29,3 +39,47 @@ def score_leads(
     """Predict conversion for every raw lead of an input, and store the result."""
     leads = standardize_names(read_source(spark, source))
     return write_result(display_view(model.score(leads), columns), output)
+
+
+class ScoredUploads(NamedTuple):
+    """The stored ``answers`` per line, the ``quarantine`` of lines without a score, and the ``files`` with their counts."""
+
+    answers: DataFrame
+    quarantine: DataFrame
+    files: DataFrame
+
+
+def score_csv_files(spark: SparkSession, path: str, model: Model, output: str) -> ScoredUploads:
+    """Answer every non-empty line of a CSV file or folder with a prediction, or with the reason why it has none.
+
+    A line's ``outcome`` is 'scored', its own fault, or its file's: 'bad_header' or 'missing_feature', for which
+    ``files`` names the ``missing_features``. A faulty line or file never affects another.
+    """
+    delivery = read_landing(spark, path)
+    files = settle(
+        delivery.csv_files.selectExpr(
+            "file_id",
+            "object_key",
+            f"IF(usable, array_except(array({texts(model.used_features)}), names), NULL) AS missing_features",
+            "CASE WHEN NOT usable THEN 'bad_header' WHEN size(missing_features) > 0 THEN 'missing_feature' END AS refusal",
+        )
+    )
+    extra = {name: "double" if name in model.numeric else "string" for name in model.features if name not in LEAD_COLUMNS}
+    parsed = parsing.parse_lines(delivery, extra).join(broadcast_if_small(files).where("refusal IS NULL"), "file_id")
+    refused = delivery.lines.where("line_text != ''").join(broadcast_if_small(files).where("refusal IS NOT NULL"), "file_id")
+    line = ["file_id", "line_id AS line_number"]
+    faulty = parsed.where("reason IS NOT NULL").selectExpr(*line, "line_text", "reason")
+    quarantine = write_parquet(faulty.union(refused.selectExpr(*line, "line_text", "refusal")), f"{output}/quarantine")
+
+    leads = parsed.where("reason IS NULL").selectExpr(f"struct({', '.join(line)}) AS _line", *LEAD_COLUMNS, "extra.*")
+    scored = model.score(leads).selectExpr("_line.*", "'scored' AS outcome", *DISPLAY_COLUMNS)
+    unscored = quarantine.selectExpr("file_id", "line_number", "reason AS outcome")
+    rejected = quarantine.groupBy("file_id").agg(F.count("*").alias("rejected_lines"))
+    answers, files = concurrently(
+        spark,
+        lambda: write_parquet(scored.unionByName(unscored, allowMissingColumns=True), f"{output}/answers"),
+        lambda: write_parquet(files.join(rejected, "file_id", "left").fillna(0, ["rejected_lines"]), f"{output}/files"),
+    )
+    lines, refusals = files.selectExpr("coalesce(sum(rejected_lines), 0)", "count(refusal)").first()
+    logger.info("%d lines were not scored and %d files were refused; see %s", lines, refusals, output)
+    return ScoredUploads(answers, quarantine, files)

@@ -7,14 +7,14 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from datetime import date
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from leadmill.columns import LABEL
 from leadmill.models import runs, training
 from leadmill.models.linear import LinearModel
-from leadmill.models.preparation import Preparation
 from leadmill.models.registry import ModelRegistry
 from leadmill.models.training import TrainingSet
 from leadmill.models.tree_attribution import tree_attributions
@@ -22,14 +22,19 @@ from leadmill.models.trees import TreeModel
 from leadmill.operators.shaping import labeled
 from leadmill.operators.splitting import class_sizes
 from leadmill.plans import model_selection
+from leadmill.plans.backtesting import replay_retraining
 from leadmill.plans.retraining import retrain_on_newest
-from leadmill.session import local_table, scratch_folder
+from leadmill.session import concurrently, local_table, scratch_folder
 from leadmill.sources.tables import read_table
 
 _WEIGHTS = "position int, feature string, category string, weight double"
 _UPLOAD_SCORES = "row_id bigint, lead_number bigint, probability double, prediction int"
 _SPLIT_SCORES = "lead_number bigint, file_id bigint, converted int, side string, probability double, prediction int"
 _LOSSES = "boost_round int, train_rows bigint, test_rows bigint, train_loss double, test_loss double"
+_RUN_SCORES = """
+    row_id bigint, model_name string, lead_number bigint, logged_auc double, reloaded_auc double, is_best boolean,
+    probability double, prediction int
+"""
 _EXPLANATIONS = """
     row_id bigint, model_name string, feature string, attribution double, base_value double,
     reason_rank int, feature_rank int
@@ -41,7 +46,7 @@ def _logistic_on_all_leads(spark: SparkSession, folder: str) -> LinearModel | No
     sizes = class_sizes(rows)
     if not training.can_train(sizes):
         return None
-    return training.fit_logistic(TrainingSet(Preparation.fit(rows), rows, sum(sizes)))
+    return training.fit_logistic(TrainingSet.of_rows(rows, sum(sizes)))
 
 
 def _fit_and_score_split(spark: SparkSession, folder: str, fit: Callable[[TrainingSet], TreeModel]) -> DataFrame:
@@ -103,7 +108,30 @@ def select_best_model(spark: SparkSession, folder: str) -> DataFrame:
     root = scratch_folder(spark, "selection")
     registry, log = ModelRegistry(spark, f"{root}/registry"), runs.runs_table(spark, f"{root}/runs")
     leads = read_table(spark, folder, "leads")
-    return model_selection.select_and_publish(leads, registry, log, date.today()).drop("folder")
+    return model_selection.select_and_publish(leads, registry, log, date.today()).drop("folder", "model_location")
+
+
+def score_logged_runs(spark: SparkSession, folder: str) -> DataFrame:
+    """Log a model comparison; then load every run's model from the log alone, measure it again and score the uploads."""
+    root = scratch_folder(spark, "selection")
+    registry, log = ModelRegistry(spark, f"{root}/registry"), runs.runs_table(spark, f"{root}/runs")
+    leads, uploads = read_table(spark, folder, "leads"), read_table(spark, folder, "upload_leads")
+    model_selection.select_and_publish(leads, registry, log, date.today())
+    held_out = training.split_leads(leads).test
+
+    def score(run: Row) -> DataFrame:
+        model = runs.load_run_model(log, run.run_id)
+        return model.score(uploads).select(
+            "row_id",
+            F.lit(run.model_name),
+            "lead_number",
+            *map(F.lit, (run.auc, training.measure(model, held_out)["auc"], run.is_best)),
+            "probability",
+            "prediction",
+        )
+
+    scored = concurrently(spark, *[partial(score, run) for run in runs.leaderboard(log.read()).collect()])
+    return reduce(DataFrame.union, scored, local_table(spark, [], _RUN_SCORES))
 
 
 def explain_tree_scores(spark: SparkSession, folder: str) -> DataFrame:
@@ -130,7 +158,7 @@ def explain_tree_scores(spark: SparkSession, folder: str) -> DataFrame:
 def compare_runs(spark: SparkSession, folder: str) -> DataFrame:
     """Append the tracking log to a runs table, and return each run's metrics with the best marked."""
     log = runs.runs_table(spark, scratch_folder(spark, "runs"))
-    log.append(read_table(spark, folder, "run_metrics"))
+    log.append(read_table(spark, folder, "run_metrics").withColumn("model_location", F.lit(None)))
     return runs.leaderboard(log.read())
 
 
@@ -157,3 +185,8 @@ def retrain_latest_batch(spark: SparkSession, folder: str) -> DataFrame:
     """Retrain on the newest archived file alone, publish the model, and return its held-out metrics."""
     registry = ModelRegistry(spark, scratch_folder(spark, "registry"))
     return retrain_on_newest(read_table(spark, folder, "leads"), read_table(spark, folder, "archive_files"), registry)
+
+
+def retraining_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """Each archived batch's quality under the model that retraining on drift would have served, and under the first one."""
+    return replay_retraining(*(read_table(spark, folder, name) for name in ("baseline_leads", "leads", "archive_files")))

@@ -10,10 +10,14 @@ from leadmill.errors import SourceError
 from leadmill.models.registry import ModelRegistry
 from leadmill.operators import batches
 from leadmill.plans import archiving, drift_checks
+from leadmill.plans.backtesting import replay_retraining
 from leadmill.plans.refresh import load_check_retrain
-from leadmill.plans.retraining import retrain_on_newest
+from leadmill.plans.retraining import action_log, retrain_drifted, retrain_on_newest
+from leadmill.session import local_table
+from leadmill.sources import snapshots
 from leadmill.sources.drift_store import DriftStore
 from leadmill.sources.snapshots import SnapshotTable
+from leadmill.sources.storage import Location
 from leadmill.sources.warehouse import Warehouse
 from tests.samples import lead_table, listing_table, make_leads, tuples, write_lead_csv
 
@@ -83,6 +87,16 @@ def test_merging_gives_one_result_in_any_order_and_survives_a_stop(spark, listin
     assert current.read().count() == 3
 
 
+def test_a_merge_writes_only_its_own_rows_until_the_deltas_are_folded(spark, leads, listing, tmp_path, monkeypatch):
+    monkeypatch.setattr(snapshots, "MAX_DELTAS", 1)
+    current, written = SnapshotTable(spark, str(tmp_path)), []
+    for day in (1, 5, 5):
+        archiving.merge_batches(leads, listing, current, march(day))
+        folders = json.loads((tmp_path / "current.json").read_text())["folders"]
+        written.append([spark.read.parquet(str(tmp_path / folder)).count() for folder in folders])
+    assert written == [[410], [410, 30], [440]]
+
+
 def test_daily_check_stores_records_reports_alerts_and_failures(spark, baseline, leads, listing, tmp_path):
     store = DriftStore(spark, str(tmp_path))
     drift_checks.check_all_dates(baseline, leads, listing, store)
@@ -93,19 +107,46 @@ def test_daily_check_stores_records_reports_alerts_and_failures(spark, baseline,
     record = json.loads(file.read_text())
     assert record["current_data"] == "processed/2025-03-04/web.csv"
     assert record["drifted_columns"] == [name for name, test in record["column_drifts"].items() if test["drifted"]]
-    assert spark.read.parquet(record["report_location"]).count() == 31
-    assert tuples(store.alerts.read(), "run_date") == [(day,) for day, _, drifted in before if drifted]
+    assert spark.read.parquet(record["report_location"]).where("bin = 0").count() == 31
+    assert tuples(store.alerts(), "run_date") == [(day,) for day, _, drifted in before if drifted]
 
     with pytest.raises(SourceError, match="Cannot read"):
         drift_checks.check_date("/no/such/baseline", leads, listing, store, march(4))
     failed = tuples(store.verdicts(), "run_date", "status", "drift_detected")
     assert failed == [*before[:3], (march(4), "error", False), before[4]]
+    assert store.reports(run_date=march(4)).count() == 0
+    assert (march(4),) not in tuples(store.alerts(), "run_date")
     with pytest.raises(SourceError, match="no CSV file"):
         drift_checks.check_date(baseline, leads, listing, store, march(3))
     drift_checks.check_date(baseline, leads, listing, store, march(4))
     assert tuples(store.verdicts(), "run_date", "status", "drift_detected") == before
 
 
+def test_a_corrected_file_withdraws_the_alert_and_replaces_the_report(spark, baseline, leads, listing, tmp_path):
+    store = DriftStore(spark, str(tmp_path))
+    drift_checks.check_date(baseline, leads, listing, store, march(4))
+    assert store.alerts().count() == 1
+    drift_checks.check_date(baseline, lead_table(spark, make_leads(450, 4)), listing, store, march(4))
+    assert store.alerts().count() == 0
+    search = store.reports(run_date=march(4)).where("column_name = 'search'")
+    assert tuples(search, "bin", "category", "current_count", "drift_detected") == [(0, "No", 450, False), (1, "Yes", 450, False)]
+
+
+def test_replay_judges_each_batch_by_the_model_from_before_it(spark, baseline, listing):
+    batches = make_leads(400, 2) + make_leads(300, 1, shifted=True) + make_leads(200, 4, shifted=True, converted=None)
+    result = replay_retraining(baseline, lead_table(spark, batches + make_leads(300, 5, shifted=True)), listing)
+    assert tuples(result, "step", "file_id", "model_file_id", "train_rows", "labeled_count") == [
+        (1, 2, None, 1200, 400),
+        (2, 1, None, 1200, 300),
+        (3, 4, 1, 240, 0),
+        (4, 5, 1, 240, 300),
+    ]
+    first, _, unlabeled, last = result.orderBy("step").collect()
+    assert first.served_auc == first.initial_auc > 0.8
+    assert (unlabeled.served_accuracy, unlabeled.initial_auc) == (None, None)
+    assert last.served_accuracy > last.initial_accuracy + 0.1
+
+
 def test_retraining_publishes_only_what_it_could_train(spark, leads, listing, tmp_path):
     registry = ModelRegistry(spark, str(tmp_path))
     assert tuples(retrain_on_newest(leads, listing, registry)) == [(march(5), 5, "manual", "untrainable", *[None] * 5)]
@@ -156,6 +197,27 @@ def test_whole_cycle_resumes_without_repeating_a_load_or_a_publication(spark, ba
     assert registry.latest()["triggered_by"] == "drift_detection"
 
 
+def test_a_stop_after_any_control_file_still_publishes_one_model(spark, leads, tmp_path, monkeypatch):
+    registry, actions = ModelRegistry(spark, str(tmp_path / "models")), action_log(spark, str(tmp_path / "actions"))
+    decided = local_table(spark, [(1, 4, march(4), "retrain")], "step int, file_id bigint, run_date date, decision string")
+    write_json = Location.write_json
+    stops = ["reserved/4.json", "metadata.json", "latest.json", "2025-03-04/4.json"]
+
+    def write_and_stop(location, content):
+        write_json(location, content)
+        if stops and location.path.endswith(stops[0]):
+            raise InterruptedError(stops.pop(0))
+
+    monkeypatch.setattr(Location, "write_json", write_and_stop)
+    while stops:
+        with pytest.raises(InterruptedError):
+            retrain_drifted(leads, decided, registry, actions)
+    retrain_drifted(leads, decided, registry, actions)
+    (saved,) = (tmp_path / "models").glob("models/*/model-*")
+    assert registry.latest()["folder"].endswith(saved.name)
+    assert tuples(actions.read(), "step", "action", "model_file_id") == [(1, "retrained", 4)]
+
+
 def test_command_line_takes_a_file_from_landing_to_scores(spark, tmp_path, capsys):
     def run(command: str) -> int:
         return cli.main(command.replace("@", f"{tmp_path}/").split())
@@ -169,6 +231,9 @@ def test_command_line_takes_a_file_from_landing_to_scores(spark, tmp_path, capsy
     assert run("check-drift --baseline @upload.csv --batches @warehouse --output @drift --run-date 2025-04-01") == 0
     assert run("retrain --batches @warehouse --registry @models") == 0
     assert run("score --input @upload.csv --registry @models --output @scores") == 0
+    assert run("train-own-columns --input @incoming/web.csv --registry @models --leave-out city country") == 0
+    assert run("score-csv --input @upload.csv --registry @models --output @answers") == 0
+    assert spark.read.parquet(str(tmp_path / "answers" / "answers")).where("outcome = 'scored'").count() == 25
     assert run("merge --batches @warehouse --output @current") == 0
     assert run("clean --input @warehouse/leads --output @clean.csv") == 0
     assert spark.read.parquet(str(tmp_path / "scores")).count() == 25

@@ -1,14 +1,21 @@
 """Reading and loading real CSV files. Their content is made up, and partly broken on purpose."""
 
+import os
 from datetime import date
 
+import numpy as np
 import pytest
 
+from leadmill import session
 from leadmill.errors import SourceError
+from leadmill.models.linear import LinearModel
 from leadmill.operators import parsing
 from leadmill.plans import exports, loading
+from leadmill.plans.own_columns import train_per_file
+from leadmill.plans.scoring import score_csv_files
 from leadmill.sources import landing
 from leadmill.sources.warehouse import Warehouse
+from tests.brute_force import best_weights, penalized_loss
 from tests.samples import tuples, write_text
 
 HEADER = "Lead Number,City,Deal Value,Converted"
@@ -61,18 +68,17 @@ def test_every_line_is_either_loaded_or_rejected_for_its_first_fault(spark, tmp_
     assert tuples(parsing.rejected(parsed), "line_text", "reason") == sorted(rejected.items())
 
 
-def test_a_large_file_is_split_between_tasks_and_survives_archiving(spark, tmp_path, configure, monkeypatch):
+def test_a_large_file_is_split_between_tasks_and_survives_archiving(spark, tmp_path, configure):
     configure("spark.sql.files.maxPartitionBytes", "1000")
-    monkeypatch.setattr(landing, "_PART_BITS", 5)
     lines = [HEADER if n % 100 == 0 else f"{n},Pune,1,0" for n in range(400)]
     write_text(tmp_path / "in" / "big.csv", "\n".join(lines))
     delivery = landing.read_landing(spark, str(tmp_path / "in"))
-    assert delivery.lines.rdd.getNumPartitions() > 4
-    landing.write_objects(delivery.files, delivery.lines, str(tmp_path / "copy"))
+    assert delivery.raw.rdd.getNumPartitions() > 4
+    landing.write_objects(delivery.files, delivery.raw, str(tmp_path / "copy"))
 
     for folder in (tmp_path / "in", tmp_path / "copy" / "in"):
         parsed = parse(spark, folder)
-        assert tuples(parsing.accepted(parsed), "lead_number") == [(n,) for n in range(400) if n % 100]
+        assert tuples(parsed.where("reason IS NULL"), "lead_number", "line_id") == [(n, n + 1) for n in range(400) if n % 100]
         assert tuples(parsing.rejected(parsed), "line_text") == [(HEADER,)] * 3
     assert [path.name for path in (tmp_path / "copy").iterdir()] == ["in"]
 
@@ -117,6 +123,72 @@ def test_load_resumes_after_a_stop_and_then_takes_only_new_files(spark, incoming
     assert parsing.accepted(parse(spark, tmp_path / "warehouse" / "processed")).count() == 4
 
 
+def test_hidden_names_and_a_name_sent_again_are_each_loaded_once(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(session, "SMALL_TABLE_ROWS", 2)
+    incoming, warehouse = tmp_path / "incoming", Warehouse(spark, str(tmp_path / "warehouse"))
+    for number, name in enumerate(["_a.csv", ".b.csv", "_old/c[1]{x}*.csv", "daily.csv"]):
+        write_text(incoming / name, f"Lead Number\n{number}\n")
+    os.utime(incoming / "daily.csv", (1e9, 1e9))
+    loading.load_landed_files(str(incoming), warehouse, RUN_DATE)
+    write_text(incoming / "daily.csv", "Lead Number\n4\n")
+    for _ in range(2):
+        loading.load_landed_files(str(incoming), warehouse, RUN_DATE)
+    archived = parsing.accepted(parse(spark, tmp_path / "warehouse" / "processed"))
+    assert tuples(warehouse.leads.read(), "lead_number") == tuples(archived, "lead_number") == [(n,) for n in range(5)]
+
+
+def test_only_the_archive_reads_the_text_a_second_time_and_never_shuffles_it(spark, incoming, capsys):
+    delivery = landing.read_landing(spark, str(incoming))
+    for derived in (parsing.parse_lines(delivery), parsing.catalog(delivery), delivery.files):
+        derived.explain()
+    plans = capsys.readouterr().out
+    assert "FileScan text" not in plans
+    assert "regexp_extract_all" not in plans
+    delivery.raw.explain()
+    assert "partitioning" not in capsys.readouterr().out
+
+
+def test_every_uploaded_line_gets_a_prediction_or_a_reason(spark, tmp_path):
+    terms = [("deal_value", None, 1.0, 0.0), ("budget", None, 1.0, 0.0)]
+    schema = "feature string, category string, weight double, fill_value double"
+    model = LinearModel(-5.0, session.local_table(spark, terms, schema), numeric=["deal_value", "budget"])
+    write_text(tmp_path / "in" / "a.csv", 'Budget,Deal Value,City\n3,3,Pune\n1,1,"Ag\n\n1,1,Goa,x\nlots,1\n,4,Agra\n')
+    write_text(tmp_path / "in" / "b.csv", "Deal Value\n9\n")
+    write_text(tmp_path / "in" / "c.csv", "City,city\n\nPune,Agra\n")
+    scored = score_csv_files(spark, str(tmp_path / "in"), model, str(tmp_path / "out"))
+    assert tuples(scored.answers.join(scored.files, "file_id"), "object_key", "line_number", "outcome", "prediction") == [
+        ("in/a.csv", 2, "scored", 1),
+        ("in/a.csv", 3, "bad_quotes", None),
+        ("in/a.csv", 5, "too_many_fields", None),
+        ("in/a.csv", 6, "bad_number", None),
+        ("in/a.csv", 7, "scored", 0),
+        ("in/b.csv", 2, "missing_feature", None),
+        ("in/c.csv", 3, "bad_header", None),
+    ]
+    assert tuples(scored.files, "object_key", "missing_features", "rejected_lines") == [
+        ("in/a.csv", [], 3),
+        ("in/b.csv", ["budget"], 1),
+        ("in/c.csv", None, 1),
+    ]
+
+
+def test_each_file_is_trained_on_the_columns_that_it_has(spark, tmp_path):
+    lines = ["1,Yes,2,7,1", "2,no,NA,x,0", "3,No,4,x,1", "4,,6,,0", "5,Yes,text in an unlabeled row,y,"]
+    write_text(tmp_path / "in" / "a.csv", "\n".join(["Lead Number,Search,Budget (k.),Reason,Converted", *lines]))
+    write_text(tmp_path / "in" / "one_class.csv", "City,Converted\nPune,1\nAgra,1\n")
+    weights = tuples(train_per_file(spark, str(tmp_path / "in"), str(tmp_path / "out")).drop("file_id"))
+    assert [slot[:4] for slot in weights] == [
+        (-1, "intercept", None, None),
+        (0, "budget_(k.)", None, 4.0),
+        (1, "reason", "7", 0.0),
+        (2, "reason", "x", 1.0),
+        (3, "search", None, 0.25),
+    ]
+    x, y = np.array([[1, 2, 1, 0, 1], [1, 4, 0, 1, 0], [1, 4, 0, 1, 0], [1, 6, 0, 1, 0]], float), np.array([1, 0, 1, 0])
+    fitted = np.array([slot[4] for slot in weights])
+    assert penalized_loss(x, y, fitted) == pytest.approx(penalized_loss(x, y, best_weights(x, y)), rel=1e-3)
+
+
 def test_an_empty_landing_folder_loads_nothing_and_an_absent_one_fails(spark, tmp_path):
     (tmp_path / "incoming").mkdir()
     warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
