@@ -44,11 +44,12 @@ _LOOKALIKES = bytes.maketrans(b"013457@$", b"oieastas")
 _QUOTATION_MARKS = "[“”„«»]"
 _WIDE_PUNCTUATION = r"[\x{A0}-\x{BF}\x{2000}-\x{2BFF}\x{3000}-\x{3003}\x{1F000}-\x{1FAFF}]"
 
-# Before any label: a built-in term is as if seen in so many toxic documents, of which this share misspell it.
-_BUILT_IN_SIGHTINGS = 100
+# Before any label, a built-in term is as if seen in so many toxic documents: spelled right, and misspelled.
+_BUILT_IN_SIGHTINGS = (100, 25)
+# Any term is expected to be misspelled in this share of its uses.
 _MISSPELLED_SHARE = 0.05
-_PRIOR_COEFFICIENTS = np.array([-5.0, 3.0, -1.0])
-_PRIOR_STRENGTH = 0.05
+_PRIOR_COEFFICIENTS = np.array([-7.0, 4.0, -2.0])
+_PRIOR_STRENGTH = 0.1
 # The G statistic that chance exceeds once in a thousand words.
 _SIGNIFICANT = 10.83
 
@@ -110,15 +111,16 @@ class Lexicon:
         quoted = _in_quotes(words, hits) | (_has_cue(words, hits, _is_among(spellings, REPORTING)[codes]) & ~addressed)
         weight = self.weights[term, misspelled] * np.select([quoted, addressed], [QUOTED_FACTOR, ADDRESSED_FACTOR], 1)
 
-        # n uses of one term count as the root of n: a repeated line says less than varied abuse.
-        uses, use_of = np.unique(text * len(self.terms) + term, return_inverse=True)
-        by_term = np.sqrt(np.bincount(use_of, weight**2))
+        # A term counts once per phrase that it stands in, so a repeated line is no more abusive than its first use.
+        before, after = np.maximum(hits - 1, words.bounds[text]), np.minimum(hits + 1, words.bounds[text + 1] - 1)
+        phrases = np.column_stack([text, term, codes[before], codes[after]])
+        _, phrase, uses = np.unique(phrases, axis=0, return_inverse=True, return_counts=True)
         return {
             "n_words": words.counts,
             "n_terms": np.bincount(text, minlength=len(texts)),
             "n_misspelled": np.bincount(text[misspelled > 0], minlength=len(texts)),
             "n_quoted": np.bincount(text[quoted], minlength=len(texts)),
-            "evidence": np.bincount(uses // max(len(self.terms), 1), by_term, len(texts)),
+            "evidence": np.bincount(text, weight / uses[phrase], len(texts)),
         }
 
 
@@ -190,7 +192,9 @@ def fit_toxicity(
             yield part["toxic"], found["evidence"], found["n_words"]
 
     measured = map_batches(examples.where("calibrates"), measure, "toxic int, evidence double, n_words long")
-    toxic, evidence, n_words = np.array(sorted(measured.collect()), float).reshape(-1, 3).T
+    # A toxic label without any evidence is wrong or beyond a lexicon, and would only flatten the curve.
+    explained = sorted(measured.where("toxic = 0 OR evidence > 0").collect())
+    toxic, evidence, n_words = np.array(explained, float).reshape(-1, 3).T
     return ToxicityModel(lexicon, _calibrate(_features(evidence, n_words), toxic))
 
 
@@ -251,7 +255,7 @@ def _learn_lexicon(examples: DataFrame, built_in: Sequence[str], max_terms: int)
 
     never, weights = Row(toxic=0, clean=0), []
     for index, term in enumerate(terms):
-        exact, prior = seen.get(term, never), _BUILT_IN_SIGHTINGS * (term in built_in)
-        misspelling = weight(misspelled.get(index, never), _MISSPELLED_SHARE * (exact.toxic + prior))
-        weights.append((weight(exact, prior), min(misspelling, weight(exact, prior))))
+        exact, (right, wrong) = seen.get(term, never), _BUILT_IN_SIGHTINGS if term in built_in else (0, 0)
+        misspelling = weight(misspelled.get(index, never), wrong + _MISSPELLED_SHARE * exact.toxic)
+        weights.append((weight(exact, right), min(misspelling, weight(exact, right))))
     return Lexicon(terms, trie, np.array(weights).reshape(-1, 2), [row.word for row in ordinary.collect()])
