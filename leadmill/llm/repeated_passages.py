@@ -53,6 +53,7 @@ from leadmill.llm.words import (
 )
 
 _ROWS_AT_ONCE = 10_000
+_REMEMBERED_BYTES = 16 << 20
 _SUPER_KMERS = "doc_id long, text_key long, minimiser long, start int, end int, occurrences int"
 _PIECES = "bucket long, doc_id long, text_key long, start int, end int, crowded boolean, packed binary"
 
@@ -102,47 +103,56 @@ def _super_kmers(window: int, minimiser_words: int, batches: Batches) -> Iterato
         )
 
 
+class _Sightings:
+    """Remembers a bounded number of the strings that a task has sent on.
+
+    Two copies are enough for a bucket to see that a string repeats, so any further one is settled on the spot.
+    """
+
+    def __init__(self) -> None:
+        self._copies: Counter[bytes] = Counter()
+        self._size = 0
+
+    def sift(self, piece: _Piece) -> _Piece:
+        if self._copies[piece.packed] == 2:
+            return piece.repeated(piece.start, piece.end)
+        if self._size > _REMEMBERED_BYTES:
+            self._copies, self._size = Counter(), 0
+        self._copies[piece.packed] += 1
+        self._size += len(piece.packed)
+        return piece
+
+
 def _packed_pieces(batches: Batches) -> Iterator[_Piece]:
-    """Pack the planned super-k-mers. A third copy of a crowded one is repeated beyond doubt, and does not travel."""
-    copies: Counter[bytes] = Counter()
+    """Pack the planned super-k-mers. A crowded one goes to the bucket of its own words first."""
+    sent = _Sightings()
     for part in text_slices(batches):
         texts = part["text"].cast(pa.large_binary()).to_pylist()
         for doc_id, plan, text in zip(part["doc_id"].to_pylist(), part["plan"].to_pylist(), texts, strict=True):
             words = text.split()
             for minimiser, start, end, crowded in map(dict.values, plan["super_kmers"]):
                 packed = b" ".join(words[start:end])
-                piece = _Piece(minimiser, doc_id, plan["text_key"], start, end, crowded, packed)
-                if crowded:
-                    copies[packed] += 1
-                    piece = piece.repeated(start, end) if copies[packed] > 2 else piece._replace(bucket=_bucket_of(packed))
-                yield piece
-        if len(copies) > 10 * _ROWS_AT_ONCE:
-            copies = Counter(dict(copies.most_common(_ROWS_AT_ONCE)))
+                bucket = _bucket_of(packed) if crowded else minimiser
+                yield sent.sift(_Piece(bucket, doc_id, plan["text_key"], start, end, crowded, packed))
 
 
 def _settle_buckets(window: int, batches: Batches) -> Iterator[_Piece]:
-    """Work through pieces sorted by bucket, a few whole buckets at a time, holding two copies of a string at most."""
-    held: list[_Piece] = []
-    copies: Counter[bytes] = Counter()
-    size, bucket = 0, None
+    """Work through pieces sorted by bucket, a few whole buckets at a time. Crowded ones go on as single windows."""
+    received, sent = _Sightings(), _Sightings()
+    held, size = [], 0
     for batch in batches:
-        for piece in map(_Piece, *(column.to_pylist() for column in batch.columns)):
+        for arrived in map(_Piece, *(column.to_pylist() for column in batch.columns)):
+            piece = received.sift(arrived) if arrived.packed else arrived
             if piece.packed is None:
                 yield piece
-                continue
-            if size > SLICE_BYTES and piece.bucket != bucket:
-                yield from _repeated_windows(window, held)
-                held, copies, size = [], Counter(), 0
-            bucket = piece.bucket
-            copies[piece.packed] += 1
-            if copies[piece.packed] > 2:
-                yield piece.repeated(piece.start, piece.end)
-                continue
-            size += len(piece.packed)
-            if piece.crowded:
-                yield from _single_windows(window, piece)
+            elif piece.crowded:
+                yield from map(sent.sift, _single_windows(window, piece))
             else:
+                if size > SLICE_BYTES and piece.bucket != held[-1].bucket:
+                    yield from _repeated_windows(window, held)
+                    held, size = [], 0
                 held.append(piece)
+                size += len(piece.packed)
     yield from _repeated_windows(window, held)
 
 

@@ -123,12 +123,14 @@ class _Step:
     def __init__(self, examples: Sequence[tuple[str, Sequence[Span]]], kinds: Sequence[str]):
         tokens = TokenisedLines([text for text, _ in examples])
         segments = tokens.segments(0, len(tokens))
-        first, stop, self.features = segments.first, segments.stop, segments.features
+        first, stop = segments.first, segments.stop
         line = tokens.line[first]
         offset = first - first[np.searchsorted(line, line)]
         self.cells = (line, offset, stop - first - 1)
         self.shape = (len(examples), int((offset + stop - first).max(initial=1)), MAX_TOKENS, len(kinds))
-        self.slots, self.slot_of = np.unique(self.features.ravel(), return_inverse=True)
+        used = np.bincount(segments.features.ravel(), minlength=1) > 0
+        self.slots = np.flatnonzero(used).astype(np.int32)
+        self.slot_of = (used.cumsum() - 1).astype(np.min_scalar_type(len(self.slots)))[segments.features]
 
         places = zip(line.tolist(), tokens.start[first].tolist(), tokens.end[stop - 1].tolist(), strict=True)
         index_of = {place: index for index, place in enumerate(places)}
@@ -147,12 +149,12 @@ class _Step:
     def gradients(self, tagger: SegmentTagger) -> tuple[np.ndarray, np.ndarray]:
         """Of the negative log-likelihood, for the weights in ``slots`` and for the adjacency weights."""
         scores = np.full(self.shape, -np.inf)
-        scores[self.cells] = tagger.scores(self.features)
+        scores[self.cells] = tagger.scores(self.slots[self.slot_of])
         probabilities, touching = marginals(scores, tagger.adjacent)
         errors = probabilities[self.cells] - self.truth
         index, kind = np.nonzero(np.abs(errors) > 1e-5)
         gradient = np.zeros((len(self.slots), errors.shape[1]))
-        np.add.at(gradient, (self.slot_of.reshape(self.features.shape)[index], kind[:, None]), errors[index, kind, None])
+        np.add.at(gradient, (self.slot_of[index], kind[:, None]), errors[index, kind, None])
         return gradient, touching - self.touching
 
 
