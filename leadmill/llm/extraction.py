@@ -5,7 +5,7 @@ subsequence, and the shared ones are the template and are deleted. Markup then s
 
 * Two articles may really share a paragraph, so shared prose in the midst of a page's own text stays.
 * Comments and rotating adverts differ from page to page, and a host's only page has no partner, so what
-  the markup calls furniture, or puts outside a marked article, goes even if it is not shared.
+  the markup calls furniture, or puts outside the article's element, goes even if it is not shared.
 
 Each page is parsed once, and its compressed lines cross one shuffle into ranges of URLs. A large host spans
 many ranges; the pages on a border are also lent to the next range, so pairs do not depend on the partitioning.
@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from leadmill.llm.alignment import aligned_positions
 from leadmill.llm.frames import SLICE_BYTES, Batches, Columns, map_batches, shuffle_partitions, text_slices
-from leadmill.llm.html_lines import FURNITURE, UNMARKED, Line, visible_lines
+from leadmill.llm.html_lines import ARTICLE, FURNITURE, UNMARKED, Line, visible_lines
 
 # A neighbour that has this share of a page's text is a copy of the page, and says nothing about the template.
 COPY_SHARE = 0.95
@@ -93,33 +93,46 @@ def _difference(page: _Page, neighbours: Sequence[_Page | None]) -> tuple[_Page
     return None, set()
 
 
-def _body(lines: Sequence[Line], own: Sequence[int]) -> int | None:
-    """The container that holds most of a page's own text, unless it wraps the whole page."""
-    sizes: Counter[int] = Counter()
+def _article_element(lines: Sequence[Line], own: Sequence[int]) -> tuple[range, int | None]:
+    """The lines of the smallest element that holds the headline and the bulk of a page's own text.
+
+    Also gives the container of that bulk, unless it wraps the whole page.
+    """
+    sizes: Counter[tuple[int, int]] = Counter()
     for place in own:
-        sizes[lines[place].parent] += len(lines[place].text)
-    largest = max(sizes, key=sizes.__getitem__, default=None)
-    return None if largest in (lines[0].parent, lines[-1].parent) else largest
+        sizes[lines[place].parent, lines[place].slot] += len(lines[place].text)
+    body, slot = max(sizes, key=sizes.__getitem__, default=(None, None))
+    bulk = [place for place in own if lines[place].slot == slot or lines[place].parent == body]
+    headline = min(((lines[place].tag, place) for place in own if lines[place].tag in ("h1", "h2")), default=None)
+    core = sorted({*bulk, headline[1]} if headline else bulk)
+    first, stop = 0, len(lines)
+    if len(core) > 1:
+        depth = min(line.joint for line in lines[core[0] + 1 : core[-1] + 1])
+        first = next((place for place in range(core[0], 0, -1) if lines[place].joint < depth), first)
+        stop = next((place for place in range(core[-1] + 1, stop) if lines[place].joint < depth), stop)
+    if not headline and 2 * sum(len(lines[place].text) for place in own if first <= place < stop) < sizes.total():
+        first, stop = 0, len(lines)
+    return range(first, stop), None if body in (lines[0].parent, lines[-1].parent) else body
 
 
 def main_lines(lines: Sequence[Line], shared: set[int]) -> list[str]:
-    """Delete a page's shared lines and its furniture."""
+    """Delete a page's shared lines, its furniture, and what lies outside its article."""
     content = [place for place, line in enumerate(lines) if line.zone != FURNITURE]
     if not content:
         return []
     zone = max((lines[place].zone for place in content if not lines[place].is_link), default=UNMARKED)
-    content = [place for place in content if lines[place].zone == zone and (zone != UNMARKED or not lines[place].is_link)]
-    own = [place for place in content if place not in shared]
+    content = [place for place in content if lines[place].zone == zone]
+    own = [place for place in content if place not in shared and (zone == ARTICLE or not lines[place].is_link)]
+    extent, body = (range(len(lines)), None) if zone == ARTICLE else _article_element(lines, own)
     first_own = {lines[place].slot: place for place in reversed(own)}
     last_own = {lines[place].slot: place for place in own}
-    body = _body(lines, own)
 
     def is_article(place: int, line: Line) -> bool:
-        if zone != UNMARKED or line.parent == body:
+        if zone == ARTICLE or line.parent == body:
             return line.is_plain_prose or line.slot in first_own
-        return first_own.get(line.slot, place) < place < last_own.get(line.slot, place)
+        return line.slot in first_own and first_own[line.slot] <= place <= last_own[line.slot]
 
-    return [lines[place].text for place in content if place not in shared or is_article(place, lines[place])]
+    return [lines[place].text for place in content if place in extent and is_article(place, lines[place])]
 
 
 def _extract(batches: Batches) -> Iterator[Columns]:

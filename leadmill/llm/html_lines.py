@@ -36,12 +36,18 @@ _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
 class Line(NamedTuple):
-    """``slot`` hashes the path of elements and classes down to the block, and ``parent`` numbers its container."""
+    """A block's text and its place in the page.
+
+    ``slot`` hashes the path of elements and classes down to the block, and ``parent`` numbers its container.
+    ``joint`` is the depth of the innermost element that holds both this line and the one before.
+    """
 
     text: str
+    tag: str
     zone: int
     slot: int
     parent: int
+    joint: int
     is_plain_prose: bool
     is_link: bool
 
@@ -84,6 +90,7 @@ class _LineParser(HTMLParser):
         self._open = [_Element("", 0, 0, UNMARKED, 0, False, False, 0)]
         self._open_tags: Counter[str] = Counter()
         self._elements = 0
+        self._joint = 0
         self._pieces: list[str] = []
         self._linked = 0
         self._after_break = False
@@ -127,6 +134,7 @@ class _LineParser(HTMLParser):
             self.end_line()
         while len(self._open) > depth:
             self._open_tags[self._open.pop().tag] -= 1
+        self._joint = min(self._joint, depth - 1)
 
     def handle_data(self, data: str) -> None:
         if not self._open[-1].hidden:
@@ -144,7 +152,9 @@ class _LineParser(HTMLParser):
         if text := " ".join("".join(self._pieces).split()):
             block = self._open[self._open[-1].block_depth]
             is_link = self._linked >= 0.7 * len(text)
-            self.lines.append(Line(text, block.zone, block.slot, block.parent, block.is_plain_prose, is_link))
+            place = (block.tag, block.zone, block.slot, block.parent, self._joint)
+            self.lines.append(Line(text, *place, block.is_plain_prose, is_link))
+            self._joint = len(self._open) - 1
         self._pieces, self._linked, self._after_break = [], 0, False
 
 
@@ -154,7 +164,7 @@ def visible_lines(html: str) -> list[Line]:
     One ``<br>`` is a space and two end the block. Unclosed and stray tags are tolerated.
     """
     parser = _LineParser()
-    parser.feed(html.removeprefix("﻿"))
+    parser.feed(html.removeprefix("\ufeff"))
     parser.close()
     parser.end_line()
     return parser.lines

@@ -36,6 +36,7 @@ def test_alignment_is_a_longest_common_subsequence(own, other):
         ("<header>site</header><nav>menu</nav><p>text</p><div class='cookie-notice'>ok</div><form>mail</form>", ["text"]),
         ("<p>out</p><article><header><h1>T</h1></header><p>a<div id=comments><p>no</div><ul><li>b<li>c", ["T", "a", "b", "c"]),
         ("<body class=sidebar><div class=has-sidebar><p>text</p><p><a href=/>Another story</a></p>", ["text"]),
+        ("<div>Buy</div><div><h1>T</h1><div><p>long text<p>more<ul><li>end</div></div><div><p>Nice!", ["T", "long text", "more", "end"]),
         ("<div>" * 5000 + "deep", ["deep"]),
     ],
 )
