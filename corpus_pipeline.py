@@ -14,14 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadmill.llm.decontamination import decontaminate
-from leadmill.llm.frames import materialise
 from leadmill.llm.minhash import MinHash
 from leadmill.llm.mixing import mix_sources, tempered_mixture
 from leadmill.llm.near_duplicates import drop_near_duplicates
 from leadmill.llm.pii import mask_personal_data
 from leadmill.llm.queries import training_labels
 from leadmill.llm.toxicity import fit_toxicity
-from leadmill.session import build_session
+from leadmill.session import build_session, materialise
 from leadmill.sources.tables import read_table
 
 
