@@ -18,8 +18,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
-from leadmill.llm.frames import Batches, constant_table, materialise, shuffle_partitions
+from leadmill.llm.frames import Batches, constant_table, shuffle_partitions
 from leadmill.llm.warc_records import escape_uri
+from leadmill.session import materialise
 
 CAPTURES_PER_RANGE = 200_000
 _ROWS_AT_ONCE = 10_000
@@ -126,6 +127,8 @@ def capture_histories(runs: DataFrame) -> DataFrame:
     capture = (
         F.col("capture")
         .withField("position", F.expr("capture.position + rows_before"))
-        .withField("capture_number", F.expr("capture.capture_number + if(capture.url_key = first_url, captures_before, 0)"))
+        .withField(
+            "capture_number", F.expr("capture.capture_number + if(capture.url_key = first_url, captures_before, 0)")
+        )
     )
     return merged.join(F.broadcast(before), "range").select(capture.alias("capture")).select("capture.*")

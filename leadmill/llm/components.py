@@ -11,7 +11,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leadmill.llm.frames import Batches, Columns, map_batches, materialise, whole_groups
+from leadmill.llm.frames import Batches, Columns, map_batches, whole_groups
+from leadmill.session import materialise
 
 
 class Judge(Protocol):
@@ -59,7 +60,9 @@ def with_component(nodes: DataFrame, components: DataFrame) -> DataFrame:
     return nodes.join(components, "node", "left").withColumn("component", F.coalesce("parent", "node")).drop("parent")
 
 
-def connect_within_groups(members: DataFrame, payload: DataFrame, judge: Callable[[pa.RecordBatch], Judge]) -> DataFrame:
+def connect_within_groups(
+    members: DataFrame, payload: DataFrame, judge: Callable[[pa.RecordBatch], Judge]
+) -> DataFrame:
     """The components of all links that a judge accepts between nodes of the same group.
 
     ``members`` has ``group``, ``node`` and ``load``, the share of a block that the node fills. ``payload``
@@ -96,7 +99,9 @@ def _straggler_tiles(members: DataFrame) -> DataFrame:
         loads.groupBy("group")
         .agg(F.expr("max(struct(load, component)) AS core"), F.expr("sum(load) AS load"), F.expr("count(*) AS parts"))
         .where("parts > 1")
-        .selectExpr("`group`", "core.component AS core", "ceil(load - core.load) AS loose", "ceil(core.load) AS settled")
+        .selectExpr(
+            "`group`", "core.component AS core", "ceil(load - core.load) AS loose", "ceil(core.load) AS settled"
+        )
     )
     draw = "xxhash64(node, `group`)"
     return (

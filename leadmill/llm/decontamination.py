@@ -17,9 +17,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leadmill.llm.frames import WORD_SPANS, Batches, Columns, annotate, materialise, text_slices
+from leadmill.llm.frames import WORD_SPANS, Batches, Columns, annotate, text_slices
 from leadmill.llm.suffix_automaton import SuffixAutomaton
 from leadmill.llm.words import ALPHANUMERIC, Words, merge_spans, true_runs
+from leadmill.session import materialise
 
 _FINDINGS = f"n_words long, n_hit long, longest_match int, hit_spans {WORD_SPANS}, item_ids array<string>"
 

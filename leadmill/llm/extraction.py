@@ -151,7 +151,7 @@ def _extract(batches: Batches) -> Iterator[Columns]:
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
-    """For each page (``page_id``, ``url``, ``html``): ``page_id``, ``url`` and ``text``, its blocks joined by blank lines.
+    """Each page's ``page_id`` and ``url``, and as ``text`` the main blocks of its ``html``, joined by blank lines.
 
     ``partner_id`` is the page it was aligned with, and ``n_shared`` of its ``n_lines`` were common to both. Of
     two equally near neighbours the earlier is taken. A page without a usable URL, alone on its host or between

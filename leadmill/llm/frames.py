@@ -15,7 +15,6 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from leadmill.llm.words import run_starts
-from leadmill.session import scratch_folder
 
 SLICE_BYTES = 2 << 20
 WORD_SPANS = "array<struct<start: int, end: int>>"
@@ -24,16 +23,6 @@ Batches = Iterable[pa.RecordBatch]
 Columns = Sequence[Sequence]
 
 
-def materialise(rows: DataFrame, purpose: str) -> DataFrame:
-    """Write rows to the shared folder and read them back.
-
-    The table outlives any executor, its columns can be read apart, and the planner knows its size.
-    """
-    path = scratch_folder(rows.sparkSession, purpose)
-    rows.write.parquet(path, compression="zstd")
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
-
-
 def constant(value: object, data_type: str) -> Column:
     """Nested lists and dictionaries as a single literal of the given type."""
     return F.from_json(F.lit(json.dumps(value)), data_type)

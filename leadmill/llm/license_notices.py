@@ -12,7 +12,12 @@ NAMES = {
     "apache": ("the Apache License, Version 2.0", "the Apache License", "Apache-2.0", "the Apache Software License"),
     "bsd": ("the BSD License", "BSD-3-Clause", "BSD-2-Clause", "a BSD-style license"),
     "cc-by": ("CC BY 4.0", "CC BY 3.0", "CC-BY", "a Creative Commons Attribution 4.0 International License"),
-    "cc-by-nc": ("CC BY-NC 4.0", "CC BY-NC-SA 3.0", "CC-BY-NC-ND", "a Creative Commons Attribution-NonCommercial License"),
+    "cc-by-nc": (
+        "CC BY-NC 4.0",
+        "CC BY-NC-SA 3.0",
+        "CC-BY-NC-ND",
+        "a Creative Commons Attribution-NonCommercial License",
+    ),
     "cc-by-nd": ("CC BY-ND 4.0", "CC BY-ND 3.0", "CC-BY-ND", "a Creative Commons Attribution-NoDerivatives License"),
     "cc-by-sa": ("CC BY-SA 4.0", "CC BY-SA 3.0", "CC-BY-SA", "a Creative Commons Attribution-ShareAlike License"),
     "gpl": ("the GNU General Public License", "the GNU GPL", "GPL-3.0", "GPL-2.0", "GPLv2", "GPLv3"),

@@ -19,8 +19,9 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadmill.llm.frames import constant, constant_table, materialise
+from leadmill.llm.frames import constant, constant_table
 from leadmill.llm.license_notices import UNKNOWN, notices
+from leadmill.session import materialise
 
 # A line break ends a paragraph, unless the next line carries on in lower case, perhaps behind a comment mark.
 PARAGRAPH_BREAK = r"\n(?![ \t#*/]*+\p{Ll})"
@@ -76,14 +77,16 @@ class LicenseModel:
     def _logits(self, grams: Column) -> Column:
         known = F.array_compact(F.transform(grams, lambda gram: self._weights_of(gram)))
         start = constant(list(self.intercepts), "array<double>")
-        return F.aggregate(known, start, lambda total, weights: F.zip_with(total, weights, lambda left, right: left + right))
+        return F.aggregate(known, start, lambda total, weights: F.zip_with(total, weights, lambda a, b: a + b))
 
     def _notice(self, paragraph: Column, grams: Column, logits: Column) -> Column:
         """The predicted family with its probability and template similarity, or null for ``unknown``."""
         best = (F.array_position(logits, F.array_max(logits)) - 1).cast("int")
         family = constant(list(self.families), "array<string>")[best]
         templates = constant([self.templates.get(name, []) for name in self.families], "array<array<array<string>>>")
-        contained = F.transform(templates[best], lambda template: F.size(F.array_intersect(template, grams)) / F.size(template))
+        contained = F.transform(
+            templates[best], lambda template: F.size(F.array_intersect(template, grams)) / F.size(template)
+        )
         notice = F.struct(
             paragraph.alias("paragraph"),
             family.alias("family"),
@@ -116,7 +119,8 @@ class LicenseModel:
             return _let(_words(paragraph), lambda words: self._classify(number, words))
 
         def confirm(notice: Column) -> Column:
-            return notice.withField("confirmed", (notice.probability >= min_probability) & (notice.similarity >= min_similarity))
+            is_sure = (notice.probability >= min_probability) & (notice.similarity >= min_similarity)
+            return notice.withField("confirmed", is_sure)
 
         paragraphs = F.split(F.coalesce("text", F.lit("")), PARAGRAPH_BREAK)
         found = F.transform(F.array_compact(F.transform(paragraphs, classify)), confirm)
@@ -130,7 +134,7 @@ class LicenseModel:
 
 
 def built_in_notices(spark: SparkSession) -> DataFrame:
-    """The library's own examples (``family``, ``text``): notices of 14 families, and look-alikes that are ``unknown``."""
+    """The library's own examples (``family``, ``text``): notices of 14 families, and ``unknown`` look-alikes."""
     return constant_table(spark, notices(), "family string, text string")
 
 
@@ -163,10 +167,14 @@ def fit_license_model(examples: DataFrame, max_examples: int = 20_000, max_grams
     encoder = CountVectorizerModel.from_vocabulary(vocabulary, "grams", "features", binary=True)
     lone_words = [[]] * 50 + [[gram] for gram in vocabulary if " " not in gram]
     background = [(UNKNOWN, place % _VARIANTS, grams, _LONE_WORD_WEIGHT) for place, grams in enumerate(lone_words)]
-    background = constant_table(examples.sparkSession, background, "family string, variant int, grams array<string>, weight double")
+    background = constant_table(
+        examples.sparkSession, background, "family string, variant int, grams array<string>, weight double"
+    )
     weighted = variants.where(label >= 0).withColumn("weight", balance).unionByName(background)
     encoded = encoder.transform(weighted).withColumn("label", label)
-    learner = LogisticRegression(family="multinomial", weightCol="weight", regParam=1e-4, standardization=False, maxIter=40)
+    learner = LogisticRegression(
+        family="multinomial", weightCol="weight", regParam=1e-4, standardization=False, maxIter=40
+    )
     fitted = learner.fit(encoded.where(F.col("variant") < _VARIANTS - 1))
 
     held_out = fitted.transform(encoded.where(F.col("variant") == _VARIANTS - 1))
@@ -186,7 +194,9 @@ def _calibrate(held_out: DataFrame, unknown: int) -> tuple[float, float]:
         held_out.select("label", "weight", vector_to_array("rawPrediction").alias("raw"))
         .withColumn("temperature", F.explode(F.lit(list(_TEMPERATURES))))
         .withColumn("offset", F.explode(F.lit(list(_UNKNOWN_OFFSETS))))
-        .withColumn("logits", F.expr(f"transform(raw, (logit, i) -> (logit + if(i = {unknown}, offset, 0)) / temperature)"))
+        .withColumn(
+            "logits", F.expr(f"transform(raw, (logit, i) -> (logit + if(i = {unknown}, offset, 0)) / temperature)")
+        )
     )
     loss = F.sum(F.col("weight") * (_log_sum_exp(F.col("logits")) - F.col("logits")[F.col("label")]))
     losses = trials.groupBy("temperature", "offset").agg(loss.alias("loss"))

@@ -159,7 +159,9 @@ def mix_sources(
     return (
         _ranked(rows, seed)
         .join(F.broadcast(timetable), "lane", "left")
-        .withColumn("epoch", F.expr("explode_outer(if(rank < places, sequence(0L, (places - 1 - rank) DIV size), NULL))"))
+        .withColumn(
+            "epoch", F.expr("explode_outer(if(rank < places, sequence(0L, (places - 1 - rank) DIV size), NULL))")
+        )
         .withColumn("place", F.expr("epoch * size + rank"))
         .withColumn("block", F.expr(f"place DIV {block_documents}"))
         .withColumn("slot", F.expr(f"block DIV quota * {period} + turns[int(block % quota)]"))

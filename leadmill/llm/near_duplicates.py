@@ -19,8 +19,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leadmill.llm.components import connect_within_groups, with_component
-from leadmill.llm.frames import Batches, Columns, keyed_texts, map_batches, materialise, text_slices
+from leadmill.llm.frames import Batches, Columns, keyed_texts, map_batches, text_slices
 from leadmill.llm.minhash import MinHash
+from leadmill.session import materialise
 
 # What one block of a comparison holds: so many signatures, or so many texts or their shingles.
 BLOCK_SIGNATURES = 512

@@ -22,8 +22,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leadmill.llm.cross_polytope import CrossPolytopeHash
-from leadmill.llm.frames import Batches, Columns, map_batches, materialise, whole_groups
+from leadmill.llm.frames import Batches, Columns, map_batches, whole_groups
 from leadmill.llm.words import ranges, run_starts
+from leadmill.session import materialise
 
 # A task compares about so many members with so many queries at a time; fuller cells are cut into tiles.
 TILE_MEMBERS = 512
@@ -39,7 +40,7 @@ Matches = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 @dataclass(frozen=True)
 class SearchResult:
-    """``neighbours`` (``query_id``, ``rank``, ``vec_id``, ``score``), the probes per table, and their sampled recall."""
+    """``neighbours`` (``query_id``, ``rank``, ``vec_id``, ``score``), the probes per table and their recall."""
 
     neighbours: DataFrame
     probes: int
@@ -131,7 +132,9 @@ def _shortlists(matches: Iterable[Matches], k: int) -> Iterator[Columns]:
     def combined(pending: list[Matches]) -> Columns:
         (query_ids, vec_ids, scores), rank = _top(pending, k)
         offsets = pa.array([*np.flatnonzero(rank == 0), len(rank)], pa.int32())
-        return query_ids[rank == 0], pa.ListArray.from_arrays(offsets, vec_ids), pa.ListArray.from_arrays(offsets, scores)
+        return query_ids[rank == 0], pa.ListArray.from_arrays(offsets, vec_ids), pa.ListArray.from_arrays(
+            offsets, scores
+        )
 
     pending, size = [], 0
     for found in matches:
@@ -196,10 +199,10 @@ def _calibrate(index: _Index, members: DataFrame, sample: DataFrame, k: int, rec
 
 
 def _in_tiles(entries: DataFrame) -> DataFrame:
-    """Give the members and visitors of each cell a ``tile``. In a full cell, every part of one meets every part of the other.
+    """Give the members and visitors of each cell a ``tile``.
 
-    The fullest ``MAX_SPLIT_CELLS`` cells are cut. Any other holds at most that fraction of all entries, and is
-    worked through whole.
+    The fullest ``MAX_SPLIT_CELLS`` cells are cut, and every part of their members meets every part of their
+    visitors. Any other cell holds at most that fraction of all entries, and is worked through whole.
     """
     parts = entries.groupBy("cell").agg(
         F.expr(f"greatest(1, ceil(count_if(NOT asks) / {TILE_MEMBERS})) AS member_parts"),
@@ -247,7 +250,9 @@ def nearest_neighbours(
     """
     if not 0 < recall <= 1:
         raise ValueError("Recall must be above 0 and at most 1")
-    copies_ranked = _usable(vectors).selectExpr("*", "dense_rank() OVER (PARTITION BY embedding ORDER BY vec_id) AS copy")
+    copies_ranked = _usable(vectors).selectExpr(
+        "*", "dense_rank() OVER (PARTITION BY embedding ORDER BY vec_id) AS copy"
+    )
     members = materialise(copies_ranked.where(F.col("copy") <= k + 1).drop("copy"), "vectors")
     queries = materialise(_usable(queries), "query-vectors")
     extent = F.coalesce(F.max(F.size("embedding")), F.lit(1))

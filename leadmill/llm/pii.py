@@ -86,7 +86,9 @@ def find_personal_data(documents: DataFrame, tagger: SegmentTagger | None = None
     def find(part: pa.RecordBatch) -> Columns:
         return (_findings(tagger, part["text"]),)
 
-    return annotate(documents, find, "personal_data array<struct<start: int, end: int, kind: string, by_pattern: boolean>>")
+    return annotate(
+        documents, find, "personal_data array<struct<start: int, end: int, kind: string, by_pattern: boolean>>"
+    )
 
 
 def _mask(text: str, findings: list[Finding]) -> str:

@@ -57,7 +57,12 @@ _FORMATS = (
     (
         "address",
         ("", "at ", "lives at ", "address: "),
-        ("## {Word} {street}", "### {Word} {street}", "#### {Word} {Word} {street}", "## {Word} {street}, {Word} #####"),
+        (
+            "## {Word} {street}",
+            "### {Word} {street}",
+            "#### {Word} {Word} {street}",
+            "## {Word} {street}, {Word} #####",
+        ),
     ),
     (None, ("", "version ", "Version ", "section ", "v", "^^ ^^-^^ "), ("#", "#.#", "#.##", "#.#.#", "##.#.####")),
     (None, ("", "in ", "about ", "page ", "$", "Copyright "), ("#", "##", "###", "19##", "#####", "#,###", "###.##")),
@@ -65,7 +70,11 @@ _FORMATS = (
     (None, ("", "on ", "published ", "updated ", "at "), (*_DATES, "##:##", "##:##:##")),
     (None, ("order ", "invoice ", "ISBN ", "tracking number ", "serial "), ("#" * 10, "#" * 16, "978-#-####-####-#")),
     (None, ("commit ", "sha256 ", "checksum: ", ""), _KEYS[:3]),
-    (None, ("", "follow ", "see "), ("@{word}", "{word}#", "{word}.{tld}/##", "# # ## # ###", "#######", "9##.3##.#.#")),
+    (
+        None,
+        ("", "follow ", "see "),
+        ("@{word}", "{word}#", "{word}.{tld}/##", "# # ## # ###", "#######", "9##.3##.#.#"),
+    ),
     (None, ("Dear ", "the "), ("Sir", "Customer", "Reader", "{word} dot {word}")),
 )
 
@@ -92,8 +101,9 @@ class _Writer:
 
     def fill(self, text: str) -> str:
         def draw(match: re.Match) -> str:
-            options = _CHARACTERS.get(match[0]) or _CHOICES.get(match[0])
-            return self.random.choice(options) if options else self.word().title() if match[0] == "{Word}" else self.word()
+            if options := _CHARACTERS.get(match[0]) or _CHOICES.get(match[0]):
+                return self.random.choice(options)
+            return self.word().title() if match[0] == "{Word}" else self.word()
 
         return _PLACEHOLDER.sub(draw, text)
 

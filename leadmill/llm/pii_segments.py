@@ -88,13 +88,17 @@ class TokenisedLines:
             anchors = bytearray(len(line))
             for match in _ANCHOR.finditer(line):
                 anchors[match.end() - 1] = 1
-            tokens += [(number, *found.span(), found[0], anchors.find(1, *found.span()) >= 0) for found in _TOKEN.finditer(line)]
+            tokens += [
+                (number, *found.span(), found[0], anchors.find(1, *found.span()) >= 0)
+                for found in _TOKEN.finditer(line)
+            ]
             tokens += edge
         line, start, end, texts, is_anchor = zip(*tokens, strict=True)
         self.line, self.start, self.end = np.array(line), np.array(start), np.array(end)
 
         known = {text: _attributes(text) for text in set(texts)}
-        self._word, self._shape, self._broad, digits, opens, closes = np.array([known[text] for text in texts], np.uint64).T
+        attributes = np.array([known[text] for text in texts], np.uint64)
+        self._word, self._shape, self._broad, digits, opens, closes = attributes.T
         self._opens, self._closes = opens > 0, closes > 0
         self._glued = np.concatenate([[False], self.start[1:] == self.end[:-1]]).astype(np.uint64)
         self._digits, self._anchors, self._edges = (

@@ -41,7 +41,9 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     documents = read_table(spark, folder, "documents").select("doc_id", "text")
     scored = fit_toxicity(documents, training_labels(spark, folder)).score(documents)
     predicted = (F.col("score") >= REJECT_FROM).cast("int").alias("predicted")
-    return scored.select("doc_id", _is_held_out().alias("held_out"), "score", predicted, "n_terms", "n_misspelled", "n_quoted")
+    return scored.select(
+        "doc_id", _is_held_out().alias("held_out"), "score", predicted, "n_terms", "n_misspelled", "n_quoted"
+    )
 
 
 def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:

@@ -37,7 +37,6 @@ from leadmill.llm.frames import (
     attach,
     keyed_texts,
     map_batches,
-    materialise,
     text_slices,
 )
 from leadmill.llm.words import (
@@ -51,6 +50,7 @@ from leadmill.llm.words import (
     sliding,
     true_runs,
 )
+from leadmill.session import materialise
 
 _ROWS_AT_ONCE = 10_000
 _REMEMBERED_BYTES = 16 << 20
@@ -233,4 +233,6 @@ def remove_repeated_passages(
         in_buckets = pieces.repartition("bucket").sortWithinPartitions("bucket")
         pieces = map_batches(in_buckets, lambda batches: _as_columns(_settle_buckets(window, batches)), _PIECES)
     spans = pieces.groupBy("doc_id", "text_key").agg(F.collect_set(F.struct("start", "end")).alias("removed_spans"))
-    return annotate(attach(documents, spans), _cut, f"text string, n_words long, n_removed long, removed_spans {WORD_SPANS}")
+    return annotate(
+        attach(documents, spans), _cut, f"text string, n_words long, n_removed long, removed_spans {WORD_SPANS}"
+    )

@@ -17,9 +17,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from leadmill.llm.frames import Batches, Columns, annotate, map_batches, materialise, text_slices
+from leadmill.llm.frames import Batches, Columns, annotate, map_batches, text_slices
 from leadmill.llm.lexicon_trie import LexiconTrie
 from leadmill.llm.words import Words, byte_class
+from leadmill.session import materialise
 
 # Plain English insults, which count even where no document is labelled.
 INSULTS = (

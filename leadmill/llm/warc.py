@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadmill.llm.capture_index import index_key, url_key
-from leadmill.llm.frames import Batches, Columns, map_batches, materialise, text_slices
+from leadmill.llm.frames import Batches, Columns, map_batches, text_slices
 from leadmill.llm.warc_records import Record, decode_records, encode_record, escape_uri, payload_digest
-from leadmill.session import concurrently
+from leadmill.session import concurrently, materialise
 from leadmill.sources.storage import Location
 
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -73,7 +73,9 @@ def write_archives(
     keyed = captures.selectExpr("*", "struct(page_id, unhex(sha2(payload, 256)) AS content) AS identity")
     contents = keyed.where(F.length("payload") >= min_revisit_bytes).select("identity", "identity.content", "url")
     contents = materialise(contents, "page-digests")
-    originals = contents.groupBy("content").agg(F.expr("max(struct(identity.page_id, url)) AS original"), F.count("*").alias("n"))
+    originals = contents.groupBy("content").agg(
+        F.expr("max(struct(identity.page_id, url)) AS original"), F.count("*").alias("n")
+    )
     revisits = (
         contents.join(originals.where("n > 1"), "content")
         .where("NOT identity.page_id <=> original.page_id")
@@ -154,7 +156,9 @@ def resolve_revisits(captures: DataFrame) -> DataFrame:
     Both are null for a revisit whose response is not among the captures.
     """
     responses = captures.where("record_type = 'response'")
-    originals = responses.selectExpr("record_id AS original_id", "stored_bytes AS payload_bytes", "page_id AS refers_to")
+    originals = responses.selectExpr(
+        "record_id AS original_id", "stored_bytes AS payload_bytes", "page_id AS refers_to"
+    )
     # As a stored table, this side lets adaptive execution split the revisits of one popular response.
     originals = materialise(originals.dropDuplicates(["original_id"]), "responses")
     revisits = captures.where("record_type = 'revisit'").join(originals, "original_id", "left")

@@ -18,7 +18,9 @@ codes = st.lists(st.integers(0, 2), min_size=1, max_size=12)
 def test_the_automaton_reports_every_window_of_every_item(drawn, stream):
     items = [(str(name), words, min(width, len(words))) for name, (words, width) in enumerate(drawn)]
     automaton = SuffixAutomaton(items)
-    found = {(end, name) for end, width, state, _ in automaton.windows(stream) for name in automaton.owners[state][width]}
+    found = {
+        (end, name) for end, width, state, _ in automaton.windows(stream) for name in automaton.owners[state][width]
+    }
     assert found == {
         (start + width, name)
         for name, words, width in items
@@ -30,29 +32,46 @@ def test_the_automaton_reports_every_window_of_every_item(drawn, stream):
 
 @pytest.mark.parametrize("shard_bytes", [10**6, 150])
 def test_findings_equal_brute_force_however_the_benchmark_is_sharded(spark, shard_bytes):
-    items = [(n, prose(n, length, 4)) for n, length in enumerate([3, 5, 12, 12, 30, 30, 1, 2, 4, 6, 9][::-1]) if length > 2]
+    items = [
+        (n, prose(n, length, 4)) for n, length in enumerate([3, 5, 12, 12, 30, 30, 1, 2, 4, 6, 9][::-1]) if length > 2
+    ]
     items += [(20, None), (21, "?!"), (None, "Ünïcode, it's"), (2, "lone"), (2, "lone")]
     texts = [*(prose(100 + n, n, 5) for n in range(60)), None, "", "ÜNïCODE_IT S", "LONE", prose(7, 100_000, 6)]
-    found = find_contamination(numbered(spark, texts), local_table(spark, items, ITEMS), MatchLimits(6, 1.0, shard_bytes))
+    found = find_contamination(
+        numbered(spark, texts), local_table(spark, items, ITEMS), MatchLimits(6, 1.0, shard_bytes)
+    )
     assert by_id(found, "n_words", "n_hit", "item_ids") == brute_force.contamination(texts, items, 6)
 
 
 def test_a_match_also_counts_once_it_covers_enough_of_its_item(spark):
     benchmark = local_table(spark, [(1, "a b c d e f g h")], ITEMS)
-    found = find_contamination(numbered(spark, ["x a b c x", "x b c d e f x"]), benchmark, MatchLimits(item_coverage=0.5))
+    found = find_contamination(
+        numbered(spark, ["x a b c x", "x b c d e f x"]), benchmark, MatchLimits(item_coverage=0.5)
+    )
     assert by_id(found, "longest_match", "hit_spans") == [(0, []), (5, [(1, 6)])]
 
 
 def test_spans_are_cut_until_none_is_left_and_mostly_copied_documents_go(spark):
     benchmark = local_table(spark, [(1, "one two three")], ITEMS)
-    rows = [(1, "Keep  this. One, two: THREE! And\nthis é."), (2, "a b c d e f one one two three two three"), (3, "x one two three")]
+    rows = [
+        (1, "Keep  this. One, two: THREE! And\nthis é."),
+        (2, "a b c d e f one one two three two three"),
+        (3, "x one two three"),
+    ]
     rows += [(4, None), (4, None), (None, " one two ")]
     cleaned = decontaminate(table(spark, rows).selectExpr("*", "7 AS n_hit"), benchmark)
-    assert tuples(cleaned) == [(None, " one two ", 7), (1, "Keep  this. And\nthis é.", 7), (2, "a b c d e f", 7), *[(4, None, 7)] * 2]
+    assert tuples(cleaned) == [
+        (None, " one two ", 7),
+        (1, "Keep  this. And\nthis é.", 7),
+        (2, "a b c d e f", 7),
+        *[(4, None, 7)] * 2,
+    ]
 
 
 def test_empty_tables_and_clashing_columns(spark):
     nothing = local_table(spark, [], ITEMS)
     found = find_contamination(numbered(spark, ["a b"]).selectExpr("*", "'x' AS N_HIT", "1 AS item_id"), nothing)
     assert tuples(found, "item_id", "n_words", "n_hit", "item_ids") == [(1, 2, 0, [])]
-    assert find_contamination(table(spark, []), nothing).count() == decontaminate(table(spark, []), nothing).count() == 0
+    assert find_contamination(
+        table(spark, []), nothing
+    ).count() == decontaminate(table(spark, []), nothing).count() == 0

@@ -33,10 +33,19 @@ def test_alignment_is_a_longest_common_subsequence(own, other):
     [
         ("<title>t</title><p>a &amp;\n <b>b</b>c&nbsp;&#233;<p>d<br>e<br> <br>f", ["a & bc é", "d e", "f"]),
         ('<script>x="</p>"</script><style>p{}</style><!-- c --><p hidden>h</p><![odd]>1 < 2</i></div>', ["1 < 2"]),
-        ("<header>site</header><nav>menu</nav><p>text</p><div class='cookie-notice'>ok</div><form>mail</form>", ["text"]),
-        ("<p>out</p><article><header><h1>T</h1></header><p>a<div id=comments><p>no</div><ul><li>b<li>c", ["T", "a", "b", "c"]),
+        (
+            "<header>site</header><nav>menu</nav><p>text</p><div class='cookie-notice'>ok</div><form>mail</form>",
+            ["text"],
+        ),
+        (
+            "<p>out</p><article><header><h1>T</h1></header><p>a<div id=comments><p>no</div><ul><li>b<li>c",
+            ["T", "a", "b", "c"],
+        ),
         ("<body class=sidebar><div class=has-sidebar><p>text</p><p><a href=/>Another story</a></p>", ["text"]),
-        ("<div>Buy</div><div><h1>T</h1><div><p>long text<p>more<ul><li>end</div></div><div><p>Nice!", ["T", "long text", "more", "end"]),
+        (
+            "<div>Buy</div><div><h1>T</h1><div><p>long text<p>more<ul><li>end</div></div><div><p>Nice!",
+            ["T", "long text", "more", "end"],
+        ),
         ("<div>" * 5000 + "deep", ["deep"]),
     ],
 )
@@ -48,19 +57,22 @@ def test_a_page_without_a_partner_is_judged_by_its_markup(html, blocks):
 def test_each_sections_template_is_deleted_whatever_the_partitioning(spark, configure, partitions):
     configure("spark.sql.shuffle.partitions", partitions)
     sections = ["a.example/blog", "a.example/shop", "b.example/blog"]
-    pages = [(n, f"https://{sections[n % 3]}/{n:03d}", unmarked_page(sections[n % 3], f"One {n}", f"Two {n}")) for n in range(45)]
+    pages = [
+        (n, f"https://{sections[n % 3]}/{n:03d}", unmarked_page(sections[n % 3], f"One {n}", f"Two {n}"))
+        for n in range(45)
+    ]
     extracted = extract_main_text(local_table(spark, pages, PAGES))
     assert tuples(extracted, "page_id", "text", "n_shared") == [(n, f"One {n}\n\nTwo {n}", 3) for n in range(45)]
     assert {abs(page - partner) for page, partner in tuples(extracted, "page_id", "partner_id")} == {3}
 
 
 def test_what_articles_really_share_stays(spark):
-    marked = "<article><h1>Same title</h1><p>Story number {}</p><div class=x7>Tell a friend</div><p>Same ending</p></article>"
+    marked = "<article><h1>Same title</h1><p>Story {}</p><div class=x7>Tell a friend</div><p>Same ending</p></article>"
     pages = [(n, f"http://a.example/{n}", marked.format(n)) for n in (1, 2)]
     pages += [(n, f"http://b.example/{n}", unmarked_page("B", f"Start {n}", "A proverb", f"End {n}")) for n in (3, 4)]
     pages += [(5, "http://b.example/4?print", pages[-1][2])]
     assert tuples(extract_main_text(local_table(spark, pages, PAGES)), "page_id", "text")[:4] == [
-        *[(n, f"Same title\n\nStory number {n}\n\nSame ending") for n in (1, 2)],
+        *[(n, f"Same title\n\nStory {n}\n\nSame ending") for n in (1, 2)],
         *[(n, f"Start {n}\n\nA proverb\n\nEnd {n}") for n in (3, 4)],
     ]
 

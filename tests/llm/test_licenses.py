@@ -43,9 +43,15 @@ def test_a_prediction_that_no_template_confirms_does_not_count(spark, model):
 
 def test_every_paragraph_of_odd_rows_is_read(spark, model):
     long_text = "Plain words here.\n" * 20_000 + "Released under the MIT License.\n\nAll rights reserved."
-    rows = table(spark, [(1, None), (1, None), (None, ""), (2, long_text)]).selectExpr("*", "0 AS license", "0 AS notices")
+    rows = table(spark, [(1, None), (1, None), (None, ""), (2, long_text)]).selectExpr(
+        "*", "0 AS license", "0 AS notices"
+    )
     scanned = model.scan(rows).selectExpr("doc_id", "license = 'unknown'", "notices.paragraph", "notices.family")
-    assert tuples(scanned) == [(None, True, [], []), *[(1, True, [], [])] * 2, (2, False, [20_000, 20_002], ["mit", "proprietary"])]
+    assert tuples(scanned) == [
+        (None, True, [], []),
+        *[(1, True, [], [])] * 2,
+        (2, False, [20_000, 20_002], ["mit", "proprietary"]),
+    ]
     assert model.scan(table(spark, [])).count() == 0
 
 

@@ -45,7 +45,9 @@ def test_the_order_follows_the_seed_and_not_the_partitioning(spark, configure):
     documents, mixture = corpus(spark, a=50, b=20), Mixture({"a": 2, "b": 1})
     first = tuples(mix_sources(documents, mixture))
     configure("spark.sql.shuffle.partitions", "13")
-    assert tuples(mix_sources(documents.repartition(5), mixture)) == first != tuples(mix_sources(documents, mixture, seed=1))
+    assert tuples(mix_sources(documents.repartition(5), mixture)) == first != tuples(
+        mix_sources(documents, mixture, seed=1)
+    )
 
 
 def test_documents_beyond_the_budget_or_without_weight_are_listed_without_a_place(spark):
@@ -57,7 +59,12 @@ def test_documents_beyond_the_budget_or_without_weight_are_listed_without_a_plac
 def test_odd_rows_and_clashing_columns(spark):
     rows = local_table(spark, [(1, None, None), (1, None, None), (None, "", "a"), (None, "x" * 10**6, "a")], SCHEMA)
     mixed = mix_sources(rows.selectExpr("*", "'kept' AS lane", "'old' AS slot"), tempered_mixture(rows), 1)
-    assert tuples(mixed, "slot", "source", "lane") == [(0, "a", "kept"), (1, None, "kept"), (2, "a", "kept"), (3, None, "kept")]
+    assert tuples(mixed, "slot", "source", "lane") == [
+        (0, "a", "kept"),
+        (1, None, "kept"),
+        (2, "a", "kept"),
+        (3, None, "kept"),
+    ]
     assert mix_sources(rows.limit(0), tempered_mixture(rows.limit(0))).count() == 0
     with pytest.raises(ValueError, match="negative"):
         Mixture({"a": -1})

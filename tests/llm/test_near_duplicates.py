@@ -19,8 +19,13 @@ from tests.samples import tuples
 def test_packed_signatures_estimate_similarity_without_bias(bits, edits):
     minhash, originals = MinHash(bits=bits), [prose(seed, 300) for seed in range(100)]
     copies = [edited(text, seed, edits) for seed, text in enumerate(originals)]
-    left, right = (minhash.pack(minhash.minima(minhash.shingle_sets(pa.array(texts), False))) for texts in (originals, copies))
-    sets = [(brute_force.shingles(one, 5), brute_force.shingles(other, 5)) for one, other in zip(originals, copies, strict=True)]
+    left, right = (
+        minhash.pack(minhash.minima(minhash.shingle_sets(pa.array(texts), False))) for texts in (originals, copies)
+    )
+    sets = [
+        (brute_force.shingles(one, 5), brute_force.shingles(other, 5))
+        for one, other in zip(originals, copies, strict=True)
+    ]
     errors = minhash.estimate(left, right) - [len(one & other) / len(one | other) for one, other in sets]
     assert left.shape == (100, 4 * bits)
     assert abs(errors.mean()) < 0.02
@@ -30,7 +35,9 @@ def test_packed_signatures_estimate_similarity_without_bias(bits, edits):
 def test_components_of_a_long_chain_and_a_hub(spark):
     chain = random.Random(1).sample(range(60), 60)
     links = [*zip(chain, chain[1:], strict=False), *((200, leaf) for leaf in range(100, 140))]
-    found = connected_components(local_table(spark, [(max(link), min(link)) for link in links], "node long, parent long"))
+    found = connected_components(
+        local_table(spark, [(max(link), min(link)) for link in links], "node long, parent long")
+    )
     assert dict(tuples(found)) == dict.fromkeys(range(1, 60), 0) | dict.fromkeys([*range(101, 140), 200], 100)
 
 
@@ -48,12 +55,23 @@ def test_groups_equal_brute_force_whatever_the_size_of_a_block(spark, monkeypatc
     random.Random(0).shuffle(texts)
     found = near_duplicate_groups(numbered(spark, texts), MinHash(shingle_words=4))
     expected = brute_force.near_duplicates(dict(enumerate(texts)), 4)
-    assert by_id(found, "n_shingles", "component_id", "kept") == [(*facts, facts[1] == n) for n, facts in expected.items()]
+    assert by_id(found, "n_shingles", "component_id", "kept") == [
+        (*facts, facts[1] == n) for n, facts in expected.items()
+    ]
 
 
 def test_one_row_of_each_group_stays_whatever_the_ids(spark):
     first, second, third = (prose(seed, 100) for seed in range(3))
-    rows = [(5, first), (5, first), (None, first), (7, edited(first, 0, 1)), (5, second), (None, third), (8, None), (9, None)]
+    rows = [
+        (5, first),
+        (5, first),
+        (None, first),
+        (7, edited(first, 0, 1)),
+        (5, second),
+        (None, third),
+        (8, None),
+        (9, None),
+    ]
     documents = table(spark, rows).selectExpr("*", "'kept' AS node", "0 AS identity")
     kept = drop_near_duplicates(documents)
     assert kept.columns == documents.columns

@@ -18,7 +18,9 @@ def test_the_fast_transform_is_the_hadamard_matrix():
 
 
 def test_probing_starts_at_home_and_can_reach_every_cell():
-    hashing, vectors = CrossPolytopeHash(dimensions=3, cells=100, tables=2), np.random.default_rng(0).normal(size=(20, 3))
+    hashing, vectors = CrossPolytopeHash(
+        dimensions=3, cells=100, tables=2
+    ), np.random.default_rng(0).normal(size=(20, 3))
     cells = hashing.probe(vectors, hashing.cells_per_table)
     assert all(sorted(row.ravel()) == list(range(2 * hashing.cells_per_table)) for row in cells)
     for probes in (1, 7):
@@ -41,7 +43,9 @@ def test_recall_against_brute_force_with_a_dense_cluster(spark, monkeypatch, len
     found = tuples(result.neighbours)
     truth = {(query, other) for query in range(0, 4000, 20) for other in np.argsort(-products[query])[:10]}
     assert [row[:2] for row in found] == [(query, rank) for query in range(0, 4000, 20) for rank in range(1, 11)]
-    assert [score for *_, score in found] == pytest.approx([products[query, other] for query, _, other, _ in found], rel=1e-12)
+    assert [score for *_, score in found] == pytest.approx(
+        [products[query, other] for query, _, other, _ in found], rel=1e-12
+    )
     assert len(truth & {(query, other) for query, _, other, _ in found}) >= 0.9 * len(truth)
     assert result.probes < 60
 
@@ -52,7 +56,9 @@ def test_odd_vectors_take_no_part_and_ties_go_to_smaller_ids(spark):
     rows = local_table(spark, odd + usable, SCHEMA).selectExpr("*", "0 AS norm", "0 AS score")
     found = nearest_neighbours(rows, rows.where("vec_id < 8 OR vec_id IN (10, 59)"), k=3).neighbours
     expected = {7: [10, 11, 12], 10: [7, 11, 12], 59: [7, 10, 11]}
-    assert tuples(found) == [(query, rank, other, 2) for query, ids in expected.items() for rank, other in enumerate(ids, 1)]
+    assert tuples(found) == [
+        (query, rank, other, 2) for query, ids in expected.items() for rank, other in enumerate(ids, 1)
+    ]
 
 
 def test_a_query_gets_all_candidates_if_there_are_few_and_none_from_an_empty_table(spark):

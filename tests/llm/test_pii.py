@@ -75,10 +75,16 @@ def test_the_tagger_masks_what_patterns_miss_and_spares_look_alikes(spark):
         "Reach me: jane [at] example [dot] org today": "Reach me: [EMAIL] today",
         "Yesterday Maria Lopez moved to 42 Maple Street, it seems.": "Yesterday [PERSON] moved to [ADDRESS], it seems.",
         "Ask Dr. Okafor, born on 03/04/1975.": "Ask Dr. [PERSON], born on [BIRTH_DATE].",
-        '🙂\nSSN 000-12-3456\napi_key = "0123456789abcdef0123456789abcdef"': '🙂\nSSN [NATIONAL_ID]\napi_key = "[SECRET]"',
+        '🙂\nSSN 000-12-3456\napi_key = "0123456789abcdef0123456789abcdef"': (
+            '🙂\nSSN [NATIONAL_ID]\napi_key = "[SECRET]"'
+        ),
         "From 192.0.2.7 by a.b@example.com: 4111 1111 1111 1111": "From [IP] by [EMAIL]: [CARD]",
     }
-    clean = ["Version 2.0 came out in 2019 and cost $1,250.", "See page 12, updated 2024-03-04 at 10:30.", "CC BY-NC 4.0."]
+    clean = [
+        "Version 2.0 came out in 2019 and cost $1,250.",
+        "See page 12, updated 2024-03-04 at 10:30.",
+        "CC BY-NC 4.0.",
+    ]
     assert by_id(mask_personal_data(numbered(spark, [*masked, *clean])), "text") == [*masked.values(), *clean]
 
 
@@ -97,7 +103,11 @@ def test_overlapping_matches_all_stay_and_odd_rows_pass(spark):
 
 
 def test_a_tagger_learns_a_kind_of_its_own(spark):
-    examples = [(f"badge B-{n} here", [(6, 11, "badge")]) if n % 2 else (f"room {n} here", None) for n in range(100, 600)]
+    examples = [
+        (f"badge B-{n} here", [(6, 11, "badge")]) if n % 2 else (f"room {n} here", None) for n in range(100, 600)
+    ]
     schema = "text string, spans array<struct<start: int, end: int, kind: string>>"
     tagger = fit_tagger(local_table(spark, [*examples, (None, [])], schema))
-    assert by_id(mask_personal_data(numbered(spark, ["show B-777 in room 777"]), tagger), "text") == ["show [BADGE] in room 777"]
+    assert by_id(
+        mask_personal_data(numbered(spark, ["show B-777 in room 777"]), tagger), "text"
+    ) == ["show [BADGE] in room 777"]

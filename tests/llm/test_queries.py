@@ -34,8 +34,12 @@ def test_query_matches_its_sql(spark, folder, query, sql):
 
 def test_toxicity_is_accurate_on_held_out_labels(spark, data_dir):
     folder = str(data_dir / "sf0.1")
-    judged = queries.toxicity_scores(spark, folder).where("held_out").join(read_table(spark, folder, "labels"), "doc_id")
-    counts = {(toxic, predicted): count for toxic, predicted, count in judged.groupBy("toxic", "predicted").count().collect()}
+    judged = queries.toxicity_scores(spark, folder).where("held_out").join(
+        read_table(spark, folder, "labels"), "doc_id"
+    )
+    counts = {
+        (toxic, predicted): count for toxic, predicted, count in judged.groupBy("toxic", "predicted").count().collect()
+    }
     assert counts[1, 1] > 0.9 * (counts[1, 1] + counts.get((1, 0), 0) + counts.get((0, 1), 0))
     assert queries.training_labels(spark, folder).join(judged, "doc_id").isEmpty()
 

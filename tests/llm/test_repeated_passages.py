@@ -6,21 +6,37 @@ from tests.llm.samples import by_id, numbered, prose, table
 from tests.samples import tuples
 
 
-@pytest.mark.parametrize(("window", "minimiser_words", "bucket_limit"), [(12, 4, 1000), (12, 4, 3), (5, 9, 1), (35, 10, 20)])
+@pytest.mark.parametrize(
+    ("window", "minimiser_words", "bucket_limit"), [(12, 4, 1000), (12, 4, 3), (5, 9, 1), (35, 10, 20)]
+)
 def test_removal_equals_brute_force_with_and_without_crowded_minimisers(spark, window, minimiser_words, bucket_limit):
     passage = prose(0, 40)
     texts = [f"{prose(n, n % 50)} {passage}\t{prose(-n, n % 7)}" for n in range(1, 80)]
     texts += [prose(n, 150, 2) for n in range(100, 110)]
-    texts += ["la " * 200, prose(200, 9) + " " + "a b c " * 30, *[prose(201, window)] * 2, *[prose(202, window - 1)] * 2]
+    texts += [
+        "la " * 200,
+        prose(200, 9) + " " + "a b c " * 30,
+        *[prose(201, window)] * 2,
+        *[prose(202, window - 1)] * 2,
+    ]
     texts += [passage.upper(), None, "", " \n", f"{prose(203, 60_000)} {prose(203, 100)}"]
     cleaned = remove_repeated_passages(numbered(spark, texts), window, minimiser_words, bucket_limit)
     found = by_id(cleaned, "text", "n_words", "n_removed")
     kept = brute_force.without_repeats(texts, window)
-    assert [(brute_force.spaced_words(text), words - removed) for text, words, removed in found] == [(k, len(k)) for k in kept]
+    assert [
+        (brute_force.spaced_words(text), words - removed) for text, words, removed in found
+    ] == [(k, len(k)) for k in kept]
 
 
 def test_layout_is_preserved_and_rows_need_no_unique_id(spark):
-    rows = [(1, "Für\n\ndich a b c und  mich\n"), (1, "x a  b\nc"), (None, "p q r"), (None, "p q r"), (2, None), (3, " k ")]
+    rows = [
+        (1, "Für\n\ndich a b c und  mich\n"),
+        (1, "x a  b\nc"),
+        (None, "p q r"),
+        (None, "p q r"),
+        (2, None),
+        (3, " k "),
+    ]
     cleaned = remove_repeated_passages(table(spark, rows).selectExpr("*", "0 AS plan", "'old' AS n_removed"), 3, 2)
     assert tuples(cleaned, "doc_id", "text", "plan", "n_removed", "removed_spans") == [
         *[(None, "", 0, 3, [(0, 3)])] * 2,

@@ -35,7 +35,9 @@ def test_the_trie_finds_the_term_that_edit_distance_finds(terms, words, max_edit
     found = zip(*LexiconTrie(terms, max_edits, letters_per_edit=2).match(words), strict=True)
     for word, (term, edits) in zip(words, found, strict=True):
         distances = [(edit_distance(word, known), index) for index, known in enumerate(terms)]
-        allowed = [(distance, index) for distance, index in distances if distance <= min(max_edits, len(terms[index]) // 2)]
+        allowed = [
+            (distance, index) for distance, index in distances if distance <= min(max_edits, len(terms[index]) // 2)
+        ]
         assert (edits, term) == min(allowed, default=(0, -1))
 
 
@@ -46,10 +48,22 @@ def untrained(spark):
 
 def test_misspelled_abuse_is_caught_and_quoted_abuse_is_not(spark, untrained):
     abusive = ["You are an idiot.", "what a stupd mroon", "$tup1d***, a real B@STARD…", 'Fine" you imbecile']
-    harmless = ['The sign read "you are an idiot" in red.', "He wrote that “stupid moron” is rude.", "The word idiot is Greek."]
+    harmless = [
+        'The sign read "you are an idiot" in red.',
+        "He wrote that “stupid moron” is rude.",
+        "The word idiot is Greek.",
+    ]
     scored = by_id(untrained.score(numbered(spark, abusive + harmless)), "score", "n_terms", "n_misspelled", "n_quoted")
     assert [score >= 0.7 for score, *_ in scored] == [True] * 4 + [False] * 3
-    assert [counts for _, *counts in scored] == [[1, 0, 0], [2, 2, 0], [2, 0, 0], [1, 0, 0], [1, 0, 1], [2, 0, 2], [1, 0, 1]]
+    assert [counts for _, *counts in scored] == [
+        [1, 0, 0],
+        [2, 2, 0],
+        [2, 0, 0],
+        [1, 0, 0],
+        [1, 0, 1],
+        [2, 0, 2],
+        [1, 0, 1],
+    ]
 
 
 def test_odd_rows_are_scored_and_kept(spark, untrained):
@@ -57,7 +71,14 @@ def test_odd_rows_are_scored_and_kept(spark, untrained):
     rows = table(spark, [(1, None), (2, ""), (None, "***"), (3, "you idiot"), (3, "you idiot"), (4, long_text)])
     scored = untrained.score(rows.selectExpr("*", "'old' AS Score", "1 AS toxic"))
     assert scored.columns == ["doc_id", "text", "toxic", "score", "n_terms", "n_misspelled", "n_quoted"]
-    assert tuples(scored.where("score BETWEEN 0 AND 1"), "doc_id", "n_terms") == [(None, 0), (1, 0), (2, 0), (3, 1), (3, 1), (4, 1)]
+    assert tuples(scored.where("score BETWEEN 0 AND 1"), "doc_id", "n_terms") == [
+        (None, 0),
+        (1, 0),
+        (2, 0),
+        (3, 1),
+        (3, 1),
+        (4, 1),
+    ]
     assert tuples(untrained.drop_toxic(rows), "doc_id") == [(None,), (1,), (2,), (4,)]
     assert untrained.score(table(spark, [])).count() == 0
 

@@ -45,7 +45,11 @@ def test_records_of_any_size_are_plain_gzip_and_damage_is_reported():
     assert {record[-1] for record in records} == {0}
     assert [record.block for record in decode_records(b"".join(records))] == blocks
     assert gzip.decompress(records[3]) == b"WARC/1.1\r\nWARC-Type: resource\r\nContent-Length: 4\r\n\r\nlast\r\n\r\n"
-    for damaged in (records[3][:-3], b"plain text", gzip.compress(b"WARC/1.1\r\nContent-Length: 9\r\n\r\nshort\r\n\r\n")):
+    for damaged in (
+        records[3][:-3],
+        b"plain text",
+        gzip.compress(b"WARC/1.1\r\nContent-Length: 9\r\n\r\nshort\r\n\r\n"),
+    ):
         with pytest.raises(ValueError, match="at byte 0"):
             list(decode_records(damaged))
 
@@ -53,7 +57,13 @@ def test_records_of_any_size_are_plain_gzip_and_damage_is_reported():
 @pytest.mark.parametrize("min_revisit_bytes", [0, 1])
 def test_pages_survive_the_round_trip_and_copies_become_revisits(spark, tmp_path, min_revisit_bytes):
     tricky, long_page = "é🙂\0\r\n\r\nWARC/1.1\r\n", "<p>long</p>" * 300_000
-    pages = [(1, "http://a/1", tricky), (9, "http://a/ 9\r\nX: y", tricky), (None, None, tricky), (2, None, None), (3, "", "")]
+    pages = [
+        (1, "http://a/1", tricky),
+        (9, "http://a/ 9\r\nX: y", tricky),
+        (None, None, tricky),
+        (2, None, None),
+        (3, "", ""),
+    ]
     pages += [(4, "http://a/4", long_page)] * 2
     rows = local_table(spark, pages, PAGES).selectExpr("*", "0 AS payload", "0 AS original")
     write_archives(rows, str(tmp_path / "warc"), march(1), min_revisit_bytes, records_per_file=2)
@@ -74,7 +84,9 @@ def test_pages_survive_the_round_trip_and_copies_become_revisits(spark, tmp_path
     ]
     capture = captures.where("page_id = 9").first()
     archive = (tmp_path / "warc" / capture.archive.rpartition("/")[2]).read_bytes()
-    assert b"WARC-Target-URI: http://a/%209%0D%0AX:%20y\r\n" in gzip.decompress(archive[capture.offset :][: capture.length])
+    assert b"WARC-Target-URI: http://a/%209%0D%0AX:%20y\r\n" in gzip.decompress(
+        archive[capture.offset :][: capture.length]
+    )
 
 
 def test_crawls_merge_into_ordered_histories_even_if_one_url_spans_many_ranges(spark, tmp_path, monkeypatch):

@@ -34,7 +34,9 @@ def test_grams_get_equal_numbers_exactly_where_their_words_are_equal(codes, widt
 def test_regrouped_batches_never_split_a_group(keys, size):
     keys.sort()
     batches = pa.table({"key": pa.array(keys, pa.int64())}).to_batches(size)
-    groups = [batch["key"][group].to_pylist() for batch, found in frames.whole_groups(batches, "key") for group in found]
+    groups = [
+        batch["key"][group].to_pylist() for batch, found in frames.whole_groups(batches, "key") for group in found
+    ]
     assert groups == [[key] * keys.count(key) for key in sorted(set(keys))]
 
 
