@@ -168,7 +168,9 @@ def _refresh(spark: SparkSession, args: Arguments) -> DataFrame:
 @_job("watch-refresh", "landing", "baseline", "warehouse", "registry", "progress", "interval", "once")
 def _watch_refresh(spark: SparkSession, args: Arguments) -> DataFrame:
     """Do what refresh does for every file that lands, looking every five minutes unless told otherwise."""
-    watcher = RefreshWatcher(args.landing, args.baseline, Warehouse(spark, args.warehouse), ModelRegistry(spark, args.registry))
+    watcher = RefreshWatcher(
+        args.landing, args.baseline, Warehouse(spark, args.warehouse), ModelRegistry(spark, args.registry)
+    )
     watcher.start(args.progress, None if args.once else args.interval or DEFAULT_INTERVAL).awaitTermination()
     return watcher.history()
 

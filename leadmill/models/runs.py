@@ -59,7 +59,8 @@ def log_runs(
 
 def load_run_model(log: StoredTable, run_id: int) -> Model:
     """The model of any logged training run, winner or not."""
-    entries, location = log.read().where(F.col("run_id") == run_id).selectExpr("count(*)", "max(model_location)").first()
+    run = log.read().where(F.col("run_id") == run_id)
+    entries, location = run.selectExpr("count(*)", "max(model_location)").first()
     if location is None:
         raise SourceError(f"Run {run_id} saved no model" if entries else f"{log.path} has no run {run_id}")
     return load_model(log.spark, location)

@@ -43,7 +43,7 @@ def can_train(class_sizes: Sequence[int]) -> bool:
 
 
 def own_features(rows: DataFrame, left_out: Iterable[str] = BOOKKEEPING) -> list[str]:
-    """A table's numeric and text columns by their standard names, except identifiers, notes, the label and ``left_out``."""
+    """The standard names of a table's numeric and text columns, except ``NEVER_FEATURES`` and ``left_out``."""
     numeric, categorical = column_roles(standardize_names(rows))
     return sorted({*numeric, *categorical} - {*NEVER_FEATURES, *left_out})
 

@@ -70,5 +70,6 @@ def train_per_file(spark: SparkSession, landing: str, output: str) -> DataFrame:
         return local_table(spark, [(file.file_id, -1, "intercept", None, None, model.intercept)], _WEIGHTS).union(terms)
 
     files = delivery.usable_files.where(F.array_contains("names", LABEL)).select("file_id", "names").collect()
-    trained = [weights for weights in concurrently(spark, *[partial(train, file) for file in files]) if weights is not None]
+    results = concurrently(spark, *[partial(train, file) for file in files])
+    trained = [weights for weights in results if weights is not None]
     return reduce(DataFrame.union, trained, local_table(spark, [], _WEIGHTS))

@@ -42,7 +42,7 @@ def score_leads(
 
 
 class ScoredUploads(NamedTuple):
-    """The stored ``answers`` per line, the ``quarantine`` of lines without a score, and the ``files`` with their counts."""
+    """The stored ``answers`` per line, the ``quarantine`` of unscored lines, and the ``files`` with counts."""
 
     answers: DataFrame
     quarantine: DataFrame
@@ -61,12 +61,16 @@ def score_csv_files(spark: SparkSession, path: str, model: Model, output: str) -
             "file_id",
             "object_key",
             f"IF(usable, array_except(array({texts(model.used_features)}), names), NULL) AS missing_features",
-            "CASE WHEN NOT usable THEN 'bad_header' WHEN size(missing_features) > 0 THEN 'missing_feature' END AS refusal",
+            """CASE WHEN NOT usable THEN 'bad_header'
+                    WHEN size(missing_features) > 0 THEN 'missing_feature' END AS refusal""",
         )
     )
-    extra = {name: "double" if name in model.numeric else "string" for name in model.features if name not in LEAD_COLUMNS}
-    parsed = parsing.parse_lines(delivery, extra).join(broadcast_if_small(files).where("refusal IS NULL"), "file_id")
-    refused = delivery.lines.where("line_text != ''").join(broadcast_if_small(files).where("refusal IS NOT NULL"), "file_id")
+    extra = {
+        name: "double" if name in model.numeric else "string" for name in model.features if name not in LEAD_COLUMNS
+    }
+    verdicts = broadcast_if_small(files)
+    parsed = parsing.parse_lines(delivery, extra).join(verdicts.where("refusal IS NULL"), "file_id")
+    refused = delivery.lines.where("line_text != ''").join(verdicts.where("refusal IS NOT NULL"), "file_id")
     line = ["file_id", "line_id AS line_number"]
     faulty = parsed.where("reason IS NOT NULL").selectExpr(*line, "line_text", "reason")
     quarantine = write_parquet(faulty.union(refused.selectExpr(*line, "line_text", "refusal")), f"{output}/quarantine")

@@ -73,8 +73,9 @@ def batch_drift_reports(spark: SparkSession, folder: str) -> DataFrame:
     store = DriftStore(spark, scratch_folder(spark, "batch-drift"), _BATCH)
     drift_checks.check_batches(*_sides(spark, folder), store)
     test = ["kind", "test", "score", "drifted"]
-    bins = ["category", "lower_edge", "upper_edge", "baseline_in_bin AS baseline_count", "current_in_bin AS current_count"]
-    return store.reports().where("bin IS NOT NULL").selectExpr("file_id", "column_name", "bin", *test, *bins)
+    bins = ["category", "lower_edge", "upper_edge"]
+    counts = ["baseline_in_bin AS baseline_count", "current_in_bin AS current_count"]
+    return store.reports().where("bin IS NOT NULL").selectExpr("file_id", "column_name", "bin", *test, *bins, *counts)
 
 
 def daily_drift_check(spark: SparkSession, folder: str) -> DataFrame:

@@ -112,7 +112,7 @@ def select_best_model(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def score_logged_runs(spark: SparkSession, folder: str) -> DataFrame:
-    """Log a model comparison; then load every run's model from the log alone, measure it again and score the uploads."""
+    """Log a model comparison; then load each run's model from the log, measure it again and score the uploads."""
     root = scratch_folder(spark, "selection")
     registry, log = ModelRegistry(spark, f"{root}/registry"), runs.runs_table(spark, f"{root}/runs")
     leads, uploads = read_table(spark, folder, "leads"), read_table(spark, folder, "upload_leads")
@@ -188,5 +188,7 @@ def retrain_latest_batch(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def retraining_backtest(spark: SparkSession, folder: str) -> DataFrame:
-    """Each archived batch's quality under the model that retraining on drift would have served, and under the first one."""
-    return replay_retraining(*(read_table(spark, folder, name) for name in ("baseline_leads", "leads", "archive_files")))
+    """Each archived batch's quality under the model that retraining on drift would serve, and under the first."""
+    return replay_retraining(
+        *(read_table(spark, folder, name) for name in ("baseline_leads", "leads", "archive_files"))
+    )

@@ -73,7 +73,8 @@ def _open(spark: SparkSession, piece: Row) -> tuple[str, tuple]:
     if name.startswith(("_", ".")):
         file = file.copy_to(Location(spark, scratch_folder(spark, "hidden-file")) / f"copy{name}")
     header = None if piece.offset else file.first_line()
-    return _GLOB_CHARACTER.sub(r"\\\g<0>", file.path), (file.absolute_path(), piece.file_id, piece.part, piece.offset, header)
+    literal_path = _GLOB_CHARACTER.sub(r"\\\g<0>", file.path)
+    return literal_path, (file.absolute_path(), piece.file_id, piece.part, piece.offset, header)
 
 
 def _raw_text(spark: SparkSession, paths: list[str], opened: DataFrame) -> DataFrame:

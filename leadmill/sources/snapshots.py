@@ -35,7 +35,9 @@ class SnapshotTable:
             return stored
         changes = reader.parquet(*deltas)
         contested = stored.join(changes, key, "left_semi").unionByName(changes)
-        return stored.join(changes, key, "left_anti").unionByName(first_per_group(contested, [key], state["precedence"]))
+        return stored.join(changes, key, "left_anti").unionByName(
+            first_per_group(contested, [key], state["precedence"])
+        )
 
     def upsert(self, rows: DataFrame, key: str, precedence: str) -> None:
         """Offer rows. Of all that were ever offered with one ``key``, the first by the SQL ``precedence`` stands."""

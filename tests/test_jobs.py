@@ -129,7 +129,10 @@ def test_a_corrected_file_withdraws_the_alert_and_replaces_the_report(spark, bas
     drift_checks.check_date(baseline, lead_table(spark, make_leads(450, 4)), listing, store, march(4))
     assert store.alerts().count() == 0
     search = store.reports(run_date=march(4)).where("column_name = 'search'")
-    assert tuples(search, "bin", "category", "current_count", "drift_detected") == [(0, "No", 450, False), (1, "Yes", 450, False)]
+    assert tuples(search, "bin", "category", "current_count", "drift_detected") == [
+        (0, "No", 450, False),
+        (1, "Yes", 450, False),
+    ]
 
 
 def test_replay_judges_each_batch_by_the_model_from_before_it(spark, baseline, listing):
@@ -199,7 +202,9 @@ def test_whole_cycle_resumes_without_repeating_a_load_or_a_publication(spark, ba
 
 def test_a_stop_after_any_control_file_still_publishes_one_model(spark, leads, tmp_path, monkeypatch):
     registry, actions = ModelRegistry(spark, str(tmp_path / "models")), action_log(spark, str(tmp_path / "actions"))
-    decided = local_table(spark, [(1, 4, march(4), "retrain")], "step int, file_id bigint, run_date date, decision string")
+    decided = local_table(
+        spark, [(1, 4, march(4), "retrain")], "step int, file_id bigint, run_date date, decision string"
+    )
     write_json = Location.write_json
     stops = ["reserved/4.json", "metadata.json", "latest.json", "2025-03-04/4.json"]
 

@@ -78,7 +78,9 @@ def test_a_large_file_is_split_between_tasks_and_survives_archiving(spark, tmp_p
 
     for folder in (tmp_path / "in", tmp_path / "copy" / "in"):
         parsed = parse(spark, folder)
-        assert tuples(parsed.where("reason IS NULL"), "lead_number", "line_id") == [(n, n + 1) for n in range(400) if n % 100]
+        assert tuples(parsed.where("reason IS NULL"), "lead_number", "line_id") == [
+            (n, n + 1) for n in range(400) if n % 100
+        ]
         assert tuples(parsing.rejected(parsed), "line_text") == [(HEADER,)] * 3
     assert [path.name for path in (tmp_path / "copy").iterdir()] == ["in"]
 
@@ -156,7 +158,9 @@ def test_every_uploaded_line_gets_a_prediction_or_a_reason(spark, tmp_path):
     write_text(tmp_path / "in" / "b.csv", "Deal Value\n9\n")
     write_text(tmp_path / "in" / "c.csv", "City,city\n\nPune,Agra\n")
     scored = score_csv_files(spark, str(tmp_path / "in"), model, str(tmp_path / "out"))
-    assert tuples(scored.answers.join(scored.files, "file_id"), "object_key", "line_number", "outcome", "prediction") == [
+    assert tuples(
+        scored.answers.join(scored.files, "file_id"), "object_key", "line_number", "outcome", "prediction"
+    ) == [
         ("in/a.csv", 2, "scored", 1),
         ("in/a.csv", 3, "bad_quotes", None),
         ("in/a.csv", 5, "too_many_fields", None),

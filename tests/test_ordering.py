@@ -63,7 +63,9 @@ def test_split_divides_a_huge_group_of_copies_in_proportion(spark):
 
 def test_split_ranks_only_a_small_share_of_the_rows(spark, monkeypatch):
     ranked = []
-    monkeypatch.setattr(splitting, "number_rows", lambda rows, *order: ranked.append(rows.count()) or number_rows(rows, *order))
+    monkeypatch.setattr(
+        splitting, "number_rows", lambda rows, *order: ranked.append(rows.count()) or number_rows(rows, *order)
+    )
     split = stratified_split(spark.range(200_001).selectExpr("id", "int(id % 3 = 0) AS converted"))
     assert (split.rows.count(), split.test.count()) == (200_001, 40_001)
     assert sum(ranked) < 200

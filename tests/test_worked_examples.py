@@ -199,7 +199,9 @@ def test_drifted_column_history_uses_the_last_write_of_a_tie(run):
 
 
 def test_profile_values_break_ties_by_the_lower_value(run):
-    assert run(profiling.profile_values, "column_name = 'city' OR (column_name = 'time_on_site' AND value_rank = 1)") == [
+    assert run(
+        profiling.profile_values, "column_name = 'city' OR (column_name = 'time_on_site' AND value_rank = 1)"
+    ) == [
         ("city", "frequent", 1, "Pune", None, 2, 1 / 2),
         ("city", "frequent", 2, "Agra", None, 1, 1 / 4),
         ("city", "frequent", 3, "Select", None, 1, 1 / 4),
