@@ -98,14 +98,19 @@ class TrainingSet:
 
 def fit_logistic(training: TrainingSet, penalty: float = 1.0, iterations: int = 1000) -> LinearModel:
     """Minimise the summed log loss plus ``penalty`` times half the squared, unscaled weights."""
-    # MLlib minimises the mean loss, so the penalty is divided by the number of rows.
-    fitted = LogisticRegression(
-        maxIter=iterations, regParam=penalty / training.row_count, standardization=False, tol=1e-4
-    ).fit(training.examples)
-    weights = F.from_json(F.lit(json.dumps(fitted.coefficients.toArray().tolist())), "array<double>")
     preparation = training.preparation
+    if preparation.encoder.features:
+        # MLlib minimises the mean loss, so the penalty is divided by the number of rows.
+        fitted = LogisticRegression(
+            maxIter=iterations, regParam=penalty / training.row_count, standardization=False, tol=1e-4
+        ).fit(training.examples)
+        intercept, coefficients = fitted.intercept, fitted.coefficients.toArray().tolist()
+    else:
+        # MLlib refuses empty vectors. Without a slot, the best model is the log-odds of the label.
+        intercept, coefficients = training.examples.selectExpr("ln(sum(label) / sum(1 - label))").first()[0], []
+    weights = F.from_json(F.lit(json.dumps(coefficients)), "array<double>")
     terms = preparation.layout.withColumn("weight", weights[F.col("position")])
-    return LinearModel(fitted.intercept, terms, preparation.cleaning, preparation.numeric, preparation.categorical)
+    return LinearModel(intercept, terms, preparation.cleaning, preparation.numeric, preparation.categorical)
 
 
 def fit_forest(training: TrainingSet, trees: int = 100, depth: int = 10, seed: int = SEED) -> TreeModel:

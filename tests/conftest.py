@@ -48,3 +48,12 @@ def many_slices(configure, monkeypatch) -> None:
     """Keep small tables spread over several partitions, as large ones always are."""
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
     monkeypatch.setattr(ordering, "ROWS_PER_SLICE", 200)
+
+
+@pytest.fixture
+def eager_skew_handling(configure) -> None:
+    """Make a few kilobytes count as a skewed partition, and broadcast nothing."""
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
+    configure("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")
+    configure("spark.sql.adaptive.skewJoin.skewedPartitionFactor", "2")

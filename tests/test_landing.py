@@ -193,10 +193,17 @@ def test_each_file_is_trained_on_the_columns_that_it_has(spark, tmp_path):
     assert penalized_loss(x, y, fitted) == pytest.approx(penalized_loss(x, y, best_weights(x, y)), rel=1e-3)
 
 
+def test_a_file_without_any_feature_value_gets_an_intercept(spark, tmp_path):
+    write_text(tmp_path / "in" / "a.csv", "City,Converted\n" + ",1\n" * 2 + ",0\n" * 4)
+    weights = train_per_file(spark, str(tmp_path / "in"), str(tmp_path / "out"))
+    assert tuples(weights, "feature", "weight") == [("intercept", pytest.approx(np.log(2 / 4)))]
+
+
 def test_an_empty_landing_folder_loads_nothing_and_an_absent_one_fails(spark, tmp_path):
     (tmp_path / "incoming").mkdir()
     warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
     assert loading.load_landed_files(str(tmp_path / "incoming"), warehouse, RUN_DATE).count() == 0
+    assert parse(spark, tmp_path / "incoming").count() == 0
     with pytest.raises(SourceError, match="does not exist"):
         loading.load_landed_files(str(tmp_path / "nowhere"), warehouse, RUN_DATE)
 

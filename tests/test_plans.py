@@ -5,6 +5,8 @@ import re
 import pytest
 from pyspark.sql import DataFrame
 
+from leadmill import session
+from leadmill.models.linear import LinearModel
 from leadmill.queries import cleaning, drift, features, ingestion, scoring
 
 
@@ -48,3 +50,18 @@ def test_the_chosen_files_reach_the_scan_as_a_filter(plan_of, query):
 def test_drift_curves_never_meet_by_column_alone(plan_of):
     assert not re.search(r"hashpartitioning\(column_name#\d+, \d+\), REPARTITION", plan := plan_of(drift.drift_ks))
     assert not re.search(r"windowspecdefinition\(column_name#\d+, specified", plan)
+
+
+@pytest.mark.usefixtures("eager_skew_handling")
+def test_a_hot_category_or_file_is_split_when_its_table_is_too_large_to_broadcast(spark, monkeypatch, capsys):
+    monkeypatch.setattr(session, "SMALL_TABLE_ROWS", 10)
+    rows = spark.range(0, 30_000, numPartitions=8).selectExpr(
+        "xxhash64(id) AS lead_number", "IF(id % 3 = 0, id % 600, 7) AS file_id", "string(file_id) AS city"
+    )
+    terms = spark.range(600).selectExpr("'city' feature", "string(id) category", "1D weight", "0D fill_value")
+    model = LinearModel(0.0, session.freeze(terms), numeric=[], categorical=["city"])
+    listing = session.broadcast_if_small(session.settle(spark.range(600).selectExpr("id + 0 AS file_id")))
+    for joined in (model.score(rows), rows.join(listing, "file_id")):
+        assert len(joined.collect()) == 30_000
+        joined.explain()
+        assert "skew=true" in capsys.readouterr().out

@@ -85,6 +85,13 @@ def test_tree_explanations_rank_all_features_for_every_upload(spark, folder):
     assert (sizes.sort_values("reason_rank").groupby("row_id")["size"].diff().dropna() < 1e-9).all()
 
 
+def test_full_size_candidates_all_rank_held_out_leads_well(spark, folder):
+    results = training.select_best_model(spark, folder).collect()
+    assert [(row.position, row.model_name) for row in results] == [(1, "logistic"), (2, "forest"), (3, "boosted")]
+    assert all(0.75 <= row.auc <= 0.92 for row in results)
+    assert [row.auc for row in results if row.is_best] == [max(row.auc for row in results)]
+
+
 def test_retraining_on_the_newest_file_holds_up_on_its_test_side(spark, folder):
     (result,) = training.retrain_latest_batch(spark, folder).collect()
     labeled = run_sql(f"FROM {LABELED} WHERE file_id = {result.file_id}", folder).num_rows
