@@ -92,6 +92,13 @@ def _filed(index: _Index, rows: DataFrame, probes: int | None) -> DataFrame:
     return hashed.select(F.explode("cells").alias("cell"), F.lit(bool(probes)).alias("asks"), "vec_id", "embedding")
 
 
+def _common_cell(members: DataFrame, queries: DataFrame, k: int) -> DataFrame:
+    """A cell of the longest vectors that every query visits, so that even one in an empty region finds ``k``."""
+    longest = members.orderBy(F.desc("norm"), "vec_id").limit(k + 1).withColumn("asks", F.lit(False))
+    both = longest.unionByName(queries.withColumn("asks", F.lit(True)))
+    return both.selectExpr("-1L AS cell", "asks", "vec_id", "embedding")
+
+
 def _best_matches(queries: pa.RecordBatch, members: pa.RecordBatch, dimensions: int, k: int) -> Iterator[Matches]:
     """Each query's best ``k`` members and their ties, block by block.
 
@@ -263,7 +270,8 @@ def nearest_neighbours(
 
     sample = queries.orderBy(F.xxhash64("vec_id")).limit(sample_queries)
     probes, sampled_recall = _calibrate(index, members, sample, k, recall)
-    entries = _in_tiles(_filed(index, members, None).unionByName(_filed(index, queries, probes)))
+    hashed = _filed(index, members, None).unionByName(_filed(index, queries, probes))
+    entries = _in_tiles(hashed.unionByName(_common_cell(members, queries, k)))
     shortlists = map_batches(
         entries.repartition("tile").sortWithinPartitions("tile", "asks"),
         lambda batches: _shortlists(_search_tiles(dimensions, k, batches), k),

@@ -61,6 +61,14 @@ def test_odd_vectors_take_no_part_and_ties_go_to_smaller_ids(spark):
     ]
 
 
+def test_a_query_far_from_all_vectors_still_gets_its_full_list(spark):
+    rows = local_table(spark, [(number, [1, number / 1e5]) for number in range(300)], SCHEMA)
+    queries = local_table(spark, [(1000 + number, [1, 0.0] if number else [-1, 0.0]) for number in range(100)], SCHEMA)
+    result = nearest_neighbours(rows, queries, k=5, cell_size=4)
+    assert result.sampled_recall < 1
+    assert result.neighbours.count() == 500
+
+
 def test_a_query_gets_all_candidates_if_there_are_few_and_none_from_an_empty_table(spark):
     rows = local_table(spark, [(0, [1, 0]), (1, [-1, 0]), (2, [0, 3])], SCHEMA)
     assert tuples(nearest_neighbours(rows, rows.limit(1)).neighbours) == [(0, 1, 2, 0), (0, 2, 1, -1)]
