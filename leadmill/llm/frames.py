@@ -116,3 +116,12 @@ def attach(documents: DataFrame, facts: DataFrame) -> DataFrame:
     same_row = F.expr("_document.doc_id <=> _fact.doc_id AND xxhash64(_document.text) = _fact.text_key")
     joined = documents.drop(*added).alias("_document").join(facts.alias("_fact"), same_row, "left")
     return joined.select("_document.*", *[f"_fact.{name}" for name in added])
+
+
+def join_summary(rows: DataFrame, summary: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join an aggregate back to rows of which a large share may have one key.
+
+    Adaptive execution splits a hot key only if both sides come straight from a shuffle. Coalescing makes
+    Spark forget that the summary is already partitioned by the key, so it is shuffled again or broadcast.
+    """
+    return rows.join(summary.coalesce(max(2, shuffle_partitions(rows.sparkSession))), key, how)

@@ -35,6 +35,7 @@ from leadmill.llm.frames import (
     Columns,
     annotate,
     attach,
+    join_summary,
     keyed_texts,
     map_batches,
     text_slices,
@@ -221,7 +222,7 @@ def remove_repeated_passages(
     recurring = super_kmers.groupBy("minimiser").agg(F.sum("occurrences").alias("total")).where("total > 1")
     planned = F.collect_set(F.struct("minimiser", "start", "end", (F.col("total") > bucket_limit).alias("crowded")))
     plans = (
-        super_kmers.join(recurring, "minimiser")
+        join_summary(super_kmers, recurring, "minimiser")
         .groupBy("doc_id", "text_key")
         .agg(F.struct("text_key", planned.alias("super_kmers")).alias("plan"))
     )

@@ -1,5 +1,6 @@
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -46,3 +47,12 @@ def test_slices_hold_every_row_once(monkeypatch):
     slices = [part["text"].to_pylist() for part in frames.text_slices([pa.record_batch({"text": values})])]
     assert len(slices) > 2
     assert [value for part in slices for value in part] == values
+
+
+@pytest.mark.usefixtures("eager_skew_handling")
+def test_a_hot_key_is_split_when_its_summary_is_joined_back(spark, capsys):
+    rows = spark.range(0, 30_000, numPartitions=8).selectExpr("xxhash64(id) AS value", "IF(id % 3 = 0, id, 7) AS key")
+    joined = frames.join_summary(rows, rows.groupBy("key").count(), "key")
+    assert len(joined.collect()) == 30_000
+    joined.explain()
+    assert "skew=true" in capsys.readouterr().out
