@@ -38,6 +38,7 @@ CONTEXT_WORDS = 5
 QUOTED_FACTOR = 0.2
 ADDRESSED_FACTOR = 2.0
 MAX_TERM_WEIGHT = 6.0
+MAX_TERM_LETTERS = 30
 REJECT_FROM = 0.7
 
 _WORD_BYTES = byte_class(rb"[0-9A-Za-z@$*\x80-\xFF]")
@@ -232,7 +233,8 @@ def _learn_lexicon(examples: DataFrame, built_in: Sequence[str], max_terms: int)
     share = odds / (1 + odds)
     totals = [F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")]
     counts = map_batches(examples, _document_counts, "word string, toxic long, clean long")
-    vocabulary = materialise(counts.where("word != ''").groupBy("word").agg(*totals), "vocabulary")
+    possible_terms = counts.where(F.length("word").between(1, MAX_TERM_LETTERS))
+    vocabulary = materialise(possible_terms.groupBy("word").agg(*totals), "vocabulary")
 
     surprise = F.expr(
         f"2 * toxic * ln(toxic / (toxic + clean) / {share}D)"
