@@ -84,9 +84,13 @@ def _zone(tag: str, attributes: dict[str, str], around: int) -> int:
 
 
 class _LineParser(HTMLParser):
-    def __init__(self) -> None:
+    """Collects ``lines``. The elements numbered in ``spared`` are no furniture, whatever they are called."""
+
+    def __init__(self, html: str, spared: frozenset[int] = frozenset()):
         super().__init__(convert_charrefs=True)
         self.lines: list[Line] = []
+        self.around_content: frozenset[int] = frozenset()
+        self._spared = spared
         self._open = [_Element("", 0, 0, UNMARKED, 0, False, False, 0)]
         self._open_tags: Counter[str] = Counter()
         self._elements = 0
@@ -94,6 +98,9 @@ class _LineParser(HTMLParser):
         self._pieces: list[str] = []
         self._linked = 0
         self._after_break = False
+        self.feed(html.removeprefix("\ufeff"))
+        self.close()
+        self.end_line()
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in _BLOCKS or (tag == "br" and self._after_break):
@@ -110,12 +117,16 @@ class _LineParser(HTMLParser):
         style = attributes.get("style", "").replace(" ", "").lower()
         self._elements += 1
         self._open_tags[tag] += 1
+        is_content = tag == "main" or (tag == "h1" and self._open_tags["article"])
+        if is_content and around.zone == FURNITURE and not self.around_content:
+            self.around_content = frozenset(element.number for element in self._open)
+        zone = _zone(tag, attributes, around.zone) if tag in _BLOCKS else around.zone
         self._open.append(
             _Element(
                 tag,
                 self._elements,
                 self._open[around.block_depth].number,
-                _zone(tag, attributes, around.zone) if tag in _BLOCKS else around.zone,
+                around.zone if zone == FURNITURE and self._elements in self._spared else zone,
                 zlib.crc32(f"/{tag}.{attributes.get('class', '')}".encode(errors="replace"), around.slot),
                 tag in _PROSE and "class" not in attributes,
                 around.hidden or tag in _INVISIBLE or "hidden" in attributes or "display:none" in style,
@@ -161,10 +172,10 @@ class _LineParser(HTMLParser):
 def visible_lines(html: str) -> list[Line]:
     """A line for each block with text: references decoded, white space collapsed, ends trimmed.
 
-    One ``<br>`` is a space and two end the block. Unclosed and stray tags are tolerated.
+    One ``<br>`` is a space and two end the block. Unclosed and stray tags are tolerated. If a page's only
+    marked content lies inside furniture, such as a form around the whole page, that was a mere wrapper.
     """
-    parser = _LineParser()
-    parser.feed(html.removeprefix("\ufeff"))
-    parser.close()
-    parser.end_line()
-    return parser.lines
+    parsed = _LineParser(html)
+    if parsed.around_content and all(line.zone in (UNMARKED, FURNITURE) for line in parsed.lines):
+        return _LineParser(html, parsed.around_content).lines
+    return parsed.lines

@@ -46,6 +46,7 @@ def test_alignment_is_a_longest_common_subsequence(own, other):
             "<div>Buy</div><div><h1>T</h1><div><p>long text<p>more<ul><li>end</div></div><div><p>Nice!",
             ["T", "long text", "more", "end"],
         ),
+        ("<form><div class=sidebar-layout><main><p>text</main><aside>more</aside></div></form>", ["text"]),
         ("<div>" * 5000 + "deep", ["deep"]),
     ],
 )
