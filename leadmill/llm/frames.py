@@ -80,6 +80,13 @@ def text_slices(batches: Batches, column: str = "text") -> Iterator[pa.RecordBat
             yield batch.slice(start, end - start)
 
 
+def row_slices(batches: Batches) -> Iterator[pa.RecordBatch]:
+    """Cut batches into non-empty slices that hold ``SLICE_BYTES`` on average."""
+    for batch in batches:
+        step = max(1, len(batch) * SLICE_BYTES // max(batch.nbytes, 1))
+        yield from (batch.slice(first, step) for first in range(0, len(batch), step))
+
+
 def whole_groups(batches: Batches, key: str) -> Iterator[tuple[pa.RecordBatch, list[slice]]]:
     """Regroup batches sorted by an integer key so that none splits a group, and locate each one's groups.
 
@@ -92,7 +99,7 @@ def whole_groups(batches: Batches, key: str) -> Iterator[tuple[pa.RecordBatch, l
         return joined, [slice(start, end) for start, end in pairwise(borders)]
 
     waiting: list[pa.RecordBatch] = []
-    for batch in filter(len, batches):
+    for batch in row_slices(batches):
         last_group = run_starts(batch[key].to_numpy())[-1]
         if last_group or (waiting and waiting[-1][key][0] != batch[key][0]):
             yield located([*waiting, batch.slice(0, last_group)])

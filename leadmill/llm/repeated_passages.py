@@ -53,6 +53,8 @@ from leadmill.llm.words import (
 )
 from leadmill.session import materialise
 
+# A text that repeats itself has one minimiser throughout; its super-k-mer is cut after so many windows.
+_MOST_WINDOWS = 200
 _ROWS_AT_ONCE = 10_000
 _REMEMBERED_BYTES = 16 << 20
 _SUPER_KMERS = "doc_id long, text_key long, minimiser long, start int, end int, occurrences int"
@@ -89,6 +91,8 @@ def _super_kmers(window: int, minimiser_words: int, batches: Batches) -> Iterato
         grams = scramble(gram_hashes(words.hashes(lower=False), minimiser_words))
         minimisers, owner = sliding(grams, span, np.minimum)[starts], words.owner[starts]
         runs = run_starts(minimisers, owner)
+        place_in_run = ranges(np.zeros_like(runs), np.diff(runs, append=len(starts)))
+        runs = np.flatnonzero(place_in_run % _MOST_WINDOWS == 0)
         first, windows = starts[runs], np.diff(runs, append=len(starts))
         lengths = windows + span - 1
         is_minimiser = grams[ranges(first, lengths)] == np.repeat(minimisers[runs], lengths)

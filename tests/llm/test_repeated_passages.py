@@ -14,7 +14,7 @@ def test_removal_equals_brute_force_with_and_without_crowded_minimisers(spark, w
     texts = [f"{prose(n, n % 50)} {passage}\t{prose(-n, n % 7)}" for n in range(1, 80)]
     texts += [prose(n, 150, 2) for n in range(100, 110)]
     texts += [
-        "la " * 200,
+        "la " * 2000,
         prose(200, 9) + " " + "a b c " * 30,
         *[prose(201, window)] * 2,
         *[prose(202, window - 1)] * 2,
