@@ -73,7 +73,8 @@ def near_duplicate_components(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_passage_removal(spark: SparkSession, folder: str) -> DataFrame:
     """Per document, the words removed for lying in a repeated 35-word window, and a digest of the words kept."""
     documents = read_table(spark, folder, "documents").select("doc_id", "text")
-    kept_words = F.trim(F.regexp_replace("text", r"[\x09-\x0D][\x20\x09-\x0D]*|\x20[\x20\x09-\x0D]+", " "))
+    other_spacing = r"[\x09-\x0D][\x20\x09-\x0D]*|\x20[\x20\x09-\x0D]+"
+    kept_words = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), other_spacing, " "))
     cleaned = remove_repeated_passages(documents, window=35)
     return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256"))
 

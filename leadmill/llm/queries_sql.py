@@ -82,5 +82,6 @@ FROM documents"""
 MARKED_ARTICLE_TEXTS = r"""
 SELECT page_id, url, replace(replace(array_to_string(list_filter(blocks, lambda block: block != ''), E'\n\n'),
                              '&quot;', '"'), '&amp;', '&') AS text, length(text) AS n_chars
-FROM (SELECT *, list_transform(regexp_split_to_array(regexp_extract(html, '(?s)<article>.*</article>'), '<[^>]*>'),
-                               lambda block: trim(regexp_replace(block, '\s+', ' ', 'g'))) AS blocks FROM pages)"""
+FROM (SELECT *, regexp_extract(coalesce(html, ''), '(?s)<article>.*</article>') AS article,
+             list_transform(regexp_split_to_array(article, '<[^>]*>'),
+                            lambda block: trim(regexp_replace(block, '\s+', ' ', 'g'))) AS blocks FROM pages)"""

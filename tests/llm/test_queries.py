@@ -1,5 +1,7 @@
 """The whole-table queries, against SQL where it can state them and otherwise against labels or brute force."""
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -11,9 +13,17 @@ from tests.llm.samples import by_id
 from tests.samples import tuples
 
 
-@pytest.fixture
-def folder(data_dir) -> str:
-    return str(data_dir / "sf0.01")
+@pytest.fixture(scope="module")
+def folder(data_dir, tmp_path_factory) -> str:
+    """Whole tables, to which null, empty, blank and copied texts are added for the test."""
+    roughened = tmp_path_factory.mktemp("corpus")
+    for name, column in {"documents": "text", "benchmark": "text", "pages": "html"}.items():
+        table = pq.read_table(data_dir / "sf0.01" / f"{name}.parquet")
+        texts = [None, None, "", " \t\n", table[column][0].as_py()]
+        added = [{table.column_names[0]: -number, column: text} for number, text in enumerate(texts, 1)]
+        whole = pa.concat_tables([table, pa.Table.from_pylist(added, table.schema)])
+        pq.write_table(whole, roughened / f"{name}.parquet")
+    return str(roughened)
 
 
 @pytest.mark.parametrize(
