@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leadmill.llm.frames import Batches, Columns, map_batches, whole_groups
+from leadmill.llm.frames import Batches, Columns, join_summary, map_batches, whole_groups
 from leadmill.session import materialise
 
 
@@ -34,11 +34,11 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     links = materialise(links.distinct(), "links")
     while not _are_stars(links):
-        small_stars = links.join(_lowest_parents(links), "node").selectExpr(
+        small_stars = join_summary(links, _lowest_parents(links), "node").selectExpr(
             "if(parent = lowest, node, parent) AS node", "lowest AS parent"
         )
         grandparents = _lowest_parents(small_stars).withColumnRenamed("node", "parent")
-        large_stars = small_stars.join(grandparents, "parent", "left").selectExpr(
+        large_stars = join_summary(small_stars, grandparents, "parent", "left").selectExpr(
             "node", "coalesce(lowest, parent) AS parent"
         )
         links = materialise(large_stars.distinct(), "links")
@@ -74,7 +74,7 @@ def connect_within_groups(
     meets every block of the group, so no link is lost.
     """
     sizes = members.groupBy("group").agg(F.expr("count(*) AS size"), F.expr("ceil(sum(load)) AS blocks"))
-    members = materialise(members.join(sizes.where("size > 1").drop("size"), "group"), "group-members")
+    members = materialise(join_summary(members, sizes.where("size > 1").drop("size"), "group"), "group-members")
     dealt = members.selectExpr("*", "explode(sequence(1, least(blocks, 2))) AS deal").selectExpr(
         "xxhash64(`group`, deal, pmod(xxhash64(node, `group`, deal), blocks)) AS tile",
         "node",
@@ -105,7 +105,7 @@ def _straggler_tiles(members: DataFrame) -> DataFrame:
     )
     draw = "xxhash64(node, `group`)"
     return (
-        members.join(materialise(layout, "tile-layout"), "group")
+        join_summary(members, layout, "group")
         .selectExpr("*", f"if(component = core, loose + pmod({draw}, settled), pmod({draw}, loose)) AS block")
         .selectExpr("*", "explode(sequence(0, loose + if(component = core, 0, settled) - 1)) AS partner")
         .selectExpr(

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leadmill.llm.components import connect_within_groups, with_component
-from leadmill.llm.frames import Batches, Columns, keyed_texts, map_batches, text_slices
+from leadmill.llm.frames import Batches, Columns, join_summary, keyed_texts, map_batches, text_slices
 from leadmill.llm.minhash import MinHash
 from leadmill.session import materialise
 
@@ -97,7 +97,8 @@ def _grouped(documents: DataFrame, minhash: MinHash) -> DataFrame:
 
     sets = with_component(sets, confirmed)
     leaders = sets.groupBy("component").agg(F.min("first").alias("leader"))
-    return sketches.join(sets.join(leaders, "component").select("digest", "leader"), "digest", "left").selectExpr(
+    leader_of_set = join_summary(sets, leaders, "component").select("digest", "leader")
+    return sketches.join(leader_of_set, "digest", "left").selectExpr(
         "doc_id", "text_key", "n_shingles", f"coalesce(leader, {identity}) AS leader"
     )
 
