@@ -15,7 +15,7 @@ from leadmill.llm.frames import Batches, Columns, join_summary, map_batches, who
 from leadmill.session import materialise
 
 
-class Judge(Protocol):
+class LinkTest(Protocol):
     """Decides which rows of one batch are linked."""
 
     def candidates(self, row: int, others: np.ndarray) -> Iterable[int]:
@@ -29,7 +29,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     """From links (``node``, a smaller ``parent``), each node's ``parent`` as the smallest node that it reaches.
 
     Those smallest nodes get no row. Small-star and large-star steps alternate (Kiveris and others, 2014),
-    so rounds grow with the logarithm of a chain's length. A hub's neighbours are never gathered: its
+    so their number grows with the logarithm of a chain's length. A hub's neighbours are never gathered: its
     minimum is pre-aggregated and then joined back.
     """
     links = materialise(links.distinct(), "links")
@@ -61,12 +61,12 @@ def with_component(nodes: DataFrame, components: DataFrame) -> DataFrame:
 
 
 def connect_within_groups(
-    members: DataFrame, payload: DataFrame, judge: Callable[[pa.RecordBatch], Judge]
+    members: DataFrame, payload: DataFrame, test_for: Callable[[pa.RecordBatch], LinkTest]
 ) -> DataFrame:
-    """The components of all links that a judge accepts between nodes of the same group.
+    """The components of all links that a test accepts between nodes of the same group.
 
     ``members`` has ``group``, ``node`` and ``load``, the share of a block that the node fills. ``payload``
-    has ``node`` and what the judge needs. The result is that of :func:`connected_components`.
+    has ``node`` and what the test needs. The result is that of :func:`connected_components`.
 
     A task compares at most two blocks at a time, skips pairs that are already connected, and emits only a
     spanning forest. A group of several blocks is first dealt into blocks twice over, which connects a
@@ -82,13 +82,13 @@ def connect_within_groups(
         "true AS asks",
         "true AS answers",
     )
-    components = connected_components(_links_in_tiles(dealt, payload, judge))
+    components = connected_components(_links_in_tiles(dealt, payload, test_for))
 
     crowded = members.where("blocks > 1")
     if crowded.isEmpty():
         return components
     tiles = _straggler_tiles(materialise(with_component(crowded, components), "crowded-groups"))
-    bridges = materialise(_links_in_tiles(tiles, payload, judge), "links")
+    bridges = materialise(_links_in_tiles(tiles, payload, test_for), "links")
     return components if bridges.isEmpty() else connected_components(components.unionByName(bridges))
 
 
@@ -118,14 +118,14 @@ def _straggler_tiles(members: DataFrame) -> DataFrame:
     )
 
 
-def _links_in_tiles(tiles: DataFrame, payload: DataFrame, judge: Callable[[pa.RecordBatch], Judge]) -> DataFrame:
+def _links_in_tiles(tiles: DataFrame, payload: DataFrame, test_for: Callable[[pa.RecordBatch], LinkTest]) -> DataFrame:
     rows = tiles.join(payload, "node").repartition("tile").sortWithinPartitions("tile", "node")
-    return map_batches(rows, partial(_spanning_links, judge), "node long, parent long")
+    return map_batches(rows, partial(_spanning_links, test_for), "node long, parent long")
 
 
-def _spanning_links(judge_of: Callable[[pa.RecordBatch], Judge], batches: Batches) -> Iterator[Columns]:
+def _spanning_links(test_for: Callable[[pa.RecordBatch], LinkTest], batches: Batches) -> Iterator[Columns]:
     for batch, tiles in whole_groups(batches, "tile"):
-        judge, before = judge_of(batch), batch["component"].to_numpy()
+        test, before = test_for(batch), batch["component"].to_numpy()
         after = before.copy()
         asks, waiting = (batch[role].to_numpy(zero_copy_only=False, writable=True) for role in ("asks", "answers"))
         for tile in tiles:
@@ -135,7 +135,7 @@ def _spanning_links(judge_of: Callable[[pa.RecordBatch], Judge], batches: Batche
                 apart = labels != after[row]
                 if not apart.any():
                     break
-                for other in judge.candidates(row, np.flatnonzero(apart & waiting[tile]) + tile.start):
-                    if after[other] != after[row] and judge.confirms(row, other):
+                for other in test.candidates(row, np.flatnonzero(apart & waiting[tile]) + tile.start):
+                    if after[other] != after[row] and test.confirms(row, other):
                         labels[labels == max(after[row], after[other])] = min(after[row], after[other])
         yield before[after != before], after[after != before]

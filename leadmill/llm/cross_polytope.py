@@ -9,7 +9,7 @@ import numpy as np
 
 from leadmill.llm.words import scramble
 
-_ROUNDS = 3
+_PASSES = 3
 
 
 def hadamard_transform(columns: np.ndarray) -> np.ndarray:
@@ -28,7 +28,7 @@ def hadamard_transform(columns: np.ndarray) -> np.ndarray:
 class CrossPolytopeHash:
     """Hash tables that each divide the unit sphere into about ``cells`` cells.
 
-    A vector is pseudo-rotated by three rounds of sign flips and Hadamard transforms and assigned to its
+    A vector is pseudo-rotated by three passes of sign flips and Hadamard transforms and assigned to its
     nearest signed axis. A cell is the outcome of several such rotations, the last over fewer axes.
     """
 
@@ -55,11 +55,11 @@ class CrossPolytopeHash:
         return math.prod(2 * axes for axes in self._axes)
 
     def rotate(self, vectors: np.ndarray, rotation: int) -> np.ndarray:
-        flips = _ROUNDS * self._padded
+        flips = _PASSES * self._padded
         draws = scramble(np.arange(rotation * flips, (rotation + 1) * flips) + (self.seed << 32))
         columns = np.zeros((self._padded, len(vectors)), np.float32)
         columns[: vectors.shape[1]] = vectors.T
-        for signs in np.where(draws & np.uint64(1), 1, -1).astype(np.float32).reshape(_ROUNDS, -1, 1):
+        for signs in np.where(draws & np.uint64(1), 1, -1).astype(np.float32).reshape(_PASSES, -1, 1):
             columns = hadamard_transform(columns * signs)
         return columns.T
 
