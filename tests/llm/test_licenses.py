@@ -36,9 +36,9 @@ def test_paragraphs_that_it_never_saw_get_their_family_or_unknown(spark, model):
 
 
 def test_a_prediction_that_no_template_confirms_does_not_count(spark, model):
-    mention = numbered(spark, ["Permission is hereby granted, free of charge, to any person obtaining a ticket."])
+    mention = numbered(spark, ["The CC BY-NC-SA badge looks nice"])
     ((license_name, (notice,)),) = by_id(model.scan(mention), "license", "notices")
-    assert (license_name, notice.family, notice.confirmed) == ("unknown", "mit", False)
+    assert (license_name, notice.family, notice.confirmed) == ("unknown", "cc-by-nc", False)
 
 
 def test_every_paragraph_of_odd_rows_is_read(spark, model):
