@@ -94,7 +94,7 @@ def _ranked(rows: DataFrame, seed: int) -> DataFrame:
     through one task, and the numbers do not depend on how many ranges there are.
     """
     bits = (shuffle_partitions(rows.sparkSession) * _BUCKETS_PER_PARTITION).bit_length()
-    draw = F.xxhash64(F.lit(seed), "document.doc_id", F.when(F.isnull("document.doc_id"), F.col("document.text")))
+    draw = F.xxhash64(F.lit(seed), "document.doc_id")
     drawn = rows.withColumns({"draw": draw, "bucket": F.shiftright(draw, 64 - bits)})
     earlier = Window.partitionBy("lane").orderBy("bucket")
     offsets = (
@@ -103,11 +103,8 @@ def _ranked(rows: DataFrame, seed: int) -> DataFrame:
         .select("lane", "bucket", (F.sum("count").over(earlier) - F.col("count")).alias("offset"))
     )
     in_bucket = Window.partitionBy("lane", "bucket").orderBy("draw", "tie_break")
-    return (
-        drawn.withColumn("tie_break", F.xxhash64("document.text"))
-        .join(offsets, ["lane", "bucket"])
-        .select("document", "lane", (F.col("offset") + F.row_number().over(in_bucket) - 1).alias("rank"))
-    )
+    rank = F.col("offset") + F.row_number().over(in_bucket) - 1
+    return drawn.join(offsets, ["lane", "bucket"]).select("document", "lane", rank.alias("rank"))
 
 
 def mix_sources(
@@ -121,18 +118,19 @@ def mix_sources(
     There is a row per placement, with ``position`` (from 0, without gaps), ``slot``, the source's ``block``
     number, its ``release`` and ``deadline``, ``epoch`` and ``target_weight``. A document without a place
     (its weight is 0, or the slots ran out) has one row with nulls there. Sources without documents give
-    up their weight. Null is a source like any other, repeated rows are separate documents, texts play no
-    part but to break ties, and an empty table gives no rows.
+    up their weight. Null is a source like any other, repeated rows are separate documents, and an empty
+    table gives no rows. ``text`` is optional: it only orders rows that share an id or have none.
     """
     spark = documents.sparkSession
     names = sorted(mixture.weights, key=lambda name: (name is None, name))
     weights = [*(mixture.weights[name] for name in names), mixture.others]
     lane_names = constant_table(spark, enumerate(names), "named_lane int, name string")
+    tie_break = F.xxhash64("document.text") if "text" in documents.columns else F.lit(0)
     rows = (
         documents.drop(*_PLACEMENT)
         .select(F.struct("*").alias("document"))
         .join(F.broadcast(lane_names), F.col("document.source").cast("string").eqNullSafe(F.col("name")), "left")
-        .select("document", F.coalesce("named_lane", F.lit(len(names))).alias("lane"))
+        .select("document", F.coalesce("named_lane", F.lit(len(names))).alias("lane"), tie_break.alias("tie_break"))
     )
 
     sizes = {lane: size for lane, size in sorted(rows.groupBy("lane").count().collect()) if weights[lane] > 0}

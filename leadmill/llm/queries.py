@@ -61,8 +61,8 @@ def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
 
 def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
     """A training order that holds every document, with sources weighted by their size to the power 0.7."""
-    documents = read_table(spark, folder, "documents").select("doc_id", "source", "text")
-    return mix_sources(documents, tempered_mixture(documents)).drop("text")
+    documents = read_table(spark, folder, "documents").select("doc_id", "source")
+    return mix_sources(documents, tempered_mixture(documents))
 
 
 def near_duplicate_components(spark: SparkSession, folder: str) -> DataFrame:
