@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadmill.llm.capture_index import index_key, url_key
-from leadmill.llm.frames import Batches, Columns, map_batches, text_slices
+from leadmill.llm.frames import Batches, Columns, join_summary, map_batches, text_slices
 from leadmill.llm.warc_records import Record, decode_records, encode_record, escape_uri, payload_digest
 from leadmill.session import concurrently, materialise
 from leadmill.sources.storage import Location
@@ -77,7 +77,7 @@ def write_archives(
         F.expr("max(struct(identity.page_id, url)) AS original"), F.count("*").alias("n")
     )
     revisits = (
-        contents.join(originals.where("n > 1"), "content")
+        join_summary(contents, originals.where("n > 1"), "content")
         .where("NOT identity.page_id <=> original.page_id")
         .select("identity", "original")
         .distinct()
@@ -159,7 +159,6 @@ def resolve_revisits(captures: DataFrame) -> DataFrame:
     originals = responses.selectExpr(
         "record_id AS original_id", "stored_bytes AS payload_bytes", "page_id AS refers_to"
     )
-    # As a stored table, this side lets adaptive execution split the revisits of one popular response.
-    originals = materialise(originals.dropDuplicates(["original_id"]), "responses")
-    revisits = captures.where("record_type = 'revisit'").join(originals, "original_id", "left")
+    revisits = captures.where("record_type = 'revisit'")
+    revisits = join_summary(revisits, originals.dropDuplicates(["original_id"]), "original_id", "left")
     return responses.selectExpr("*", "stored_bytes AS payload_bytes", "bigint(NULL) AS refers_to").unionByName(revisits)
