@@ -19,7 +19,7 @@ from leadmill.models.preparation import Preparation
 from leadmill.models.trees import TreeModel
 from leadmill.operators.cleaning import Cleaning
 from leadmill.operators.metrics import evaluate
-from leadmill.operators.shaping import column_roles, labeled, require_columns, standardize_names
+from leadmill.operators.shaping import column_roles, require_columns, standardize_names
 from leadmill.operators.splitting import DRAW_NUMBER, SEED, Split, stratified_split
 from leadmill.session import concurrently, freeze, local_table
 
@@ -49,14 +49,11 @@ def own_features(rows: DataFrame, left_out: Iterable[str] = BOOKKEEPING) -> list
 
 
 def split_leads(rows: DataFrame, features: Sequence[str] = FEATURES) -> Split:
-    """Split labeled leads for training, keeping only the features, the label and what traces a row.
-
-    They are frozen first, because training reads them many times and the source may be a database.
-    """
+    """Split labeled leads for training, keeping only the features, the label and what traces a row."""
     rows = standardize_names(rows)
     require_columns(rows, [*features, LABEL], "training")
     trace = [name for name in ("lead_number", "file_id") if name in rows.columns and name not in features]
-    return stratified_split(freeze(labeled(rows).select(*trace, *map(quoted, features), LABEL)))
+    return stratified_split(rows.select(*trace, *map(quoted, features), LABEL), frozen=True)
 
 
 @dataclass(frozen=True)
