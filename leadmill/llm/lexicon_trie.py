@@ -8,6 +8,8 @@ import numpy as np
 
 from leadmill.llm.words import ranges
 
+STEM_MARK = "-"
+
 _END, _FOREIGN = 0, 1
 _WORDS_AT_ONCE = 4096
 
@@ -25,6 +27,9 @@ class LexiconTrie:
 
     An edit inserts, deletes or replaces a letter, or swaps two neighbours. A term tolerates one edit
     per ``letters_per_edit`` of its letters, up to ``max_edits``. Terms and words hold no line break.
+
+    A term that ends in ``STEM_MARK`` is a stem. It matches every word that begins with exactly its letters, and
+    ranks after a term that is spelled right and before one that is misspelled.
     """
 
     def __init__(self, terms: Sequence[str], max_edits: int = 1, letters_per_edit: int = 5):
@@ -38,7 +43,7 @@ class LexiconTrie:
         last_nodes = []
         for term in terms:
             node = 0
-            for symbol in self._symbols(term).tolist():
+            for symbol in self._symbols(term.removesuffix(STEM_MARK)).tolist():
                 node = edges.setdefault((node, symbol), len(edges) + 1)
             last_nodes.append(node)
 
@@ -49,10 +54,12 @@ class LexiconTrie:
         self._children = self._child[self._child > 0]
         self._child_count = (self._child > 0).sum(axis=1)
         self._first_child = np.cumsum(self._child_count) - self._child_count
-        self._term = np.full(len(self._child), -1)
-        self._term[last_nodes] = np.arange(len(terms))
-        self._tolerance = np.full(len(self._child), -1)
-        self._tolerance[last_nodes] = [len(term) // letters_per_edit for term in terms]
+        self._term, self._stem, self._tolerance = np.full((3, len(self._child)), -1)
+        for index, (term, node) in enumerate(zip(terms, last_nodes, strict=True)):
+            if term.endswith(STEM_MARK):
+                self._stem[node] = index
+            else:
+                self._term[node], self._tolerance[node] = index, len(term) // letters_per_edit
 
     def _symbols(self, text: str) -> np.ndarray:
         return self._symbol_of.take(_code_points(text), mode="clip")
@@ -69,16 +76,23 @@ class LexiconTrie:
         symbols = self._symbols("\n".join([*words, ""]))
         ends = np.flatnonzero(symbols == _END)
         place, node = np.concatenate([[0], ends[:-1] + 1]), np.zeros(len(words), np.int32)
+
+        def accept(places: np.ndarray, reached: np.ndarray, spent: int) -> None:
+            nearest = np.full(len(words), np.iinfo(np.int64).max)
+            np.minimum.at(nearest, np.searchsorted(ends, places), reached)
+            new = (terms < 0) & (nearest < np.iinfo(np.int64).max)
+            terms[new], edits[new] = nearest[new], spent
+
         for spent in range(self.max_edits + 1):
             if spent:
                 place, node = self._after_one_edit(symbols, place, node)
             place, node = self._after_right_letters(symbols, place, node)
             done = np.flatnonzero(symbols[place] == _END)
             done = done[self._tolerance[node[done]] >= spent]
-            nearest = np.full(len(words), np.iinfo(np.int64).max)
-            np.minimum.at(nearest, np.searchsorted(ends, place[done]), self._term[node[done]])
-            new = (terms < 0) & (nearest < np.iinfo(np.int64).max)
-            terms[new], edits[new] = nearest[new], spent
+            accept(place[done], self._term[node[done]], spent)
+            if not spent:
+                past_stem = np.flatnonzero(self._stem[node] >= 0)
+                accept(place[past_stem], self._stem[node[past_stem]], spent)
 
     def _after_right_letters(self, symbols: np.ndarray, place: np.ndarray, node: np.ndarray) -> tuple[np.ndarray, ...]:
         """These states and all that follow from them at no cost."""

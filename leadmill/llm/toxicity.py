@@ -2,11 +2,13 @@
 
 Each word that spells or nearly spells a term is evidence. Its context window decides how much: an
 insult aimed at the reader counts double, one that is quoted or reported counts little. Labelled
-documents add terms to the built-in ones, weigh all terms, and calibrate the score.
+documents add terms to the built-in ones, weigh all terms, and calibrate the score. In languages that inflect and
+compound, each form of an insult is rare, so the forms also pool their evidence under a common stem.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -18,7 +20,8 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from leadmill.llm.frames import Batches, Columns, annotate, map_batches, text_slices
-from leadmill.llm.lexicon_trie import LexiconTrie
+from leadmill.llm.lexicon_trie import STEM_MARK, LexiconTrie
+from leadmill.llm.minhash import MinHash
 from leadmill.llm.words import Words, byte_class
 from leadmill.session import materialise
 
@@ -39,6 +42,7 @@ QUOTED_FACTOR = 0.2
 ADDRESSED_FACTOR = 2.0
 MAX_TERM_WEIGHT = 6.0
 MAX_TERM_LETTERS = 30
+STEM_LETTERS = range(5, 9)
 REJECT_FROM = 0.7
 
 _WORD_BYTES = byte_class(rb"[0-9A-Za-z@$*\x80-\xFF]")
@@ -54,6 +58,8 @@ _PRIOR_COEFFICIENTS = np.array([-7.0, 4.0, -2.0])
 _PRIOR_STRENGTH = 0.1
 # The G statistic that chance exceeds once in a thousand words.
 _SIGNIFICANT = 10.83
+_FEWEST_FORMS = 3
+_COPY_SKETCH = MinHash(permutations=32, band_rows=4)
 
 
 def _spellings(texts: pa.Array) -> tuple[Words, np.ndarray, pa.Array]:
@@ -91,7 +97,7 @@ def _in_quotes(words: Words, hits: np.ndarray) -> np.ndarray:
 class Lexicon:
     """Terms with their weights, spelled right (column 0) and misspelled (column 1).
 
-    ``ordinary_words`` are one edit from a term but common in clean text, so they are no misspellings.
+    ``ordinary_words`` are one edit from a term, or continue a stem, but are common in clean text and do not count.
     """
 
     terms: Sequence[str]
@@ -173,9 +179,10 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Learn a model from ``labels`` (``doc_id``, ``toxic`` 0 or 1) and the ``built_in`` lower-case terms.
 
-    At most ``max_examples`` labelled ids are used, picked by hash. Three quarters of the texts yield up
-    to ``max_terms`` more terms and all weights; the other quarter calibrates the score. Null labels are
-    ignored, and an id labelled both ways is toxic. Without labels the built-in terms alone are used.
+    At most ``max_examples`` labelled ids are used, picked by hash, and near copies with the same label count once.
+    Three quarters of the texts yield up to ``max_terms`` more terms and all weights; the other quarter calibrates
+    the score. Null labels are ignored, and an id labelled both ways is toxic. Without labels the built-in terms
+    alone are used.
     """
     chosen = (
         labels.where("doc_id IS NOT NULL AND toxic IN (0, 1)")
@@ -184,22 +191,44 @@ def fit_toxicity(
         .orderBy(F.xxhash64("doc_id"), "doc_id")
         .limit(max_examples)
     )
-    examples = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("toxic", "text")
-    examples = materialise(examples.withColumn("calibrates", F.pmod(F.xxhash64("text"), F.lit(4)) == 0), "examples")
+    examples = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+    examples = _without_copies(examples.withColumn("calibrates", F.pmod(F.xxhash64("text"), F.lit(4)) == 0))
     lexicon = _learn_lexicon(examples.where("NOT calibrates"), built_in, max_terms)
 
     def measure(batches: Batches) -> Iterator[Columns]:
         for part in text_slices(batches):
             found = lexicon.evidence(part["text"])
-            yield part["toxic"], found["evidence"], found["n_words"]
+            yield part["doc_id"], part["toxic"], found["evidence"], found["n_words"]
 
-    measured = map_batches(examples.where("calibrates"), measure, "toxic int, evidence double, n_words long")
+    measured = (
+        map_batches(examples.where("calibrates"), measure, "doc_id long, toxic int, evidence double, n_words long")
+        .groupBy("doc_id")
+        .agg(F.expr("max(struct(toxic, evidence, n_words)) AS strongest"))
+        .select("strongest.*")
+    )
     # A toxic label without any evidence is wrong or beyond a lexicon, and would only flatten the curve.
     explained = sorted(measured.where("toxic = 0 OR evidence > 0").collect())
     toxic, evidence, n_words = np.array(explained, float).reshape(-1, 3).T
     return ToxicityModel(lexicon, _calibrate(_features(evidence, n_words), toxic))
 
 
+def _without_copies(examples: DataFrame) -> DataFrame:
+    """Keep the ids that come first in all their MinHash bands.
+
+    Otherwise every rare word of one much copied toxic text would look like an insult.
+    """
+
+    def bands(part: pa.RecordBatch) -> Columns:
+        minima = _COPY_SKETCH.minima(_COPY_SKETCH.shingle_sets(part["text"], exact=False))
+        return (list(_COPY_SKETCH.band_keys(minima)),)
+
+    sketched = materialise(annotate(examples, bands, "bands array<long>"), "examples")
+    in_bands = sketched.select("doc_id", "toxic", F.posexplode("bands").alias("band", "key"))
+    wins = in_bands.groupBy("toxic", "band", "key").agg(F.min("doc_id").alias("doc_id")).groupBy("doc_id").count()
+    originals = wins.where(F.col("count") >= _COPY_SKETCH.permutations // _COPY_SKETCH.band_rows)
+    return sketched.drop("bands").join(F.broadcast(materialise(originals, "originals")), "doc_id", "left_semi")
+
+
 def _calibrate(features: np.ndarray, toxic: np.ndarray) -> np.ndarray:
     """Logistic regression by damped Newton steps, drawn towards the prior so that few labels do no harm."""
     coefficients = _PRIOR_COEFFICIENTS
@@ -220,37 +249,73 @@ def _document_counts(batches: Batches) -> Iterator[Columns]:
         yield spellings, *(np.bincount(code[side], minlength=len(spellings)) for side in (toxic, ~toxic))
 
 
-def _near_misses(trie: LexiconTrie, batches: Batches) -> Iterator[Columns]:
+def _variants(terms: Sequence[str], trie: LexiconTrie, batches: Batches) -> Iterator[Columns]:
+    """The words that misspell a term or continue a stem, each with that term."""
     for batch in batches:
-        terms, edits = trie.match(batch["word"].to_pylist())
-        yield *batch.filter(edits > 0).columns, terms[edits > 0]
+        nearest = trie.match(batch["word"].to_pylist())[0]
+        is_variant = (nearest >= 0) & ~_is_among(batch["word"], terms)
+        yield *batch.filter(is_variant).columns, nearest[is_variant]
+
+
+def _stems(vocabulary: DataFrame) -> DataFrame:
+    """The beginnings that several words of toxic documents share, with the summed counts of all their forms."""
+    return (
+        vocabulary.withColumn("letters", F.explode(F.lit(list(STEM_LETTERS))))
+        .where("letters <= length(word)")
+        .groupBy(F.concat(F.left("word", "letters"), F.lit(STEM_MARK)).alias("word"))
+        .agg(F.expr("sum(toxic) AS toxic"), F.expr("sum(clean) AS clean"), F.expr("count_if(toxic > 0) AS forms"))
+        .where(F.col("forms") >= _FEWEST_FORMS)
+        .drop("forms")
+    )
+
+
+def _telling_terms(vocabulary: DataFrame, odds: float, max_terms: int) -> list[Row]:
+    """The words and stems that toxic documents hold far more often than clean ones, the surest first.
+
+    The more candidates there are, the more a term must stand out, so that chance adds less than one. Of two
+    stems of which one continues the other, only the surer is taken.
+    """
+    candidates = materialise(vocabulary.union(_stems(vocabulary)).where("toxic + clean >= 3"), "candidate-terms")
+    share = odds / (1 + odds)
+    surprise = F.expr(
+        f"2 * toxic * ln(toxic / (toxic + clean) / {share}D)"
+        f" + if(clean = 0, 0, 2 * clean * ln(clean / (toxic + clean) / {1 - share}D))"
+    )
+    ranked = (
+        candidates.where((F.col("toxic") >= 3) & (F.col("toxic") > F.col("clean") * 8 * odds))
+        .where(surprise >= max(_SIGNIFICANT, 2 * math.log1p(candidates.count())))
+        .orderBy(surprise.desc(), F.length("word").desc(), "word")
+    )
+    telling, stems = [], []
+    for term in ranked.limit(max_terms).collect():
+        if term.word.endswith(STEM_MARK):
+            stem = term.word.removesuffix(STEM_MARK)
+            if any(stem.startswith(surer) or surer.startswith(stem) for surer in stems):
+                continue
+            stems.append(stem)
+        telling.append(term)
+    return telling
 
 
 def _learn_lexicon(examples: DataFrame, built_in: Sequence[str], max_terms: int) -> Lexicon:
-    """Pick the words that toxic documents hold significantly more often, and weigh each by its log ratio."""
+    """Add the telling terms to the built-in ones, and weigh each by its log ratio in toxic and clean documents."""
     sizes = dict(examples.groupBy("toxic").count().collect())
     odds = (sizes.get(1, 0) + 1) / (sizes.get(0, 0) + 1)
-    share = odds / (1 + odds)
     totals = [F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")]
     counts = map_batches(examples, _document_counts, "word string, toxic long, clean long")
     possible_terms = counts.where(F.length("word").between(1, MAX_TERM_LETTERS))
     vocabulary = materialise(possible_terms.groupBy("word").agg(*totals), "vocabulary")
 
-    surprise = F.expr(
-        f"2 * toxic * ln(toxic / (toxic + clean) / {share}D)"
-        f" + if(clean = 0, 0, 2 * clean * ln(clean / (toxic + clean) / {1 - share}D))"
-    )
-    telling = vocabulary.where((F.col("toxic") >= 3) & (F.col("toxic") > F.col("clean") * 8 * odds))
-    learned = telling.where(surprise >= _SIGNIFICANT).orderBy(surprise.desc(), "word").limit(max_terms)
-    seen = {row.word: row for row in learned.union(vocabulary.where(F.col("word").isin(*built_in))).collect()}
+    known = vocabulary.where(F.col("word").isin(*built_in)).collect()
+    seen = {row.word: row for row in _telling_terms(vocabulary, odds, max_terms) + known}
     terms = sorted({*built_in, *seen}, key=lambda term: (term not in built_in, term))
     trie = LexiconTrie(terms)
 
-    near = map_batches(vocabulary, partial(_near_misses, trie), "word string, toxic long, clean long, term int")
-    near = materialise(near, "near-misses")
+    near = map_batches(vocabulary, partial(_variants, terms, trie), "word string, toxic long, clean long, term int")
+    near = materialise(near, "variants")
     ordinary = near.where("clean >= 2 AND clean > toxic").orderBy(F.desc("clean"), "word").limit(10 * max_terms)
     rare = near.join(F.broadcast(ordinary), "word", "left_anti").groupBy("term").agg(*totals)
-    misspelled = {row.term: row for row in rare.collect()}
+    variants = {row.term: row for row in rare.collect()}
 
     def weight(counted: Row, prior_sightings: float) -> float:
         ratio = (counted.toxic + prior_sightings) / (counted.clean + 1) / odds
@@ -258,7 +323,9 @@ def _learn_lexicon(examples: DataFrame, built_in: Sequence[str], max_terms: int)
 
     never, weights = Row(toxic=0, clean=0), []
     for index, term in enumerate(terms):
-        exact, (right, wrong) = seen.get(term, never), _BUILT_IN_SIGHTINGS if term in built_in else (0, 0)
-        misspelling = weight(misspelled.get(index, never), wrong + _MISSPELLED_SHARE * exact.toxic)
+        right, wrong = _BUILT_IN_SIGHTINGS if term in built_in else (0, 0)
+        # A stem answers only for those of its forms that are neither terms of their own nor ordinary words.
+        exact = variants.get(index, never) if term.endswith(STEM_MARK) else seen.get(term, never)
+        misspelling = weight(variants.get(index, never), wrong + _MISSPELLED_SHARE * exact.toxic)
         weights.append((weight(exact, right), min(misspelling, weight(exact, right))))
     return Lexicon(terms, trie, np.array(weights).reshape(-1, 2), [row.word for row in ordinary.collect()])

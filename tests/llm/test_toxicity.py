@@ -93,3 +93,35 @@ def test_terms_are_learned_from_labels_and_ordinary_neighbours_are_spared(spark)
     assert (model.lexicon.terms, model.lexicon.ordinary_words) == (sorted(insults), ["sparkle"])
     held_out = [score >= 0.7 for score in by_id(model.score(documents), "score")[600:]]
     assert held_out == [n % 5 == 0 for n in range(600, 900)] + [False, True]
+
+
+def test_a_stem_ranks_between_a_right_and_a_wrong_spelling():
+    terms, edits = LexiconTrie(["blorf-", "blorfen"]).match(["blorfen", "blorfes", "blorf", "blorgen", "blor", ""])
+    assert list(zip(terms, edits, strict=True)) == [(1, 0), (0, 0), (0, 0), (1, 1), (-1, 0), (-1, 0)]
+
+
+def invented_words(draw: random.Random, count: int, letters: int) -> list[str]:
+    return ["".join(draw.choices("dehlmnu", k=letters)) for _ in range(count)]
+
+
+def test_rare_forms_pool_under_their_stem_and_its_common_clean_form_is_spared(spark):
+    draw = random.Random(2)
+    ordinary = invented_words(draw, 60, 4)
+    texts = [" ".join(draw.choices(ordinary, k=40)) for _ in range(900)]
+    for n in range(0, 900, 5):
+        texts[n] += "".join(f" blorf{ending}" for ending in invented_words(draw, 2, 6))
+    for n in range(1, 900, 25):
+        texts[n] += " blorfish"
+    documents = numbered(spark, texts)
+    model = fit_toxicity(documents, local_table(spark, [(n, int(n % 5 == 0)) for n in range(600)], LABELS), built_in=())
+    assert "blorf-" in model.lexicon.terms and model.lexicon.ordinary_words == ["blorfish"]
+    held_out = [score >= 0.7 for score in by_id(model.score(documents), "score")[600:]]
+    assert held_out == [n % 5 == 0 for n in range(600, 900)]
+
+
+def test_the_words_of_one_much_copied_toxic_text_do_not_become_terms(spark):
+    draw = random.Random(3)
+    ordinary, rant = invented_words(draw, 60, 4), " ".join(invented_words(draw, 80, 7))
+    texts = [f"{rant} {word}" for word in ordinary] + [" ".join(draw.choices(ordinary, k=40)) for _ in range(400)]
+    labels = local_table(spark, [(n, int(n < 60)) for n in range(460)], LABELS)
+    assert fit_toxicity(numbered(spark, texts), labels, built_in=()).lexicon.terms == []
