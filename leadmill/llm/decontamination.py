@@ -2,6 +2,9 @@
 
 The benchmark's items go into a generalised suffix automaton, and every document's words are
 streamed through it. The corpus is never shuffled.
+
+A benchmark too large for one automaton is cut into shards. A filter of all its windows then picks the few documents
+that may hold one, and only those meet the shards in turn. The result does not depend on the sharding.
 """
 
 from __future__ import annotations
@@ -19,6 +22,7 @@ from pyspark.sql import functions as F
 
 from leadmill.llm.frames import WORD_SPANS, Batches, Columns, annotate, text_slices
 from leadmill.llm.suffix_automaton import SuffixAutomaton
+from leadmill.llm.window_screen import WindowScreen
 from leadmill.llm.words import ALPHANUMERIC, Words, merge_spans, true_runs
 from leadmill.session import materialise
 
@@ -29,13 +33,14 @@ _FINDINGS = f"n_words long, n_hit long, longest_match int, hit_spans {WORD_SPANS
 class MatchLimits:
     """When a match with an item counts: once it has ``words`` words, or ``item_coverage`` of the item's.
 
-    An automaton is built from about ``shard_bytes`` of benchmark text, which bounds what is collected
-    and broadcast. A larger benchmark takes one pass over the corpus per shard and finds the same.
+    An automaton is built from about ``shard_bytes`` of benchmark text, and the filter in front of several takes at
+    most ``screen_bytes``. The two bound what is collected and broadcast, and affect only the cost.
     """
 
     words: int = 10
     item_coverage: float = 1.0
     shard_bytes: int = 2 << 20
+    screen_bytes: int = 64 << 20
 
     def window(self, item_words: int) -> int:
         return max(1, min(self.words, math.ceil(self.item_coverage * item_words)))
@@ -86,13 +91,28 @@ class _Matcher:
         return found
 
 
-def _matchers(benchmark: DataFrame, limits: MatchLimits) -> Iterator[_Matcher]:
-    items = benchmark.select(F.col("item_id").cast("string"), "text").where("text IS NOT NULL")
-    size = items.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 1
-    shards = math.ceil(size / limits.shard_bytes)
-    for shard in range(shards):
-        rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(shards)) == shard).distinct().collect()
-        yield _Matcher(rows, limits)
+class _Benchmark:
+    """The items, dealt by hash into shards that each fit one automaton."""
+
+    def __init__(self, benchmark: DataFrame, limits: MatchLimits):
+        self.limits = limits
+        self.items = benchmark.select(F.col("item_id").cast("string"), "text").where("text IS NOT NULL")
+        self.size = self.items.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 1
+        self.shards = math.ceil(self.size / limits.shard_bytes)
+
+    def matcher(self, shard: int) -> _Matcher:
+        dealt = self.items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(self.shards)) == shard)
+        return _Matcher(dealt.distinct().collect(), self.limits)
+
+    def screen(self) -> WindowScreen:
+        return WindowScreen.of_items(self.items, self.limits.window, min(2 * self.size, self.limits.screen_bytes))
+
+    def mark(self, documents: DataFrame) -> DataFrame:
+        """Add the findings of all shards. They run one after the other, so a task holds one automaton at a time."""
+        for shard in range(self.shards):
+            so_far = materialise(documents, "contamination") if shard else documents
+            documents = annotate(so_far, partial(_findings, self.matcher(shard), shard > 0), _FINDINGS)
+        return documents
 
 
 def _findings(matcher: _Matcher, resumed: bool, part: pa.RecordBatch) -> Columns:
@@ -126,10 +146,11 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, limits: Match
     Every row is judged on its own, whatever its id and however often it is repeated. A null text has
     no words. An item without words matches nothing, and one without an id is matched but not listed.
     """
-    for shard, matcher in enumerate(_matchers(benchmark, limits)):
-        so_far = materialise(documents, "contamination") if shard else documents
-        documents = annotate(so_far, partial(_findings, matcher, shard > 0), _FINDINGS)
-    return documents
+    items = _Benchmark(benchmark, limits)
+    if items.shards == 1:
+        return items.mark(documents)
+    clean, suspects = items.screen().split(documents)
+    return annotate(clean, partial(_findings, _Matcher([], limits), False), _FINDINGS).union(items.mark(suspects))
 
 
 def _cut(matcher: _Matcher, words: Words, text: int, hits: _Hits) -> tuple[str, int]:
@@ -153,16 +174,33 @@ def _cleaned(matcher: _Matcher, max_coverage: float, batches: Batches) -> Iterat
         yield part.set_column(column, part.schema.field(column), replaced).filter(keep)
 
 
+def _without_hits(part: pa.RecordBatch) -> Columns:
+    words = Words(part["text"], ALPHANUMERIC)
+    return ([words.without(text, map(dict.values, spans)) for text, spans in enumerate(part["hit_spans"].to_pylist())],)
+
+
+def _cleaned_across_shards(documents: DataFrame, items: _Benchmark, max_coverage: float) -> DataFrame:
+    """Cut what all shards mark together, and look again at the texts that were cut, until no match is left."""
+    kept, suspects = items.screen().split(documents)
+    pending = suspects.select(F.struct("*").alias("document"), "text", F.lit(None).cast("long").alias("words_before"))
+    while not pending.isEmpty():
+        marked = items.mark(pending).withColumn("words_before", F.coalesce("words_before", "n_words"))
+        marked = materialise(marked.withColumn("document", F.col("document").withField("text", F.col("text"))), "cuts")
+        is_mostly_own = F.col("words_before") - F.col("n_words") <= max_coverage * F.col("words_before")
+        kept = kept.union(marked.where("n_hit = 0").where(is_mostly_own).select("document.*"))
+        pending = annotate(marked.where("n_hit > 0"), _without_hits, "text string")
+    return kept
+
+
 def decontaminate(
     documents: DataFrame, benchmark: DataFrame, limits: MatchLimits = MatchLimits(), max_coverage: float = 0.5
 ) -> DataFrame:
     """Cut out of ``text`` what :func:`find_contamination` marks; the columns stay the same.
 
-    A document that loses more than ``max_coverage`` of its words (to one shard of a sharded benchmark)
-    is mostly benchmark and is dropped. Other rows stay, and those without a match, including null and
-    empty texts, are unchanged.
+    A document that loses more than ``max_coverage`` of its words is mostly benchmark and is dropped. Other rows
+    stay, and those without a match, including null and empty texts, are unchanged.
     """
-    for shard, matcher in enumerate(_matchers(benchmark, limits)):
-        so_far = materialise(documents, "decontaminated") if shard else documents
-        documents = so_far.mapInArrow(partial(_cleaned, matcher, max_coverage), so_far.schema)
-    return documents
+    items = _Benchmark(benchmark, limits)
+    if items.shards > 1:
+        return _cleaned_across_shards(documents, items, max_coverage)
+    return documents.mapInArrow(partial(_cleaned, items.matcher(0), max_coverage), documents.schema)

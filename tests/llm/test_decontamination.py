@@ -4,6 +4,7 @@ from hypothesis import strategies as st
 
 from leadmill.llm.decontamination import MatchLimits, decontaminate, find_contamination
 from leadmill.llm.suffix_automaton import SuffixAutomaton
+from leadmill.llm.window_screen import WindowScreen
 from leadmill.session import local_table
 from tests.llm import brute_force
 from tests.llm.samples import by_id, numbered, prose, table
@@ -68,6 +69,30 @@ def test_spans_are_cut_until_none_is_left_and_mostly_copied_documents_go(spark):
     ]
 
 
+@pytest.mark.parametrize("limits", [MatchLimits(), MatchLimits(shard_bytes=30), MatchLimits(10, 1.0, 30, 8)])
+def test_cuts_and_drops_do_not_depend_on_the_sharding(spark, limits):
+    items = [(n, f"a{n} b{n} a{n + 1}") for n in range(6)]
+    own = "these words belong to no item at all and there are many of them"
+    overlapping = " ".join(f"a{n} b{n}" for n in range(6)) + " a6"
+    a_little_of_each = " x ".join(text for _, text in items)
+    nested = [f"{own} a{n} a{n + 2} b{n + 2} a{n + 3} b{n} a{n + 1}" for n in range(4)]
+    rows = numbered(spark, [f"{overlapping} {own}", a_little_of_each, None, "", own, *nested])
+    rows = rows.selectExpr("*", "7 AS document")
+    cleaned = decontaminate(rows, local_table(spark, items, ITEMS), limits, max_coverage=0.7)
+    assert cleaned.dtypes == rows.dtypes
+    assert tuples(cleaned) == [(0, own, 7), (2, None, 7), (3, "", 7), *((n, own, 7) for n in range(4, 9))]
+
+
+def test_the_screen_suspects_every_copy_of_a_window_and_few_other_texts(spark):
+    items = [prose(n, 1 + n % 40, 10**6) for n in range(200)]
+    leaks = [f"{prose(-n, 5)} {' '.join(item.upper().split()[-10:])}." for n, item in enumerate(items)]
+    documents = numbered(spark, [*leaks, *(prose(n, 100) for n in range(1000, 1200)), None, ""])
+    screen = WindowScreen.of_items(numbered(spark, [*items, "?!"]), MatchLimits().window, 1 << 16)
+    clean, suspects = (by_id(side, "doc_id") for side in screen.split(documents))
+    assert suspects[:200] == list(range(200)) and len(suspects) < 220
+    assert sorted(clean + suspects) == list(range(402))
+
+
 def test_empty_tables_and_clashing_columns(spark):
     nothing = local_table(spark, [], ITEMS)
     found = find_contamination(numbered(spark, ["a b"]).selectExpr("*", "'x' AS N_HIT", "1 AS item_id"), nothing)
