@@ -5,8 +5,9 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import numpy as np
+import pyarrow as pa
 
-from leadmill.llm.words import ranges
+from leadmill.llm.words import as_lines, ranges
 
 STEM_MARK = "-"
 
@@ -64,16 +65,17 @@ class LexiconTrie:
     def _symbols(self, text: str) -> np.ndarray:
         return self._symbol_of.take(_code_points(text), mode="clip")
 
-    def match(self, words: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+    def match(self, words: Sequence[str] | pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Each word's nearest term (the earlier on a tie, -1 if none is near) and the edits it takes."""
+        words = pa.array(words, pa.large_string())
         terms, edits = np.full(len(words), -1), np.zeros(len(words), int)
         for first in range(0, len(words), _WORDS_AT_ONCE):
             part = slice(first, first + _WORDS_AT_ONCE)
             self._match_into(words[part], terms[part], edits[part])
         return terms, edits
 
-    def _match_into(self, words: Sequence[str], terms: np.ndarray, edits: np.ndarray) -> None:
-        symbols = self._symbols("\n".join([*words, ""]))
+    def _match_into(self, words: pa.Array, terms: np.ndarray, edits: np.ndarray) -> None:
+        symbols = self._symbols(as_lines(words).decode() + "\n")
         ends = np.flatnonzero(symbols == _END)
         place, node = np.concatenate([[0], ends[:-1] + 1]), np.zeros(len(words), np.int32)
 

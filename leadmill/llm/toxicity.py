@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from leadmill.llm.frames import Batches, Columns, annotate, map_batches, text_slices
 from leadmill.llm.lexicon_trie import STEM_MARK, LexiconTrie
 from leadmill.llm.minhash import MinHash
-from leadmill.llm.words import Words, byte_class
+from leadmill.llm.words import Words, as_lines, byte_class
 from leadmill.session import materialise
 
 # Plain English insults, which count even where no document is labelled.
@@ -67,8 +67,9 @@ def _spellings(texts: pa.Array) -> tuple[Words, np.ndarray, pa.Array]:
     texts = pc.replace_substring_regex(pc.replace_substring_regex(texts, _QUOTATION_MARKS, '"'), _WIDE_PUNCTUATION, " ")
     words = Words(texts, _WORD_BYTES)
     codes, written = words.encode(lower=True)
-    trimmed = b"\n".join([word.lstrip(b"*@").rstrip(b"*$") for word in written.to_pylist()])
-    spelled = pa.array(trimmed.translate(_LOOKALIKES).decode(errors="replace").lower().split("\n")).dictionary_encode()
+    trimmed = pc.ascii_rtrim(pc.ascii_ltrim(written.view(pa.large_string()), "*@"), "*$")
+    lines = as_lines(trimmed).translate(_LOOKALIKES).decode(errors="replace").lower()
+    spelled = pc.split_pattern(pa.array([lines]), "\n").flatten().dictionary_encode()
     return words, spelled.indices.to_numpy()[codes], spelled.dictionary
 
 
@@ -108,7 +109,7 @@ class Lexicon:
     def evidence(self, texts: pa.Array) -> dict[str, np.ndarray]:
         """Per text: its words, hits, misspelled hits, quoted hits, and the hits' total weight."""
         words, codes, spellings = _spellings(texts)
-        term_of, edits_of = self.trie.match(spellings.to_pylist())
+        term_of, edits_of = self.trie.match(spellings)
         misspelled_of = np.minimum(edits_of, 1)
         counted = (term_of >= 0) & ~_is_among(spellings, self.ordinary_words)
         counted[counted] = self.weights[term_of[counted], misspelled_of[counted]] > 0
@@ -252,7 +253,7 @@ def _document_counts(batches: Batches) -> Iterator[Columns]:
 def _variants(terms: Sequence[str], trie: LexiconTrie, batches: Batches) -> Iterator[Columns]:
     """The words that misspell a term or continue a stem, each with that term."""
     for batch in batches:
-        nearest = trie.match(batch["word"].to_pylist())[0]
+        nearest = trie.match(batch["word"])[0]
         is_variant = (nearest >= 0) & ~_is_among(batch["word"], terms)
         yield *batch.filter(is_variant).columns, nearest[is_variant]
 

@@ -7,6 +7,7 @@ from collections.abc import Callable, Iterable
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 
 
@@ -47,7 +48,8 @@ class Words:
     def hashes(self, lower: bool) -> np.ndarray:
         """A 64-bit hash of each word, the same in every task."""
         codes, vocabulary = self.encode(lower)
-        return np.fromiter(map(xxhash.xxh3_64_intdigest, vocabulary.to_pylist()), np.uint64, len(vocabulary))[codes]
+        distinct = vocabulary.to_numpy(zero_copy_only=False)
+        return np.fromiter(map(xxhash.xxh3_64_intdigest, distinct), np.uint64, len(distinct))[codes]
 
     def window_starts(self, width: int) -> np.ndarray:
         """The words at which ``width`` consecutive words of one text begin."""
@@ -64,6 +66,12 @@ class Words:
         return (remainder.rstrip() if position == stop else remainder).decode(errors="replace")
 
 
+def as_lines(words: pa.Array) -> bytes:
+    """Words joined by line breaks, without making a Python object of each."""
+    listed = pa.ListArray.from_arrays([0, len(words)], words.cast(pa.large_binary()))
+    return pc.binary_join(listed, pa.scalar(b"\n", pa.large_binary()))[0].as_py()
+
+
 def true_runs(flags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Where each run of true values starts, and where it ends (exclusive)."""
     edges = np.flatnonzero(np.diff(flags, prepend=False, append=False))
