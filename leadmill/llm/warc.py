@@ -7,7 +7,7 @@ from collections.abc import Iterator
 from datetime import UTC, datetime
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadmill.llm.capture_index import index_key, url_key
@@ -25,18 +25,23 @@ _CAPTURES = (
 )
 
 
-def _record_id(page_id: int | None, url: str | None, digest: str, date: str) -> str:
+def _date(page: dict) -> str:
+    return datetime.fromtimestamp(page["second"], UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
+
+
+def _record_id(page: dict, digest: str) -> str:
     """Derived from the capture, so that a retried task writes the same and a revisit can name its response."""
-    return f"<{uuid.uuid5(uuid.NAMESPACE_URL, f'{page_id} {date} {digest} {url}').urn}>"
+    capture = f"{page['page_id']} {page['second']} {digest} {page['url']}"
+    return f"<{uuid.uuid5(uuid.NAMESPACE_URL, capture).urn}>"
 
 
-def _encode_page(page: dict, date: str) -> bytes:
+def _encode_page(page: dict) -> bytes:
     payload, original = page["payload"], page["original"]
     digest = payload_digest(payload)
     fields = {
         "WARC-Type": "revisit" if original else "response",
-        "WARC-Record-ID": _record_id(page["page_id"], page["url"], digest, date),
-        "WARC-Date": date,
+        "WARC-Record-ID": _record_id(page, digest),
+        "WARC-Date": _date(page),
         "WARC-Target-URI": escape_uri(page["url"] or _NO_URL),
         "WARC-Payload-Digest": f"sha1:{digest}",
         "Page-ID": page["page_id"],
@@ -45,21 +50,25 @@ def _encode_page(page: dict, date: str) -> bytes:
     if original:
         fields |= {
             "WARC-Profile": _REVISIT_PROFILE,
-            "WARC-Refers-To": _record_id(original["page_id"], original["url"], digest, date),
+            "WARC-Refers-To": _record_id(original, digest),
             "WARC-Refers-To-Target-URI": escape_uri(original["url"] or _NO_URL),
-            "WARC-Refers-To-Date": date,
+            "WARC-Refers-To-Date": _date(original),
         }
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n"
     return encode_record(fields, http.encode() + (b"" if original else payload))
 
 
-def _encode_pages(date: str, batches: Batches) -> Iterator[Columns]:
+def _encode_pages(batches: Batches) -> Iterator[Columns]:
     for part in text_slices(batches, "payload"):
-        yield ([_encode_page(page, date).removesuffix(b"\0") for page in part.to_pylist()],)
+        yield ([_encode_page(page).removesuffix(b"\0") for page in part.to_pylist()],)
 
 
 def write_archives(
-    pages: DataFrame, folder: str, crawled_at: datetime, min_revisit_bytes: int = 0, records_per_file: int = 2_000
+    pages: DataFrame,
+    folder: str,
+    crawled_at: datetime | Column,
+    min_revisit_bytes: int = 0,
+    records_per_file: int = 2_000,
 ) -> None:
     """Write a record for each page (``page_id``, ``url``, ``html``) to ``*.warc.gz`` files in a new folder.
 
@@ -67,14 +76,19 @@ def write_archives(
     the others are revisits of it. A null id ranks lowest, and rows that tie for the largest are all
     responses. Null HTML is an empty payload; a null or empty URL reads back as null.
 
+    ``crawled_at`` is the time of the whole crawl, or a timestamp column with each page's own. It is kept to the
+    second, and a null time is written as the start of 1970.
+
     Spark's own writer commits the files, so any file system serves and a lost task leaves nothing behind.
     """
-    captures = pages.selectExpr("bigint(page_id) AS page_id", "url", "binary(coalesce(html, '')) AS payload")
+    second = F.coalesce(F.unix_seconds(F.lit(crawled_at).cast("timestamp")), F.lit(0)).alias("second")
+    payload = F.expr("binary(coalesce(html, '')) AS payload")
+    captures = pages.select(F.col("page_id").cast("long"), "url", second, payload)
     keyed = captures.selectExpr("*", "struct(page_id, unhex(sha2(payload, 256)) AS content) AS identity")
-    contents = keyed.where(F.length("payload") >= min_revisit_bytes).select("identity", "identity.content", "url")
-    contents = materialise(contents, "page-digests")
+    contents = keyed.where(F.length("payload") >= min_revisit_bytes)
+    contents = materialise(contents.select("identity", "identity.content", "url", "second"), "page-digests")
     originals = contents.groupBy("content").agg(
-        F.expr("max(struct(identity.page_id, url)) AS original"), F.count("*").alias("n")
+        F.expr("max(struct(identity.page_id, url, second)) AS original"), F.count("*").alias("n")
     )
     revisits = (
         join_summary(contents, originals.where("n > 1"), "content")
@@ -83,9 +97,8 @@ def write_archives(
         .distinct()
     )
     resolved = keyed.join(materialise(revisits, "revisits"), "identity", "left").drop("identity")
-    date = crawled_at.astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     # The text writer copies bytes as they are, and its line end restores each record's final zero.
-    records = map_batches(resolved, partial(_encode_pages, date), "record binary")
+    records = map_batches(resolved, _encode_pages, "record binary")
     records.selectExpr("string(record)").write.option("maxRecordsPerFile", records_per_file).text(
         folder, compression="none", lineSep="\0"
     )

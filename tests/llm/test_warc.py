@@ -103,6 +103,20 @@ def test_crawls_merge_into_ordered_histories_even_if_one_url_spans_many_ranges(s
         assert numbers == list(range(1, len(numbers) + 1))
 
 
+def test_pages_keep_their_own_times_and_a_revisit_finds_a_response_of_another_time(spark, tmp_path, configure):
+    configure("spark.sql.session.timeZone", "Asia/Tokyo")
+    pages = [(1, "http://a/", "new", march(9)), (2, "http://a/", "old", march(5)), (3, "http://a/", "old", march(2))]
+    rows = local_table(spark, [*pages, (4, "http://a/", "undated", None)], f"{PAGES}, fetched_at timestamp")
+    write_archives(rows, str(tmp_path / "warc"), rows.fetched_at, records_per_file=1)
+    history = resolve_revisits(capture_histories(read_captures(spark, str(tmp_path / "warc"))))
+    assert tuples(history.selectExpr("capture_number", "page_id", "unix_seconds(captured_at)", "refers_to")) == [
+        (1, 4, 0, None),
+        (2, 3, march(2).timestamp(), None),
+        (3, 2, march(5).timestamp(), 3),
+        (4, 1, march(9).timestamp(), None),
+    ]
+
+
 def test_no_pages_give_an_empty_index(spark, tmp_path):
     write_archives(local_table(spark, [], PAGES), str(tmp_path / "warc"), march(1))
     assert resolve_revisits(capture_histories(read_captures(spark, str(tmp_path / "warc")))).count() == 0
