@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 from leadmill.llm.frames import Batches, Columns, annotate, text_slices
 from leadmill.llm.pii_examples import generated_examples
 from leadmill.llm.pii_patterns import PATTERN_KINDS, pattern_spans
-from leadmill.llm.pii_segments import ANCHOR
 from leadmill.llm.semi_markov import SegmentTagger, train_tagger
 
 Finding = tuple[int, int, str, bool]
@@ -44,28 +43,30 @@ def fit_tagger(examples: DataFrame, max_examples: int = 20_000, epochs: int = 3)
 def _findings(tagger: SegmentTagger, texts: pa.Array) -> list[list[Finding]]:
     """Each text's ``(start, end, kind, by_pattern)`` in order.
 
-    Nothing spans a line break, and every match and every candidate covers an anchor, so only lines with one are read.
+    Nothing spans a line break, and the tagger reads every line. No pattern can match without a digit or an at sign.
     """
     split = pc.split_pattern(texts.fill_null(""), "\n")
     lines, owner = split.flatten(), pc.list_parent_indices(split).to_numpy()
     widths = pc.utf8_length(lines).to_numpy() + 1
     offsets = widths.cumsum() - widths
     offsets -= offsets[split.offsets.to_numpy()[:-1]][owner]
-    anchored = pc.indices_nonzero(pc.match_substring_regex(lines, ANCHOR)).to_numpy()
-    chosen = [line.decode(errors="replace") for line in lines.take(anchored).cast(pa.large_binary()).to_pylist()]
-
-    by_line: list[list[Finding]] = [[(*span, True) for span in pattern_spans(line)] for line in chosen]
-    covered = [bytearray(len(line)) for line in chosen]
-    for marks, matches in zip(covered, by_line, strict=True):
-        for start, end, _, _ in matches:
-            marks[start:end] = b"\1" * (end - start)
-    for line, (start, end, kind) in tagger.tag(chosen):
-        if covered[line].find(0, start, end) >= 0:
-            by_line[line].append((start, end, kind, False))
+    decoded = [line.decode(errors="replace") for line in lines.cast(pa.large_binary()).to_pylist()]
+
+    by_line: dict[int, list[Finding]] = {}
+    covered: dict[int, bytearray] = {}
+    for line in pc.indices_nonzero(pc.match_substring_regex(lines, "[0-9@]")).to_pylist():
+        by_line[line] = [(*span, True) for span in pattern_spans(decoded[line])]
+        covered[line] = bytearray(len(decoded[line]))
+        for start, end, _, _ in by_line[line]:
+            covered[line][start:end] = b"\1" * (end - start)
+    for line, (start, end, kind) in tagger.tag(decoded):
+        if line not in covered or covered[line].find(0, start, end) >= 0:
+            by_line.setdefault(line, []).append((start, end, kind, False))
 
     found: list[list[Finding]] = [[] for _ in range(len(texts))]
-    for text, offset, spans in zip(owner[anchored].tolist(), offsets[anchored].tolist(), by_line, strict=True):
-        found[text] += [(offset + start, offset + end, *rest) for start, end, *rest in sorted(spans, key=_place)]
+    for line, spans in sorted(by_line.items()):
+        offset = int(offsets[line])
+        found[owner[line]] += [(offset + start, offset + end, *rest) for start, end, *rest in sorted(spans, key=_place)]
     return found
 
 

@@ -1,7 +1,8 @@
 """Labelled sentences for the built-in tagger, generated from formats. Every value in them is made up.
 
 In a format, ``#`` is a digit, ``%`` a hexadecimal digit, ``^`` a capital and ``~`` any letter or digit;
-``{word}``, ``{Word}``, ``{given}``, ``{tld}``, ``{street}`` and ``{octet}`` are drawn afresh at each use.
+``{word}``, ``{Word}``, ``{given}``, ``{tld}``, ``{street}``, ``{thing}`` and ``{octet}`` are drawn afresh at each use.
+``{echo}`` and ``{Echo}`` are one word several times over.
 """
 
 from __future__ import annotations
@@ -18,6 +19,9 @@ from leadmill.llm.semi_markov import Span
 _LONG_NUMBERS = ("#" * 16, "#" * 16, "#### #### #### ####", "####-####-####-####", "#### ###### #####", "#" * 15)
 _DATES = ("##/##/19##", "19##-##-##", "##.##.19##", "## May 19##", "March ##, 19##")
 _KEYS = ("%" * 32, "%" * 40, "%" * 64, "~" * 24, "~" * 40)
+_PASSWORDS = ("{Word}{Word}{Word}", "{word}{Word}{Word}", "{word}{word}", "{Word}{word}##", "{word}_{word}")
+_NAMES = ("{Word} {Word}", "{Word} {Word}", "{Word} {Word}", "{Word} ^. {Word}", "{Word} {Word}-{Word}")
+_TITLES = ("{Word} {thing}", "{Word} {Word} {thing}", "^^^ {thing}", "^^^ {Word} {Word} {thing}")
 
 # Each entry is (kind, what may lead up to a value, formats of the value). Kind None marks harmless look-alikes.
 _FORMATS = (
@@ -54,6 +58,12 @@ _FORMATS = (
     ("secret", ('token = "', 'api_key = "', 'secret: "', "password: ", "Bearer ", "key=", "token "), _KEYS),
     ("person", ("", "", "by ", "signed ", "Dr. "), ("{given} {Word}", "{given} ^. {Word}")),
     ("person", (*(f"{lead} " for lead in INTRODUCTIONS), "Mr. ", "Mrs. ", "Dr. "), ("{Word}", "{Word} {Word}")),
+    ("person", tuple(f"{lead} " for lead in INTRODUCTIONS), ("{Word}",)),
+    ("person", ("Mr. ", "Mrs. ", "Ms. ", "Dr. ", "Prof. ", "Mme. ", "Sr. ", "Sra. "), ("{Word}",)),
+    ("person", ("",), ("{Word} {Word}",)),
+    ("person", ("", "{word} "), _NAMES),
+    ("person", ("", "by ", "signed ", "from ", "with ", "contact ", "Regards, ", "Author: "), _NAMES),
+    ("secret", ("password: ", "Password: ", "passphrase: ", 'password = "', "password=", "pwd: "), _PASSWORDS),
     (
         "address",
         ("", "at ", "lives at ", "address: "),
@@ -76,6 +86,10 @@ _FORMATS = (
         ("@{word}", "{word}#", "{word}.{tld}/##", "# # ## # ###", "#######", "9##.3##.#.#"),
     ),
     (None, ("Dear ", "the "), ("Sir", "Customer", "Reader", "{word} dot {word}")),
+    (None, ("", "the ", "The ", "under the ", "by the ", "in "), _TITLES),
+    (None, ("the ", "in ", "a "), ("{Word}", "{Word} {Word}", "{Word}{Word}")),
+    (None, ("", "{word}: ", "{Word}: ", '{word} = "', "{word} "), ("{word}", "{Word}", "{word}_{word}", "The {Word}")),
+    (None, ("",), ("{echo}", "{Echo}", "{Echo} {echo}", "{Echo} {Echo}")),
 )
 
 _CHARACTERS = {"#": string.digits, "%": "0123456789abcdef", "^": string.ascii_uppercase}
@@ -84,6 +98,7 @@ _CHOICES = {
     "{given}": GIVEN_NAMES,
     "{tld}": ("com", "org", "net", "edu", "de", "fr", "es"),
     "{street}": ("Street", "Road", "Avenue", "Lane", "Drive", "Boulevard", "Ave"),
+    "{thing}": ("License", "Policy", "University", "Company", "Foundation", "Report", "Service", "City", "Act"),
     "{octet}": tuple(map(str, range(256))),
 }
 _COMMON_WORDS = "the of and to a in is for on at with by that was der die und zu le la de et en el que los".split()
@@ -103,7 +118,8 @@ class _Writer:
         def draw(match: re.Match) -> str:
             if options := _CHARACTERS.get(match[0]) or _CHOICES.get(match[0]):
                 return self.random.choice(options)
-            return self.word().title() if match[0] == "{Word}" else self.word()
+            word = self.word().title() if match[0].istitle() else self.word()
+            return " ".join([word] * self.random.randint(2, 5)) if match[0].lower() == "{echo}" else word
 
         return _PLACEHOLDER.sub(draw, text)
 

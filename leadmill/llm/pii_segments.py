@@ -1,8 +1,8 @@
 """Candidate segments of a line, and the whole-span features by which they are scored.
 
-Every kind of personal data that the tagger knows has an anchor: a digit, an at sign (perhaps spelled
-out), a given name, or the word after a title or an introduction. A candidate is any run of up to
-``MAX_TOKENS`` tokens that covers an anchor and neither begins nor ends with loose punctuation.
+A candidate is any run of up to ``MAX_TOKENS`` tokens that neither begins nor ends with loose punctuation. Its
+features describe its opening, its closing, or the whole span. Those of the whole span are hashed into a block of
+slots that the opening settles, so a block's largest weight bounds them before the segment's end is known.
 """
 
 from __future__ import annotations
@@ -13,12 +13,16 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 
 from leadmill.llm.pii_patterns import is_card_number
 from leadmill.llm.words import scramble
 
 MAX_TOKENS = 16
-FEATURE_SLOTS = 1 << 17
+BLOCK_SLOTS = 512
+_BORDER_SLOTS = 1 << 17
+_SPAN_FEATURES, _BLOCKS_PER_FEATURE = 7, 128
+FEATURE_SLOTS = _BORDER_SLOTS + _SPAN_FEATURES * _BLOCKS_PER_FEATURE * BLOCK_SLOTS
 
 # Common given names in English, German, French and Spanish; and phrases that introduce a name.
 GIVEN_NAMES = (
@@ -28,19 +32,7 @@ GIVEN_NAMES = (
 ).split()
 INTRODUCTIONS = ("Mr", "Mrs", "Ms", "Dr", "Prof", "Herr", "Frau", "Mme", "Sr", "Sra", "Dear", "name is", "Name:")
 
-# Written for both RE2, which picks the lines, and Python. The last character of a match is the anchor.
-ANCHOR = "|".join(
-    [
-        "[0-9]+",
-        "@",
-        r"[\[(](?:at|AT)[\])]",
-        r" (?:dot|DOT) [A-Za-z]",
-        rf"\b(?:{'|'.join(GIVEN_NAMES)}) [A-Z]",
-        rf"\b(?:{'|'.join(INTRODUCTIONS)})\.? [A-Z]",
-    ]
-)
-_ANCHOR = re.compile(ANCHOR, re.ASCII)
-_TOKEN = re.compile(r"\w+|[^\w\s]")
+_SPACE, _LETTER, _SIGN = range(3)
 _HEX = re.compile(r"[0-9a-fA-F]+")
 _EDGE = "\n"
 _CONTEXT_TOKENS = 4
@@ -48,11 +40,13 @@ _PRIME = np.uint64(0x100000001B3)
 
 
 def _shape(token: str) -> str:
-    """A token's class, with the length of numbers and codes."""
+    """A token's class, with the length of numbers and codes. Spelled-out signs are classes of their own."""
+    if token in ("at", "AT", "dot", "DOT"):
+        return token.lower()
     if token.isascii() and token.isdigit():
         return f"9:{min(len(token), 20)}"
     if token.isalpha() and len(token) < 32:
-        return "G" if token in GIVEN_NAMES else "a" if token.islower() else "A" if token.istitle() else "U"
+        return "a" if token.islower() else "G" if token in GIVEN_NAMES else "A" if token.istitle() else "U"
     if len(token) == 1:
         return token
     size = "short" if len(token) <= 4 else "medium" if len(token) < 16 else "long"
@@ -68,6 +62,33 @@ def _attributes(token: str) -> tuple[int, ...]:
     return *hashes, len(token) if broad == "9" else 0, is_word or token in "+(", is_word
 
 
+def _character_classes(points: np.ndarray) -> np.ndarray:
+    classes = np.zeros(points.max() + 1, np.uint8)
+    for point in np.flatnonzero(np.bincount(points)).tolist():
+        each = chr(point)
+        classes[point] = _LETTER if each.isalnum() or each == "_" else _SPACE if each.isspace() else _SIGN
+    return classes.take(points)
+
+
+def _tokens(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[str]]:
+    """The start, end and code of each word and each single sign, and the distinct tokens by code."""
+    points = np.frombuffer(f" {text} ".encode("utf-32-le", "replace"), np.uint32)
+    classes = _character_classes(points)
+    visible, parted = classes != _SPACE, (classes[1:] != _LETTER) | (classes[:-1] != _LETTER)
+    start, end = np.flatnonzero(parted & visible[1:]), np.flatnonzero(parted & visible[:-1])
+    offsets = np.concatenate([[0], np.cumsum(end - start)]) * points.itemsize
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(points[visible])]
+    coded = pa.Array.from_buffers(pa.large_binary(), len(start), buffers).dictionary_encode()
+    distinct = " ".encode("utf-32-le").join(coded.dictionary.to_numpy(zero_copy_only=False))
+    return start, end, coded.indices.to_numpy(), distinct.decode("utf-32-le").split()
+
+
+def _hashed(values: np.ndarray, feature: int, size: int) -> np.ndarray:
+    """Spread a feature's values over ``size`` places, which is a power of two."""
+    mixed = scramble(values.astype(np.uint64, copy=False) * _PRIME + np.uint64(feature))
+    return (mixed & np.uint64(size - 1)).view(np.int64)
+
+
 @dataclass(frozen=True)
 class Segments:
     """Candidates as ranges of tokens (``first`` up to ``stop``), each with a row of feature slots."""
@@ -82,47 +103,86 @@ class TokenisedLines:
 
     def __init__(self, lines: Sequence[str]):
         self.lines = lines
-        edge = [(-1, 0, 0, _EDGE, False)] * _CONTEXT_TOKENS
-        tokens = list(edge)
-        for number, line in enumerate(lines):
-            anchors = bytearray(len(line))
-            for match in _ANCHOR.finditer(line):
-                anchors[match.end() - 1] = 1
-            tokens += [
-                (number, *found.span(), found[0], anchors.find(1, *found.span()) >= 0)
-                for found in _TOKEN.finditer(line)
-            ]
-            tokens += edge
-        line, start, end, texts, is_anchor = zip(*tokens, strict=True)
-        self.line, self.start, self.end = np.array(line), np.array(start), np.array(end)
-
-        known = {text: _attributes(text) for text in set(texts)}
-        attributes = np.array([known[text] for text in texts], np.uint64)
-        self._word, self._shape, self._broad, digits, opens, closes = attributes.T
-        self._opens, self._closes = opens > 0, closes > 0
+        start, end, codes, distinct = _tokens("\n".join(lines))
+        offsets = np.cumsum([0, *(len(line) + 1 for line in lines)])
+        line = np.repeat(np.arange(len(lines)), np.diff(np.searchsorted(start, offsets)))
+        places = np.arange(len(line)) + (line + 1) * _CONTEXT_TOKENS
+
+        def with_edges(values: np.ndarray, edge: int) -> np.ndarray:
+            spread = np.full(len(line) + (len(lines) + 1) * _CONTEXT_TOKENS, edge)
+            spread[places] = values
+            return spread
+
+        self.line = with_edges(line, -1)
+        self.start, self.end = with_edges(start - offsets[line], 0), with_edges(end - offsets[line], 0)
+        known = np.array([_attributes(text) for text in (*distinct, _EDGE)], np.uint64)
+        attributes = known.T.take(with_edges(codes, len(distinct)), axis=1)
+        self._word, self._shape, self._broad, digits, opens, closes = attributes
+        # A word that echoes the one before is of another shape: a name does not stutter.
+        self._shape[1:] += (self._word[1:] == self._word[:-1]) & (digits[1:] == 0) & (closes[1:] > 0)
+        self.opens, self.closes = opens > 0, closes > 0
         self._glued = np.concatenate([[False], self.start[1:] == self.end[:-1]]).astype(np.uint64)
-        self._digits, self._anchors, self._edges = (
-            np.concatenate([[0], np.cumsum(values, dtype=np.int64)]) for values in (digits, is_anchor, self.line < 0)
+        self._digits, self._edges = (
+            np.concatenate([[0], np.cumsum(values, dtype=np.int64)]) for values in (digits, self.line < 0)
         )
 
     def __len__(self) -> int:
         return len(self.line)
 
-    def segments(self, low: int, high: int) -> Segments:
-        """The candidates whose first token is in a range, ordered by it."""
-        first = np.repeat(np.flatnonzero(self._opens[low:high]) + low, MAX_TOKENS)
+    def segments(self, openings: np.ndarray) -> Segments:
+        """All candidates that begin at some of the tokens that can open one, in the order of those."""
+        first = np.repeat(openings, MAX_TOKENS)
         stop = first + np.arange(len(first)) % MAX_TOKENS + 1
         first, stop = first[stop < len(self)], stop[stop < len(self)]
-        fits = (self._anchors[stop] > self._anchors[first]) & (self._edges[stop] == self._edges[first])
-        first, stop = first[fits & self._closes[stop - 1]], stop[fits & self._closes[stop - 1]]
-        values = np.column_stack([value.astype(np.uint64) for value in self._feature_values(first, stop)])
-        slots = scramble(values * _PRIME + np.arange(values.shape[1], dtype=np.uint64)) % np.uint64(FEATURE_SLOTS)
+        fits = (self._edges[stop] == self._edges[first]) & self.closes[stop - 1]
+        first, stop = first[fits], stop[fits]
+        several = stop - first > 1
+        spanning = zip(self.span_blocks(first, several), self._span_values(first, stop), strict=True)
+        slots = [
+            *self.opening_slots(first),
+            *self.closing_slots(stop - 1),
+            self.inner_slots(stop - 1, several),
+            *(block * BLOCK_SLOTS + _hashed(value, n, BLOCK_SLOTS) for n, (block, value) in enumerate(spanning)),
+        ]
+        return Segments(first, stop, np.array(slots, np.int32).T)
+
+    def opening_slots(self, first: np.ndarray) -> list[np.ndarray]:
+        """The features that a segment's first token settles."""
+        word, shape, glued = self._word, self._shape, self._glued
+        before = [word[first - back] for back in range(1, _CONTEXT_TOKENS + 1)]
+        # How tightly an end is bound to its neighbours: an entity is rarely part of a longer code.
+        bond = (shape[first - 1] * _PRIME + glued[first]) * _PRIME + glued[first - 1] * glued[first]
+        values = [np.zeros(len(first)), shape[first], word[first], before[0], before[1] * _PRIME + before[0], bond]
         # The words just before a segment also count wherever they stand.
-        nearby = [self._word[first - back] % np.uint64(FEATURE_SLOTS) for back in range(1, _CONTEXT_TOKENS + 1)]
-        return Segments(first, stop, np.column_stack([slots, *nearby]).astype(np.int32))
+        nearby = [(each & np.uint64(_BORDER_SLOTS - 1)).view(np.int64) for each in before]
+        return [*(_hashed(value, n, _BORDER_SLOTS) for n, value in enumerate(values)), *nearby]
+
+    def closing_slots(self, last: np.ndarray) -> list[np.ndarray]:
+        """The features that a segment's last token settles."""
+        word, shape, glued, stop = self._word, self._shape, self._glued, last + 1
+        bond = (shape[stop] * _PRIME + glued[stop]) * _PRIME + glued[stop + 1] * glued[stop] * self._broad[stop + 1]
+        values = [shape[last], word[last], word[stop], bond]
+        return [_hashed(value, n, _BORDER_SLOTS) for n, value in enumerate(values, 10)]
+
+    def inner_slots(self, last: np.ndarray, several: np.ndarray | bool) -> np.ndarray:
+        """The feature of the last word but one, for segments of ``several`` tokens or of one."""
+        return _hashed(self._word[last - 1] * several, 20, _BORDER_SLOTS)
+
+    def span_blocks(self, first: np.ndarray, several: np.ndarray | bool) -> list[np.ndarray]:
+        """The block of each whole-span feature, for segments of ``several`` tokens or of one."""
+        outline, layout = (
+            classes[first] * _PRIME + (classes[first + 1] * np.uint64(2) + self._glued[first + 1]) * several
+            for classes in (self._broad, self._shape)
+        )
+        size = np.broadcast_to(several, first.shape)
+        heads = [size, outline, layout, layout, outline, outline * _PRIME + self._word[first - 1], layout]
+        return [
+            _BORDER_SLOTS // BLOCK_SLOTS + n * _BLOCKS_PER_FEATURE + _hashed(head, n, _BLOCKS_PER_FEATURE)
+            for n, head in enumerate(heads)
+        ]
 
-    def _feature_values(self, first: np.ndarray, stop: np.ndarray) -> list[np.ndarray]:
-        word, shape, glued, last = self._word, self._shape, self._glued, stop - 1
+    def _span_values(self, first: np.ndarray, stop: np.ndarray) -> list[np.ndarray]:
+        shape = self._shape
         digits, length = np.minimum(self._digits[stop] - self._digits[first], 40), stop - first
         outline = self._spanning(self._broad, first, stop)
         layout = self._spanning(shape, first, stop)
@@ -130,33 +190,22 @@ class TokenisedLines:
         for index in np.flatnonzero((digits >= 12) & (digits <= 19)).tolist():
             is_card[index] = is_card_number(self.text(first[index], stop[index]))
         return [
-            np.zeros(len(first)),
             length,
             outline,
             layout,
             layout + is_card.astype(np.uint64),
             digits * 2 + is_card,
-            outline * _PRIME + word[first - 1],
-            shape[first],
-            shape[last],
-            (shape[first] * _PRIME + shape[last]) * _PRIME + length.astype(np.uint64),
-            word[first],
-            word[last],
-            np.where(length > 1, word[last - 1], 0),
-            word[first - 1],
-            word[first - 2] * _PRIME + word[first - 1],
-            word[stop],
-            # How tightly each end is bound to its neighbours: an entity is rarely part of a longer code.
-            (shape[first - 1] * _PRIME + glued[first]) * _PRIME + glued[first - 1] * glued[first],
-            (shape[stop] * _PRIME + glued[stop]) * _PRIME + glued[stop + 1] * glued[stop] * self._broad[stop + 1],
+            outline * _PRIME + self._word[first - 1],
+            (shape[first] * _PRIME + shape[stop - 1]) * _PRIME + length.astype(np.uint64),
         ]
 
     def _spanning(self, classes: np.ndarray, first: np.ndarray, stop: np.ndarray) -> np.ndarray:
         """A hash of all classes in each segment, and of where spaces part them."""
-        marked, total = classes * np.uint64(2) + self._glued, classes[first]
+        total, longer = classes[first], np.arange(len(first))
         for step in range(1, MAX_TOKENS):
-            longer = np.flatnonzero(stop - first > step)
-            total[longer] = total[longer] * _PRIME + marked[first[longer] + step]
+            longer = longer[stop[longer] - first[longer] > step]
+            token = first[longer] + step
+            total[longer] = total[longer] * _PRIME + classes[token] * np.uint64(2) + self._glued[token]
         return total
 
     def text(self, first: int, stop: int) -> str:

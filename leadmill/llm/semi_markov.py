@@ -10,18 +10,21 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import batched, pairwise
 from typing import NamedTuple
 
 import numpy as np
 
-from leadmill.llm.pii_segments import FEATURE_SLOTS, MAX_TOKENS, TokenisedLines
+from leadmill.llm.pii_segments import BLOCK_SLOTS, FEATURE_SLOTS, MAX_TOKENS, TokenisedLines
 
 Span = tuple[int, int, str]
 
 _TOKENS_AT_ONCE = 5_000
 _LINES_PER_STEP = 48
 _LEARNING_RATE = 0.3
+# A bound and a score add their weights in different orders.
+_ROUNDING = 1e-3
 
 
 class _Path(NamedTuple):
@@ -34,6 +37,13 @@ class _Path(NamedTuple):
     before: _Path | None
 
 
+def _summed(table: np.ndarray, features: Sequence[np.ndarray]) -> np.ndarray:
+    total = table.take(features[0], axis=0)
+    for rows in features[1:]:
+        total += table.take(rows, axis=0)
+    return total
+
+
 @dataclass(frozen=True)
 class SegmentTagger:
     """``weights[slot, kind]`` scores a segment's features and ``adjacent[kind, next kind]`` touching segments."""
@@ -43,19 +53,41 @@ class SegmentTagger:
     adjacent: np.ndarray
 
     def scores(self, features: np.ndarray) -> np.ndarray:
-        total = np.zeros((len(features), len(self.kinds)), self.weights.dtype)
-        for slots in features.T:
-            total += self.weights.take(slots, axis=0)
-        return total
+        return _summed(self.weights, features.T)
+
+    @cached_property
+    def _ceilings(self) -> np.ndarray:
+        return self.weights.reshape(FEATURE_SLOTS // BLOCK_SLOTS, BLOCK_SLOTS, len(self.kinds)).max(axis=1)
+
+    def bounds(self, tokens: TokenisedLines, low: int, high: int) -> tuple[np.ndarray, np.ndarray]:
+        """The tokens in a range that can open a segment, and by kind a score that no segment from there exceeds."""
+        first = np.flatnonzero(tokens.opens[low:high]) + low
+        last = np.flatnonzero(tokens.closes[low : high + MAX_TOKENS]) + low
+        closing = _summed(self.weights, tokens.closing_slots(last))
+        ends = np.full((high - low + MAX_TOKENS, len(self.kinds)), -np.inf, self.weights.dtype)
+
+        ends[last - low] = closing + self.weights.take(tokens.inner_slots(last, False), axis=0)
+        single = ends.take(first - low, axis=0) + _summed(self._ceilings, tokens.span_blocks(first, False))
+
+        ends[last - low] = closing + self.weights.take(tokens.inner_slots(last, True), axis=0)
+        reach = 1
+        while step := min(reach, MAX_TOKENS - 1 - reach):
+            ends, reach = np.maximum(ends[:-step], ends[step:]), reach + step
+        several = ends.take(first - low + 1, axis=0) + _summed(self._ceilings, tokens.span_blocks(first, True))
+        return first, _summed(self.weights, tokens.opening_slots(first)) + np.maximum(single, several)
 
     def tag(self, lines: Sequence[str]) -> Iterator[tuple[int, Span]]:
         """The segments of the best labelling, as (line number, (start, end, kind)) in code points."""
         tokens = TokenisedLines(lines)
         # A segment that scores below this cannot improve a labelling, even with two helpful neighbours.
         floor = -2 * float(self.adjacent.max(initial=0))
-        useful = []
+        promising = np.zeros(len(tokens), bool)
         for low in range(0, len(tokens), _TOKENS_AT_ONCE):
-            segments = tokens.segments(low, low + _TOKENS_AT_ONCE)
+            first, bounds = self.bounds(tokens, low, low + _TOKENS_AT_ONCE)
+            promising[first] = (bounds > floor - _ROUNDING).any(axis=1)
+        openings, useful = np.flatnonzero(promising), []
+        for low in range(0, len(openings), _TOKENS_AT_ONCE):
+            segments = tokens.segments(openings[low : low + _TOKENS_AT_ONCE])
             scores = self.scores(segments.features)
             index, kind = np.nonzero(scores > floor)
             columns = (segments.first[index], segments.stop[index], kind, scores[index, kind])
@@ -122,7 +154,7 @@ class _Step:
 
     def __init__(self, examples: Sequence[tuple[str, Sequence[Span]]], kinds: Sequence[str]):
         tokens = TokenisedLines([text for text, _ in examples])
-        segments = tokens.segments(0, len(tokens))
+        segments = tokens.segments(np.flatnonzero(tokens.opens))
         first, stop = segments.first, segments.stop
         line = tokens.line[first]
         offset = first - first[np.searchsorted(line, line)]
@@ -159,7 +191,10 @@ class _Step:
 
 
 def train_tagger(examples: Sequence[tuple[str, Sequence[Span]]], epochs: int) -> SegmentTagger:
-    """Maximise the likelihood of labelled sentences with AdaGrad. A span that is no candidate is ignored."""
+    """Maximise the likelihood of labelled sentences with AdaGrad.
+
+    A span is ignored if it is longer than ``MAX_TOKENS``, splits a word, or begins or ends with loose punctuation.
+    """
     kinds = sorted({kind for _, spans in examples for _, _, kind in spans})
     tagger = SegmentTagger(kinds, np.zeros((FEATURE_SLOTS, len(kinds)), np.float32), np.zeros((len(kinds), len(kinds))))
     steps = [_Step(chunk, kinds) for chunk in batched(examples, _LINES_PER_STEP)] if kinds else []

@@ -1,5 +1,6 @@
 """Every name, address, number and key here is made up for the tests."""
 
+import re
 from itertools import pairwise
 
 import numpy as np
@@ -10,7 +11,8 @@ from hypothesis import strategies as st
 from leadmill.llm.pii import built_in_tagger, find_personal_data, fit_tagger, mask_personal_data
 from leadmill.llm.pii_examples import generated_examples
 from leadmill.llm.pii_patterns import pattern_spans
-from leadmill.llm.semi_markov import best_labelling, marginals
+from leadmill.llm.pii_segments import TokenisedLines
+from leadmill.llm.semi_markov import best_labelling, marginals, train_tagger
 from leadmill.session import local_table
 from tests.llm import brute_force
 from tests.llm.samples import by_id, numbered, table
@@ -111,3 +113,45 @@ def test_a_tagger_learns_a_kind_of_its_own(spark):
     assert by_id(
         mask_personal_data(numbered(spark, ["show B-777 in room 777"]), tagger), "text"
     ) == ["show [BADGE] in room 777"]
+
+
+def test_unlisted_names_and_passwords_without_digits_are_masked(spark):
+    masked = {
+        "signed Kevin Miller": "signed [PERSON]",
+        "a first line\nby Priya Sharma": "a first line\nby [PERSON]",
+        "José García": "[PERSON]",
+        "Dr. Özil": "Dr. [PERSON]",
+        "password: CorrectHorseBatteryStaple": "password: [SECRET]",
+    }
+    clean = ["Nothing here is personal. Really nothing.", "Released under the Apache License."]
+    assert by_id(mask_personal_data(numbered(spark, [*masked, *clean])), "text") == [*masked.values(), *clean]
+
+
+def test_a_tagger_learns_spans_of_plain_lower_case_words():
+    words = [first + second for first in ("ba", "ko", "mi", "tu") for second in ("ren", "lat", "vos", "dim")]
+    examples = [(f"alias {word} here", [(6, 11, "alias")]) for word in words]
+    examples += [(f"plain {word} here", []) for word in words]
+    tagger = train_tagger(examples * 20, epochs=3)
+    assert list(tagger.tag(["plain zorro here", "alias zorro here"])) == [(1, (6, 11, "alias"))]
+
+
+def test_skipping_by_bounds_equals_scoring_every_segment():
+    tagger, lines = built_in_tagger(), [text for text, _ in generated_examples(200, seed=2)]
+    tokens = TokenisedLines(lines)
+    openings, bounds = tagger.bounds(tokens, 0, len(tokens))
+    segments = tokens.segments(openings)
+    scores = tagger.scores(segments.features)
+    assert (scores <= bounds[np.searchsorted(openings, segments.first)] + 1e-4).all()
+    every = [(segments.first[n], segments.stop[n], kind, float(score)) for (n, kind), score in np.ndenumerate(scores)]
+    assert list(tagger.tag(lines)) == [
+        (tokens.line[first], (tokens.start[first], tokens.end[stop - 1], tagger.kinds[kind]))
+        for first, stop, kind in best_labelling(every, tagger.adjacent.tolist())
+    ]
+
+
+@given(st.lists(st.text(max_size=12), max_size=4))
+@settings(deadline=None, database=None)
+def test_tokens_are_words_and_single_signs(lines):
+    tokens = TokenisedLines(lines)
+    found = [place for place in zip(tokens.line, tokens.start, tokens.end, strict=True) if place[0] >= 0]
+    assert found == [(n, *each.span()) for n, line in enumerate(lines) for each in re.finditer(r"\w+|[^\w\s]", line)]
