@@ -7,49 +7,85 @@ subsequence, and the shared ones are the template and are deleted. Markup then s
 * Comments and rotating adverts differ from page to page, and a host's only page has no partner, so what
   the markup calls furniture, or puts outside the article's element, goes even if it is not shared.
 
-Each page is parsed once, and its compressed lines cross one shuffle into ranges of URLs. A large host spans
-many ranges; the pages on a border are also lent to the next range, so pairs do not depend on the partitioning.
+A copy says nothing about the template, so all pages in a run of copies are paired with a page next to the run.
+
+Each page is parsed once, and its compressed lines cross one shuffle into ranges of URLs. A large host or run spans
+many ranges, so the ranges are read twice: first to find where their outermost runs end, which the other ranges are
+told, and then to extract. Pairs therefore do not depend on the partitioning.
 """
 
 from __future__ import annotations
 
 import json
+import pickle
 from bisect import bisect_right
 from collections import Counter
-from collections.abc import Iterator, Sequence
-from functools import partial
-from itertools import chain
+from collections.abc import Iterable, Iterator, Sequence
+from dataclasses import astuple, dataclass
+from functools import cached_property, partial
+from itertools import chain, pairwise
 from os.path import commonprefix
 from typing import NamedTuple
 
 import pyarrow as pa
 import zstandard
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from leadmill.llm.alignment import aligned_positions
-from leadmill.llm.frames import SLICE_BYTES, Batches, Columns, map_batches, shuffle_partitions, text_slices
+from leadmill.llm.frames import SLICE_BYTES, Batches, Columns, constant, map_batches, shuffle_partitions, text_slices
 from leadmill.llm.html_lines import ARTICLE, FURNITURE, UNMARKED, Line, visible_lines
 
 # A neighbour that has this share of a page's text is a copy of the page, and says nothing about the template.
 COPY_SHARE = 0.95
 
+# Of two adjacent pages neither holds the other's text, one does, or both do.
+_DIFFERENT, _NESTED, _COPIES = range(3)
+
 _PARSED = "range int, lent boolean, place string, html_key long, page_id long, url string, lines binary"
+_OUTERMOST = "range int, first_run binary, first_family binary, last_run binary, last_family binary"
 _EXTRACTED = "page_id long, url string, text string, partner_id long, n_lines int, n_shared int"
 
 
-class _Page(NamedTuple):
+@dataclass
+class _Page:
     lent: bool
     place: str
     page_id: int | None
     url: str | None
-    lines: list[Line]
+    packed: bytes
+
+    @cached_property
+    def lines(self) -> list[Line]:
+        return list(map(Line._make, json.loads(zstandard.decompress(self.packed))))
+
+    def forget_lines(self) -> None:
+        vars(self).pop("lines", None)
 
     @property
     def host(self) -> str:
         return self.place.partition(" ")[0]
 
 
+class _Gap(NamedTuple):
+    """Two adjacent pages. A run of copies ends where they are no copies, and a family of runs where they differ."""
+
+    before: _Page | None
+    after: _Page | None
+    likeness: int = _DIFFERENT
+
+    @property
+    def nearness(self) -> int:
+        return len(commonprefix([self.before.place, self.after.place])) if self.before and self.after else 0
+
+    def dump(self) -> bytes:
+        return pickle.dumps([page and astuple(page) for page in (self.before, self.after)])
+
+
+def _loaded_gap(dumped: bytes | None) -> _Gap:
+    return _Gap(*(page and _Page(*page) for page in pickle.loads(dumped))) if dumped else _Gap(None, None)
+
+
 def _place() -> Column:
     """Host, path and id as one sort key. The id lets many captures of one URL spread over several ranges."""
     url = F.regexp_replace(F.coalesce("url", F.lit("")), r"\s", "")
@@ -68,28 +104,105 @@ def _parse(firsts: Sequence[str], lasts: Sequence[str], batches: Batches) -> Ite
             parsed = (place, *page, compressor.compress(lines.encode()))
             home = bisect_right(firsts, place) - 1
             rows.append((home, False, *parsed))
-            if place == firsts[home] and home > 0:
-                rows.append((home - 1, True, *parsed))
             if place == lasts[home] and home + 1 < len(lasts):
                 rows.append((home + 1, True, *parsed))
         yield list(zip(*rows, strict=True))
 
 
 def _pages(batches: Batches) -> Iterator[_Page]:
-    decompressor = zstandard.ZstdDecompressor()
     for part in text_slices(batches, "lines"):
-        for *page, lines in zip(*part.select(_Page._fields).to_pydict().values(), strict=True):
-            yield _Page(*page, [Line(*line) for line in json.loads(decompressor.decompress(lines))])
-
-
-def _difference(page: _Page, neighbours: Sequence[_Page | None]) -> tuple[_Page | None, set[int]]:
-    """The nearer neighbour on the same host that is no copy, and the page's lines that align with its lines."""
-    on_host = [other for other in neighbours if other and page.host and other.host == page.host]
-    content = {place: len(line.text) for place, line in enumerate(page.lines) if line.zone != FURNITURE}
-    for other in sorted(on_host, key=lambda other: -len(commonprefix([page.place, other.place]))):
-        shared = aligned_positions([line.text for line in page.lines], [line.text for line in other.lines])
-        if sum(content.get(place, 0) for place in shared) < COPY_SHARE * sum(content.values()):
-            return other, shared
+        yield from map(_Page, *part.select(["lent", "place", "page_id", "url", "lines"]).to_pydict().values())
+
+
+def _aligned(page: _Page, other: _Page) -> set[int]:
+    return aligned_positions([line.text for line in page.lines], [line.text for line in other.lines])
+
+
+def _holds(other: _Page, page: _Page) -> bool:
+    """Whether ``other`` has so much of a page's text that it is a copy of it."""
+    lines, present = page.lines, {line.text for line in other.lines}
+    content = {place: len(line.text) for place, line in enumerate(lines) if line.zone != FURNITURE}
+    enough = COPY_SHARE * sum(content.values())
+    if sum(size for place, size in content.items() if lines[place].text in present) < enough:
+        return False
+    return sum(content.get(place, 0) for place in _aligned(page, other)) >= enough
+
+
+def _gaps(batches: Batches) -> Iterator[_Gap]:
+    """The gap before each of a range's own pages. The range before has lent it its last page."""
+    for before, page in pairwise(chain([None], _pages(batches))):
+        if page.lent:
+            continue
+        if not (before and page.host and before.host == page.host):
+            yield _Gap(before, page)
+        elif before.packed == page.packed:
+            yield _Gap(before, page, _COPIES)
+        else:
+            yield _Gap(before, page, _holds(before, page) + _holds(page, before))
+
+
+def _first_row(batches: Batches) -> tuple[dict, Batches]:
+    """A partition's first row, which is empty if there is none, and all its batches."""
+    filled = (batch for batch in batches if batch.num_rows)
+    head = next(filled, None)
+    return ({}, []) if head is None else (head.slice(0, 1).to_pylist()[0], chain([head], filled))
+
+
+def _outermost_gaps(batches: Batches) -> Iterator[Columns]:
+    """A range's first and last gap between runs, and between families."""
+    row, batches = _first_row(batches)
+    first, last = [None, None], [None, None]
+    for gap in _gaps(batches):
+        for index, joining in enumerate((_COPIES, _NESTED)):
+            if gap.likeness < joining:
+                first[index], last[index] = first[index] or gap, gap
+    if row:
+        yield [row["range"]], *([gap and gap.dump()] for gap in first + last)
+
+
+def _flanks(opening: _Gap, closing: _Gap) -> list[_Page | None]:
+    """The pages on either side of a stretch of pages, the nearer first."""
+    return [closing.after, opening.before] if closing.nearness > opening.nearness else [opening.before, closing.after]
+
+
+def _with_neighbours(batches: Batches) -> Iterator[tuple[_Page, list[_Page | None]]]:
+    """Each page with those next to its family, and then those next to its run, in whichever range they lie.
+
+    The family comes first, as a shorter version of a page would make its article look like the template.
+    The range's part of one family is held in memory, compressed.
+    """
+    row, batches = _first_row(batches)
+    run_start, family_start, last_run_end, last_family_end = (
+        _loaded_gap(row.get(name)) for name in ("last_run", "last_family", "first_run", "first_family")
+    )
+    run, family = [], []
+
+    def paired(family_end: _Gap) -> Iterator[tuple[_Page, list[_Page | None]]]:
+        outer = _flanks(family_start, family_end)
+        while family:
+            pages, inner = family.pop()
+            while pages:
+                yield pages.pop(), outer + inner
+
+    for gap in _gaps(batches):
+        if gap.likeness < _COPIES:
+            family.append((run, _flanks(run_start, gap)))
+            run, run_start = [], gap
+        if gap.likeness < _NESTED:
+            yield from paired(gap)
+            family, family_start = [], gap
+        else:
+            gap.before.forget_lines()
+        run.append(gap.after)
+    family.append((run, _flanks(run_start, last_run_end)))
+    yield from paired(last_family_end)
+
+
+def _difference(page: _Page, neighbours: Iterable[_Page | None]) -> tuple[_Page | None, set[int]]:
+    """The first neighbour on the same host that is no copy, and the page's lines that align with its lines."""
+    for other in neighbours:
+        if other and page.host and other.host == page.host and not _holds(other, page):
+            return other, _aligned(page, other)
     return None, set()
 
 
@@ -137,26 +250,39 @@ def main_lines(lines: Sequence[Line], shared: set[int]) -> list[str]:
 
 def _extract(batches: Batches) -> Iterator[Columns]:
     rows, size = [], 0
-    before = page = None
-    for after in chain(_pages(batches), [None]):
-        if page and not page.lent:
-            partner, shared = _difference(page, (before, after))
-            text = "\n\n".join(main_lines(page.lines, shared))
-            rows.append((page.page_id, page.url, text, partner and partner.page_id, len(page.lines), len(shared)))
-            size += len(text) + len(page.place)
-        if rows and (size > SLICE_BYTES or after is None):
+    for page, neighbours in _with_neighbours(batches):
+        partner, shared = _difference(page, neighbours)
+        text = "\n\n".join(main_lines(page.lines, shared))
+        rows.append((page.page_id, page.url, text, partner and partner.page_id, len(page.lines), len(shared)))
+        size += len(text) + len(page.place)
+        if size > SLICE_BYTES:
             yield list(zip(*rows, strict=True))
             rows, size = [], 0
-        before, page = page, after
+    if rows:
+        yield list(zip(*rows, strict=True))
+
+
+def _gaps_around(ranged: DataFrame, heads: Sequence[str]) -> DataFrame:
+    """For the first ``place`` of each ``range``, the last gaps of the ranges before it and the first of those after."""
+    outermost = map_batches(ranged.sortWithinPartitions("place", "html_key"), _outermost_gaps, _OUTERMOST)
+    nearest = [
+        F.last(f"{end}_{unit}", ignorenulls=True)
+        .over(Window.orderBy(order).rowsBetween(Window.unboundedPreceding, -1))
+        .alias(f"{end}_{unit}")
+        for end, order in (("last", F.asc("range")), ("first", F.desc("range")))
+        for unit in ("run", "family")
+    ]
+    return outermost.select("range", F.get(constant(heads, "array<string>"), "range").alias("place"), *nearest)
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
     """Each page's ``page_id`` and ``url``, and as ``text`` the main blocks of its ``html``, joined by blank lines.
 
     ``partner_id`` is the page it was aligned with, and ``n_shared`` of its ``n_lines`` were common to both. Of
-    two equally near neighbours the earlier is taken. A page without a usable URL, alone on its host or between
-    copies of itself has no partner and is judged by its markup. Null or empty HTML gives empty text. Repeated
-    rows each get a row, and other columns are left out. Two URLs per shuffle partition are collected.
+    two equally near neighbours the earlier is taken. A page without a usable URL, or with nothing but copies of
+    itself on its host, has no partner and is judged by its markup. Null or empty HTML gives empty text. Repeated
+    rows each get a row, and other columns are left out. Per shuffle partition, two URLs are collected and up to
+    eight pages are broadcast.
     """
     placed = pages.select(
         _place().alias("place"), F.xxhash64("html").alias("html_key"), F.col("page_id").cast("long"), "url", "html"
@@ -164,10 +290,9 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     ranges = placed.select("place").repartitionByRange(shuffle_partitions(pages.sparkSession), "place")
     extents = ranges.groupBy(F.spark_partition_id()).agg(F.min("place").alias("low"), F.max("place").alias("high"))
     borders = sorted(extents.select("low", "high").collect())
-    parse = partial(_parse, [low for low, _ in borders], [high for _, high in borders])
-    in_order = (
-        map_batches(placed, parse, _PARSED)
-        .repartitionById(max(len(borders), 1), "range")
-        .sortWithinPartitions("place", "html_key")
-    )
-    return map_batches(in_order, _extract, _EXTRACTED)
+    firsts, lasts = [low for low, _ in borders], [high for _, high in borders]
+    parse = partial(_parse, firsts, lasts)
+    ranged = map_batches(placed, parse, _PARSED).repartitionById(max(len(borders), 1), "range")
+    # All ranges but the first begin with a lent page.
+    told = ranged.join(F.broadcast(_gaps_around(ranged, firsts[:1] + lasts[:-1])), ["range", "place"], "left")
+    return map_batches(told.sortWithinPartitions("place", "html_key"), _extract, _EXTRACTED)

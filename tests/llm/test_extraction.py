@@ -72,12 +72,31 @@ def test_what_articles_really_share_stays(spark):
     pages = [(n, f"http://a.example/{n}", marked.format(n)) for n in (1, 2)]
     pages += [(n, f"http://b.example/{n}", unmarked_page("B", f"Start {n}", "A proverb", f"End {n}")) for n in (3, 4)]
     pages += [(5, "http://b.example/4?print", pages[-1][2])]
-    assert tuples(extract_main_text(local_table(spark, pages, PAGES)), "page_id", "text")[:4] == [
+    assert tuples(extract_main_text(local_table(spark, pages, PAGES)), "page_id", "text") == [
         *[(n, f"Same title\n\nStory {n}\n\nSame ending") for n in (1, 2)],
         *[(n, f"Start {n}\n\nA proverb\n\nEnd {n}") for n in (3, 4)],
+        (5, "Start 4\n\nA proverb\n\nEnd 4"),
     ]
 
 
+@pytest.mark.parametrize("partitions", ["1", "4", "23"])
+def test_every_page_in_a_run_of_copies_is_paired_with_a_different_page(spark, configure, partitions):
+    configure("spark.sql.shuffle.partitions", partitions)
+    story = "A long story. " * 40 + "The end."
+    sites = {
+        "a": [["Another"], *[[story]] * 9],
+        "b": [*([story, f"Visit {n}"] for n in range(9)), ["Another"]],
+        "c": [*[[story]] * 5, *[[story, "A sequel. " * 20 + "Done."]] * 4, ["Another"]],
+    }
+    listed = list(enumerate((site, blocks) for site, articles in sites.items() for blocks in articles))
+    pages = [(n, f"http://{site}.example/{n:02d}", unmarked_page(site, *blocks)) for n, (site, blocks) in listed]
+    pages += [(n, "http://d.example/", "<p>Only copies</p>") for n in range(30, 35)]
+    extracted = tuples(extract_main_text(local_table(spark, pages, PAGES)), "page_id", "partner_id", "text")
+    texts = ["\n\n".join(blocks) for _, (_, blocks) in listed] + ["Only copies"] * 5
+    partners = [1, *[0] * 9, *[19] * 9, 18, *[29] * 9, 28, *[None] * 5]
+    assert extracted == list(zip(range(35), partners, texts, strict=True))
+
+
 def test_odd_rows(spark):
     long_page = "".join(f"<p>Line {n}</p>" for n in range(30_000))
     pages = [(None, None, "<p>x</p>"), (1, "no url", None), (2, "http://a/", ""), *[(3, "http://a/3", long_page)] * 2]
