@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 
 from leadmill.llm.alignment import aligned_positions
 from leadmill.llm.frames import SLICE_BYTES, Batches, Columns, constant, map_batches, shuffle_partitions, text_slices
-from leadmill.llm.html_lines import ARTICLE, FURNITURE, UNMARKED, Line, visible_lines
+from leadmill.llm.html_lines import ARTICLE, FURNITURE, MAIN, UNMARKED, Line, visible_lines
 
 # A neighbour that has this share of a page's text is a copy of the page, and says nothing about the template.
 COPY_SHARE = 0.95
@@ -223,7 +223,7 @@ def _article_element(lines: Sequence[Line], own: Sequence[int]) -> tuple[range,
         depth = min(line.joint for line in lines[core[0] + 1 : core[-1] + 1])
         first = next((place for place in range(core[0], 0, -1) if lines[place].joint < depth), first)
         stop = next((place for place in range(core[-1] + 1, stop) if lines[place].joint < depth), stop)
-    if not headline and 2 * sum(len(lines[place].text) for place in own if first <= place < stop) < sizes.total():
+    if 2 * sum(len(lines[place].text) for place in own if first <= place < stop) < sizes.total():
         first, stop = 0, len(lines)
     return range(first, stop), None if body in (lines[0].parent, lines[-1].parent) else body
 
@@ -237,6 +237,8 @@ def main_lines(lines: Sequence[Line], shared: set[int]) -> list[str]:
     content = [place for place in content if lines[place].zone == zone]
     own = [place for place in content if place not in shared and (zone == ARTICLE or not lines[place].is_link)]
     extent, body = (range(len(lines)), None) if zone == ARTICLE else _article_element(lines, own)
+    if zone == MAIN:
+        extent = range(len(lines))
     first_own = {lines[place].slot: place for place in reversed(own)}
     last_own = {lines[place].slot: place for place in own}
 

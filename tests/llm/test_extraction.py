@@ -47,6 +47,14 @@ def test_alignment_is_a_longest_common_subsequence(own, other):
             ["T", "long text", "more", "end"],
         ),
         ("<form><div class=sidebar-layout><main><p>text</main><aside>more</aside></div></form>", ["text"]),
+        (
+            "<main><section class=a><h1>T</h1><p>long</p></section><section class=b><p>end</p></section></main>",
+            ["T", "long", "end"],
+        ),
+        (
+            "<div class=a><h1>T</h1><p>longest</div><div class=b><p>second</div><div class=c><p>third</div>",
+            ["T", "longest", "second", "third"],
+        ),
         ("<div>" * 5000 + "deep", ["deep"]),
     ],
 )
