@@ -38,6 +38,7 @@ REPORTING = (
 ).split()
 
 CONTEXT_WORDS = 5
+PASSAGE_WORDS = 100
 QUOTED_FACTOR = 0.2
 ADDRESSED_FACTOR = 2.0
 MAX_TERM_WEIGHT = 6.0
@@ -94,6 +95,23 @@ def _in_quotes(words: Words, hits: np.ndarray) -> np.ndarray:
     return ((before_hit - before_line) % 2 == 1) & (before_end > before_hit)
 
 
+def _strongest_passages(words: Words, hits: np.ndarray, phrase: np.ndarray, weight: np.ndarray) -> np.ndarray:
+    """Per text, the most evidence in any ``PASSAGE_WORDS`` words in a row, where a phrase counts at its first use."""
+    text, index = words.owner[hits], np.arange(len(hits))
+    # A hit counts in the passages that begin at the hits from ``earliest`` up to itself.
+    earliest = np.searchsorted(hits, np.maximum(hits - PASSAGE_WORDS + 1, words.bounds[text]))
+    order = np.argsort(phrase, kind="stable")
+    again = np.flatnonzero(np.diff(phrase[order]) == 0)
+    np.maximum.at(earliest, order[again + 1], order[again] + 1)
+    # Whole numbers keep one text's rounding errors out of the next.
+    units, changes = np.rint(weight * 2**30).astype(np.int64), np.zeros(len(hits) + 1, np.int64)
+    np.add.at(changes, earliest, units)
+    changes[index + 1] -= units
+    strongest = np.zeros(len(words.counts))
+    np.maximum.at(strongest, text, changes.cumsum()[:-1] / 2**30)
+    return strongest
+
+
 @dataclass(frozen=True)
 class Lexicon:
     """Terms with their weights, spelled right (column 0) and misspelled (column 1).
@@ -107,7 +125,7 @@ class Lexicon:
     ordinary_words: Sequence[str] = ()
 
     def evidence(self, texts: pa.Array) -> dict[str, np.ndarray]:
-        """Per text: its words, hits, misspelled hits, quoted hits, and the hits' total weight."""
+        """Per text: its words, hits, misspelled hits, quoted hits, and their weight in all and in one passage."""
         words, codes, spellings = _spellings(texts)
         term_of, edits_of = self.trie.match(spellings)
         misspelled_of = np.minimum(edits_of, 1)
@@ -130,6 +148,7 @@ class Lexicon:
             "n_misspelled": np.bincount(text[misspelled > 0], minlength=len(texts)),
             "n_quoted": np.bincount(text[quoted], minlength=len(texts)),
             "evidence": np.bincount(text, weight / uses[phrase], len(texts)),
+            "passage_evidence": _strongest_passages(words, hits, phrase, weight),
         }
 
 
@@ -152,8 +171,8 @@ class ToxicityModel:
     def score(self, documents: DataFrame) -> DataFrame:
         """Add ``score`` (0 to 1) and the counts ``n_terms``, ``n_misspelled`` and ``n_quoted``, without a shuffle.
 
-        A score depends on the whole text and nothing else, so repeated rows score alike. Null and empty
-        texts score as texts without a term.
+        The score is that of the whole text or of its worst ``PASSAGE_WORDS`` words in a row, whichever is higher.
+        It depends on nothing else, so repeated rows score alike. Null and empty texts score as texts without a term.
         """
         return annotate(documents, self._scores, "score double, n_terms long, n_misspelled long, n_quoted long")
 
@@ -163,7 +182,9 @@ class ToxicityModel:
 
     def _scores(self, part: pa.RecordBatch) -> Columns:
         found = self.lexicon.evidence(part["text"])
-        score = _logistic(_features(found["evidence"], found["n_words"]) @ self.coefficients)
+        whole = _features(found["evidence"], found["n_words"]) @ self.coefficients
+        passage = _features(found["passage_evidence"], np.full(len(whole), PASSAGE_WORDS)) @ self.coefficients
+        score = _logistic(np.where(found["n_words"] > PASSAGE_WORDS, np.maximum(whole, passage), whole))
         return score, found["n_terms"], found["n_misspelled"], found["n_quoted"]
 
     def _accepted(self, reject_from: float, batches: Batches) -> Iterator[pa.RecordBatch]:

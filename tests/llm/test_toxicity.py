@@ -66,6 +66,14 @@ def test_misspelled_abuse_is_caught_and_quoted_abuse_is_not(spark, untrained):
     ]
 
 
+def test_length_does_not_hide_abuse(spark, untrained):
+    filler = "plain words " * 2_000
+    abusive = ["you are an idiot " * 500, f"{filler}you stupid moron {filler}"]
+    harmless = [filler, f'{filler}The sign read "you are an idiot" in red. {filler}']
+    scores = by_id(untrained.score(numbered(spark, abusive + harmless)), "score")
+    assert [score >= 0.7 for score in scores] == [True, True, False, False]
+
+
 def test_odd_rows_are_scored_and_kept(spark, untrained):
     long_text = "plain words " * 300_000 + "you moron"
     rows = table(spark, [(1, None), (2, ""), (None, "***"), (3, "you idiot"), (3, "you idiot"), (4, long_text)])
@@ -79,7 +87,7 @@ def test_odd_rows_are_scored_and_kept(spark, untrained):
         (3, 1),
         (4, 1),
     ]
-    assert tuples(untrained.drop_toxic(rows), "doc_id") == [(None,), (1,), (2,), (4,)]
+    assert tuples(untrained.drop_toxic(rows), "doc_id") == [(None,), (1,), (2,)]
     assert untrained.score(table(spark, [])).count() == 0
 
 
