@@ -4,7 +4,8 @@ A feature that is left out of a coalition sends a lead down both branches, in th
 the training rows. The slots of a categorical feature act as one player. A Shapley value is the
 mean marginal gain when every other player joins with the same chance, integrated over that chance
 (Owen, 1972). For a tree the gain is a polynomial of a degree under its depth, so a few
-Gauss-Legendre points give the integral exactly, in one walk of the tree per batch of leads.
+Gauss-Legendre points give the integral exactly. What a leaf gives a lead depends only on which of
+the path's features the lead agrees with, so it is worked out once per case and then looked up.
 """
 
 from __future__ import annotations
@@ -92,36 +93,41 @@ def mean_score(trees: Sequence[dict[int, Node]]) -> float:
 def shapley_values(trees: Sequence[dict[int, Node]], vectors: np.ndarray, feature_count: int) -> np.ndarray:
     """The attributions, leads by features, of a batch of feature vectors."""
     points, weights = np.polynomial.legendre.leggauss(max(1, (max(map(_depth, trees)) + 1) // 2))
-    chance, weights = (points[:, None] + 1) / 2, weights / 2
+    chance, weights = (points[:, None, None] + 1) / 2, weights[:, None, None] / 2
     entries = np.ascontiguousarray(vectors.T)
     result = np.zeros((feature_count, len(vectors)))
-    unasked = (True, 1.0, 1.0, 0.0)
 
-    def walk(tree: dict[int, Node], node: Node, reach: np.ndarray, asked: dict[int, tuple]) -> np.ndarray:
-        """The expected value gained under a node that is reached with probability ``reach``.
-
-        ``asked`` holds, for each feature on the path: whether the lead follows the path, the share
-        of training rows that do, the resulting factor in ``reach``, and the gain already credited.
+    def credit(leaf: Node, shares: dict[int, float], strayed: np.ndarray) -> None:
+        if 1 << len(shares) <= len(strayed):
+            cases, case_of = np.arange(1 << len(shares)), strayed.astype(np.intp)
+        else:
+            cases, case_of = np.unique(strayed, return_inverse=True)
+        share = np.array(list(shares.values()))[:, None]
+        change = ((cases >> np.arange(len(shares))[:, None]) & 1 == 0) - share
+        factors = share + chance * change
+        gains = leaf.value * change * (weights * factors.prod(1, keepdims=True) / factors).sum(0)
+        for feature, gain in zip(shares, gains, strict=True):
+            result[feature] += gain.take(case_of)
+
+    def walk(tree: dict[int, Node], node: Node, shares: dict[int, float], strayed: np.ndarray) -> None:
+        """Credit the leaves under a node.
+
+        ``shares`` holds, for each feature on the path, the share of training rows that follow the path. In the
+        same order, ``strayed`` has a bit for each feature by which a lead leaves it.
         """
         if node.left is None:
-            return node.value * reach
-        followed, share, factor, gain = asked.get(node.feature, unasked)
+            credit(node, shares, strayed)
+            return
+        shares = {**shares, node.feature: shares.get(node.feature, 1.0)}
+        bit = np.int32(1 << list(shares).index(node.feature))
         entry = entries[node.entry]
         goes_left = np.isin(entry, node.test) if isinstance(node.test, list) else entry <= node.test
-        expected = 0.0
-        for child, goes in ((tree[node.left], goes_left), (tree[node.right], ~goes_left)):
-            follows = followed & goes
-            child_share = share * child.size / node.size
-            child_factor = child_share + chance * (follows - child_share)
-            child_gain = (follows - child_share) / child_factor
-            state = (follows, child_share, child_factor, child_gain)
-            below = walk(tree, child, reach * (child_factor / factor), {**asked, node.feature: state})
-            result[node.feature] += weights @ (below * (child_gain - gain))
-            expected = expected + below
-        return expected
+        for child, strays in ((tree[node.left], ~goes_left), (tree[node.right], goes_left)):
+            share = shares[node.feature] * child.size / node.size
+            walk(tree, child, {**shares, node.feature: share}, strayed | strays * bit)
 
     for tree in trees:
-        walk(tree, tree[0], np.ones((len(chance), len(vectors))), {})
+        walk(tree, tree[0], {}, np.zeros(len(vectors), np.int32))
     return result.T
 
 

@@ -1,4 +1,5 @@
 import math
+import tracemalloc
 from datetime import date
 from functools import partial
 from itertools import permutations
@@ -159,6 +160,24 @@ def test_tree_attributions_equal_the_mean_gain_over_all_orders():
     np.testing.assert_allclose(tree_attribution.shapley_values([tree], vectors, 3), brute_force / 6, atol=1e-12)
 
 
+def test_a_large_batch_shares_each_leafs_work_and_gets_the_values_of_single_leads():
+    node = tree_attribution.Node
+    tree = {index: node(index % 7, 1) for index in range(63, 127)}
+    for index in range(63):
+        level = (index + 1).bit_length() - 1
+        tree[index] = node(0, 64 >> level, level, level, 0.5, 2 * index + 1, 2 * index + 2)
+    vectors = np.random.default_rng(0).random((20_000, 6))
+
+    tracemalloc.start()
+    together = tree_attribution.shapley_values([tree], vectors, 6)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < 5 * vectors.nbytes
+    alone = [tree_attribution.shapley_values([tree], vector[None], 6)[0] for vector in vectors[:10]]
+    np.testing.assert_allclose(together[:10], alone, atol=1e-12)
+    assert not tree_attribution.shapley_values([{0: node(3, 10)}], vectors, 6).any()
+
+
 def test_weights_that_are_joined_score_like_inlined_ones(spark, data_dir, monkeypatch):
     monkeypatch.setattr(lookup, "INLINE_CATEGORIES", 20)
     monkeypatch.setattr(versions, "VERSIONS_PER_SCAN", 4)
