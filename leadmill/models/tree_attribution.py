@@ -21,15 +21,10 @@ from pyspark.sql import functions as F
 
 from leadmill.models.attribution import Attributions
 from leadmill.models.trees import TreeModel
-from leadmill.session import freeze, scratch_folder, ship_with_tasks
+from leadmill.session import freeze, ship_with_tasks
 
 ship_with_tasks(__name__)
 
-_LEAF_VALUES = {
-    "forest": "nodeData.impurityStats[1] / (nodeData.impurityStats[0] + nodeData.impurityStats[1])",
-    "boosted": "2 * nodeData.prediction",
-}
-
 
 class Node(NamedTuple):
     """A tree node; a leaf has only a value and a size.
@@ -49,34 +44,18 @@ class Node(NamedTuple):
 def read_trees(model: TreeModel) -> list[dict[int, Node]]:
     """The ensemble's trees, by node id, with leaf values that add up to the model's score.
 
-    That score is the probability for a forest and the log-odds for boosted trees. MLlib shows its
-    nodes only in saved form.
+    That score is the probability for a forest and the log-odds for boosted trees.
     """
-    spark = model.preparation.layout.sparkSession
-    folder = scratch_folder(spark, "trees")
-    model.ensemble.write().save(folder)
-    nodes = spark.read.parquet(f"{folder}/data").selectExpr(
-        "treeID AS tree",
-        "nodeData.id",
-        "nodeData.rawCount AS size",
-        "nodeData.leftChild AS left",
-        "nodeData.rightChild AS right",
-        "nodeData.split.featureIndex AS entry",
-        "nodeData.split.numCategories > 0 AS is_categorical",
-        "nodeData.split.leftCategoriesOrThreshold AS test",
-        f"{_LEAF_VALUES[model.kind]} AS value",
-    )
-    weights = model.ensemble.treeWeights
-    if model.kind == "forest":
-        weights = [1 / len(weights)] * len(weights)
+    tree_count = model.ensemble.getNumTrees
+    weight = 1 / tree_count if model.kind == "forest" else 1
     owners = [model.features.index(name) for name in model.preparation.encoder.entry_features()]
-    trees: list[dict[int, Node]] = [{} for _ in weights]
-    for node in nodes.toArrow().to_pandas().itertuples():
+    trees: list[dict[int, Node]] = [{} for _ in range(tree_count)]
+    for node in model.nodes.itertuples():
         split = ()
         if node.left >= 0:
             test = list(node.test) if node.is_categorical else node.test[0]
             split = (owners[node.entry], node.entry, test, node.left, node.right)
-        trees[node.tree][node.id] = Node(node.value * weights[node.tree], node.size, *split)
+        trees[node.tree][node.id] = Node(node.value * weight, node.size, *split)
     return trees
 
 
