@@ -27,3 +27,15 @@ def test_batches_get_mllibs_probabilities_without_its_row_by_row_walk(spark, mon
     monkeypatch.setattr(tree_scoring, "_CELLS", 100)
     scores = dict(tuples(model.score(new), "lead_number", "probability"))
     assert scores == pytest.approx({row.lead_number: row.probability[1] for row in plain}, abs=1e-12)
+
+
+def test_loss_curve_equals_mllibs_at_every_round_without_its_row_by_row_walk(spark, monkeypatch):
+    split = training.split_leads(lead_table(spark, make_leads(400)))
+    model = training.fit_boosted(TrainingSet.of_split(split), trees=3, depth=3)
+    sides = [model.vectors(side, "features").withColumn("label", side.converted) for side in (split.train, split.test)]
+    deviances = [list(model.ensemble.evaluateEachIteration(side)) for side in sides]
+
+    monkeypatch.setattr(model.ensemble, "evaluateEachIteration", None)
+    _, *losses = zip(*tuples(training.loss_curve(model, split)), strict=True)
+    for found, expected in zip(losses, deviances, strict=True):
+        assert [2 * loss for loss in found] == pytest.approx(expected, abs=1e-12)
