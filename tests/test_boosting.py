@@ -1,9 +1,10 @@
 """Boosting on binned rows, checked against MLlib's own trainer."""
 
+import numpy as np
 import pytest
 from pyspark.ml.classification import GBTClassifier
 
-from leadmill.models import boosting, training
+from leadmill.models import binning, boosting, training
 from leadmill.models.training import TrainingSet
 from leadmill.models.trees import TreeModel
 from tests.samples import lead_table, make_leads, tuples
@@ -33,3 +34,10 @@ def test_boosting_grows_mllibs_trees_on_any_number_of_tasks(prepared, split, mon
     monkeypatch.setattr(boosting, "_MOST_ROWS_PER_TASK", 4000)
     monkeypatch.setattr(boosting, "_TREES_PER_CHECKPOINT", 2)
     assert scores(training.fit_boosted(prepared, trees=4)) == on_one_task
+
+
+def test_every_lead_is_binned_into_fewer_bytes_than_it_has_features(prepared):
+    fields = binning.learn_fields(prepared.examples, prepared.row_count, prepared.preparation.encoder.features, 42)
+    words = np.hstack([words for words, _ in binning.binned_blocks(prepared.examples, fields, 2).collect()])
+    assert words.shape[1] == prepared.row_count
+    assert words.nbytes < len(fields) * prepared.row_count
