@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Sequence
-from itertools import combinations, permutations, product
+from itertools import accumulate, combinations, permutations, product
 
 import numpy as np
 import pyarrow as pa
@@ -17,8 +17,12 @@ from leadmill.session import freeze, local_table
 # Uncertainty coefficients below this are rounding noise.
 SMALLEST_UNCERTAINTY = 1e-9
 
-# How many rows a task gathers before it counts their value pairs.
+# How many rows, or bytes of their codes and distinct values, a task gathers before it counts their value pairs.
 _CHUNK_ROWS = 250_000
+_CHUNK_BYTES = 16 << 20
+
+# A column's distinct values, null included, and each row's index into them.
+_Encoded = tuple[pa.Array, np.ndarray]
 
 
 def _for_every_pair(found: DataFrame, pairs: Iterable[tuple[str, str]]) -> DataFrame:
@@ -56,31 +60,40 @@ def joint_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """How often each two values occur together, for every pair of column indexes.
 
     Exploding a row into hundreds of column pairs would swamp the aggregation. Instead each task
-    dictionary-encodes a chunk of its rows and counts the code pairs, and Spark adds up the chunks.
+    dictionary-encodes its rows as they arrive and counts the code pairs of a chunk of them, and Spark
+    adds up the chunks. A task holds one chunk's codes and one column pair's counts, never the rows' text.
     """
-    chunk_rows = _CHUNK_ROWS
+    chunk_rows, chunk_bytes = _CHUNK_ROWS, _CHUNK_BYTES
     cell = ["first_index", "second_index", "first_value", "second_value"]
 
-    def count_chunk(batches: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
-        encoded = [column.combine_chunks().dictionary_encode() for column in pa.Table.from_batches(batches)]
-        codes = [column.indices.fill_null(-1).to_numpy().astype(np.int64) for column in encoded]
-        tables = []
-        for first, second in combinations(range(len(encoded)), 2):
-            width = max(len(encoded[second].dictionary), 1)
-            both = (codes[first] >= 0) & (codes[second] >= 0)
-            pairs, counts = np.unique((codes[first] * width + codes[second])[both], return_counts=True)
+    def encode(column: pa.Array) -> _Encoded:
+        encoded = column.dictionary_encode(null_encoding="encode")
+        return encoded.dictionary, encoded.indices.to_numpy().astype(np.min_scalar_type(len(encoded.dictionary)))
+
+    def merge(pieces: Sequence[_Encoded]) -> _Encoded:
+        dictionaries, codes = zip(*pieces, strict=True)
+        values, renumbered = encode(pa.concat_arrays(dictionaries))
+        starts = accumulate(map(len, dictionaries), initial=0)
+        return values, np.concatenate([renumbered[start:][own] for own, start in zip(codes, starts, strict=False)])
+
+    def count_chunk(chunk: list[list[_Encoded]]) -> Iterator[pa.RecordBatch]:
+        values, codes = zip(*map(merge, zip(*chunk, strict=True)), strict=True)
+        for first, second in combinations(range(len(values)), 2):
+            width = max(len(values[second]), 1)
+            pairs, counts = np.unique(codes[first].astype(np.int64) * width + codes[second], return_counts=True)
             indexes = [np.full(len(pairs), index, np.int32) for index in (first, second)]
-            values = [encoded[first].dictionary.take(pairs // width), encoded[second].dictionary.take(pairs % width)]
-            tables.append(pa.table([*indexes, *values, counts], names=[*cell, "row_count"]))
-        return pa.concat_tables(tables).to_batches()
+            both = [values[first].take(pairs // width), values[second].take(pairs % width)]
+            yield pa.record_batch([*indexes, *both, counts], names=[*cell, "row_count"]).drop_null()
 
     def count_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        chunk = []
+        chunk, row_count, size = [], 0, 0
         for batch in batches:
-            chunk.append(batch)
-            if sum(map(len, chunk)) >= chunk_rows:
+            chunk.append([encode(column) for column in batch.columns])
+            row_count += len(batch)
+            size += sum(values.nbytes + codes.nbytes for values, codes in chunk[-1])
+            if row_count >= chunk_rows or size >= chunk_bytes:
                 yield from count_chunk(chunk)
-                chunk = []
+                chunk, row_count, size = [], 0, 0
         if chunk:
             yield from count_chunk(chunk)
 

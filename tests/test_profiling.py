@@ -4,6 +4,7 @@ from datetime import datetime
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
@@ -67,6 +68,27 @@ def test_joint_counts_add_up_across_chunks(spark, configure, monkeypatch):
     assert tuples(associations.joint_counts(rows, rows.columns)) == sorted((*cell, n) for cell, n in expected.items())
 
 
+def test_a_task_that_counts_value_pairs_does_not_keep_the_text_of_its_rows(spark, monkeypatch):
+    rows = local_table(spark, [], "first string, second string")
+    tasks, map_in_arrow = [], type(rows).mapInArrow
+
+    def note_task(frame, task, schema):
+        tasks.append(task)
+        return map_in_arrow(frame, task, schema)
+
+    monkeypatch.setattr(type(rows), "mapInArrow", note_task)
+    associations.joint_counts(rows, rows.columns)
+    held = []
+
+    def batches():
+        for _ in range(30):
+            yield pa.record_batch({"first": ["a" * 100] * 10_000, "second": ["b" * 100, None] * 5_000})
+            held.append(pa.total_allocated_bytes())
+
+    assert sum(pa.Table.from_batches(tasks[0](batches()))["row_count"].to_pylist()) == 150_000
+    assert max(held) - held[0] < 2_000_000
+
+
 def test_uncertainty_is_not_symmetric(spark):
     rows = local_table(spark, [("a", "x"), ("b", "x"), ("c", "y"), ("d", "y")], "city string, country string")
     found = associations.uncertainty_coefficients(rows, rows.columns).collect()
