@@ -7,7 +7,9 @@ from pyspark.sql import DataFrame
 
 from leadmill import session
 from leadmill.models.linear import LinearModel
+from leadmill.models.training import split_leads
 from leadmill.queries import cleaning, drift, features, ingestion, scoring
+from tests.samples import lead_table, make_leads
 
 
 @pytest.fixture
@@ -65,3 +67,8 @@ def test_a_hot_category_or_file_is_split_when_its_table_is_too_large_to_broadcas
         assert len(joined.collect()) == 30_000
         joined.explain()
         assert "skew=true" in capsys.readouterr().out
+
+
+def test_a_pass_over_a_training_split_reads_only_the_columns_that_it_needs(spark, capsys):
+    split_leads(lead_table(spark, make_leads(50))).train.select("city").explain("formatted")
+    assert "ReadSchema: struct<city:string,_bucket:bigint>" in capsys.readouterr().out

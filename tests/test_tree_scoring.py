@@ -39,3 +39,13 @@ def test_loss_curve_equals_mllibs_at_every_round_without_its_row_by_row_walk(spa
     _, *losses = zip(*tuples(training.loss_curve(model, split)), strict=True)
     for found, expected in zip(losses, deviances, strict=True):
         assert [2 * loss for loss in found] == pytest.approx(expected, abs=1e-12)
+
+
+def test_scoring_builds_no_vectors_and_replaces_earlier_scores(spark, monkeypatch):
+    leads = lead_table(spark, make_leads(200))
+    model = training.fit_boosted(TrainingSet.of_rows(leads, 200, features=["time_on_site", "city"]), trees=1, depth=2)
+    monkeypatch.setattr(model.preparation.encoder, "vectors", None)
+    scored = model.score(leads)
+    again = model.score(scored)
+    assert scored.columns == again.columns == [*leads.columns, "probability", "prediction"]
+    assert tuples(again, "lead_number", "probability") == tuples(scored, "lead_number", "probability")
