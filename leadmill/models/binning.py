@@ -6,7 +6,8 @@ per feature answer all of these tests. Several features share a word, so that on
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Sequence
+import math
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import batched
 from typing import NamedTuple
 
@@ -14,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark import RDD
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from leadmill.operators.encoding import FeatureSlots, vector_entries
@@ -40,46 +41,72 @@ class Field(NamedTuple):
     shift: int = 0
 
 
-def thresholds(drawn: np.ndarray, expected_rows: int) -> list[float]:
+class Tree(NamedTuple):
+    """Two sums over each node's rows, and by inner node its (field, test, first child, gain).
+
+    Rows that pass the test go to the first child, and the others to the node after it.
+    """
+
+    nodes: list[tuple[float, float]]
+    splits: dict[int, tuple[int, int, int, float]]
+
+
+def thresholds(drawn: np.ndarray, expected_rows: float) -> list[float]:
     """Midpoints that cut drawn values into ranges of about equal weight. Zero weighs what the others leave over."""
     values, weights = np.unique(drawn[drawn != 0], return_counts=True)
-    if (zeros := expected_rows - weights.sum()) > 0:
+    if round(zeros := expected_rows - weights.sum()) > 0:
         place = np.searchsorted(values, 0)
-        values, weights = np.insert(values, place, 0), np.insert(weights, place, zeros)
+        values, weights = np.insert(values, place, 0), np.insert(weights.astype(float), place, zeros)
     midpoints = ((values[:-1] + values[1:]) / 2).tolist()
     if len(values) <= _BINS:
         return midpoints
-    cuts, reached = [], weights.cumsum()
+    cuts, reached, target = [], weights.cumsum(), expected_rows / _BINS
     for midpoint, before, after in zip(midpoints, reached[:-1], reached[1:], strict=True):
-        target = (len(cuts) + 1) * expected_rows / _BINS
         if abs(before - target) < abs(after - target):
             cuts.append(midpoint)
+            target += expected_rows / _BINS
     return cuts
 
 
+def sampled_share(row_count: int) -> float:
+    """The share of the rows that is drawn to place thresholds."""
+    return min(_THRESHOLD_ROWS / row_count, 1.0)
+
+
 def _draw_numbers(examples: DataFrame, row_count: int, slots: int, seed: int) -> np.ndarray:
     """The leading slots of the rows by which MLlib's trees place their thresholds under this seed."""
     if row_count > _THRESHOLD_ROWS:
         # Only the JVM's RDD sample draws those very rows; DataFrame.sample would draw others.
         spark = examples.sparkSession
         draw = spark._jvm.org.apache.spark.util.random.XORShiftRandom(seed).nextInt()
-        drawn = examples._jdf.javaRDD().sample(False, _THRESHOLD_ROWS / row_count, draw)
+        drawn = examples._jdf.javaRDD().sample(False, sampled_share(row_count), draw)
         examples = DataFrame(spark._jsparkSession.createDataFrame(drawn, examples._jdf.schema()), spark)
     numbers = examples.select(F.slice(vector_to_array(F.col("features")), 1, slots)).toArrow()[0]
     return numbers.combine_chunks().flatten().to_numpy().reshape(len(numbers), slots)
 
 
-def learn_fields(examples: DataFrame, row_count: int, features: Sequence[FeatureSlots], seed: int) -> list[Field]:
-    """A field per feature, in slot order. The widest are placed first, each in the first word with room for it."""
+def learn_fields(
+    examples: DataFrame,
+    row_count: int,
+    features: Sequence[FeatureSlots],
+    seed: int,
+    expected_rows: float | None = None,
+    word_bits: int = _WORD_BITS,
+) -> list[Field]:
+    """A field per feature, in slot order. The widest are placed first, each in the first word with room for it.
+
+    ``expected_rows`` is what the drawn rows weigh together. Its last digit decides between two equally good cuts.
+    """
+    expected_rows = expected_rows or min(row_count, _THRESHOLD_ROWS)
     numbers = _draw_numbers(examples, row_count, sum(not run.categories for run in features), seed)
     fields = []
     for run in features:
-        cuts = None if run.categories else thresholds(numbers[:, run.start], min(row_count, _THRESHOLD_ROWS))
+        cuts = None if run.categories else thresholds(numbers[:, run.start], expected_rows)
         fields.append(Field(run.start, cuts, run.categories or len(cuts)))
     used: dict[int, int] = {}
     for index, field in sorted(enumerate(fields), key=lambda entry: -entry[1].tests):
         bits = field.tests.bit_length()
-        word = next((word for word, taken in used.items() if taken + bits <= _WORD_BITS), len(used))
+        word = next((word for word, taken in used.items() if taken + bits <= word_bits), len(used))
         fields[index] = field._replace(word=word, shift=used.setdefault(word, 0))
         used[word] += bits
     return fields
@@ -93,8 +120,17 @@ def word_sizes(fields: Sequence[Field]) -> list[int]:
     return sizes
 
 
-def binned_blocks(examples: DataFrame, fields: Sequence[Field], tasks: int) -> RDD:
-    """Every example, dealt evenly over ``tasks`` partitions in blocks of (words by rows, labels of -1 or 1)."""
+def task_count(spark: SparkSession, row_count: int, fewest_rows: int, most_rows: int) -> int:
+    """Equally many tasks of at most ``most_rows`` for every core that can be given ``fewest_rows`` or more."""
+    cores = max(min(row_count // fewest_rows, spark.sparkContext.defaultParallelism), 1)
+    return cores * math.ceil(row_count / (cores * most_rows))
+
+
+def binned_blocks(examples: DataFrame, fields: Sequence[Field], tasks: int, carried: Sequence[str] = ()) -> RDD:
+    """Every example, dealt evenly over ``tasks`` partitions in blocks of (words by rows, labels of -1 or 1).
+
+    Each ``carried`` column, of equally long arrays of counts under 256, adds its entries by rows to the blocks.
+    """
     sizes = word_sizes(fields)
     word_type = np.min_scalar_type(max(sizes) - 1)
     first_slots = np.array([field.first_slot for field in fields], int)
@@ -112,21 +148,57 @@ def binned_blocks(examples: DataFrame, fields: Sequence[Field], tasks: int) -> R
             for field, cell in zip(fields, cells, strict=True):
                 code = cell if field.thresholds is None else np.searchsorted(field.thresholds, cell)
                 words[field.word] |= code.astype(word_type) << field.shift
-            yield pa.record_batch({"words": [words.tobytes()], "labels": [batch["label"].to_numpy().tobytes()]})
+            counts = {name: batch[name].flatten().cast(pa.uint8()).to_numpy() for name in carried}
+            piece = {"words": words, "labels": batch["label"].to_numpy()}
+            piece |= {name: flat.reshape(len(batch), -1).T for name, flat in counts.items()}
+            yield pa.record_batch({name: [array.tobytes()] for name, array in piece.items()})
+
+    def joined(pieces: Sequence[Row], name: str, kind: np.dtype) -> np.ndarray:
+        return np.hstack([np.frombuffer(piece[name], kind).reshape(-1, len(piece.labels)) for piece in pieces])
 
-    def gather(pieces: Iterable[Row]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    def gather(pieces: Iterable[Row]) -> Iterator[tuple[np.ndarray, ...]]:
         for block in batched(pieces, _BATCHES_PER_BLOCK):
-            words = np.hstack([np.frombuffer(piece.words, word_type).reshape(len(sizes), -1) for piece in block])
-            yield words, np.hstack([np.frombuffer(piece.labels, np.int8) for piece in block])
+            counts = [joined(block, name, np.uint8) for name in carried]
+            yield joined(block, "words", word_type), joined(block, "labels", np.int8)[0], *counts
 
-    entries = examples.select(F.expr("tinyint(2 * label - 1) AS label"), *vector_entries("features"))
-    return entries.mapInArrow(encode, "words binary, labels binary").repartition(tasks).rdd.mapPartitions(gather)
+    entries = examples.select(F.expr("tinyint(2 * label - 1) AS label"), *vector_entries("features"), *carried)
+    schema = ", ".join(f"{name} binary" for name in ("words", "labels", *carried))
+    return entries.mapInArrow(encode, schema).repartition(tasks).rdd.mapPartitions(gather)
 
 
-def passes(words: np.ndarray, field: Field, test: int) -> np.ndarray:
-    """Which rows are at most the field's threshold number ``test``, or have its category number ``test``."""
+def passing_bits(words: np.ndarray, fields: Sequence[Field], index: int, test: int) -> np.ndarray:
+    """A bit per row: whether it is at most a field's threshold number ``test``, or has its category number ``test``."""
+    field = fields[index]
     code = words[field.word] & (((1 << field.tests.bit_length()) - 1) << field.shift)
-    return code == test << field.shift if field.thresholds is None else code <= test << field.shift
+    return np.packbits(code == test << field.shift if field.thresholds is None else code <= test << field.shift)
+
+
+def leaf_numbers(
+    tree: Tree, leaves: Sequence[int], passing: Callable[[int, int], np.ndarray], among: np.ndarray
+) -> np.ndarray:
+    """For each row, which of ``leaves`` it reaches, counting from 1; 0 if none, or if the mask ``among`` leaves it out.
+
+    The rows go down the tree as bits, so a split costs a few operations per hundred rows.
+    """
+    numbers = {leaf: number for number, leaf in enumerate(leaves, start=1)}
+    waiting = [(0, np.packbits(among))]
+    digits = [np.zeros_like(waiting[0][1]) for _ in range(len(leaves).bit_length())]
+    while waiting:
+        node, reached = waiting.pop()
+        if node in tree.splits:
+            field, test, child, _ = tree.splits[node]
+            first = reached & passing(field, test)
+            reached ^= first
+            waiting += [(child, first), (child + 1, reached)]
+        elif node in numbers:
+            for place, digit in enumerate(digits):
+                if numbers[node] >> place & 1:
+                    digit |= reached
+    found = np.zeros(len(among), np.min_scalar_type(len(leaves)))
+    for digit in reversed(digits):
+        found += found
+        found += np.unpackbits(digit, count=len(among))
+    return found
 
 
 def sums_by_test(by_word: Sequence[np.ndarray], fields: Sequence[Field]) -> np.ndarray:

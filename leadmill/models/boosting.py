@@ -7,22 +7,29 @@ and only the smaller child of a split is counted: its sibling's sums are what is
 
 from __future__ import annotations
 
-import json
 import math
-import time
-import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import partial
-from typing import NamedTuple
 
 import numpy as np
 from pyspark import RDD, StorageLevel
 from pyspark.ml.classification import GBTClassificationModel
-from pyspark.sql import DataFrame, SparkSession
-
-from leadmill.models.binning import Field, binned_blocks, learn_fields, passes, sums_by_test, word_sizes
+from pyspark.sql import DataFrame
+
+from leadmill.models.binning import (
+    Field,
+    Tree,
+    binned_blocks,
+    leaf_numbers,
+    learn_fields,
+    passing_bits,
+    sums_by_test,
+    task_count,
+    word_sizes,
+)
+from leadmill.models.saved_trees import NO_BRANCHING, as_mllib
 from leadmill.operators.encoding import FeatureSlots
-from leadmill.session import local_table, scratch_folder, shared_folder, ship_with_tasks
+from leadmill.session import shared_folder, ship_with_tasks
 
 ship_with_tasks(__name__)
 
@@ -34,13 +41,8 @@ _MOST_ROWS_PER_TASK = 10_000_000
 _SUMS_PER_MERGE = 64
 _TREES_PER_CHECKPOINT = 20
 
-_SAVED_NODES = """
-    treeID int,
-    nodeData struct<
-        id: int, prediction: double, impurity: double, impurityStats: array<double>, rawCount: bigint, gain: double,
-        leftChild: int, rightChild: int,
-        split: struct<featureIndex: int, leftCategoriesOrThreshold: array<double>, numCategories: int>>
-"""
+# So few that a block's intermediate arrays stay in the processor's cache.
+_BLOCK_ROWS = 125_000
 
 # The words, labels and margins of some rows. A margin is half the log-odds.
 Block = tuple[np.ndarray, np.ndarray, np.ndarray]
@@ -49,36 +51,21 @@ Block = tuple[np.ndarray, np.ndarray, np.ndarray]
 Targets = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
 
-class Tree(NamedTuple):
-    """Each node's (row count, sum of targets), and by inner node its (field, test, first child, gain).
+def _first_blocks(binned: tuple[np.ndarray, np.ndarray]) -> Iterator[Block]:
+    words, labels = binned
+    for start in range(0, len(labels), _BLOCK_ROWS):
+        part = slice(start, start + _BLOCK_ROWS)
+        yield words[:, part].copy(), labels[part], np.zeros(len(labels[part]))
 
-    Rows that pass the test go to the first child, and the others to the node after it.
-    """
 
-    nodes: list[tuple[float, float]]
-    splits: dict[int, tuple[int, int, int, float]]
-
-
-def _leaf_rows(tree: Tree, fields: Sequence[Field], words: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-    """Each leaf with the mask of the rows that reach it."""
-    waiting = [(0, np.ones(words.shape[1], bool))]
-    while waiting:
-        node, reached = waiting.pop()
-        if node in tree.splits:
-            field, test, child, _ = tree.splits[node]
-            passing = reached & passes(words, fields[field], test)
-            waiting += [(child, passing), (child + 1, reached ^ passing)]
-        else:
-            yield node, reached
+def _reached(tree: Tree, leaves: Sequence[int], fields: Sequence[Field], words: np.ndarray) -> np.ndarray:
+    return leaf_numbers(tree, leaves, partial(passing_bits, words, fields), np.ones(words.shape[1], bool))
 
 
 def _add_tree(tree: Tree, weight: float, fields: Sequence[Field], block: Block) -> Block:
     words, labels, margins = block
-    steps = np.empty(len(margins))
-    for leaf, reached in _leaf_rows(tree, fields, words):
-        count, total = tree.nodes[leaf]
-        steps[np.flatnonzero(reached)] = total / count * weight
-    return words, labels, margins + steps
+    steps = np.array([0, *(total / count * weight for count, total in tree.nodes)])
+    return words, labels, margins + steps.take(_reached(tree, range(len(tree.nodes)), fields, words))
 
 
 def _labels(labels: np.ndarray, margins: np.ndarray) -> np.ndarray:
@@ -99,18 +86,21 @@ def _sum_leaves(
     tree: Tree, leaves: Sequence[int], fields: Sequence[Field], targets: Targets, blocks: Iterable[Block]
 ) -> list[np.ndarray]:
     """One partition's sums by leaf, by row count and target, and by test."""
-    by_word = [np.zeros((len(leaves), 2, size)) for size in word_sizes(fields)]
-    places = {leaf: place for place, leaf in enumerate(leaves)}
-    for words, labels, margins in blocks:
-        for leaf, reached in _leaf_rows(tree, fields, words):
-            if leaf in places:
-                rows = np.flatnonzero(reached) if tree.splits else slice(None)
-                weights = targets(labels[rows], margins[rows])
-                for word, sums in zip(words, by_word, strict=True):
-                    values = word[rows].astype(np.intp)
-                    sums[places[leaf], 0] += np.bincount(values, minlength=sums.shape[-1])
-                    sums[places[leaf], 1] += np.bincount(values, weights, sums.shape[-1])
-    return [sums_by_test(by_word, fields)]
+    # A count and a sum of targets are the two parts of one complex number, so one addition serves both.
+    by_word = [np.zeros((len(leaves), size), complex) for size in word_sizes(fields)]
+    for block in blocks:
+        place = np.intp(0)
+        if tree.splits:
+            reached = _reached(tree, leaves, fields, block[0])
+            rows = np.flatnonzero(reached > 0)
+            block, place = [column.take(rows, -1) for column in block], reached.take(rows).astype(np.intp) - 1
+        words, labels, margins = block
+        terms = np.ones(len(labels), complex)
+        terms.imag = targets(labels, margins)
+        for word, sums in zip(words, by_word, strict=True):
+            np.add.at(sums.ravel(), place * sums.shape[1] + word, terms)
+    by_test = sums_by_test(by_word, fields)
+    return [np.stack([by_test.real, by_test.imag], axis=1)]
 
 
 def _gains(sums: np.ndarray, is_category: np.ndarray) -> np.ndarray:
@@ -127,7 +117,7 @@ def _gains(sums: np.ndarray, is_category: np.ndarray) -> np.ndarray:
 
 
 def _grow(blocks: RDD, fields: Sequence[Field], targets: Targets, depth: int) -> Tree:
-    """Fit a regression tree level by level. The earliest of equally good tests wins."""
+    """Fit a tree of (row count, sum of targets) level by level. The earliest of equally good tests wins."""
     tests = [(index, test) for index, field in enumerate(fields) for test in range(field.tests)]
     is_category = np.array([fields[index].thresholds is None for index, _ in tests], bool)
     merges = max(1, math.ceil(math.log(blocks.getNumPartitions(), _SUMS_PER_MERGE)))
@@ -159,7 +149,7 @@ def _grow(blocks: RDD, fields: Sequence[Field], targets: Targets, depth: int) ->
 def _saved_nodes(tree: Tree, fields: Sequence[Field]) -> Iterator[tuple]:
     """The nodes as MLlib saves them. Their own variances, which no score or importance reads, are unknown."""
     for node, (count, total) in enumerate(tree.nodes):
-        branching = (-1.0, -1, -1, (-1, [], -1))
+        branching = NO_BRANCHING
         if node in tree.splits:
             index, test, child, gain = tree.splits[node]
             slot, cuts = fields[index].first_slot, fields[index].thresholds
@@ -167,29 +157,6 @@ def _saved_nodes(tree: Tree, fields: Sequence[Field]) -> Iterator[tuple]:
         yield node, total / count, math.nan, [count, total, math.nan], int(count), *branching
 
 
-def _as_mllib(
-    spark: SparkSession, weighted: Sequence[tuple[Tree, float]], fields: Sequence[Field], settings: dict
-) -> GBTClassificationModel:
-    """MLlib takes finished trees only in saved form."""
-
-    def description(kind: str, params: dict, **sizes: int) -> str:
-        stamp = {"timestamp": time.time_ns() // 10**6, "sparkVersion": spark.version, "uid": uuid.uuid4().hex}
-        kind, defaults = f"org.apache.spark.ml.{kind}", {"impurity": "variance"}
-        return json.dumps({"class": kind, **stamp, "paramMap": params, "defaultParamMap": defaults, **sizes})
-
-    folder = scratch_folder(spark, "boosted")
-    slots = sum(field.tests if field.thresholds is None else 1 for field in fields)
-    whole = description("classification.GBTClassificationModel", settings, numFeatures=slots, numTrees=len(weighted))
-    members, nodes = [], []
-    for number, (tree, weight) in enumerate(weighted):
-        members.append((number, description("regression.DecisionTreeRegressionModel", {}), weight))
-        nodes += [(number, node) for node in _saved_nodes(tree, fields)]
-    local_table(spark, [(whole,)], "value string").write.text(f"{folder}/metadata")
-    local_table(spark, members, "_1 int, _2 string, _3 double").write.parquet(f"{folder}/treesMetadata")
-    local_table(spark, nodes, _SAVED_NODES).write.parquet(f"{folder}/data")
-    return GBTClassificationModel.load(folder)
-
-
 def boost(
     examples: DataFrame,
     row_count: int,
@@ -204,11 +171,10 @@ def boost(
         raise ValueError("Boosting needs a tree or more, a depth of 0 or more, and a learning rate above 0 and up to 1")
     spark = examples.sparkSession
     shared_folder(spark)
-    worthwhile = min(row_count // _FEWEST_ROWS_PER_TASK, spark.sparkContext.defaultParallelism)
-    tasks = max(worthwhile, math.ceil(row_count / _MOST_ROWS_PER_TASK))
+    tasks = task_count(spark, row_count, _FEWEST_ROWS_PER_TASK, _MOST_ROWS_PER_TASK)
     fields = learn_fields(examples, row_count, features, seed)
     previous = binned_blocks(examples, fields, tasks)
-    blocks = previous.map(lambda block: (*block, np.zeros(len(block[1]))))
+    blocks = previous.flatMap(_first_blocks)
     weighted = []
     try:
         for number in range(trees):
@@ -227,4 +193,6 @@ def boost(
         previous.unpersist()
         blocks.unpersist()
     settings = {"maxIter": trees, "maxDepth": depth, "stepSize": float(learning_rate), "seed": seed}
-    return _as_mllib(spark, weighted, fields, settings | {"minInstancesPerNode": SMALLEST_LEAF})
+    members = [(_saved_nodes(tree, fields), weight) for tree, weight in weighted]
+    slots = sum(field.tests if field.thresholds is None else 1 for field in fields)
+    return as_mllib(spark, GBTClassificationModel, members, slots, settings | {"minInstancesPerNode": SMALLEST_LEAF})

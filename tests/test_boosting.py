@@ -1,5 +1,7 @@
 """Boosting on binned rows, checked against MLlib's own trainer."""
 
+from functools import partial
+
 import numpy as np
 import pytest
 from pyspark.ml.classification import GBTClassifier
@@ -41,3 +43,21 @@ def test_every_lead_is_binned_into_fewer_bytes_than_it_has_features(prepared):
     words = np.hstack([words for words, _ in binning.binned_blocks(prepared.examples, fields, 2).collect()])
     assert words.shape[1] == prepared.row_count
     assert words.nbytes < len(fields) * prepared.row_count
+
+
+def test_rows_that_go_down_a_tree_as_bits_reach_the_leaves_of_a_row_by_row_walk():
+    random = np.random.default_rng(0)
+    fields = [binning.Field(0, [0.5 + cut for cut in range(7)], 7), binning.Field(1, None, 3, shift=3)]
+    numbers, categories, among = random.integers(8, size=1001), random.integers(4, size=1001), random.random(1001) < 0.8
+    words = (numbers | categories << 3).astype(np.uint8)[None]
+    splits = {node: (node % 2, node % fields[node % 2].tests, 2 * node + 1, 1.0) for node in range(511)}
+    leaves = random.permutation(range(511, 1023))[:400].tolist()
+
+    def walk(row: int, node: int = 0) -> int:
+        while node in splits:
+            field, test, child, _ = splits[node]
+            node = child + int(categories[row] != test if field else numbers[row] > test)
+        return leaves.index(node) + 1 if among[row] and node in leaves else 0
+
+    found = binning.leaf_numbers(binning.Tree([], splits), leaves, partial(binning.passing_bits, words, fields), among)
+    assert found.tolist() == [walk(row) for row in range(1001)]
